@@ -1,0 +1,103 @@
+"""Publish the contents of an output folder all at once.
+
+A write goes to a new ``version=...`` subfolder and takes effect when a small numbered file in
+``_commits`` names it. A run that stops halfway thus leaves the earlier output whole, and a job can
+replace the very table it reads. Superseded subfolders are left to the owner's retention policy.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from musterbook.errors import ConcurrentWriteError, InputError
+
+VERSION_COLUMN = "version"
+
+
+class VersionedFolder:
+    """An output folder on any Hadoop file system, as of the moment it was opened."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._commits = self._hadoop_path(f"{self.path}/_commits")
+        self._files = self._commits.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._state = self._read_last_commit()
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything has been published."""
+        return self._state["commit"] > 0
+
+    @property
+    def versions(self) -> list[str]:
+        """The subfolders that make up the published contents, oldest first."""
+        return [f"{self.path}/{name}" for name in self._state["versions"]]
+
+    @property
+    def notes(self) -> dict[str, Any]:
+        """What writers recorded along with the contents, such as the last batch they hold."""
+        return self._state["notes"]
+
+    def require(self) -> None:
+        """Raise unless something has been published."""
+        if not self.exists:
+            raise InputError(f"nothing is stored at {self.path}")
+
+    def draft(self) -> str:
+        """A subfolder to write to, which readers ignore until it is published."""
+        number = self._state["commit"] + 1
+        return f"{self.path}/{VERSION_COLUMN}={number:08d}-{uuid.uuid4().hex[:8]}"
+
+    def make_folder(self, version: str) -> str:
+        """Create a draft's subfolder for a writer other than Spark's, and return its full URI."""
+        folder = self._files.makeQualified(self._hadoop_path(version))
+        self._files.mkdirs(folder)
+        return folder.toUri().toASCIIString()
+
+    def publish(self, versions: list[str], **notes: Any) -> None:
+        """Make ``versions`` the contents and update the notes, in one step."""
+        state = {
+            "commit": self._state["commit"] + 1,
+            "versions": [version.rpartition("/")[2] for version in versions],
+            "notes": {**self.notes, **notes},
+        }
+        pending = self._hadoop_path(self._commits, f".{uuid.uuid4().hex}")
+        commit = self._hadoop_path(self._commits, f"{state['commit']:08d}.json")
+        stream = self._files.create(pending)
+        try:
+            stream.write(json.dumps(state).encode())
+        finally:
+            stream.close()
+        if self._files.exists(commit) or not self._files.rename(pending, commit):
+            raise ConcurrentWriteError(f"{self.path} was changed by another run")
+        self._state = state
+
+    def superseded(self) -> list[str]:
+        """The subfolders of earlier or abandoned writes, which no new reader will open."""
+        if not self.exists:
+            return []
+        entries = self._files.listStatus(self._commits.getParent())
+        names = (entry.getPath().getName() for entry in entries)
+        drafts_from = f"{VERSION_COLUMN}={self._state['commit'] + 1:08d}"
+        return sorted(
+            f"{self.path}/{name}"
+            for name in names
+            if f"{VERSION_COLUMN}=" < name < drafts_from and name not in self._state["versions"]
+        )
+
+    def _read_last_commit(self) -> dict[str, Any]:
+        # Hadoop returns the matches of a pattern in the order of their names.
+        commits = self._files.globStatus(self._hadoop_path(self._commits, "*.json"))
+        if not commits:
+            return {"commit": 0, "versions": [], "notes": {}}
+        stream = self._files.open(commits[-1].getPath())
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
