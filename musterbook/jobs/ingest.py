@@ -86,8 +86,7 @@ def ingest_attendance_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_ledger_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all ledger extracts in one table, numbered in source order."""
-    records = ingest(Inputs(spark, data_dir), "ledger_files", work_folder(spark, "ingest"))
-    return records.drop("encoding", "delimiter")
+    return ingest(Inputs(spark, data_dir), "ledger_files", work_folder(spark, "ingest"))
 
 
 def ingest_leave_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,34 +54,40 @@ def count_workplace_months(placed: DataFrame, postings: DataFrame, leaves: DataF
     )
 
 
+def _peer_group(hits: str, trials: str) -> str:
+    """Aggregate: the ``usual`` rate, and the ``spread`` of true rates beyond what chance explains."""
+    usual = f"try_divide(sum({hits}), sum({trials}))"
+    squares = f"sum(try_divide(pow({hits}, 2), {trials})) - sum({hits}) * {usual}"
+    chi_square, workplaces = f"try_divide({squares}, {usual} * (1 - {usual}))", f"count_if({trials} > 0)"
+    spread = f"try_divide({chi_square} - {workplaces}, sum({trials}) - {workplaces})"
+    return f"struct({usual} AS usual, greatest({spread}, 0) AS spread)"
+
+
+def _z_score(hits: str, trials: str, peers: str) -> str:
+    """The signed root of the binomial deviance, which stays modest for a handful of days."""
+
+    def surprise(seen: str, expected: str) -> str:
+        return f"IF({seen} > 0, {seen} * ln({seen} / {expected}), 0)"
+
+    expected = f"({trials} * {peers}.usual)"
+    misses = surprise(f"({trials} - {hits})", f"({trials} - {expected})")
+    deviance = f"greatest(2 * ({surprise(hits, expected)} + {misses}), 0)"
+    inflation = f"(1 + ({trials} - 1) * {peers}.spread)"
+    return f"IF({trials} > 0, sign({hits} - {expected}) * sqrt({deviance} / {inflation}), 0)"
+
+
 def score_months(months: DataFrame) -> DataFrame:
     """Add a z-score per rate, their joint ``score``, and the ``main_signal`` behind it."""
-    # On the arcsine scale a rate's sampling variance depends on its denominator alone.
-    scaled = months.selectExpr(
-        "*",
-        *(f"2 * asin(sqrt(try_divide({n}, {of}))) AS {rate}" for rate, (n, of) in RATES.items()),
-        *(f"try_divide(1, {of}) AS {rate}_noise" for rate, (_, of) in RATES.items()),
-    )
-    peers = scaled.groupBy("month_start").agg(
-        *(
-            F.expr(f"2 * asin(sqrt(try_divide(sum({n}), sum({of})))) AS {rate}_usual")
-            for rate, (n, of) in RATES.items()
-        ),
-        *(
-            F.expr(f"greatest(var_pop({rate}) - avg({rate}_noise), 0) AS {rate}_spread")
-            for rate in RATES
-        ),
-    )
-    z_scores = (
-        f"coalesce(({rate} - {rate}_usual) / sqrt({rate}_noise + {rate}_spread), 0) AS {rate}_z"
-        for rate in RATES
+    peers = months.groupBy("month_start").agg(
+        *(F.expr(f"{_peer_group(*counts)} AS {rate}_peers") for rate, counts in RATES.items())
     )
+    z_scores = (f"{_z_score(*counts, f'{rate}_peers')} AS {rate}_z" for rate, counts in RATES.items())
     signals = listed(
         f"struct(abs({rate}_z) AS size, IF({rate}_z < 0, 'low_{rate}', 'high_{rate}') AS name)"
         for rate in RATES
     )
     return (
-        enrich(scaled, peers, ["month_start"])
+        enrich(months, peers, ["month_start"])
         .selectExpr(*_WORKPLACE_MONTH, *_COUNTS, *z_scores)
         .selectExpr(
             *_WORKPLACE_MONTH,

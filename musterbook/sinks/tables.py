@@ -27,9 +27,19 @@ class Table(VersionedFolder):
         self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        """The published rows, with the schema they were written with."""
+        """The published rows, with the schema they were written with and any upserts applied."""
         self.require()
-        return self._scan(self.versions).drop(VERSION_COLUMN)
+        whole, *change_sets = self.versions
+        columns = [quoted(field["name"]) for field in self.notes["schema"]["fields"]]
+        keys = self.notes.get("keys")
+        if not (keys and change_sets):
+            return self._scan(self.versions).selectExpr(*columns)
+        changes = self._scan(change_sets, _deleted="boolean")
+        untouched = self._scan([whole]).join(changes, keys, "left_anti").selectExpr(*columns)
+        if len(change_sets) > 1:
+            newest_first = f"-int(substring_index({VERSION_COLUMN}, '-', 1))"
+            changes = keep_first(changes, keys, [newest_first])
+        return untouched.union(changes.where("NOT _deleted").selectExpr(*columns))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish ``rows`` in place of everything stored."""
@@ -48,8 +58,7 @@ class Table(VersionedFolder):
         schema = StructType.fromJson(self.notes["schema"])
         for name, kind in {**more_columns, VERSION_COLUMN: "string"}.items():
             schema.add(name, kind)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*versions).selectExpr(*map(quoted, schema.names))
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*versions)
 
 
 class KeyedTable(Table):
@@ -66,21 +75,6 @@ class KeyedTable(Table):
         self.keys = list(keys)
         self.max_change_sets = max_change_sets
 
-    def read(self) -> DataFrame:
-        """The latest row of every key that has not been deleted."""
-        self.require()
-        whole, *change_sets = self.versions
-        rows = self._scan([whole]).drop(VERSION_COLUMN)
-        if not change_sets:
-            return rows
-        changes = self._scan(change_sets, _deleted="boolean")
-        untouched = rows.join(changes, self.keys, "left_anti")
-        if len(change_sets) > 1:
-            newest_first = f"-int(substring_index({VERSION_COLUMN}, '-', 1))"
-            changes = keep_first(changes, self.keys, [newest_first])
-        columns = list(map(quoted, rows.columns))
-        return untouched.selectExpr(*columns).union(changes.where("NOT _deleted").selectExpr(*columns))
-
     def upsert(self, changes: DataFrame, deleted: str | None = None, **notes: Any) -> None:
         """Insert or replace one row per key; delete the key if the column ``deleted`` is true."""
         if deleted:
@@ -88,9 +82,9 @@ class KeyedTable(Table):
         else:
             changes = changes.withColumn("_deleted", F.lit(False))
         if not self.exists:
-            self.replace(changes.where("NOT _deleted").drop("_deleted"), **notes)
+            self.replace(changes.where("NOT _deleted").drop("_deleted"), keys=self.keys, **notes)
             return
-        self.publish([*self.versions, self._write(changes)], **notes)
+        self.publish([*self.versions, self._write(changes)], keys=self.keys, **notes)
         if len(self.versions) > self.max_change_sets:
             self.replace(self.read())
 

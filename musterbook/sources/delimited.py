@@ -78,6 +78,8 @@ class DelimitedFiles:
         encoding: str | None = None,
     ) -> None:
         self.layout = layout
+        dialect = {"encoding": encoding, "delimiter": delimiter}
+        self._detected = [name for name, given in dialect.items() if not given]
         text = f"""IF(encoding = '{UTF_8}',
             make_valid_utf8(CAST(substr(content, IF(startswith(content, X'EFBBBF'), 4, 1)) AS STRING)),
             decode(content, encoding))"""
@@ -104,11 +106,11 @@ class DelimitedFiles:
         self.opened = check_headers(opened, layout)
 
     def rows(self) -> DataFrame:
-        """The accepted records, with ``file_id``, ``record_no``, ``encoding`` and ``delimiter``."""
+        """The accepted records, with ``file_id``, ``record_no`` and whatever was detected."""
         return (
             self._records()
             .where("size(cells) <= width")
-            .selectExpr("file_id", "record_no", "encoding", "delimiter", *aligned_cells(self.layout))
+            .selectExpr("file_id", "record_no", *self._detected, *aligned_cells(self.layout))
         )
 
     def quarantine(self) -> DataFrame:

@@ -13,13 +13,17 @@ from musterbook.functions.parsing import normalize_id, parse_day, parse_minutes,
 from musterbook.functions.sql import literal, once
 from musterbook.functions.text import is_blank
 
-IS_UNEXCUSED = f"(mf IS NOT NULL AND contains(mf, {literal(UNEXCUSED_MARK)}))"
 IS_POSTING = (
     "(frequencia IS NOT NULL"
     f" AND frequencia IN ({literal(FULL_DAY_POSTING)}, {literal(PART_DAY_POSTING)}))"
 )
 
 
+def is_unexcused(occurrence: str) -> str:
+    """SQL condition, never null, that an occurrence text reports an unexcused absence."""
+    return f"({occurrence} IS NOT NULL AND contains({occurrence}, {literal(UNEXCUSED_MARK)}))"
+
+
 def identify_attendance(raw: DataFrame) -> DataFrame:
     """Typed attendance short of its day, for jobs that do not need the day read."""
     return raw.selectExpr(
@@ -28,7 +32,7 @@ def identify_attendance(raw: DataFrame) -> DataFrame:
         f"{normalize_id('matricula')} AS employee_id",
         f"{normalize_id('vinculo')} AS contract_id",
         "mf AS occurrence",
-        f"{IS_UNEXCUSED} AS unexcused",
+        f"{is_unexcused('mf')} AS unexcused",
         "horaexecutada AS hours_worked",
         "saldofaltante AS missing_balance",
         f"{parse_minutes('saldofaltante')} AS missing_minutes",

@@ -11,7 +11,7 @@ from musterbook.operators.columns import union_by_name
 from musterbook.session import cached, concurrently, work_folder
 from musterbook.sinks.tables import KeyedTable, Table
 from musterbook.sources.layouts import ATTENDANCE
-from musterbook.sources.records import IS_UNEXCUSED
+from musterbook.sources.records import is_unexcused
 from musterbook.sources.workbooks import WorkbookFiles
 from musterbook.streaming.runner import is_behind, maintain, read_stream
 
@@ -68,8 +68,7 @@ def _distinct_workbooks(deliveries: DataFrame) -> DataFrame:
 
 
 def _count_rows(workbooks: WorkbookFiles) -> DataFrame:
-    occurrences = "transform(rows, row -> get(row.cells, mf_at))"
-    unexcused = f"size(filter({occurrences}, mf -> {IS_UNEXCUSED}))"
+    unexcused = f"size(filter(rows, row -> {is_unexcused('get(row.cells, mf_at)')}))"
     return workbooks.opened.groupBy("file_id", F.expr(f"{workbooks.ACCEPTED} AS accepted")).agg(
         F.expr(f"sum(IF({workbooks.ACCEPTED}, size(rows), 0)) AS row_count"),
         F.expr(f"sum(IF({workbooks.ACCEPTED}, {unexcused}, 0)) AS unexcused_rows"),

@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from musterbook.crosscheck import with_definitions
+
 SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -29,6 +31,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement that may use the shared SQL definitions."""
+    with connect(data_dir) as connection:
+        return connection.sql(with_definitions(statement)).fetchall()
+
+
 def bag(rows: Iterable[tuple] | DataFrame) -> Counter:
     """Rows regardless of order, with floats rounded past the reach of summation order."""
     if isinstance(rows, DataFrame):
