@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.conventions import DEFAULT_REGION_KEYWORDS
 from musterbook.errors import InputError
-from musterbook.operators.columns import require_columns
+from musterbook.operators.columns import mark_extra_columns, require_columns
 from musterbook.operators.keywords import KeywordRules
 from musterbook.session import concurrently
 from musterbook.sources import records
 from musterbook.sources.deliveries import DELIVERY_COLUMNS, read_deliveries
 from musterbook.sources.exports import read_exports
-from musterbook.sources.layouts import LAYOUTS
+from musterbook.sources.layouts import ARRIVAL_COLUMNS, LAYOUTS
 
 DELIVERIES = ("attendance_books", "ledger_files", "leave_files", "review_books")
 
@@ -52,7 +52,8 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         """A table as it came, with its required columns checked."""
         layout = LAYOUTS[name]
-        return self._open(name, partial(read_exports, layout=layout), layout.required)
+        rows = self._open(name, partial(read_exports, layout=layout), layout.required)
+        return mark_extra_columns(rows, [*layout.required, *ARRIVAL_COLUMNS])
 
     def files(self, name: str) -> DataFrame:
         """Delivered files, one row each."""
@@ -75,7 +76,7 @@ class Inputs:
     @cached_property
     def undated_attendance(self) -> DataFrame:
         """Typed time-clock occurrences, without the cost of reading their days."""
-        return records.identify_attendance(self.table("attendance"))
+        return records.type_attendance(self.table("attendance"), with_day=False)
 
     @cached_property
     def postings(self) -> DataFrame:

@@ -8,11 +8,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.conventions import CONTRACT_DAY
-from musterbook.functions.sql import quoted
+from musterbook.conventions import CONTRACT_DAY, FINDING_COLUMNS
+from musterbook.functions.sql import listed, quoted
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
+from musterbook.operators.joins import missing_from
 from musterbook.period import SCHOOL_YEAR, Period
+from musterbook.plans.reconcile import dated
 from musterbook.plans.report import (
     RECONCILE_INPUTS,
     annotate_leaves,
@@ -21,7 +23,7 @@ from musterbook.plans.report import (
     to_findings,
 )
 from musterbook.plans.summaries import count_annotated
-from musterbook.plans.workplaces import code_claims
+from musterbook.plans.workplaces import code_claims, place
 from musterbook.session import cached, concurrently, work_folder
 from musterbook.sinks.tables import Report, Table
 
@@ -76,13 +78,15 @@ def store_report(report: DataFrame, output: str) -> StoredReport:
 def run_audit(inputs: Inputs, period: Period, output: str) -> StoredReport:
     """Store the annotated report, and in ``<output>/rejects`` the absences that have no region."""
     *_, leaves = inputs.load(*RECONCILE_INPUTS, "leaves")
-    raw_columns = map(quoted, inputs.table("attendance").columns)
+    raw_columns = listed(map(quoted, inputs.table("attendance").columns))
+    reject = f"IF(region IS NULL, struct(reason, {raw_columns}), NULL) AS reject"
     rejects = Table(inputs.spark, f"{output}/rejects", ["reason"])
-    with cached(placed_absences(inputs, period)) as placed:
+    # Both tables come from one pass over the inputs.
+    with cached(placed_absences(inputs, period).selectExpr(*FINDING_COLUMNS, reject)) as placed:
         stored, _ = concurrently(
             inputs.spark,
             lambda: store_report(annotate_leaves(to_findings(placed), leaves, period), output),
-            lambda: rejects.replace(placed.where("region IS NULL").selectExpr("reason", *raw_columns)),
+            lambda: rejects.replace(placed.where("region IS NULL").selectExpr("reject.*")),
         )
     return stored
 
@@ -104,23 +108,27 @@ def run_rejects(inputs: Inputs, period: Period, output: str) -> DataFrame:
     These are undated unexcused rows, the period's unposted absences without a region, and audited
     workplaces with an unreadable code. ``raw_value`` is the text at fault.
     """
-    unplaced = placed_absences(inputs, period).where("region IS NULL")
-    undated = inputs.attendance.where("unexcused AND absence_date IS NULL")
-    uncoded = code_claims(inputs.placement).where("unit_code IS NULL")
-    absence = [*CONTRACT_DAY, *map(quoted, inputs.table("attendance").columns)]
-    workplace = map(quoted, inputs.placement.columns)
-
-    def fault(source: str, reason: str, raw_value: str) -> list[str]:
-        return [f"'{source}' AS source", f"{reason} AS reason", f"{raw_value} AS raw_value"]
-
-    quarantine = Table(inputs.spark, f"{output}/quarantine", ["reason"])
-    quarantine.replace(
-        union_by_name(
-            unplaced.selectExpr(*fault("attendance", "reason", "setor"), *absence),
-            undated.selectExpr(*fault("attendance", "'bad_date'", "datafrequencia"), *absence),
-            uncoded.selectExpr(*fault("placement", "'bad_code'", "code_text"), *workplace),
-        )
+    attendance, postings, placement, rules = inputs.load(*RECONCILE_INPUTS)
+    # Placing first leaves few rows to shuffle for the ledger. No posting matches an undated row.
+    faulty = place(attendance.where("unexcused"), placement, rules).where(
+        f"absence_date IS NULL OR region IS NULL AND {period.holds('absence_date')}"
     )
+    absences = missing_from(faulty, dated(postings, period), CONTRACT_DAY).selectExpr(
+        "'attendance' AS source",
+        "IF(absence_date IS NULL, 'bad_date', reason) AS reason",
+        "IF(absence_date IS NULL, datafrequencia, setor) AS raw_value",
+        *CONTRACT_DAY,
+        *map(quoted, inputs.table("attendance").columns),
+    )
+    uncoded = code_claims(placement).where("unit_code IS NULL")
+    workplaces = uncoded.selectExpr(
+        "'placement' AS source",
+        "'bad_code' AS reason",
+        "code_text AS raw_value",
+        *map(quoted, placement.columns),
+    )
+    quarantine = Table(inputs.spark, f"{output}/quarantine", ["reason"])
+    quarantine.replace(union_by_name(absences, workplaces))
     return quarantine.read()
 
 

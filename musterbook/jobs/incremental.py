@@ -11,9 +11,10 @@ from musterbook.conventions import CONTRACT_DAY, FINDING_COLUMNS
 from musterbook.functions.sql import literal, quoted
 from musterbook.inputs import Inputs, load
 from musterbook.jobs.audit import open_report
-from musterbook.operators.joins import enrich
+from musterbook.operators.columns import require_columns
+from musterbook.operators.joins import enrich, never_broadcast, sized_for_join
 from musterbook.period import SCHOOL_YEAR, Period
-from musterbook.plans.reconcile import by_day, dated, unexcused
+from musterbook.plans.reconcile import by_day, dated, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS, annotate_leaves, reconcile
 from musterbook.session import checkpoint, concurrently, work_folder
 from musterbook.sinks.tables import KeyedTable, Table
@@ -32,6 +33,7 @@ def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
     without a readable day go to ``<output>/undated_postings``. Both tables record the deliveries
     they hold along with the rows, so merging one again changes nothing.
     """
+    require_columns(ledger, ["loaded_at"], "ledger")
     spark, postings = ledger.sparkSession, type_postings(ledger)
     posted = KeyedTable(spark, f"{output}/posted_absences", CONTRACT_DAY)
     quarantine = Table(spark, f"{output}/undated_postings")
@@ -56,7 +58,7 @@ def _merged_days(postings: DataFrame, posted: KeyedTable) -> DataFrame:
     first = "struct(line_no, entry_type, quantity)"
     days = by_day(dated(postings), f"min({first}) AS first", "count(*) AS n", "max(loaded_at) AS last")
     if posted.exists:
-        days = days.join(posted.read(), CONTRACT_DAY, "left").selectExpr(
+        days = days.join(never_broadcast(posted.read()), CONTRACT_DAY, "left").selectExpr(
             *CONTRACT_DAY,
             f"IF(line_no < first.line_no, {first}, first) AS first",
             "n + coalesce(postings, 0) AS n",
@@ -73,6 +75,8 @@ def update_cases(
     A case is ``new`` in the run that first lists it, then ``still_open``, and ``cleared`` once its
     day is posted. No case is deleted, and only changed ones are written.
     """
+    require_columns(attendance, ["loaded_at"], "attendance")
+    require_columns(postings, ["loaded_at"], "ledger")
     cases = KeyedTable(attendance.sparkSession, f"{output}/cases", CONTRACT_DAY)
     days = by_day(unexcused(attendance, period), "min(loaded_at) AS seen_at")
     if cases.exists:
@@ -91,7 +95,7 @@ def update_cases(
         least(seen_at, old.first_seen_at) AS first_seen_at,
         least(posted_at, old.cleared_at) AS cleared_at,
         {first_run} AS first_run)"""
-    posted = by_day(dated(postings, period), "min(loaded_at) AS posted_at")
+    posted = posted_days(dated(postings, period), "min(loaded_at) AS posted_at")
     cases.upsert(
         days.join(posted, CONTRACT_DAY, "left")
         .where("posted_at IS NULL OR old IS NOT NULL")
@@ -115,9 +119,10 @@ def refresh_annotations(leaves: DataFrame, output: str) -> DataFrame:
         .where("NOT leave_type <=> old_leave_type")
         .selectExpr(*days.columns, "leave_type AS new_leave_type", "count AS findings")
     )
-    if not changes.isEmpty():
+    if changed_days := changes.count():
         leave_type = "IF(findings IS NULL, leave_type, new_leave_type) AS leave_type"
-        report.replace(enrich(rows, changes, CONTRACT_DAY).selectExpr(*FINDING_COLUMNS, leave_type))
+        merged = enrich(rows, sized_for_join(changes, changed_days), CONTRACT_DAY)
+        report.replace(merged.selectExpr(*FINDING_COLUMNS, leave_type))
     return changes
 
 

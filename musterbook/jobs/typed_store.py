@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from musterbook.conventions import CONTRACT
 from musterbook.functions.parsing import parse_minutes
 from musterbook.inputs import Inputs, load
+from musterbook.operators.columns import require_columns
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import unposted_days
 from musterbook.session import work_folder
@@ -23,7 +24,7 @@ UNDATED = "undated"
 
 def store_attendance(attendance: DataFrame, output: str) -> None:
     """Store the distinct typed rows in ``<output>/attendance``, with their ``copies`` counted."""
-    typed = attendance.selectExpr(
+    typed = require_columns(attendance, ["loaded_at"], "attendance").selectExpr(
         "setor",
         "employee_name",
         *CONTRACT,

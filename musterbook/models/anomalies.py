@@ -16,9 +16,9 @@ from musterbook.functions.sql import listed
 from musterbook.inputs import load
 from musterbook.operators.columns import union_by_name
 from musterbook.operators.joins import enrich
-from musterbook.plans.reconcile import by_day, dated
+from musterbook.plans.reconcile import dated, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS, flag_on_leave
-from musterbook.plans.workplaces import place
+from musterbook.plans.workplaces import IS_SCHOOL, WORKPLACE_KEY, place
 from musterbook.session import checkpoint
 
 # Each rate's numerator and denominator.
@@ -32,21 +32,25 @@ _WORKPLACE_MONTH = ["region", "kind", "workplace", "month_start"]
 _COUNTS = ["recorded_days", "absent_days", "unposted_days", "leave_days"]
 
 
-def count_workplace_months(placed: DataFrame, postings: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Per workplace and month: contract days recorded, absent, and of those unposted or on leave."""
-    days = checkpoint(
-        placed.where("region IS NOT NULL")
-        .selectExpr("*", "coalesce(string(unit_code), upper(unit)) AS workplace")
-        .groupBy("region", "kind", "workplace", *CONTRACT_DAY)
-        .agg(F.expr("bool_or(unexcused) AS absent"))
-    )
-    absences = enrich(days.where("absent"), by_day(postings, "true AS posted"), CONTRACT_DAY)
+def count_workplace_months(
+    attendance: DataFrame, postings: DataFrame, leaves: DataFrame
+) -> DataFrame:
+    """Per workplace and month: contract days recorded, absent, and of those unposted or on leave.
+
+    ``setor`` is one standard spelling of the workplace, which is placed like the original ones.
+    """
+    standard = f"concat(IF({IS_SCHOOL}, '', ' '), {WORKPLACE_KEY}) AS setor"
+
+    def days_of(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(standard, *CONTRACT_DAY).distinct()
+
+    posted = posted_days(postings, "true AS posted")
+    absences = flag_on_leave(enrich(days_of(unexcused(attendance)), posted, CONTRACT_DAY), leaves)
     return (
-        union_by_name(flag_on_leave(absences, leaves), days.where("NOT absent"))
-        .selectExpr("*", f"{month_start('absence_date')} AS month_start")
-        .groupBy(*_WORKPLACE_MONTH)
+        union_by_name(absences.selectExpr("*", "true AS absent"), days_of(dated(attendance)))
+        .groupBy("setor", F.expr(f"{month_start('absence_date')} AS month_start"))
         .agg(
-            F.expr("count(*) AS recorded_days"),
+            F.expr("count_if(absent IS NULL) AS recorded_days"),
             F.expr("count_if(absent) AS absent_days"),
             F.expr("count_if(absent AND posted IS NULL) AS unposted_days"),
             F.expr("count_if(on_leave) AS leave_days"),
@@ -104,5 +108,6 @@ def unusual_workplace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     attendance, postings, placement, rules, leaves = load(
         spark, data_dir, *RECONCILE_INPUTS, "leaves"
     )
-    placed = place(dated(attendance), placement, rules)
-    return score_months(checkpoint(count_workplace_months(placed, postings, leaves)))
+    months = place(checkpoint(count_workplace_months(attendance, postings, leaves)), placement, rules)
+    named = months.selectExpr("*", "coalesce(string(unit_code), unit) AS workplace")
+    return score_months(named.where("region IS NOT NULL"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import listed
+from musterbook.session import checkpoint
 from musterbook.sinks.versions import VersionedFolder
 
 _SCORE_BINS = 10_000
@@ -19,14 +20,20 @@ class StoredClassifier(VersionedFolder):
     """A model published together with its features, which are SQL expressions by name."""
 
     def train(self, rows: DataFrame, label: str, features: Mapping[str, str]) -> None:
-        """Fit the boolean column ``label`` and publish the model in place of an earlier one."""
-        examples = rows.selectExpr(f"double({label}) AS label", f"{_values(features)} AS features")
+        """Fit the boolean column ``label`` and publish the model in place of an earlier one.
+
+        Features count to one decimal. One pass merges equal examples into weighted ones, so the
+        optimizer's many passes read a table that barely grows with the data.
+        """
+        examples = rows.selectExpr(f"double({label}) AS label", f"{_values(features)} AS values")
         # One neutral example per class keeps the fit defined if a class, or all history, is absent.
         prior = self.spark.range(2, numPartitions=1).selectExpr(
             "double(id)", f"array_repeat(0D, {len(features)})"
         )
-        examples = examples.union(prior).withColumn("features", array_to_vector("features"))
-        model = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-3).fit(examples)
+        weighted = examples.union(prior).groupBy("label", "values").count()
+        weighted = checkpoint(weighted.withColumn("features", array_to_vector("values")))
+        regression = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-3, weightCol="count")
+        model = regression.fit(weighted)
         version = self.draft()
         model.save(version)
         self.publish([version], features=dict(features))
@@ -41,7 +48,8 @@ class StoredClassifier(VersionedFolder):
 
 
 def _values(features: Mapping[str, str]) -> str:
-    return f"array({listed(f'coalesce(double({value}), 0D)' for value in features.values())})"
+    rounded = (f"coalesce(rint(10 * double({value})) / 10, 0D)" for value in features.values())
+    return f"array({listed(rounded)})"
 
 
 def measure_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:

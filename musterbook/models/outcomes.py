@@ -17,7 +17,7 @@ from musterbook.functions.days import month_start
 from musterbook.functions.sql import listed, literal
 from musterbook.inputs import load
 from musterbook.models.classifier import StoredClassifier, measure_quality
-from musterbook.operators.joins import enrich
+from musterbook.operators.joins import broadcast_if_small, enrich
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.contracts import TIMELINE
 from musterbook.plans.reconcile import by_day, dated, flag_posted, unexcused
@@ -108,7 +108,7 @@ def run_unposted_model(
             for outcome in outcomes
         )
     )
-    cases = enrich(days, checkpoint(records), ["workplace", "month"])
+    cases = enrich(days, broadcast_if_small(records), ["workplace", "month"])
     return _train_and_score(cases, "unposted", "risk", UNPOSTED_FEATURES, cutoff, output)
 
 

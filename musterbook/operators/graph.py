@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import union_by_name
-from musterbook.operators.joins import enrich, missing_from, splittable_join
+from musterbook.operators.joins import (
+    broadcast_if_small,
+    enrich,
+    never_broadcast,
+    present_in,
+    sized_for_join,
+    splittable_join,
+)
 from musterbook.operators.ranking import keep_first
 from musterbook.session import checkpoint
 
@@ -79,7 +86,7 @@ def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
 def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace each node in ``column`` by the node it was merged into, if any."""
     targets = merge.selectExpr(f"node AS {column}", "merged_into AS _target")
-    renamed = enrich(rows, targets, [column])
+    renamed = enrich(rows, never_broadcast(targets), [column])
     return renamed.withColumn(column, F.expr(f"coalesce(_target, {column})")).drop("_target")
 
 
@@ -93,8 +100,9 @@ def spread_labels(ties: DataFrame, labels: DataFrame) -> DataFrame:
     Neighbours are never listed in pairs. A tie's voters travel as one bitmap per label, and the
     union of bitmaps counts each neighbour once however many ties it shares.
     """
-    waiting = missing_from(ties, labels, ["node"])
-    voters, waves = labels, []
+    voters, waves = broadcast_if_small(labels), []
+    waiting = checkpoint(splittable_join(ties, voters, ["node"], "left_anti"))
+    ties = checkpoint(present_in(ties, waiting, ["tie"]))
     for wave in itertools.count(1):
         # Only the previous wave can vote: an earlier one has no unlabelled neighbours left.
         ballots = (
@@ -103,14 +111,15 @@ def spread_labels(ties: DataFrame, labels: DataFrame) -> DataFrame:
             .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(node)) AS voters"))
         )
         votes = (
-            splittable_join(waiting, ballots, ["tie"], "inner")
+            splittable_join(waiting, never_broadcast(ballots), ["tie"], "inner")
             .groupBy("node", "label", "bucket")
             .agg(F.expr("bitmap_count(bitmap_or_agg(voters)) AS votes"))
             .groupBy("node", "label")
             .agg(F.expr("sum(votes) AS votes"))
         )
-        voters = checkpoint(keep_first(votes, ["node"], ["-votes", "label"]).drop("votes"))
-        waves.append(voters.selectExpr("node", "label", f"{wave} AS wave"))
-        if voters.isEmpty():
+        reached = checkpoint(keep_first(votes, ["node"], ["-votes", "label"]).drop("votes"))
+        waves.append(reached.selectExpr("node", "label", f"{wave} AS wave"))
+        if not (count := reached.count()):
             return union_by_name(*waves)
-        waiting = checkpoint(missing_from(waiting, voters, ["node"]))
+        voters = sized_for_join(reached, count)
+        waiting = checkpoint(splittable_join(waiting, voters, ["node"], "left_anti"))

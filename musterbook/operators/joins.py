@@ -1,10 +1,8 @@
-"""Joins of raw rows, where one key may hold a large share of the table.
+"""Joins that stay balanced when one key holds a large share of the rows.
 
-Spark broadcasts the other side if its size allows, and otherwise shuffles both. Adaptive
-execution then splits a hot partition over many tasks, but only if the join reads both sides
+Adaptive execution splits a hot partition over many tasks, but only if the join reads both sides
 straight from its own shuffles and nothing downstream relies on their partitioning. An ordinary
 join after ``distinct`` or before ``groupBy`` meets neither condition; the joins here meet both.
-
 Tables that already have one row per key need none of this and use ``DataFrame.join``.
 """
 
@@ -16,6 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import listed, quoted
+from musterbook.session import checkpoint
+
+MAX_BROADCAST_ROWS = 200_000
+
+
+def never_broadcast(side: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the input.
+
+    Spark estimates sizes from compressed files, and would send millions of keys to every executor.
+    """
+    return side.hint("merge")
+
+
+def sized_for_join(side: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow side of ``rows`` counted rows: broadcast if they are few, else shuffled."""
+    return F.broadcast(side) if rows <= MAX_BROADCAST_ROWS else never_broadcast(side)
+
+
+def broadcast_if_small(side: DataFrame) -> DataFrame:
+    """Compute and count a narrow join side now, and mark it as :func:`sized_for_join` does."""
+    side = checkpoint(side)
+    return sized_for_join(side, side.count())
 
 
 def splittable_join(
@@ -48,9 +68,13 @@ def enrich(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def missing_from(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``other``, repeats included."""
-    return splittable_join(rows, other.selectExpr(*keys).distinct(), keys, "left_anti")
+    return splittable_join(rows, _distinct_keys(other, keys), keys, "left_anti")
 
 
 def present_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``, each once however often it occurs there."""
-    return splittable_join(rows, other.selectExpr(*keys).distinct(), keys, "left_semi")
+    return splittable_join(rows, _distinct_keys(other, keys), keys, "left_semi")
+
+
+def _distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return never_broadcast(rows.selectExpr(*keys).distinct())

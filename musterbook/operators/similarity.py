@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.functions.sql import once
 from musterbook.operators.joins import enrich, splittable_join
 
 # Loosens the filters just enough that rounding never drops a pair lying on the threshold.
@@ -25,27 +26,29 @@ def jaccard_join(
     loose = f"{threshold - _SLACK}D"
     usage = catalog.selectExpr("explode(tokens) AS token").groupBy("token").count()
 
-    def prefixes(sets: DataFrame, identifier: str, name: str) -> DataFrame:
+    def prefixes(sets: DataFrame, identifier: str, size: str) -> DataFrame:
         tokens = enrich(sets.selectExpr(identifier, "explode(tokens) AS token"), usage, ["token"])
-        ordered = F.expr(f"sort_array(collect_list(struct(count, token))).token AS {name}")
-        length = f"size({name}) - CAST(ceil(size({name}) * {loose}) AS INT) + 1"
+        ordered = F.expr("sort_array(collect_list(struct(count, token))).token AS ordered")
+        prefix = f"slice(ordered, 1, size(ordered) - int(ceil(size(ordered) * {loose})) + 1)"
         return (
             tokens.groupBy(identifier)
             .agg(ordered)
-            .selectExpr("*", f"explode(slice({name}, 1, {length})) AS token")
+            .selectExpr(identifier, f"size(ordered) AS {size}", f"explode({prefix}) AS token")
         )
 
     candidates = splittable_join(
-        prefixes(probes, probe_id, "probe"),
-        prefixes(catalog, catalog_id, "entry"),
+        prefixes(probes, probe_id, "probe_size"),
+        prefixes(catalog, catalog_id, "entry_size"),
         ["token"],
         "inner",
-        f"least(size(probe), size(entry)) >= {loose} * greatest(size(probe), size(entry))",
+        f"least(probe_size, entry_size) >= {loose} * greatest(probe_size, entry_size)",
     )
-    similarity = "size(shared) / (size(probe) + size(entry) - size(shared))"
+    pairs = candidates.selectExpr(probe_id, catalog_id).distinct()
+    pairs = enrich(pairs, probes.selectExpr(probe_id, "tokens AS probe"), [probe_id])
+    pairs = enrich(pairs, catalog.selectExpr(catalog_id, "tokens AS entry"), [catalog_id])
+    similarity = "shared / (size(probe) + size(entry) - shared) AS similarity"
     return (
-        candidates.selectExpr("*", "array_intersect(probe, entry) AS shared")
-        .selectExpr(probe_id, catalog_id, f"{similarity} AS similarity")
+        pairs.selectExpr("*", f"{once('size(array_intersect(probe, entry))')} AS shared")
+        .selectExpr(probe_id, catalog_id, similarity)
         .where(f"similarity >= {threshold}D")
-        .distinct()
     )

@@ -16,7 +16,7 @@ from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
 from musterbook.operators.joins import enrich
 from musterbook.period import SCHOOL_YEAR, Period
-from musterbook.plans.reconcile import by_day, dated
+from musterbook.plans.reconcile import dated, posted_days
 from musterbook.plans.report import RECONCILE_INPUTS, flag_on_leave
 from musterbook.plans.workplaces import place
 from musterbook.session import concurrently
@@ -48,7 +48,7 @@ READINGS = {
 def count_outcomes(inputs: Inputs, period: Period) -> DataFrame:
     """Count each export's attendance rows by the first thing that the audit did with them."""
     attendance, postings, placement, rules, leaves = inputs.load(*RECONCILE_INPUTS, "leaves")
-    posted = by_day(dated(postings, period), "true AS posted")
+    posted = posted_days(dated(postings, period), "true AS posted")
     absences = enrich(attendance.where("unexcused"), posted, CONTRACT_DAY)
     outcome = f"""CASE
         WHEN absence_date IS NULL THEN 'bad_date'

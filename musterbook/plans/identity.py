@@ -10,7 +10,8 @@ from musterbook.functions.sql import once
 from musterbook.functions.text import fold, has_content
 from musterbook.inputs import Inputs
 from musterbook.operators.graph import connected_components
-from musterbook.operators.joins import enrich, splittable_join
+from musterbook.operators.joins import enrich, never_broadcast, splittable_join
+from musterbook.plans.reconcile import unexcused
 from musterbook.session import checkpoint
 
 _SIGNATURE = ["employee_name", "setor"]
@@ -61,41 +62,45 @@ def find_other_names(attendance: DataFrame) -> DataFrame:
     )
 
 
-def link_employees(attendance: DataFrame) -> DataFrame:
+def link_employees(sightings: DataFrame) -> DataFrame:
     """Edges (``a``, ``b``) that connect the employees seen with the same name and workplace.
 
     Each is linked only to the smallest of them, which connects the same groups as all pairs would.
     """
-    signed = checkpoint(
-        attendance.where(f"{has_content('employee_name')} AND {has_content('setor')}")
-        .selectExpr(*_SIGNATURE, "employee_id")
-        .distinct()
-    ).where(IS_ONE_PERSON)
     shared = (
-        signed.groupBy(*_SIGNATURE)
+        sightings.groupBy(*_SIGNATURE)
         .agg(F.expr("min(employee_id) AS smallest"), F.expr("count(*) AS employees"))
-        .where("employees > 1")
+        .where(f"employees > 1 AND {has_content('employee_name')} AND {has_content('setor')}")
     )
-    linked = splittable_join(signed, shared, _SIGNATURE, "inner")
+    linked = splittable_join(sightings, never_broadcast(shared), _SIGNATURE, "inner")
     return linked.selectExpr("employee_id AS a", "smallest AS b")
 
 
-def group_identities(attendance: DataFrame) -> DataFrame:
-    """Give each employee a ``person_id``, with that person's numbers and unexcused days counted."""
-    people = connected_components(link_employees(attendance))
-    days = attendance.selectExpr(
-        f"{once('employee_id')} AS employee_id", "IF(unexcused, absence_date, NULL) AS day"
-    ).where(IS_ONE_PERSON)
-    days = enrich(days, people.withColumnRenamed("node", "employee_id"), ["employee_id"])
-    days = checkpoint(
-        days.selectExpr("employee_id", "coalesce(component, employee_id) AS person_id", "day")
-        .distinct()
+def identify_people(attendance: DataFrame) -> DataFrame:
+    """Give each employee the ``person_id`` of all numbers that a chain of links leads to."""
+    sightings = checkpoint(attendance.selectExpr(*_SIGNATURE, "employee_id").distinct())
+    sightings = sightings.where(IS_ONE_PERSON)
+    linked = connected_components(link_employees(sightings)).toDF("employee_id", "person_id")
+    return (
+        sightings.selectExpr("employee_id", "employee_id AS person_id")
+        .union(linked)
+        .groupBy("employee_id")
+        .agg(F.expr("min(person_id) AS person_id"))
     )
-    totals = days.groupBy("person_id").agg(
-        F.expr("count(DISTINCT employee_id) AS group_size"),
-        F.expr("count(DISTINCT day) AS unexcused_days"),
+
+
+def count_per_person(people: DataFrame, attendance: DataFrame) -> DataFrame:
+    """Add to each employee of ``people`` the person's employee numbers and unexcused days."""
+    days = unexcused(attendance).selectExpr("employee_id", "absence_date").distinct()
+    totals = (
+        people.join(never_broadcast(days), "employee_id", "left")
+        .groupBy("person_id")
+        .agg(
+            F.expr("count(DISTINCT employee_id) AS group_size"),
+            F.expr("count(DISTINCT absence_date) AS unexcused_days"),
+        )
     )
-    return enrich(days.selectExpr("employee_id", "person_id").distinct(), totals, ["person_id"])
+    return enrich(people, never_broadcast(totals), ["person_id"])
 
 
 def recover_unreadable_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,4 +115,6 @@ def name_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee numbers that belong to one person, so that absences add up per person."""
-    return group_identities(Inputs(spark, data_dir).attendance)
+    inputs = Inputs(spark, data_dir)
+    people = checkpoint(identify_people(inputs.undated_attendance))
+    return count_per_person(people, inputs.attendance)

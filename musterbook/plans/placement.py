@@ -43,30 +43,29 @@ def match_schools_by_name(
     unplaced = checkpoint(
         enrich(schools, _placed_codes(placement), ["unit_code"])
         .where("region IS NULL")
-        .selectExpr("setor", "row_count")
+        .selectExpr("monotonically_increasing_id() AS text_no", "setor", "row_count")
     )
     listed = placement.where(f"{IS_AUDITED} AND dre IS NOT NULL AND lotacao IS NOT NULL")
     listed = listed.selectExpr("line_no", "lotacao AS unit_name", "dre AS region")
     similar = jaccard_join(
-        unplaced.selectExpr("setor", f"{substrings('upper(setor)', 3)} AS tokens"),
-        "setor",
+        unplaced.selectExpr("text_no", f"{substrings('upper(setor)', 3)} AS tokens"),
+        "text_no",
         listed.selectExpr("line_no", f"{substrings('upper(unit_name)', 3)} AS tokens"),
         "line_no",
         threshold,
     )
-    best = enrich(keep_first(similar, ["setor"], ["-similarity", "line_no"]), listed, ["line_no"])
-    return unplaced.join(best, "setor", "left").selectExpr("* EXCEPT (similarity)", "similarity")
+    best = keep_first(similar, ["text_no"], ["-similarity", "line_no"])
+    return unplaced.join(enrich(best, listed, ["line_no"]), "text_no", "left").selectExpr(
+        "setor", "row_count", *listed.columns, "similarity"
+    )
 
 
 def measure_rules(attendance: DataFrame, rules: KeywordRules) -> DataFrame:
     """Per rule, the office rows that it matches, decides, or misses only because of accents."""
     offices = rules.classify(count_by_workplace(attendance.where(IS_OFFICE)), "upper(setor)")
     # A text that no rule places is tried again, with accents removed from it and the keywords.
-    texts = offices.selectExpr(
-        "row_count",
-        "rule_no AS winner",
-        f"IF(rule_no IS NULL, {remove_accents('upper(setor)')}, upper(setor)) AS text",
-    )
+    text = f"IF(rule_no IS NULL, {remove_accents('upper(setor)')}, upper(setor))"
+    texts = offices.selectExpr("row_count", f"{once('rule_no')} AS winner", f"{once(text)} AS text")
     spellings = f"stack(2, false, keyword, true, {remove_accents('keyword')}) AS (bare, keyword)"
     matches = keyword_matches(texts, "text", rules.table.selectExpr("rule_no", spellings))
     counts = {
@@ -123,7 +122,7 @@ def infer_regions(attendance: DataFrame, placement: DataFrame) -> DataFrame:
         .selectExpr(f"{SCHOOL_CODE} AS unit_code", "employee_id")
         .distinct()
     ).where("unit_code IS NOT NULL")
-    placed = checkpoint(_placed_codes(placement))
+    placed = _placed_codes(placement)
     reached = spread_labels(
         staffing.where(IS_ONE_PERSON).toDF("node", "tie"), placed.toDF("node", "label")
     )

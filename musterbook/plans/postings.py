@@ -10,7 +10,7 @@ from musterbook.functions.sql import literal
 from musterbook.inputs import load
 from musterbook.operators.columns import union_by_name
 from musterbook.operators.intervals import annotate_first_interval
-from musterbook.operators.joins import enrich
+from musterbook.operators.joins import enrich, never_broadcast
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import by_day, dated, first_postings, unexcused, unposted_days
 from musterbook.plans.report import annotate_leaves
@@ -25,7 +25,7 @@ def find_unsupported(postings: DataFrame, attendance: DataFrame, period: Period)
     recorded = by_day(dated(attendance, period), "bool_or(unexcused) AS supported")
     reason = "IF(supported IS NULL, 'no_record', 'other_occurrence') AS reason"
     return (
-        enrich(dated(postings, period), recorded, CONTRACT_DAY)
+        enrich(dated(postings, period), never_broadcast(recorded), CONTRACT_DAY)
         .where("supported IS NOT TRUE")
         .selectExpr("line_no", *CONTRACT_DAY, "entry_type", reason)
     )
@@ -50,7 +50,7 @@ def find_time_mismatches(postings: DataFrame, attendance: DataFrame) -> DataFram
     clock = by_day(unexcused(attendance), "max(missing_minutes) AS clock_minutes")
     return (
         first_postings(postings, "part_day", "amount AS posted_minutes")
-        .join(clock, CONTRACT_DAY)
+        .join(never_broadcast(clock), CONTRACT_DAY)
         .where("part_day AND clock_minutes IS NOT NULL AND NOT posted_minutes <=> clock_minutes")
         .selectExpr("* EXCEPT (part_day)", "posted_minutes - clock_minutes AS difference")
     )
@@ -86,8 +86,8 @@ def find_near_misses(
         .agg(F.expr("min(offer) AS wrong_contract"))
     )
     return (
-        enrich(unposted, wrong_contract, ["employee_id", "absence_date"])
-        .join(wrong_day, CONTRACT_DAY, "left")
+        enrich(unposted, never_broadcast(wrong_contract), ["employee_id", "absence_date"])
+        .join(never_broadcast(wrong_day), CONTRACT_DAY, "left")
         .selectExpr(*CONTRACT_DAY, "coalesce(wrong_contract, wrong_day) AS best")
         .where("best IS NOT NULL")
         .selectExpr(*CONTRACT_DAY, "best.line_no", "best.posted_contract_id", "best.day_offset")

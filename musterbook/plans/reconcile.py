@@ -1,8 +1,8 @@
 """Compare the time clock with the ledger.
 
 Any posting clears the whole day of its employee and contract, whatever its quantity. Unreadable
-ids are 0 on both sides and match each other, which can hide a finding; ``audit_funnel`` counts how
-often that happens.
+ids are 0 on both sides and match each other, which can hide a finding; ``masked_absences`` lists
+where that may have happened.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.conventions import ABSENCE_COLUMNS, CONTRACT, CONTRACT_DAY
+from musterbook.conventions import ABSENCE_COLUMNS, CONTRACT, CONTRACT_DAY, UNREADABLE_ID
 from musterbook.inputs import Inputs, load
-from musterbook.operators.joins import enrich, missing_from
+from musterbook.operators.joins import enrich, missing_from, never_broadcast, present_in
 from musterbook.operators.ranking import keep_first
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.workplaces import (
@@ -44,9 +44,14 @@ def by_day(rows: DataFrame, *measures: str) -> DataFrame:
     return rows.groupBy(*CONTRACT_DAY).agg(*map(F.expr, measures))
 
 
+def posted_days(postings: DataFrame, *measures: str) -> DataFrame:
+    """:func:`by_day` of the postings, to be joined with."""
+    return never_broadcast(by_day(postings, *measures))
+
+
 def flag_posted(days: DataFrame, postings: DataFrame) -> DataFrame:
     """Add the boolean ``posted`` to rows that :func:`by_day` has already reduced."""
-    marked = days.join(by_day(postings, "true AS posted"), CONTRACT_DAY, "left")
+    marked = days.join(posted_days(postings, "true AS posted"), CONTRACT_DAY, "left")
     return marked.withColumn("posted", F.expr("posted IS NOT NULL"))
 
 
@@ -60,7 +65,7 @@ def unposted_days(
 ) -> DataFrame:
     """The period's unexcused days that have no posting, with aggregates over their rows."""
     days = by_day(unexcused(attendance, period), *measures)
-    return days.join(by_day(dated(postings, period)), CONTRACT_DAY, "left_anti")
+    return days.join(posted_days(dated(postings, period)), CONTRACT_DAY, "left_anti")
 
 
 def first_postings(postings: DataFrame, *columns: str) -> DataFrame:
@@ -98,6 +103,15 @@ def unposted_absence_days(
     return unposted_days(attendance, postings, period, *measures)
 
 
+def masked_absences(spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR) -> DataFrame:
+    """Absences that the audit takes for posted only because two unreadable ids match each other."""
+    attendance, postings = load(spark, data_dir, "attendance", "postings")
+    unreadable = f"{UNREADABLE_ID} IN (employee_id, contract_id)"
+    absences = unexcused(attendance, period).where(unreadable)
+    masked = present_in(absences, postings.where(unreadable), CONTRACT_DAY)
+    return masked.selectExpr("setor", "matricula", "vinculo", *ABSENCE_COLUMNS).distinct()
+
+
 def school_findings(spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR) -> DataFrame:
     """Distinct unposted absences at schools with a readable code, also where it has no region."""
     attendance, postings, placement = load(spark, data_dir, "attendance", "postings", "placement")

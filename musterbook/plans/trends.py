@@ -12,7 +12,7 @@ from musterbook.functions.days import month_start
 from musterbook.functions.sql import literal
 from musterbook.inputs import load
 from musterbook.period import SCHOOL_YEAR, Period
-from musterbook.plans.reconcile import by_day, dated, flag_posted, unexcused
+from musterbook.plans.reconcile import by_day, dated, flag_posted, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS
 from musterbook.plans.workplaces import place
 
@@ -52,7 +52,7 @@ def track_backlog(
     shown = Period(period.start, until)
     first_arrival = "date(min(loaded_at))"
     cases = by_day(unexcused(attendance, period), f"{first_arrival} AS opened_on").join(
-        by_day(dated(postings, period), f"{first_arrival} AS posted_on"), CONTRACT_DAY, "left"
+        posted_days(dated(postings, period), f"{first_arrival} AS posted_on"), CONTRACT_DAY, "left"
     )
     closed_on = "IF(posted_on < opened_on, opened_on, posted_on)"
     events = cases.selectExpr(

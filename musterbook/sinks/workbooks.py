@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import listed, literal
-from musterbook.operators.joins import enrich
+from musterbook.operators.joins import broadcast_if_small, enrich
 from musterbook.operators.profile import column_widths
 from musterbook.session import cached
 from musterbook.sinks import xlsx
@@ -37,7 +37,7 @@ _FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x1F]"
 _UNSAFE_CODES = [*range(0x09), *range(0x0B, 0x20), 0xFFFE, 0xFFFF]
 _UNSAFE = re.compile("[" + "".join(map(chr, _UNSAFE_CODES)) + "]")
 
-ROWS_PER_PART = 250_000
+ROWS_PER_PART = 50_000
 
 _GROUP = ["region", "kind"]
 
@@ -58,8 +58,9 @@ class WorkbookExport(VersionedFolder):
         position = f"row_number() OVER (PARTITION BY region, kind, part ORDER BY {listed(columns)})"
         file_name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
         with cached(report):
+            sheets = broadcast_if_small(_plan_sheets(report, list(columns), rows_per_part))
             rows = (
-                enrich(report, _plan_sheets(report, list(columns), rows_per_part), _GROUP)
+                enrich(report, sheets, _GROUP)
                 .selectExpr("*", f"pmod(xxhash64({listed(columns)}), parts) AS part")
                 .selectExpr("*", f"{position} - 1 AS position")
                 .sortWithinPartitions("region", "kind", "part", "position")
@@ -110,8 +111,9 @@ def _row_markup(columns: dict[str, str]) -> str:
 
 def _cell_markup(letter: str, value: str, kind: str) -> str:
     """A number where a spreadsheet keeps it exactly, and otherwise text."""
-    text = f"regexp_replace(string({value}), '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+    text = f"regexp_replace({value}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
     text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    text = f"IF({value} RLIKE '[&<>_]', {text}, {value})" if kind == "string" else value
     body = f"""' t="inlineStr"><is><t xml:space="preserve">' || {text} || '</t></is></c>'"""
     style = xlsx.VALUE_STYLE
     if kind == "date":

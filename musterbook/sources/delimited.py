@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from musterbook.functions.sql import listed, literal, once
-from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files
+from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files, spread
 from musterbook.sources.layouts import Layout
 
 UTF_8 = "UTF-8"
@@ -19,7 +19,11 @@ LATIN_1 = "ISO-8859-1"
 DELIMITERS = {"semicolon": ";", "comma": ",", "tab": "\t"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED = r'"(?:[^"]++|"")*+"'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^<D>\r\n]++|\r(?!\n))*+'
+
+# The records of a file longer than this are split into fields by several tasks.
+RECORDS_PER_TASK = 100_000
 
 
 def detect_encoding(content: str) -> str:
@@ -43,21 +47,24 @@ def _per_delimiter(pattern: str) -> str:
     return f"CASE delimiter {branches} END"
 
 
-def _field() -> str:
-    return rf"(?:{_QUOTED})?+(?:[^<D>\r\n]++|\r(?!\n))*+"
+def _decode(content: str) -> str:
+    """``content`` as text in the row's encoding, without a byte-order mark."""
+    unmarked = f"substr({content}, IF(startswith({content}, X'EFBBBF'), 4, 1))"
+    as_utf_8 = f"make_valid_utf8(CAST({unmarked} AS STRING))"
+    return f"IF(encoding = '{UTF_8}', {as_utf_8}, decode({content}, encoding))"
 
 
 def _split_records(text: str) -> str:
     """The non-empty records of ``text``; a quoted line break does not end one."""
-    record = rf"(?!\r?\n|\z)({_field()}(?:<D>{_field()})*+)"
+    record = rf"(?!\r?\n|\z)({_FIELD}(?:<D>{_FIELD})*+)"
     return f"regexp_extract_all({text}, {_per_delimiter(record)}, 1)"
 
 
 def _split_fields(record: str) -> str:
     """The unquoted fields of ``record``."""
-    mark = _per_delimiter("<D>")
-    fields = f"regexp_extract_all({record} || {mark}, {_per_delimiter(f'({_field()})<D>')}, 1)"
-    unquoted = r"""replace(regexp_replace(field, r'^"((?:[^"]++|"")*+)"', '$1'), '""', '"')"""
+    mark, field = _per_delimiter("<D>"), _per_delimiter(f"({_FIELD})<D>")
+    fields = f"regexp_extract_all({record} || {mark}, {field}, 1)"
+    unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_TEXT})"', '$1'), '""', '"')"""
     return f"""IF(contains({record}, '"'),
         transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
         split({record}, {mark}))"""
@@ -80,22 +87,15 @@ class DelimitedFiles:
         self.layout = layout
         dialect = {"encoding": encoding, "delimiter": delimiter}
         self._detected = [name for name, given in dialect.items() if not given]
-        text = f"""IF(encoding = '{UTF_8}',
-            make_valid_utf8(CAST(substr(content, IF(startswith(content, X'EFBBBF'), 4, 1)) AS STRING)),
-            decode(content, encoding))"""
-        decoded = files.selectExpr(
-            "file_id",
-            "file_name",
-            "content",
-            "IF(octet_length(content) > 0, NULL, 'the file has no bytes') AS error",
-            f"{literal(encoding) if encoding else detect_encoding('content')} AS encoding",
-        ).selectExpr("*", f"{text} AS text")
+        encoding = literal(encoding) if encoding else detect_encoding("content")
+        delimiter = literal(delimiter) if delimiter else detect_delimiter("first_line")
+        error = "IF(octet_length(content) > 0, NULL, 'the file has no bytes') AS error"
         opened = (
-            decoded.selectExpr("*", r"regexp_extract(text, r'[^\r\n]+', 0) AS first_line")
-            .selectExpr(
-                "* EXCEPT (first_line)",
-                f"{literal(delimiter) if delimiter else detect_delimiter('first_line')} AS delimiter",
-            )
+            spread(files.selectExpr("file_id", "file_name", "content"))
+            .selectExpr("*", error, f"{encoding} AS encoding")
+            .selectExpr("*", f"{_decode('content')} AS text")
+            .selectExpr("*", r"regexp_extract(text, r'[^\r\n]+', 0) AS first_line")
+            .selectExpr("* EXCEPT (first_line)", f"{delimiter} AS delimiter")
             .selectExpr("* EXCEPT (text)", f"{once(_split_records('text'))} AS lines")
             .selectExpr(
                 "* EXCEPT (lines)",
@@ -136,11 +136,12 @@ class DelimitedFiles:
         )
 
     def _records(self) -> DataFrame:
-        return (
-            self.opened.where("status = 'ok'")
-            .selectExpr("*", "size(header) AS width")
-            .selectExpr("*", "posexplode(records) AS (position, record)")
-            .selectExpr(
-                "*", "position + 1L AS record_no", f"{once(_split_fields('record'))} AS cells"
-            )
+        files = self.opened.where("status = 'ok'").selectExpr("*", "size(header) AS width")
+        is_long = f"size(records) > {RECORDS_PER_TASK}"
+        of_short, of_long = (
+            files.where(chosen).selectExpr("*", "posexplode(records) AS (position, record)")
+            for chosen in (f"NOT {is_long}", is_long)
+        )
+        return of_short.union(of_long.hint("rebalance")).selectExpr(
+            "*", "position + 1L AS record_no", f"{once(_split_fields('record'))} AS cells"
         )

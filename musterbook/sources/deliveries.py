@@ -14,6 +14,9 @@ from musterbook.sources.layouts import Layout
 DELIVERY_COLUMNS = ["file_id", "file_name", "loaded_at", "content"]
 DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, loaded_at TIMESTAMP_NTZ, content BINARY"
 
+# By default Spark packs at most this many small files into one task.
+_FILES_PER_SPLIT = 32
+
 
 def read_deliveries(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Read ``.parquet`` tables of deliveries, or else the plain files at ``locations``.
@@ -44,6 +47,12 @@ def _plain_path(uri: str) -> str:
     return f"url_decode(replace(regexp_replace({uri}, '^([^:/]+):/+', '$1:/'), '+', '%2B'))"
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Deal ``files`` out to all cores if they are stored in too few files to keep those busy."""
+    cores, stored = files.sparkSession.sparkContext.defaultParallelism, len(files.inputFiles())
+    return files.repartition(max(cores, stored)) if stored < _FILES_PER_SPLIT * cores else files
+
+
 def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
     """Judge opened files, which have a ``header`` and an ``error``, against ``layout``.
 

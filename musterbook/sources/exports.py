@@ -35,6 +35,10 @@ def read_exports(spark: SparkSession, locations: Sequence[str], layout: Layout)
     A location is a file, a folder or a glob, in the format that its file names show.
     """
     exports = [_read_export(spark, location, layout) for location in locations]
+    if len(exports) > 1:
+        # A union of text with numbers would fail on the first text that is not one.
+        as_text = {column: F.expr(f"string({column})") for column in layout.columns}
+        exports = [export.withColumns(as_text) for export in exports]
     if layout.ordered:
         exports[1:] = [
             export.withColumn("line_no", F.expr(f"line_no + {number * _LINES_PER_EXPORT}"))

@@ -27,6 +27,9 @@ class Layout:
         return ["line_no", *self.columns] if self.ordered else self.columns
 
 
+# How and when a row arrived. The audit needs neither; the jobs that follow time and exports do.
+ARRIVAL_COLUMNS = ("export_name", "loaded_at")
+
 ATTENDANCE = Layout(
     "attendance",
     (

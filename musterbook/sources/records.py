@@ -24,13 +24,20 @@ def is_unexcused(occurrence: str) -> str:
     return f"({occurrence} IS NOT NULL AND contains({occurrence}, {literal(UNEXCUSED_MARK)}))"
 
 
-def identify_attendance(raw: DataFrame) -> DataFrame:
-    """Typed attendance short of its day, for jobs that do not need the day read."""
+def type_attendance(raw: DataFrame, with_day: bool = True) -> DataFrame:
+    """Attendance with its ids, ``absence_date``, ``missing_minutes`` and ``unexcused`` flag.
+
+    Reading the day is the one step that Spark cannot prune, so jobs that do not need it opt out.
+    """
+    day = [f"{once(parse_day('datafrequencia'))} AS absence_date"] if with_day else []
     return raw.selectExpr(
         "*",
-        "nome AS employee_name",
         f"{normalize_id('matricula')} AS employee_id",
         f"{normalize_id('vinculo')} AS contract_id",
+    ).selectExpr(
+        "*",
+        *day,
+        "nome AS employee_name",
         "mf AS occurrence",
         f"{is_unexcused('mf')} AS unexcused",
         "horaexecutada AS hours_worked",
@@ -39,12 +46,6 @@ def identify_attendance(raw: DataFrame) -> DataFrame:
     )
 
 
-def type_attendance(raw: DataFrame) -> DataFrame:
-    """Attendance with its ids, ``absence_date``, ``missing_minutes`` and ``unexcused`` flag."""
-    day = once(parse_day("datafrequencia"))
-    return identify_attendance(raw).selectExpr("*", f"{day} AS absence_date")
-
-
 def type_ledger(raw: DataFrame) -> DataFrame:
     """Ledger entries with their ids, ``absence_date`` and ``is_posting`` flag.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from musterbook.sources import xlsx
-from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files
+from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files, spread
 from musterbook.sources.layouts import Layout
 
 _CHUNK_ROWS = 5_000
@@ -56,11 +56,7 @@ def read_sheet_chunks(files: DataFrame, first_sheet_only: bool = False) -> DataF
         if ready:
             yield pa.concat_batches(ready)
 
-    files = files.selectExpr("file_id", "file_name", "content")
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if len(files.inputFiles()) < cores:
-        # Decoding costs far more than moving the bytes, so no core should be left idle.
-        files = files.repartition(cores, "file_id")
+    files = spread(files.selectExpr("file_id", "file_name", "content"))
     return files.mapInArrow(open_workbooks, from_arrow_schema(_CHUNKS))
 
 

@@ -8,7 +8,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import date, timedelta
-from xml.etree.ElementTree import Element, ParseError, fromstring, iterparse
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, fromstring
 from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, corrupt, encrypted or foreign file raises while it is read.
@@ -43,28 +43,39 @@ def read_sheets(content: bytes) -> Iterator[tuple[str, Rows]]:
         yield sheet.attrib["name"], _rows(archive.open(paths[link]), strings, date_styles, in_1904)
 
 
+def _row_elements(part: io.IOBase) -> Iterator[Element]:
+    """The ``<row>`` elements of a sheet, of which only a few are in memory at a time."""
+    builder = TreeBuilder()
+    document, parser = builder.start("document", {}), XMLParser(target=builder)
+    while markup := part.read(1 << 15):
+        parser.feed(markup)
+        for table in document.iterfind("*/{*}sheetData"):
+            # The last row may still be incomplete.
+            yield from table[:-1]
+            del table[:-1]
+    parser.close()
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 def _rows(part: io.IOBase, strings: list[str], date_styles: set[str], in_1904: bool) -> Rows:
     row_no, indexes = 0, {}
-    for _, row in iterparse(part):
-        if not row.tag.endswith("}row"):
-            continue
-        value_tag, inline_tag = row.tag[:-3] + "v", row.tag[:-3] + "is"
+    for row in _row_elements(part):
+        value_tag = row.tag.removesuffix("row") + "v"
         row_no, index, texts = int(row.get("r", row_no + 1)), -1, {}
         for cell in row:
             letters = cell.get("r", "").rstrip("0123456789")
             if letters not in indexes:
                 indexes[letters] = _column_index(letters)
             index = indexes[letters] if letters else index + 1
-            kind, text = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                text = "".join(map(_string, cell.findall(inline_tag)))
-            elif text and kind == "s":
+            kind = cell.get("t", "n")
+            if kind == "inlineStr" and len(cell):
+                text = _string(cell[-1])
+            elif (text := cell.findtext(value_tag)) and kind == "s":
                 text = strings[int(text)]
             elif text and kind == "n" and cell.get("s", "0") in date_styles:
                 text = _day(text, in_1904)
             if text:
                 texts[index] = text
-        row.clear()
         if texts:
             yield row_no, list(map(texts.get, range(max(texts) + 1)))
 

@@ -129,6 +129,15 @@ def test_rejects_keep_their_original_columns(example, output):
     assert_same_rows(rejects.select(*ATTENDANCE.columns), [OCCURRENCES["impossible day"]])
 
 
+def test_extra_input_columns_change_nothing_and_stay_with_the_rejects(spark, example, output):
+    def with_extras(name):
+        return example.table(name).selectExpr("*", "1 AS region", "2 AS status", "3 AS `a.b c`")
+
+    inputs = example.replacing(attendance=with_extras("attendance"), leaves=with_extras("leaves"))
+    assert_same_rows(run_audit(inputs, PERIOD, output).rows, REPORT)
+    assert Table(spark, f"{output}/rejects").read().first()[-3:] == (1, 2, 3)
+
+
 def test_a_rerun_leaves_no_stale_section(spark, example, output):
     run_audit(example, PERIOD, output)
     run_audit(example, Period(date(2024, 1, 5), date(2024, 1, 5)), output)
