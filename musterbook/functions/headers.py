@@ -22,7 +22,8 @@ def clean_header(
         name = f"upper({name})"
     header = f"transform({header}, name -> {name})"
     for alias, proper in (aliases or {}).items():
-        header = f"transform({header}, name -> IF(name = {literal(alias)}, {literal(proper)}, name))"
+        renamed = f"IF(name = {literal(alias)}, {literal(proper)}, name)"
+        header = f"transform({header}, name -> {renamed})"
     return header
 
 

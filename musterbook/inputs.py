@@ -102,7 +102,9 @@ class Inputs:
             pairs = [(word, region) for region, words in DEFAULT_REGION_KEYWORDS for word in words]
             numbered = [(number, *pair) for number, pair in enumerate(pairs, start=1)]
             table = self.spark.createDataFrame(numbered, "rule_no INT, keyword STRING, dre STRING")
-        return KeywordRules(table.selectExpr("bigint(rule_no) AS rule_no", "keyword", "dre AS label"))
+        return KeywordRules(
+            table.selectExpr("bigint(rule_no) AS rule_no", "keyword", "dre AS label")
+        )
 
     def _open(self, name: str, read: Callable[..., DataFrame], required: list[str]) -> DataFrame:
         if name not in self._opened:

@@ -69,12 +69,14 @@ def estimate_delays(postings: DataFrame) -> DataFrame:
 
 def find_hot_spots(attendance: DataFrame, share: float = 0.005) -> DataFrame:
     """Employees and workplaces with at least ``share`` of the unexcused rows, to a tenth of it."""
-    items = attendance.where("unexcused").selectExpr("employee_id AS employee", "setor AS workplace")
+    items = attendance.where("unexcused").selectExpr(
+        "employee_id AS employee", "setor AS workplace"
+    )
     return heavy_hitters(items, share, tolerance=share / 10)
 
 
 def store_posted_filter(ledger: DataFrame, output: str) -> None:
-    """Store a Bloom filter of the days that the raw ``ledger`` posts in ``<output>/posted_filter``."""
+    """Store a Bloom filter of the raw ``ledger``'s posted days in ``<output>/posted_filter``."""
     bloom = BloomFilter.sized_for(CONTRACT_DAY, ledger.where(IS_POSTING).count())
     table = Table(ledger.sparkSession, f"{output}/posted_filter")
     table.replace(bloom.build(dated(type_postings(ledger))), blocks=bloom.blocks)
@@ -108,7 +110,7 @@ def approx_absence_hot_spots(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unposted_screen(
     spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR
 ) -> DataFrame:
-    """Nearly all unposted days and never a posted one, found from a small stand-in for the ledger."""
+    """Nearly all unposted days and never a posted one, found from a summary of the ledger."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "screen")
     store_posted_filter(inputs.table("ledger"), output)
     return screen_unposted(inputs.attendance, period, output)

@@ -46,8 +46,9 @@ def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
     def set_aside() -> None:
         held = quarantine.notes.get("deliveries", [])
         if delivery not in held:
-            undated = postings.where("absence_date IS NULL").selectExpr(*map(quoted, ledger.columns))
-            quarantine.append(undated, deliveries=[*held, delivery])
+            undated = postings.where("absence_date IS NULL")
+            as_delivered = undated.selectExpr(*map(quoted, ledger.columns))
+            quarantine.append(as_delivered, deliveries=[*held, delivery])
 
     concurrently(spark, merge, set_aside)
     return posted
@@ -56,7 +57,9 @@ def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
 def _merged_days(postings: DataFrame, posted: KeyedTable) -> DataFrame:
     """The new row of every day that ``postings`` touch."""
     first = "struct(line_no, entry_type, quantity)"
-    days = by_day(dated(postings), f"min({first}) AS first", "count(*) AS n", "max(loaded_at) AS last")
+    days = by_day(
+        dated(postings), f"min({first}) AS first", "count(*) AS n", "max(loaded_at) AS last"
+    )
     if posted.exists:
         days = days.join(never_broadcast(posted.read()), CONTRACT_DAY, "left").selectExpr(
             *CONTRACT_DAY,
@@ -155,7 +158,7 @@ def upsert_finding_cases(
 def refresh_leave_annotations(
     spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR, interim: date = INTERIM_AUDIT
 ) -> DataFrame:
-    """The days whose leave type changes once the leaves that arrived after ``interim`` are known."""
+    """The days whose leave type changes with the leaves that arrived from ``interim`` on."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "refresh")
     *_, leaves = inputs.load(*RECONCILE_INPUTS, "leaves")
     early = annotate_leaves(reconcile(inputs, period), _loaded_before(leaves, interim), period)

@@ -61,7 +61,7 @@ def store_typed_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
 def unposted_days_from_store(
     spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR
 ) -> DataFrame:
-    """The core reconciliation as a repeated audit runs it: from the typed table, not the exports."""
+    """The core reconciliation as a repeated audit runs it, from the typed table."""
     attendance, postings = load(spark, data_dir, "attendance", "postings")
     output = work_folder(spark, "typed")
     store_attendance(attendance, output)

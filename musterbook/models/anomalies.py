@@ -59,10 +59,11 @@ def count_workplace_months(
 
 
 def _peer_group(hits: str, trials: str) -> str:
-    """Aggregate: the ``usual`` rate, and the ``spread`` of true rates beyond what chance explains."""
+    """Aggregate: the ``usual`` rate, and the ``spread`` of rates beyond what chance explains."""
     usual = f"try_divide(sum({hits}), sum({trials}))"
     squares = f"sum(try_divide(pow({hits}, 2), {trials})) - sum({hits}) * {usual}"
-    chi_square, workplaces = f"try_divide({squares}, {usual} * (1 - {usual}))", f"count_if({trials} > 0)"
+    chi_square = f"try_divide({squares}, {usual} * (1 - {usual}))"
+    workplaces = f"count_if({trials} > 0)"
     spread = f"try_divide({chi_square} - {workplaces}, sum({trials}) - {workplaces})"
     return f"struct({usual} AS usual, greatest({spread}, 0) AS spread)"
 
@@ -85,7 +86,9 @@ def score_months(months: DataFrame) -> DataFrame:
     peers = months.groupBy("month_start").agg(
         *(F.expr(f"{_peer_group(*counts)} AS {rate}_peers") for rate, counts in RATES.items())
     )
-    z_scores = (f"{_z_score(*counts, f'{rate}_peers')} AS {rate}_z" for rate, counts in RATES.items())
+    z_scores = (
+        f"{_z_score(*counts, f'{rate}_peers')} AS {rate}_z" for rate, counts in RATES.items()
+    )
     signals = listed(
         f"struct(abs({rate}_z) AS size, IF({rate}_z < 0, 'low_{rate}', 'high_{rate}') AS name)"
         for rate in RATES
@@ -108,6 +111,7 @@ def unusual_workplace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     attendance, postings, placement, rules, leaves = load(
         spark, data_dir, *RECONCILE_INPUTS, "leaves"
     )
-    months = place(checkpoint(count_workplace_months(attendance, postings, leaves)), placement, rules)
-    named = months.selectExpr("*", "coalesce(string(unit_code), unit) AS workplace")
+    months = checkpoint(count_workplace_months(attendance, postings, leaves))
+    placed = place(months, placement, rules)
+    named = placed.selectExpr("*", "coalesce(string(unit_code), unit) AS workplace")
     return score_months(named.where("region IS NOT NULL"))

@@ -29,7 +29,7 @@ POOLED_PROFILE_WEIGHT = 200
 
 
 def forecast_days(absences: DataFrame, history: Period, horizon_days: int) -> DataFrame:
-    """Per region and day after ``history``: the ``actual`` count, ``forecast`` and ``plain_mean``."""
+    """Per region and day after ``history``: ``actual`` count, ``forecast`` and ``plain_mean``."""
     calendar = Period(history.start, history.end + timedelta(horizon_days))
     # From here on there is one row per region and calendar day, whatever the size of the input.
     days = (
@@ -38,13 +38,13 @@ def forecast_days(absences: DataFrame, history: Period, horizon_days: int) -> Da
         .count()
         .groupBy("region")
         .agg(F.expr("map_from_entries(collect_list(struct(absence_date, count))) AS counts"))
-        .selectExpr("region", f"inline(transform({calendar.days()}, d -> struct(d, counts[d] AS n)))")
-        .selectExpr("region", "d AS day", "weekday(d) AS weekday", "coalesce(n, 0) AS actual")
+        .selectExpr("*", f"explode({calendar.days()}) AS day")
+        .selectExpr("region", "day", "coalesce(counts[day], 0) AS actual")
     )
     past, age = history.holds("day"), f"datediff({literal(history.end)}, day)"
     region = "OVER (PARTITION BY region)"
-    pooled = "try_divide(sum(seen) OVER (PARTITION BY weekday), sum(seen) OVER ())"
-    own = "sum(seen) OVER (PARTITION BY region, weekday)"
+    pooled = "try_divide(sum(seen) OVER (PARTITION BY weekday(day)), sum(seen) OVER ())"
+    own = "sum(seen) OVER (PARTITION BY region, weekday(day))"
     level = f"try_divide(sum(weight * seen) {region}, sum(weight * profile) {region})"
     return (
         days.selectExpr(

@@ -76,7 +76,7 @@ def run_clustering(attendance: DataFrame, output: str, clusters: int = 4) -> Dat
     def candidate(number: int, centre: list[float]) -> str:
         distance = " + ".join(f"pow({share} - {at}D, 2)" for share, at in zip(SHARES, centre))
         position = listed(f"{at}D AS {share}" for share, at in zip(SHARES, centre))
-        return f"struct({distance} AS distance, {number} AS cluster_no, struct({position}) AS centre)"
+        return f"struct({distance}, {number} AS cluster_no, struct({position}) AS centre)"
 
     nearest = f"array_min(array({listed(candidate(*numbered) for numbered in enumerate(centres))}))"
     assigned = habits.selectExpr("*", f"{nearest} AS nearest")

@@ -1,8 +1,8 @@
 """Suggest regions for the office texts that no keyword places, learning from those that one does.
 
-Texts are compared by their four-character pieces, regardless of accents, case and spacing. Each
-placed text also serves, with its keyword cut out, as an example of what says nothing about a
-region. That teaches the model to ignore department names and to leave central offices alone.
+Texts are compared by short pieces of their words, regardless of accents and case. A piece is a
+clue to a keyword if that keyword's texts hold it and lose it when the keyword is cut out, which
+department names never do. It weighs less the more it turns up in the texts of other keywords.
 """
 
 from __future__ import annotations
@@ -10,54 +10,82 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.sql import listed
 from musterbook.functions.text import fold, substrings
 from musterbook.inputs import load
-from musterbook.operators.joins import splittable_join
-from musterbook.operators.keywords import KeywordRules
+from musterbook.operators.joins import enrich, splittable_join
+from musterbook.operators.keywords import KeywordRules, keyword_matches
+from musterbook.operators.ranking import keep_first
 from musterbook.plans.workplaces import IS_OFFICE, count_by_workplace
 from musterbook.session import checkpoint, work_folder
 from musterbook.sinks.tables import Table
 
-PIECE_LENGTH = 4
+# A keyword counts as this many examples, so it is learnt even if no text spells it right.
+KEYWORD_WEIGHT = 3
 
-# A piece is a clue to a region if over this share of the examples that hold it are of that region.
-MIN_CLUE_STRENGTH = 0.5
+# The least share of a keyword's examples that must lose a piece along with the keyword.
+MIN_CONTRAST = 0.25
 
-# A suggestion needs this many clues to the same region.
+# A suggestion needs this many clues to one keyword, and over this share of the weight of all.
 MIN_CLUES = 3
+MIN_CONFIDENCE = 0.3
 
-_PIECES = f"""explode({substrings("concat(' ', text, ' ')", PIECE_LENGTH)}) AS piece"""
+_KEYWORD = ["region", "keyword"]
 
 
-def learn_clues(placed: DataFrame) -> DataFrame:
-    """From rows of ``text``, ``keyword`` and ``label``: each telling ``piece`` and its region."""
-    examples = f"stack(2, text, label, replace(text, {fold('keyword')}, '|'), NULL) AS (text, region)"
-    # Adding one to the total keeps a piece that was seen once from looking certain.
-    strength = "count(*) / (sum(count(*)) OVER (PARTITION BY piece) + 1) AS strength"
+def _pieces(texts: DataFrame) -> DataFrame:
+    """One row per distinct ``piece`` of three or four characters; a space marks a word's edge."""
+    words = r"concat(' ', regexp_replace(text, r'\P{L}+', ' '), ' ')"
+    pieces = f"explode(concat({substrings(words, 3)}, {substrings(words, 4)})) AS piece"
+    return texts.selectExpr("* EXCEPT (text)", pieces).where("NOT contains(trim(piece), ' ')")
+
+
+def learn_clues(offices: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each keyword's telling pieces, with a ``weight`` that sums to 1 per keyword.
+
+    ``offices`` are upper-cased texts, as ``written``. One that names two regions teaches nothing.
+    """
+    placed = (
+        keyword_matches(offices.selectExpr("written").distinct(), "written", rules)
+        .groupBy("written")
+        .agg(*map(F.expr, ["min(keyword) AS keyword", "min(label) AS one", "max(label) AS other"]))
+        .where("one = other")
+        .selectExpr("written", "keyword", "one AS region", "1 AS copies")
+    )
+    examples = checkpoint(
+        placed.union(rules.selectExpr("keyword", "keyword", "label", str(KEYWORD_WEIGHT)))
+        .selectExpr(
+            "region", f"{fold('keyword')} AS keyword", f"{fold('written')} AS whole", "copies"
+        )
+        .distinct()
+    )
+    versions = "stack(2, whole, 1, replace(whole, keyword, ' '), -1) AS (text, sign)"
+    pieces = (
+        _pieces(examples.selectExpr(*_KEYWORD, "copies", versions))
+        .groupBy(*_KEYWORD, "piece")
+        .agg(F.expr("sum(IF(sign > 0, copies, 0)) AS held"), F.expr("sum(sign * copies) AS lost"))
+    )
+    sizes = examples.groupBy(*_KEYWORD).agg(F.expr("sum(copies) AS examples"))
+    strength = "pow(lost / examples, 2) / sum(held / examples) OVER (PARTITION BY piece)"
+    weight = f"strength / sum(strength) OVER (PARTITION BY {listed(_KEYWORD)})"
     return (
-        placed.selectExpr(examples)
-        .selectExpr("region", _PIECES)
-        .groupBy("piece", "region")
-        .agg(F.expr(strength))
-        .where(f"region IS NOT NULL AND strength > {MIN_CLUE_STRENGTH}")
+        enrich(pieces.where("held > 0"), sizes, _KEYWORD)
+        .selectExpr("*", f"{strength} AS strength")
+        .where(f"lost >= {MIN_CONTRAST} * examples")
+        .selectExpr(*_KEYWORD, "piece", f"{weight} AS weight")
     )
 
 
 def apply_clues(unplaced: DataFrame, clues: DataFrame) -> DataFrame:
-    """For each ``setor`` whose ``text`` has enough clues, the best region and its share of them."""
-    best = "max(struct(evidence, region, clues))"
-    return (
-        splittable_join(unplaced.selectExpr("setor", _PIECES), clues, ["piece"], "inner")
-        .groupBy("setor", "region")
-        .agg(F.expr("sum(strength) AS evidence"), F.expr("count(*) AS clues"))
-        .groupBy("setor")
-        .agg(
-            F.expr(f"{best}.region AS suggested_region"),
-            F.expr("round(max(evidence) / (sum(evidence) + 1), 4) AS confidence"),
-            F.expr(f"{best}.clues AS clues"),
-        )
-        .where(f"clues >= {MIN_CLUES}")
+    """For each ``setor`` that holds enough of some keyword's clues, the best keyword's region."""
+    pieces = _pieces(unplaced.selectExpr("setor", f"{fold('setor')} AS text"))
+    resemblances = (
+        splittable_join(pieces, clues, ["piece"], "inner")
+        .groupBy("setor", F.expr("region AS suggested_region"), "keyword")
+        .agg(F.expr("round(sum(weight), 4) AS confidence"), F.expr("count(*) AS clues"))
+        .where(f"clues >= {MIN_CLUES} AND confidence > {MIN_CONFIDENCE}")
     )
+    return keep_first(resemblances, ["setor"], ["-confidence", "keyword", "suggested_region"])
 
 
 def run_office_model(attendance: DataFrame, rules: KeywordRules, output: str) -> DataFrame:
@@ -65,12 +93,12 @@ def run_office_model(attendance: DataFrame, rules: KeywordRules, output: str) ->
 
     The suggestion is null for a text that looks central, or like a school behind a stray space.
     """
-    offices = rules.classify(count_by_workplace(attendance.where(IS_OFFICE)), "upper(setor)")
-    offices = checkpoint(offices.selectExpr("*", f"{fold('setor')} AS text"))
+    offices = count_by_workplace(attendance.where(IS_OFFICE))
+    offices = checkpoint(offices.selectExpr("*", "upper(setor) AS written"))
     clues = Table(attendance.sparkSession, f"{output}/region_clues")
-    clues.replace(learn_clues(offices.where("label IS NOT NULL")))
-    unplaced = offices.where("label IS NULL")
-    suggestions = apply_clues(unplaced.where("text NOT RLIKE '^[0-9]'"), clues.read())
+    clues.replace(learn_clues(offices, rules.table))
+    unplaced = rules.classify(offices, "written").where("label IS NULL")
+    suggestions = apply_clues(unplaced.where(r"setor NOT RLIKE r'(?U)^\s*[0-9]'"), clues.read())
     return unplaced.selectExpr("setor", "row_count").join(suggestions, "setor", "left")
 
 

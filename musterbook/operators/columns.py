@@ -35,7 +35,7 @@ def require_columns(frame: DataFrame, required: Iterable[str], table: str) -> Da
 
 
 def mark_extra_columns(frame: DataFrame, known: Iterable[str]) -> DataFrame:
-    """Prefix ``extra_`` to all but the ``known`` columns, so that none clashes with a derived one."""
+    """Prefix ``extra_`` to all but the ``known`` columns, so none clashes with a derived one."""
     known = {name.lower() for name in known}
     names = [name.lower() if name.lower() in known else f"extra_{name}" for name in frame.columns]
     return frame if names == frame.columns else frame.toDF(*names)

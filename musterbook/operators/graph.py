@@ -67,7 +67,8 @@ def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     left, right = positions.reshape(2, -1)
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        smaller, larger = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, larger, smaller)
         while (root[root] != root).any():
             root = root[root]
     yield pa.record_batch({"a": nodes, "b": nodes[root]})

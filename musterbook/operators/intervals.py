@@ -94,7 +94,10 @@ def interval_join(
 
 
 def count_covered_by_day(
-    intervals: DataFrame, groups: Sequence[str], members: Mapping[str, Sequence[str]], period: Period
+    intervals: DataFrame,
+    groups: Sequence[str],
+    members: Mapping[str, Sequence[str]],
+    period: Period,
 ) -> DataFrame:
     """Per group and ``day`` of ``period``, count the distinct members that an interval covers.
 

@@ -66,7 +66,10 @@ def count_overlaps(leaves: DataFrame) -> DataFrame:
         events.groupBy(*tally, "day")
         .agg(F.expr("count_if(is_start) AS starts"), F.expr("count_if(NOT is_start) AS ends"))
         .selectExpr(
-            *tally, "day", f"sum(starts) {running} AS started", f"sum(ends) {running} - ends AS ended"
+            *tally,
+            "day",
+            f"sum(starts) {running} AS started",
+            f"sum(ends) {running} - ends AS ended",
         )
     )
     return (

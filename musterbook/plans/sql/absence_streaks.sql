@@ -6,11 +6,13 @@ WITH absent AS (
 marked AS (
     SELECT *,
         lag(absence_date) OVER (PARTITION BY employee_id, contract_id ORDER BY absence_date)
-            IS DISTINCT FROM absence_date - CASE isodow(absence_date) WHEN 1 THEN 3 ELSE 1 END AS opens
+            IS DISTINCT FROM absence_date - CASE isodow(absence_date) WHEN 1 THEN 3 ELSE 1 END
+                AS opens
     FROM absent
 ),
 runs AS (
-    SELECT *, sum(opens::INT) OVER (PARTITION BY employee_id, contract_id ORDER BY absence_date) AS run
+    SELECT *, sum(opens::INT) OVER (PARTITION BY employee_id, contract_id ORDER BY absence_date)
+        AS run
     FROM marked
 )
 SELECT employee_id, contract_id, min(absence_date) AS first_day, max(absence_date) AS last_day,

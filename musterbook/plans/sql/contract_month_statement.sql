@@ -11,6 +11,7 @@ SELECT employee_id, contract_id, date_trunc('month', absence_date)::DATE AS mont
     count(*) FILTER (absent AND posted) AS posted_days,
     count(*) FILTER (absent AND NOT posted AND on_leave) AS leave_days,
     count(*) FILTER (absent AND NOT posted AND NOT on_leave) AS open_days,
-    coalesce(sum(minutes) FILTER (absent AND NOT posted AND NOT on_leave), 0)::BIGINT AS open_minutes
+    coalesce(sum(minutes) FILTER (absent AND NOT posted AND NOT on_leave), 0)::BIGINT
+        AS open_minutes
 FROM recorded
 GROUP BY 1, 2, 3

@@ -8,5 +8,6 @@ SELECT rule_no, keyword, dre AS region,
     (SELECT count(*) FROM offices WHERE winner = rule_no) AS won_rows,
     (SELECT count(DISTINCT setor) FROM offices WHERE winner = rule_no) AS won_workplaces,
     (SELECT count(*) FROM offices
-     WHERE winner IS NULL AND contains(strip_accents(text), strip_accents(keyword))) AS accent_misses
+     WHERE winner IS NULL AND contains(strip_accents(text), strip_accents(keyword)))
+         AS accent_misses
 FROM region_rules

@@ -7,7 +7,8 @@ WITH unplaced AS (
 ),
 candidates AS (
     SELECT line_no, lotacao AS unit_name, dre AS region,
-        list_distinct([substr(upper(lotacao), i, 3) FOR i IN range(1, length(lotacao) - 1)]) AS other
+        list_distinct([substr(upper(lotacao), i, 3) FOR i IN range(1, length(lotacao) - 1)])
+            AS other
     FROM placement
     WHERE dre IS NOT NULL AND length(lotacao) >= 3
         AND tplotacao IS DISTINCT FROM 'PREFEITURA MUNICIPAL'

@@ -60,7 +60,7 @@ def build_lookup(placement: DataFrame) -> DataFrame:
 
 
 def read_workplace(rows: DataFrame) -> DataFrame:
-    """Add what ``setor`` itself tells: ``kind``, a school's ``unit_code`` and the ``unit`` label."""
+    """Add what ``setor`` itself tells: ``kind``, a school's ``unit_code`` and the ``unit``."""
     name = "IF(contains(setor, '-'), substr(setor, instr(setor, '-') + 1), NULL)"
     return rows.selectExpr("*", f"{once(SCHOOL_CODE)} AS unit_code").selectExpr(
         "*",

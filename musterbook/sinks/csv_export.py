@@ -36,5 +36,7 @@ class CsvExport(VersionedFolder):
         """What the files hold, with dates as the written text."""
         self.require()
         schema = StructType.fromJson(self.notes["schema"])
-        rows = self.spark.read.csv(self.versions, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+        rows = self.spark.read.csv(
+            self.versions, schema, multiLine=True, mode="FAILFAST", **_DIALECT
+        )
         return rows.selectExpr(*schema.names)

@@ -57,6 +57,7 @@ class WorkbookExport(VersionedFolder):
         write = _workbook_writer(self.make_folder(version), list(columns))
         position = f"row_number() OVER (PARTITION BY region, kind, part ORDER BY {listed(columns)})"
         file_name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
+        opens = f"IF(row_no = 2, struct(region, {file_name}, sheet_name, widths), NULL) AS opens"
         with cached(report):
             sheets = broadcast_if_small(_plan_sheets(report, list(columns), rows_per_part))
             rows = (
@@ -65,10 +66,7 @@ class WorkbookExport(VersionedFolder):
                 .selectExpr("*", f"{position} - 1 AS position")
                 .sortWithinPartitions("region", "kind", "part", "position")
                 .selectExpr("*", f"position % {max_rows} + 2 AS row_no")
-                .selectExpr(
-                    f"IF(row_no = 2, struct(region, {file_name}, sheet_name, widths), NULL) AS opens",
-                    f"{_row_markup(columns)} AS markup",
-                )
+                .selectExpr(opens, f"{_row_markup(columns)} AS markup")
             )
             written = rows.mapInArrow(write, "name STRING").count()
         self.publish([version], workbooks=written)
@@ -83,7 +81,7 @@ class WorkbookExport(VersionedFolder):
 
 
 def _plan_sheets(report: DataFrame, columns: list[str], rows_per_part: int) -> DataFrame:
-    """Per region and kind: the number of ``parts``, the ``sheet_name`` and the column ``widths``."""
+    """Per region and kind: its number of ``parts``, ``sheet_name`` and column ``widths``."""
     widths = listed(
         f"least(max(IF(column_name = {literal(name)}, width, NULL)), {MAX_COLUMN_WIDTH})"
         for name in columns

@@ -103,7 +103,9 @@ def start_alerts(
     arrivals = listed(f"min(IF(day = {day}, loaded_at, NULL))" for day in range(1, 32))
     due = (
         unexcused(type_attendance(attendance))
-        .selectExpr("*", f"{month_start('absence_date')} AS month_start", "day(absence_date) AS day")
+        .selectExpr(
+            "*", f"{month_start('absence_date')} AS month_start", "day(absence_date) AS day"
+        )
         .groupBy(*table.keys)
         .agg(F.expr(f"array({arrivals}) AS arrivals"))
         .selectExpr(*table.keys, f"{once('sort_array(array_compact(arrivals))')} AS known")
@@ -114,7 +116,9 @@ def start_alerts(
             f"known[{threshold - 1}] AS reached_at",
         )
     )
-    return maintain(due, table, lambda alerts, batch_id: table.upsert(alerts, batch=batch_id), every)
+    return maintain(
+        due, table, lambda alerts, batch_id: table.upsert(alerts, batch=batch_id), every
+    )
 
 
 def stream_new_candidates(

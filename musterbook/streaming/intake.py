@@ -21,7 +21,9 @@ def open_intake_log(spark: SparkSession, output: str) -> KeyedTable:
     return KeyedTable(spark, f"{output}/intake_log", ["digest"])
 
 
-def start_workbook_intake(books: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def start_workbook_intake(
+    books: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Append each new workbook's rows to ``<output>/intake_rows``, or quarantine it, and log it.
 
     A workbook is opened only when its bytes are first seen; later copies just update the log.

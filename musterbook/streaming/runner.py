@@ -47,7 +47,7 @@ def _as_glob(location: str) -> str:
 def stream_writer(stream: DataFrame, output: str, name: str, every: str | None) -> DataStreamWriter:
     """A writer that keeps its progress in ``<output>/_progress/<name>``.
 
-    It polls at the interval ``every``, such as ``"5 minutes"``, or else stops when it has caught up.
+    It polls at the interval ``every``, such as ``"5 minutes"``, or else stops once caught up.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     progress = f"{output}/_progress/{name}"

@@ -69,7 +69,9 @@ _MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
-def workbook(sheets: dict[str, Sequence[Sequence] | str], shared: bool = True, book: str = "") -> bytes:
+def workbook(
+    sheets: dict[str, Sequence[Sequence] | str], shared: bool = True, book: str = ""
+) -> bytes:
     """An XLSX file whose parts are named against tab order. A sheet is rows, or ready markup."""
     strings: dict[str, int] = {}
 
@@ -102,7 +104,8 @@ def workbook(sheets: dict[str, Sequence[Sequence] | str], shared: bool = True, b
     parts["workbook.xml"] = (
         f'<workbook {_MAIN} xmlns:r="{_LINKS}">{book}<sheets>{tabs}</sheets></workbook>'
     )
-    parts["sharedStrings.xml"] = f"<sst {_MAIN}>{''.join(f'<si>{text(s)}</si>' for s in strings)}</sst>"
+    items = "".join(f"<si>{text(string)}</si>" for string in strings)
+    parts["sharedStrings.xml"] = f"<sst {_MAIN}>{items}</sst>"
     parts["styles.xml"] = f"""<styleSheet {_MAIN}><numFmts>
         <numFmt numFmtId="164" formatCode="dd/mm/yyyy"/>
         <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts>
@@ -150,7 +153,9 @@ class _Mess:
         "",
         None,
     ]
-    SCHOOLS = ["EE ALFA", " EE BETA-II", "EE PROF. GAMA DELTA", "EE PROF. GAMA DELTAS", "ee alfa", ""]
+    SCHOOLS = [
+        "EE ALFA", " EE BETA-II", "EE PROF. GAMA DELTA", "EE PROF. GAMA DELTAS", "ee alfa", ""
+    ]
     NAMES = ["ANA LIMA", "Ana  Líma", "ANA LINA", "BETO ROCHA", "CAIO\xa0REIS ", " ", "", None]
     OCCURRENCES = [ABSENT] * 6 + ["SAÍDA INJUSTIFICADA", "falta injustificada", "ABONO", "", None]
     DURATIONS = ["04:00", "04:00", "8:00", " 00:30:59 ", "1:30", "4h", "-04:00", "0:60", "", None]
@@ -166,7 +171,9 @@ class _Mess:
 
     def number(self, value: int) -> str | None:
         spellings = [f"00{value}", f"{value}.0", f" {value} ", f"{value}.9", f"{value}0e-1"]
-        return self.pick([str(value)] * 14 + spellings + [self.pick(["x", "1,5", "", None, "9" * 20])])
+        return self.pick(
+            [str(value)] * 14 + spellings + [self.pick(["x", "1,5", "", None, "9" * 20])]
+        )
 
     def contract(self) -> tuple:
         employee = self.pick([999999] * 5 + [2**53 + 1, -7, *range(1, 9)])
@@ -177,7 +184,9 @@ class _Mess:
         return day + timedelta(self.pick([0] * 40 + [-3653, 6574]))
 
     def written(self, day: date) -> str | None:
-        spellings = [f"{day.day}/{day.month}/{day.year}", f"{day:%d/%m/%Y} 8:30", f"{day} 00:00:00 "]
+        spellings = [
+            f"{day.day}/{day.month}/{day.year}", f"{day:%d/%m/%Y} 8:30", f"{day} 00:00:00 "
+        ]
         return self.pick([f"{day:%d/%m/%Y}"] * 12 + spellings + [self.pick(self.BAD_DAYS)])
 
     def arrival(self, day: date) -> datetime:
@@ -206,7 +215,9 @@ class _Mess:
 
     def entry(self) -> tuple:
         day = self.day()
-        values = self.pick(self.ENTRIES), *self.contract(), self.written(day), self.pick(self.AMOUNTS)
+        values = self.pick(self.ENTRIES), *self.contract(), self.written(day), self.pick(
+            self.AMOUNTS
+        )
         return *values, self.arrival(day)
 
     def leave(self) -> tuple:
@@ -250,7 +261,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
 
     def dated_attendance() -> tuple:
         row = mess.attendance()
-        return *row[:2], mess.pick([row[2], 3]), *row[3:5], mess.pick([row[5], mess.day()]), *row[6:]
+        return *row[:2], mess.pick([row[2], 3]), *row[3:5], mess.pick([row[5], mess.day()]), *row[
+            6:
+        ]
 
     def attendance_book() -> bytes:
         headers = [*ATTENDANCE.headers[:-1], mess.pick(["SALDOFALTANTE", "SALDO FALTANTE"])]

@@ -120,7 +120,10 @@ def test_the_worked_example(spark, example, output):
     assert section_folders(spark, output) == [f"section={name}" for name in stored.sections]
     assert_same_rows(
         Table(spark, f"{output}/rejects").read().select("reason", *ATTENDANCE.columns),
-        [("no_region", *OCCURRENCES["municipal school"]), ("null_unit", *OCCURRENCES["no workplace"])],
+        [
+            ("no_region", *OCCURRENCES["municipal school"]),
+            ("null_unit", *OCCURRENCES["no workplace"]),
+        ],
     )
 
 
@@ -155,7 +158,9 @@ def test_the_two_stages_add_up_to_the_audit_and_annotating_again_changes_nothing
 
 def test_a_failed_annotation_leaves_the_report_whole(spark, example, output):
     run_reconcile(example, PERIOD, output)
-    failing = example.table("leaves").selectExpr("* EXCEPT (tipo)", "string(raise_error(tipo)) AS tipo")
+    failing = example.table("leaves").selectExpr(
+        "* EXCEPT (tipo)", "string(raise_error(tipo)) AS tipo"
+    )
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
         run_annotate(example.replacing(leaves=failing), output)
     assert_same_rows(open_report(spark, output).read(), [row[:-1] for row in REPORT])
@@ -200,7 +205,17 @@ def exported_files(tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     first, second, ledger, placement, leaves = (str(tmp_path / name) for name in files)
-    return ["--attendance", first, second, "--ledger", ledger, "--placement", placement, "--leaves", leaves]
+    return [
+        "--attendance",
+        first,
+        second,
+        "--ledger",
+        ledger,
+        "--placement",
+        placement,
+        "--leaves",
+        leaves,
+    ]
 
 
 def test_command_line_audit_of_exported_files(spark, exported_files, output):

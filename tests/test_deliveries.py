@@ -68,7 +68,9 @@ def test_check_input_files(spark, data_dir):
         for file in files:
             first = min(other.file_id for other in files if other.content == file.content)
             copy_of = None if first == file.file_id else first
-            expected.append((kind, file.file_id, file.status, file.missing, file.record_count, copy_of))
+            expected.append(
+                (kind, file.file_id, file.status, file.missing, file.record_count, copy_of)
+            )
     assert_same_rows(ingest.check_input_files(spark, data_dir), expected)
 
 
@@ -93,7 +95,9 @@ def test_audit_from_files_equals_the_audit_of_their_records(spark, data_dir, tmp
 
 
 def test_workbook_intake_log(spark, data_dir):
-    arrivals = {row["file_id"]: row["loaded_at"] for row in read_table(data_dir, "attendance_books")}
+    arrivals = {
+        row["file_id"]: row["loaded_at"] for row in read_table(data_dir, "attendance_books")
+    }
     copies = defaultdict(list)
     for file in open_deliveries(data_dir, "attendance_books"):
         copies[file.content].append(file)
@@ -125,7 +129,9 @@ def review_sheets(data_dir):
 def test_inspect_review_sheets(spark, data_dir):
     expected = []
     for sheet, headers, rows, (employee, contract, day) in review_sheets(data_dir):
-        problems = {"empty": not rows, "no_keys": None in (employee, contract), "no_date": day is None}
+        problems = {
+            "empty": not rows, "no_keys": None in (employee, contract), "no_date": day is None
+        }
         status = next((name for name, applies in problems.items() if applies), "ok")
         columns = sum(map(bool, headers.values()))
         expected.append((*sheet, columns, len(rows), headers.get(day), status))
@@ -178,4 +184,6 @@ def test_review_replaces_leave_columns_only_on_checked_sheets(spark, tmp_path, o
         ("Vazia", []),
     ]
     quarantine = Table(spark, f"{output}/review_books/quarantine").read()
-    assert_same_rows(quarantine.select("file_id", "reason", "content"), [(2, "unreadable", book[:200])])
+    assert_same_rows(
+        quarantine.select("file_id", "reason", "content"), [(2, "unreadable", book[:200])]
+    )

@@ -32,7 +32,9 @@ def test_absent_staff(spark, data_dir):
 
 def test_staff_sketches_stay_small_and_accurate_for_many_employees(spark, output):
     absences = spark.range(600_000).selectExpr(
-        "'R' AS region", "id % 250000 AS employee_id", "make_date(2024, id % 3 + 1, 1) AS absence_date"
+        "'R' AS region",
+        "id % 250000 AS employee_id",
+        "make_date(2024, id % 3 + 1, 1) AS absence_date",
     )
     sketches = estimates.store_staff_sketches(absences, output)
     assert sketches.selectExpr("max(length(staff))").first()[0] < 20_000

@@ -25,7 +25,9 @@ def check(spark, function, cases):
     assert dict(zip(cases, evaluate(spark, function, cases))) == cases
 
 
-JUNK = ["1,5", "abc", "", " ", "NaN", "Infinity", "0x10", "1d", "1 2", "\t1", "1\n", "١٢", ".", None]
+JUNK = [
+    "1,5", "abc", "", " ", "NaN", "Infinity", "0x10", "1d", "1 2", "\t1", "1\n", "١٢", ".", None
+]
 
 
 def test_codes_are_cut_toward_zero_exactly(spark):
@@ -154,7 +156,9 @@ def test_headers(spark):
 
 
 def test_section_names(spark):
-    cases = {"DRE PADRE X": "ESCOLA PAESCOLA X", "DRE " + "é" * 40: "ESCOLA " + "é" * 24, None: None}
+    cases = {
+        "DRE PADRE X": "ESCOLA PAESCOLA X", "DRE " + "é" * 40: "ESCOLA " + "é" * 24, None: None
+    }
     check(spark, lambda region: section_name(region, "'school'"), cases)
     check(spark, lambda region: section_name(region, "'admin'"), {"DRE PADRE X": "DRE PADRE X"})
 

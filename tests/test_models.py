@@ -66,7 +66,8 @@ def test_every_later_day_is_scored_beside_its_true_outcome(spark, messy_dir):
     statements = {
         outcomes.predict_unposted: f"""{days}, NOT posted AS unposted FROM judged
             WHERE unexcused AND in_period AND {later}""",
-        outcomes.predict_leave_cover: f"{days}, on_leave AS covered FROM unposted_days WHERE {later}",
+        outcomes.predict_leave_cover: f"""{days}, on_leave AS covered FROM unposted_days
+            WHERE {later}""",
     }
     for query, statement in statements.items():
         scored = query(spark, messy_dir)
@@ -83,7 +84,8 @@ def test_habit_clusters_are_tight_and_stored(spark, data_dir, output):
     result = habits.run_clustering(Inputs(spark, data_dir).attendance, output)
     absent = "count(DISTINCT absence_date) FILTER (unexcused"
     statement = f"""
-        SELECT employee_id, contract_id, {absent}) / count(DISTINCT absence_date) AS unexcused_share,
+        SELECT employee_id, contract_id,
+            {absent}) / count(DISTINCT absence_date) AS unexcused_share,
             {absent} AND isodow(absence_date) IN (1, 5)) / {absent}) AS edge_share,
             {absent} AND missing_minutes < 240) / {absent}) AS short_share
         FROM clock GROUP BY 1, 2 HAVING {absent}) > 0"""
@@ -136,12 +138,16 @@ def test_misspelt_offices_get_their_region_and_central_ones_none(spark, tmp_path
     towns = {"LAGOA SERENA": "DRE LAGOA", "PORTO VELHINHO": "DRE PORTO", "ITAGUARIM": "DRE ITA"}
     departments = ["NÚCLEO DE OBRAS", "POLO DE ENSINO", "GERÊNCIA DE COMPRAS"]
     placed = [f"{department} - {town}" for town in towns for department in departments]
-    placed += ["SETOR DE MERENDA ITAGUARIM", "setor de merenda itaguarim", " SETOR DE MERENDA ITAGUARIM"]
+    placed += [
+        "SETOR DE MERENDA ITAGUARIM", "setor de merenda itaguarim", " SETOR DE MERENDA ITAGUARIM"
+    ]
+    towns["XAVANTINA"] = "DRE NEVER SPELT RIGHT"
     held_out = {
         "POLO DE ENSINO - LAGOA SERÊNA": "DRE LAGOA",
         "núcleo de obras lagoa  serena": "DRE LAGOA",
         "ARQUIVO DE PTO. VELHINHO": "DRE PORTO",
         "POLO DE MERENDA ITAGUARIN": "DRE ITA",
+        "POLO DE ENSINO DE XAVANTINHA": "DRE NEVER SPELT RIGHT",
         "SETOR DE MERENDA": None,
         "GERÊNCIA DE OBRAS": None,
         " 101-EE PORTO VELHO": None,
@@ -163,7 +169,8 @@ def test_workplace_months_are_counted_exactly(spark, data_dir):
             count(*) FILTER (absent AND on_leave) AS leave_days
         FROM (
             SELECT region, kind, coalesce(unit_code::VARCHAR, upper(unit)) AS workplace,
-                employee_id, contract_id, absence_date, posted, on_leave, bool_or(unexcused) AS absent
+                employee_id, contract_id, absence_date, posted, on_leave,
+                bool_or(unexcused) AS absent
             FROM judged WHERE region IS NOT NULL AND absence_date IS NOT NULL GROUP BY ALL
         ) GROUP BY 1, 2, 3, 4"""
     result = anomalies.unusual_workplace_months(spark, data_dir).where("score BETWEEN 0 AND 1e9")
@@ -199,7 +206,9 @@ def test_inferred_regions_match_a_brute_force_vote(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     staffing = "SELECT DISTINCT unit_code, employee_id FROM judged WHERE unit_code IS NOT NULL"
     staffing = sql_rows(staffing, data_dir)
-    listed = dict(sql_rows("SELECT unit_code, region FROM lookup WHERE region IS NOT NULL", data_dir))
+    listed = dict(
+        sql_rows("SELECT unit_code, region FROM lookup WHERE region IS NOT NULL", data_dir)
+    )
     expected = {code: (code, None, None) for code, _ in staffing if code not in listed}
     ties = [(code, employee) for code, employee in staffing if employee not in (0, 999999)]
     expected.update({row[0]: row for row in spread_by_hand(ties, listed)})

@@ -206,7 +206,9 @@ def test_heavy_hitters_among_far_more_values_than_counters(spark, configured):
 
 def test_column_widths_skip_nulls_and_count_code_points(spark):
     rows = [("s", "ação 😀", 0, date(2024, 1, 5)), ("s", None, -120, None), ("t", "", 0, None)]
-    widths = column_widths(spark.createDataFrame(rows, "g string, text string, n long, d date"), "g")
+    widths = column_widths(
+        spark.createDataFrame(rows, "g string, text string, n long, d date"), "g"
+    )
     lengths = {"s": {"text": 6, "n": 4, "d": 10}, "t": {"text": 4, "n": 1, "d": 1}}
     assert_same_rows(
         widths, [(g, c, n, (n + 2) * 1.2) for g in lengths for c, n in lengths[g].items()]

@@ -1,7 +1,7 @@
 """Properties of the plans that decide whether they hold up on a large, skewed input."""
 
 import re
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
@@ -14,7 +14,7 @@ from musterbook.operators.keywords import KeywordRules
 from musterbook.period import SCHOOL_YEAR
 from musterbook.plans import leaves
 from musterbook.plans.report import annotate_leaves, audit
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -34,7 +34,9 @@ def explained(capsys):
 
 
 @pytest.mark.parametrize("name", LAZY_QUERIES)
-def test_no_plan_has_a_cross_join_or_row_by_row_python(spark, configured, explained, tiny_dir, name):
+def test_no_plan_has_a_cross_join_or_row_by_row_python(
+    spark, configured, explained, tiny_dir, name
+):
     with configured(NO_BROADCAST):
         plan = explained(LAZY_QUERIES[name](spark, tiny_dir))
     assert not re.search("CartesianProduct|NestedLoop|EvalPython", plan)
@@ -102,14 +104,18 @@ def crowded_leaves(spark):
 
 def test_many_days_meet_many_leaves_of_one_contract_without_pairing(spark, crowded_leaves):
     days = spark.range(300_000).selectExpr(
-        "999999L AS employee_id", "1L AS contract_id", "DATE'2024-01-01' + int(id % 300) AS absence_date"
+        "999999L AS employee_id",
+        "1L AS contract_id",
+        "DATE'2024-01-01' + int(id % 300) AS absence_date",
     )
     counts = annotate_leaves(days, crowded_leaves).groupBy("absence_date", "leave_type").count()
-    assert {(int(kind), (date(2024, 10, 26) - day).days, n) for day, kind, n in counts.collect()} == {
-        (number, number, 1_000) for number in range(300)
-    }
+    assert_same_rows(
+        counts, [(date(2024, 10, 26) - timedelta(n), str(n), 1_000) for n in range(300)]
+    )
 
 
 def test_overlaps_of_one_contract_are_counted_without_pairing(crowded_leaves):
-    counts = leaves.count_overlaps(crowded_leaves).groupBy("overlap_count", "other_type_count").count()
+    counts = leaves.count_overlaps(crowded_leaves).groupBy(
+        "overlap_count", "other_type_count"
+    ).count()
     assert counts.collect() == [(299_999, 299_000, 300_000)]

@@ -29,7 +29,20 @@ TEXTS = [" padded ", 'say "hi";', "a\nb", "a\r\nb", "a\rb", "back\\", "<&>", "_x
 
 def findings(sections=SECTIONS):
     return [
-        (section, "admin", section, None, text, text, 2**53 + n, -n, "X", date(2024, 1, 5), text, text)
+        (
+            section,
+            "admin",
+            section,
+            None,
+            text,
+            text,
+            2**53 + n,
+            -n,
+            "X",
+            date(2024, 1, 5),
+            text,
+            text,
+        )
         for section in sections
         for n, text in enumerate(TEXTS)
     ]
@@ -57,7 +70,9 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, output):
 def test_a_failed_write_is_never_seen(spark, output):
     Table(spark, output).replace(spark.range(2))
     with pytest.raises(Exception, match="on purpose"):
-        failing = spark.range(0, 9, 1, 3).selectExpr("IF(id = 8, raise_error('on purpose'), id) AS id")
+        failing = spark.range(0, 9, 1, 3).selectExpr(
+            "IF(id = 8, raise_error('on purpose'), id) AS id"
+        )
         Table(spark, output).append(failing)
     assert_same_rows(Table(spark, output).read(), [(0,), (1,)])
 
@@ -73,7 +88,9 @@ def test_the_second_of_two_writers_is_refused(spark, output):
 def test_upserts_and_deletes_across_compactions(spark, output):
     expected = {}
     for step in range(8):
-        changes = [(key, f"{step}" if key else None, (key + step) % 3 == 0) for key in range(step, 9, 2)]
+        changes = [
+            (key, f"{step}" if key else None, (key + step) % 3 == 0) for key in range(step, 9, 2)
+        ]
         frame = spark.createDataFrame(changes, "k int, v string, gone boolean")
         KeyedTable(spark, output, ["k"], max_change_sets=3).upsert(frame, deleted="gone")
         expected.update({key: (value, gone) for key, value, gone in changes})
@@ -85,7 +102,9 @@ def test_upserts_and_deletes_across_compactions(spark, output):
 
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
-        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str)
+        context = SimpleNamespace(
+            master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=str
+        )
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
@@ -150,4 +169,6 @@ def test_region_workbooks_add_up_to_the_report(spark, request, tables):
             min(absence_date) AS first_date, max(absence_date) AS last_date,
             1::BIGINT AS workbook_count
         FROM report GROUP BY region, kind, section"""
-    assert_matches_sql(export_region_workbooks(spark, data_dir), with_definitions(expected), data_dir)
+    assert_matches_sql(
+        export_region_workbooks(spark, data_dir), with_definitions(expected), data_dir
+    )

@@ -115,7 +115,9 @@ def test_a_stop_before_a_commit_loses_nothing(spark, tmp_path, output, stopping,
 
 
 @pytest.mark.parametrize(("job", "table"), [(totals, "region_days"), (live_audit, "unposted_days")])
-def test_a_stop_after_a_commit_counts_nothing_twice(spark, tmp_path, output, monkeypatch, job, table):
+def test_a_stop_after_a_commit_counts_nothing_twice(
+    spark, tmp_path, output, monkeypatch, job, table
+):
     inbox, publish = Inbox(spark, tmp_path / "inbox", "shuffled"), VersionedFolder.publish
 
     def publish_and_stop(self, *arguments, **notes):
