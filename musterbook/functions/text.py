@@ -21,7 +21,7 @@ def has_content(text: str) -> str:
 
 def strip(text: str) -> str:
     """``text`` without Unicode white space at either end; ``trim`` would leave tabs and NBSPs."""
-    return rf"regexp_replace({text}, r'(?U)^\s+|\s(?<!\s\s)\s*+\z', '')"
+    return rf"regexp_extract({text}, r'(?Us)\S(?:.*\S)?', 0)"
 
 
 def squeeze(text: str) -> str:

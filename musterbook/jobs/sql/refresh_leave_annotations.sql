@@ -5,8 +5,8 @@ SELECT employee_id, contract_id, absence_date,
     ) AS old_leave_type,
     new_leave_type, findings
 FROM (
-    SELECT employee_id, contract_id, absence_date, leave_type AS new_leave_type, count(*)
-        AS findings
+    SELECT employee_id, contract_id, absence_date, leave_type AS new_leave_type,
+        count(*) AS findings
     FROM report
     GROUP BY ALL
 ) d

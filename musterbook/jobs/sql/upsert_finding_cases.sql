@@ -7,9 +7,11 @@ WITH cases AS (
     GROUP BY employee_id, contract_id, absence_date, posted_at
 )
 SELECT employee_id, contract_id, absence_date,
-    CASE WHEN posted_at IS NOT NULL THEN 'cleared' WHEN in_first_run THEN 'still_open' ELSE 'new' EN
-            CASE WHEN posted_at IS NOT NULL THEN 'cleared' WHEN in_first_run THEN 'still_open' ELSE 'new' END
-        AS status,
+    CASE
+        WHEN posted_at IS NOT NULL THEN 'cleared'
+        WHEN in_first_run THEN 'still_open'
+        ELSE 'new'
+    END AS status,
     first_seen_at, posted_at AS cleared_at
 FROM cases
 WHERE in_first_run OR posted_at IS NULL

@@ -23,6 +23,7 @@ from musterbook.period import Period
 _BLOCK_DAYS = 64
 _BLOCK_SHIFT = 6
 _ERA_SHIFT = 14
+_SHORT_PERIOD_DAYS = 2_000
 
 
 def annotate_first_interval(
@@ -48,7 +49,7 @@ def annotate_first_interval(
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L)"""
     # Each interval keeps the days that no earlier one took, so a point matches at most once.
     winners = (
-        _day_masks(claims, within or _blocks_in_use(points, day))
+        _day_masks(claims, _scope(points, day, within))
         .groupBy(*keys, "_block", "_days")
         .agg(F.expr("min(_claim) AS _claim"))
         .selectExpr(*keys, "_block", "_claim", f"_days & ~{taken} AS _won")
@@ -70,7 +71,7 @@ def flag_covered(
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether any interval covers the point's day."""
     covered = (
-        _day_masks(intervals, within or _blocks_in_use(points, day))
+        _day_masks(intervals, _scope(points, day, within))
         .groupBy(*keys, "_block")
         .agg(F.expr("bit_or(_days) AS _days"), F.expr(f"true AS {flag}"))
     )
@@ -89,7 +90,7 @@ def interval_join(
 
     With one point per key and day, an interval meets at most 64 points per block it touches.
     """
-    masks = _day_masks(intervals, within or _blocks_in_use(points, day))
+    masks = _day_masks(intervals, _scope(points, day, within))
     return _join_masks(points, masks, keys, day, "inner")
 
 
@@ -129,8 +130,13 @@ def _block_of(day: str) -> str:
     return f"shiftright(unix_date({day}), {_BLOCK_SHIFT})"
 
 
-def _blocks_in_use(points: DataFrame, day: str) -> DataFrame:
-    """The blocks that hold a point, each with its era of about 45 years."""
+def _scope(points: DataFrame, day: str, within: Period | None) -> Period | DataFrame:
+    """Where masks are needed: in a short period, or else in the blocks that hold a point.
+
+    Each such block comes with its era of about 45 years, by which intervals find it.
+    """
+    if within and (within.end - within.start).days <= _SHORT_PERIOD_DAYS:
+        return within
     blocks = points.selectExpr(f"{_block_of(day)} AS _block").distinct()
     return blocks.selectExpr("_block", f"shiftright(_block, {_ERA_SHIFT - _BLOCK_SHIFT}) AS _era")
 

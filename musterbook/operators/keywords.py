@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from musterbook.errors import InputError
 from musterbook.functions.sql import listed, literal, text_array
 from musterbook.functions.text import substrings
 from musterbook.operators.joins import enrich, splittable_join
@@ -39,6 +40,8 @@ class KeywordRules:
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         self.table = table
         fetched = table.take(max_inline + 1)
+        if any(None in rule for rule in fetched):
+            raise InputError("every keyword rule needs a number, a keyword and a label")
         fits = len(fetched) <= max_inline
         self._inline = sorted(fetched, key=lambda rule: rule.rule_no) if fits else []
 

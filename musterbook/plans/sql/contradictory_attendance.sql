@@ -1,7 +1,7 @@
 SELECT employee_id, contract_id, absence_date,
     count(*) FILTER (unexcused) AS unexcused_rows, count(*) FILTER (NOT unexcused) AS other_rows,
-    count(DISTINCT export_name) AS exports, first(mf ORDER BY loaded_at DESC, mf)
-        AS latest_occurrence
+    count(DISTINCT export_name) AS exports,
+    first(mf ORDER BY loaded_at DESC, mf) AS latest_occurrence
 FROM clock
 WHERE absence_date IS NOT NULL AND mf <> ''
 GROUP BY employee_id, contract_id, absence_date

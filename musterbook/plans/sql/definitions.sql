@@ -103,8 +103,8 @@ workplaces AS (
     WHERE is_school
     UNION ALL BY NAME
     SELECT setor, 'admin' AS kind, stripped AS unit, keyword,
-        coalesce(dre, 'ORGAO CENTRAL') AS region, left(coalesce(dre, 'ORGAO CENTRAL'), 31)
-            AS section
+        coalesce(dre, 'ORGAO CENTRAL') AS region,
+        left(coalesce(dre, 'ORGAO CENTRAL'), 31) AS section
     FROM workplace_texts LEFT JOIN region_rules USING (rule_no)
     WHERE NOT is_school
     UNION ALL BY NAME

@@ -11,8 +11,8 @@ usual AS (
     SELECT * FROM names
     QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY uses DESC, folded) = 1
 )
-SELECT employee_id, names.folded AS other_name, usual.folded AS usual_name, names.uses
-    AS other_rows,
-    usual.uses AS usual_rows, levenshtein(names.folded, usual.folded)::INT AS edit_distance
+SELECT employee_id, names.folded AS other_name, usual.folded AS usual_name,
+    names.uses AS other_rows, usual.uses AS usual_rows,
+    levenshtein(names.folded, usual.folded)::INT AS edit_distance
 FROM names JOIN usual USING (employee_id)
 WHERE names.folded <> usual.folded

@@ -7,8 +7,8 @@ WITH daily AS (
         PARTITION BY employee_id, contract_id, absence_date ORDER BY loaded_at DESC, workplace) = 1
 ),
 runs AS (
-    SELECT employee_id, contract_id, workplace, min(absence_date) AS valid_from, count(*)
-        AS days_seen
+    SELECT employee_id, contract_id, workplace, min(absence_date) AS valid_from,
+        count(*) AS days_seen
     FROM (
         SELECT *,
             row_number() OVER (PARTITION BY employee_id, contract_id ORDER BY absence_date)

@@ -31,7 +31,7 @@ from musterbook.sources.workbooks import read_sheet_chunks
 MAX_SHEET_ROWS = 1_048_575
 MAX_COLUMN_WIDTH = 255
 MAX_EXACT_NUMBER = 10**15 - 1
-_FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x1F]"
+_FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x08\x0B\x0C\x0E-\x1F]"
 
 # Characters that XML cannot carry, or would alter, and that workbooks spell as _xHHHH_.
 _UNSAFE_CODES = [*range(0x09), *range(0x0B, 0x20), 0xFFFE, 0xFFFF]

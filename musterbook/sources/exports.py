@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from musterbook.errors import InputError
 from musterbook.functions.sql import quoted
 from musterbook.operators.columns import normalize_headers, require_columns, union_by_name
-from musterbook.operators.joins import enrich
+from musterbook.operators.joins import broadcast_if_small, enrich
 from musterbook.session import checkpoint
 from musterbook.sources.delimited import (
     DELIMITERS,
@@ -114,12 +114,13 @@ def with_line_numbers(scan: DataFrame) -> DataFrame:
     """Number the rows of a file scan from 1 in source order, files in the order of their paths.
 
     Spark packs file splits into tasks by size, so the task order is not the source order. The rows
-    of each split are counted first, and a running total over the splits gives their offsets.
+    of each split are counted first, and a running total over the splits gives their offsets. The
+    scan is checkpointed because a second one might be split differently.
     """
-    rows = _with_scan_position(scan)
+    rows = checkpoint(_with_scan_position(scan))
     through_split = "sum(count(*)) OVER (ORDER BY _file, _split)"
     shifts = rows.groupBy("_file", "_split").agg(F.expr(f"{through_split} - max(_row) AS _shift"))
-    numbered = enrich(rows, shifts, ["_file", "_split"])
+    numbered = enrich(rows, broadcast_if_small(shifts), ["_file", "_split"])
     return numbered.selectExpr(*map(quoted, scan.columns), "_row + _shift AS line_no")
 
 

@@ -13,10 +13,7 @@ from musterbook.functions.parsing import normalize_id, parse_day, parse_minutes,
 from musterbook.functions.sql import literal, once
 from musterbook.functions.text import is_blank
 
-IS_POSTING = (
-    "(frequencia IS NOT NULL"
-    f" AND frequencia IN ({literal(FULL_DAY_POSTING)}, {literal(PART_DAY_POSTING)}))"
-)
+IS_POSTING = f"frequencia IN ({literal(FULL_DAY_POSTING)}, {literal(PART_DAY_POSTING)})"
 
 
 def is_unexcused(occurrence: str) -> str:
@@ -46,29 +43,27 @@ def type_attendance(raw: DataFrame, with_day: bool = True) -> DataFrame:
     )
 
 
-def type_ledger(raw: DataFrame) -> DataFrame:
-    """Ledger entries with their ids, ``absence_date`` and ``is_posting`` flag.
+def type_postings(ledger: DataFrame) -> DataFrame:
+    """The ledger entries that post an unexcused absence, with their ids and ``absence_date``.
 
     ``amount`` is the number as entered. ``quantity`` is the same, except that the minutes of a
-    part-day posting become hours.
+    ``part_day`` posting become hours.
     """
     amount = parse_number("quantidade")
-    part_day = f"frequencia <=> {literal(PART_DAY_POSTING)}"
-    return raw.selectExpr(
-        "*",
-        f"{normalize_id('numfunc')} AS employee_id",
-        f"{normalize_id('numvinc')} AS contract_id",
-        "frequencia AS entry_type",
-        f"{IS_POSTING} AS is_posting",
-        f"{part_day} AS part_day",
-        f"{amount} AS amount",
-        f"{amount} / IF({part_day}, 60, 1) AS quantity",
-    ).selectExpr("*", f"{once(parse_day('dtini'))} AS absence_date")
-
-
-def type_postings(raw: DataFrame) -> DataFrame:
-    """The typed ledger entries that post an unexcused absence."""
-    return type_ledger(raw).where("is_posting")
+    part_day = f"frequencia = {literal(PART_DAY_POSTING)}"
+    return (
+        ledger.where(IS_POSTING)
+        .selectExpr(
+            "*",
+            f"{normalize_id('numfunc')} AS employee_id",
+            f"{normalize_id('numvinc')} AS contract_id",
+            "frequencia AS entry_type",
+            f"{part_day} AS part_day",
+            f"{amount} AS amount",
+            f"{amount} / IF({part_day}, 60, 1) AS quantity",
+        )
+        .selectExpr("*", f"{once(parse_day('dtini'))} AS absence_date")
+    )
 
 
 def type_leaves(raw: DataFrame) -> DataFrame:

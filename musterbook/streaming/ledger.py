@@ -23,12 +23,22 @@ from musterbook.plans.reconcile import by_day, dated, unexcused
 from musterbook.plans.report import annotate_leaves
 from musterbook.session import cached, work_folder
 from musterbook.sinks.tables import KeyedTable
-from musterbook.sources.records import type_attendance, type_leaves, type_ledger, type_postings
+from musterbook.sources.records import type_attendance, type_leaves, type_postings
 from musterbook.streaming.runner import is_behind, maintain, read_stream
 
 DAYS_TO_POST = 30
 
 
+def _day_events(attendance: DataFrame, ledger: DataFrame, period: Period) -> DataFrame:
+    """The period's unexcused rows and postings as one stream, told apart by ``absent``."""
+    absences = unexcused(type_attendance(attendance), period)
+    postings = dated(type_postings(ledger), period)
+    return union_by_name(
+        absences.selectExpr(*CONTRACT_DAY, "loaded_at", "true AS absent"),
+        postings.selectExpr(*CONTRACT_DAY, "loaded_at", "false AS absent"),
+    )
+
+
 def open_live_list(spark: SparkSession, output: str) -> KeyedTable:
     """The table of days that are unposted right now."""
     return KeyedTable(spark, f"{output}/unposted_days", CONTRACT_DAY)
@@ -66,8 +76,7 @@ def start_live_audit(
 
     leave = "struct(line_no, leave_type, start_date, end_date) AS leave"
     events = union_by_name(
-        unexcused(type_attendance(attendance), period).selectExpr(*CONTRACT_DAY, "true AS absent"),
-        dated(type_postings(ledger), period).selectExpr(*CONTRACT_DAY, "false AS absent"),
+        _day_events(attendance, ledger, period),
         type_leaves(leaves).where(IS_VALID).selectExpr(*CONTRACT, leave),
     )
     # Each leave is a group of its own, and so passes through in the batch that brings it.
@@ -116,22 +125,17 @@ def start_overdue_watch(
             changes = cases.selectExpr("*", f"{is_due} OR {in_time} AS decided")
             waiting.upsert(changes, deleted="decided", batch=batch_id, clock=str(clock))
 
-    def events(rows: DataFrame, counts: str, absent: bool) -> DataFrame:
-        # Rows that belong to no case still move the clock; they all share the null key.
-        relevant = f"{counts} AND {period.holds('absence_date')}"
-        return rows.selectExpr(
-            *(f"IF({relevant}, {key}, NULL) AS {key}" for key in CONTRACT_DAY),
-            f"IF({relevant}, {absent}, NULL) AS absent",
-            "date(loaded_at) AS arrival",
-        )
-
+    # Every row moves the clock, also one that belongs to no case. Their arrivals share a null key.
+    events = union_by_name(
+        _day_events(attendance, ledger, period),
+        attendance.selectExpr("loaded_at"),
+        ledger.selectExpr("loaded_at"),
+    )
     changes = by_day(
-        events(type_attendance(attendance), "unexcused", absent=True).union(
-            events(type_ledger(ledger), "is_posting", absent=False)
-        ),
+        events,
         "bool_or(absent) AS absent",
-        "min(IF(NOT absent, arrival, NULL)) AS posted_on",
-        "max(arrival) AS last_arrival",
+        "date(min(IF(NOT absent, loaded_at, NULL))) AS posted_on",
+        "date(max(loaded_at)) AS last_arrival",
     )
     return maintain(changes, waiting, advance, every)
 
