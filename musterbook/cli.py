@@ -21,7 +21,11 @@ from musterbook.streaming.runner import read_stream
 
 Arguments = argparse.Namespace
 
-EXPORTS = {"csv": exports.export_csv, "workbooks": exports.export_workbooks}
+EXPORTS = {
+    "csv": exports.export_csv,
+    "workbooks": exports.export_workbooks,
+    "local-workbooks": exports.export_local_workbooks,
+}
 
 # Each stream's job and the inputs that it reads as streams.
 STREAMS = {
@@ -89,6 +93,13 @@ def _review(inputs: Inputs, arguments: Arguments) -> None:
     review.run_review(inputs, arguments.output)
 
 
+def _check(inputs: Inputs, arguments: Arguments) -> None:
+    """Tell which delivered files of one kind are broken, incomplete or sent twice."""
+    table = Table(inputs.spark, f"{arguments.output}/{arguments.name}/checks")
+    table.replace(ingest.check_files(inputs, arguments.name))
+    table.read().groupBy("status").count().show()
+
+
 def _ingest(inputs: Inputs, arguments: Arguments) -> None:
     """Load one kind of delivered files into a table."""
     ingest.ingest(inputs, arguments.name, arguments.output)
@@ -164,7 +175,8 @@ def build_parser() -> argparse.ArgumentParser:
     for job in (_annotate, _refresh, _requests, _review, _store_attendance):
         command(job)
     command(_export).add_argument("export", nargs="+", choices=EXPORTS)
-    command(_ingest).add_argument("name", choices=ingest.READERS)
+    for job in (_check, _ingest):
+        command(job).add_argument("name", choices=ingest.READERS)
     command(_merge_delivery).add_argument("name", help="a name that only this delivery has")
     command(_update_cases, period=True).add_argument("name", help="a name that only this run has")
     stream = command(_stream, period=True)

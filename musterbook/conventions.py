@@ -45,3 +45,19 @@ CONTRACT_DAY = [*CONTRACT, "absence_date"]
 ABSENCE_COLUMNS = ["employee_name", *CONTRACT, "occurrence", "absence_date", "missing_balance"]
 FINDING_COLUMNS = ["section", "kind", "region", "municipality", "unit", *ABSENCE_COLUMNS]
 REPORT_COLUMNS = [*FINDING_COLUMNS, "leave_type"]
+
+# The headers that regional offices use for the report's columns, on each kind of sheet.
+LEAVE_HEADER = "Licença"
+_SCHOOL_HEADERS = {
+    "region": "DRE",
+    "municipality": "Municipio",
+    "unit": "UNIDADE ESCOLAR",
+    "employee_name": "NOME",
+    "employee_id": "MATRICULA",
+    "contract_id": "VINCULO",
+    "occurrence": "MF",
+    "absence_date": "DataFrequencia",
+    "missing_balance": "SALDOFALTANTE",
+    "leave_type": LEAVE_HEADER,
+}
+LOCAL_HEADERS = {"school": _SCHOOL_HEADERS, "admin": {**_SCHOOL_HEADERS, "unit": "SETOR"}}

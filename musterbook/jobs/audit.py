@@ -52,6 +52,7 @@ def store_report(report: DataFrame, output: str) -> StoredReport:
     table.replace(report)
     rows = table.read()
     annotated = "count(leave_type)" if "leave_type" in report.columns else "0"
+    # There are at most two of these groups per configured region.
     groups = (
         rows.groupBy("region", "section")
         .agg(F.expr("count(*) AS findings"), F.expr(f"{annotated} AS annotated"))

@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.conventions import LOCAL_HEADERS
 from musterbook.functions.headers import index_of
 from musterbook.functions.sql import literal
 from musterbook.inputs import Inputs
@@ -35,6 +36,17 @@ def export_workbooks(report: DataFrame, output: str) -> DataFrame:
     return count_workbooks(export.read())
 
 
+def export_local_workbooks(report: DataFrame, output: str) -> WorkbookExport:
+    """Publish ``report`` in ``<output>/local_workbooks``, under the offices' own headers.
+
+    These have the layout of hand-kept workbooks, so the review job can annotate them again later.
+    """
+    export = WorkbookExport(report.sparkSession, f"{output}/local_workbooks")
+    export.replace(report, LOCAL_HEADERS)
+    log.info("%d workbooks published at %s", export.notes["workbooks"], export.versions[0])
+    return export
+
+
 def count_workbooks(sheets: DataFrame) -> DataFrame:
     """Per region and kind, the findings, annotations, days and files among the read ``sheets``."""
     names = ("region", "kind", "absence_date", "leave_type")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.conventions import CONTRACT_DAY
+from musterbook.conventions import CONTRACT_DAY, LEAVE_HEADER
 from musterbook.functions.headers import clean_header, find_name, index_of, named_columns
 from musterbook.functions.parsing import normalize_id, parse_day
 from musterbook.functions.sql import literal, once
@@ -24,9 +24,6 @@ EMPLOYEE_HEADER = "MATRICULA"
 CONTRACT_HEADER = "VINCULO"
 DATE_HEADER_TOKENS = ("DATA", "FREQ")
 
-# The column that the job writes.
-LEAVE_HEADER = "Licença"
-
 _SHEET = ["file_id", "sheet_no", "sheet_name"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
 from musterbook.functions.sql import listed, literal, quoted
 
@@ -13,22 +13,32 @@ WIDTH_PADDING = 2
 WIDTH_FACTOR = 1.2
 
 
+def longest_value(field: StructField) -> str:
+    """SQL aggregate: the most code points that a value of ``field`` takes. Zeros do not count."""
+    value = quoted(field.name)
+    if isinstance(field.dataType, NumericType):
+        value = f"IF({value} != 0, {value}, NULL)"
+    return f"max(length(string({value})))"
+
+
+def display_width(length: str) -> str:
+    """The width of a column whose longest text has this ``length``, as a SQL expression."""
+    return f"({length} + {WIDTH_PADDING}) * {WIDTH_FACTOR}D"
+
+
 def column_widths(rows: DataFrame, by: str) -> DataFrame:
     """Per group ``by`` and other column: ``column_name``, ``max_length`` and display ``width``.
 
-    Lengths are in code points and include the column's own name. Nulls and zeros do not count.
+    The column's own name counts as one of its values.
     """
-    longest = {}
-    for field in rows.schema.fields:
-        if field.name != by:
-            value = quoted(field.name)
-            if isinstance(field.dataType, NumericType):
-                value = f"IF({value} != 0, {value}, NULL)"
-            longest[field.name] = f"greatest(max(length(string({value}))), {len(field.name)})"
-    lengths = listed(f"{literal(name)}, {length}" for name, length in longest.items())
+    lengths = listed(
+        f"{literal(field.name)}, greatest({longest_value(field)}, {len(field.name)})"
+        for field in rows.schema.fields
+        if field.name != by
+    )
     return (
         rows.groupBy(by)
         .agg(F.expr(f"map({lengths}) AS lengths"))
         .selectExpr(by, "explode(lengths) AS (column_name, max_length)")
-        .selectExpr("*", f"(max_length + {WIDTH_PADDING}) * {WIDTH_FACTOR}D AS width")
+        .selectExpr("*", f"{display_width('max_length')} AS width")
     )

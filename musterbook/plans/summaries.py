@@ -36,6 +36,7 @@ def index_sections(report: DataFrame) -> DataFrame:
 
 def count_annotated(report: DataFrame) -> DataFrame:
     """Per section, its findings and those with a leave type, beside the total of the latter."""
+    # The window sees one row per section.
     return report.groupBy("section").agg(
         F.expr("count(*) AS findings"),
         F.expr("count(leave_type) AS annotated"),

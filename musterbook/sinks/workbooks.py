@@ -11,7 +11,7 @@ import itertools
 import re
 import string
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -19,9 +19,9 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.functions.sql import listed, literal
+from musterbook.functions.sql import listed, literal, text_array
 from musterbook.operators.joins import broadcast_if_small, enrich
-from musterbook.operators.profile import column_widths
+from musterbook.operators.profile import display_width, longest_value
 from musterbook.session import cached
 from musterbook.sinks import xlsx
 from musterbook.sinks.versions import VersionedFolder
@@ -41,34 +41,41 @@ ROWS_PER_PART = 50_000
 
 _GROUP = ["region", "kind"]
 
+# For each kind of finding, the header of each column to show. All kinds show the same columns.
+Headers = Mapping[str, Mapping[str, str]]
+
 
 class WorkbookExport(VersionedFolder):
     """A published set of one-sheet workbooks, each holding findings of one region and kind."""
 
     def replace(
-        self, report: DataFrame, rows_per_part: int = ROWS_PER_PART, max_rows: int = MAX_SHEET_ROWS
+        self,
+        report: DataFrame,
+        headers: Headers | None = None,
+        rows_per_part: int = ROWS_PER_PART,
+        max_rows: int = MAX_SHEET_ROWS,
     ) -> None:
-        """Publish ``report`` in place of the earlier workbooks.
+        """Publish ``report`` in place of the earlier workbooks, by default under its column names.
 
         A workbook gets about ``rows_per_part`` findings at most, and never over ``max_rows``.
         """
-        version = self.draft()
-        columns = {name: kind for name, kind in report.dtypes if name != "section"}
-        write = _workbook_writer(self.make_folder(version), list(columns))
+        columns, titles = _shown_columns(report, headers)
         position = f"row_number() OVER (PARTITION BY region, kind, part ORDER BY {listed(columns)})"
-        file_name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
-        opens = f"IF(row_no = 2, struct(region, {file_name}, sheet_name, widths), NULL) AS opens"
+        name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
+        opens = f"IF(row_no = 2, struct(region, {name}, sheet_name, titles, widths), NULL) AS opens"
+        version = self.draft()
         with cached(report):
-            sheets = broadcast_if_small(_plan_sheets(report, list(columns), rows_per_part))
-            rows = (
+            sheets = broadcast_if_small(_plan_sheets(report, list(columns), titles, rows_per_part))
+            written = (
                 enrich(report, sheets, _GROUP)
                 .selectExpr("*", f"pmod(xxhash64({listed(columns)}), parts) AS part")
                 .selectExpr("*", f"{position} - 1 AS position")
                 .sortWithinPartitions("region", "kind", "part", "position")
                 .selectExpr("*", f"position % {max_rows} + 2 AS row_no")
                 .selectExpr(opens, f"{_row_markup(columns)} AS markup")
+                .mapInArrow(_workbook_writer(self.make_folder(version)), "name STRING")
+                .count()
             )
-            written = rows.mapInArrow(write, "name STRING").count()
         self.publish([version], workbooks=written)
 
     def read(self) -> DataFrame:
@@ -80,59 +87,69 @@ class WorkbookExport(VersionedFolder):
         )
 
 
-def _plan_sheets(report: DataFrame, columns: list[str], rows_per_part: int) -> DataFrame:
-    """Per region and kind: its number of ``parts``, ``sheet_name`` and column ``widths``."""
-    widths = listed(
-        f"least(max(IF(column_name = {literal(name)}, width, NULL)), {MAX_COLUMN_WIDTH})"
-        for name in columns
+def _shown_columns(report: DataFrame, headers: Headers | None) -> tuple[dict[str, str], str]:
+    """The columns to write with their types, and a SQL array of their headers."""
+    columns = {name: sql_type for name, sql_type in report.dtypes if name != "section"}
+    if not headers:
+        return columns, text_array(columns)
+    columns = {n: columns[n] for n in columns if all(n in titles for titles in headers.values())}
+    branches = " ".join(
+        f"WHEN {literal(kind)} THEN {text_array(map(titles.get, columns))}"
+        for kind, titles in headers.items()
     )
-    layouts = column_widths(report, "section").groupBy("section")
+    return columns, f"CASE kind {branches} END"
+
+
+def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows: int) -> DataFrame:
+    """Per region and kind: ``parts``, ``sheet_name``, ``titles`` and its section's ``widths``."""
+
+    def width(index: int, name: str) -> str:
+        in_section = f"max({longest_value(report.schema[name])}) OVER (PARTITION BY section)"
+        length = f"greatest({in_section}, length(get({titles}, {index})))"
+        return f"least({display_width(length)}, {MAX_COLUMN_WIDTH})"
+
     return (
         report.groupBy(*_GROUP, "section")
-        .agg(F.expr(f"ceil(count(*) / {rows_per_part}) AS parts"))
-        .join(layouts.agg(F.expr(f"array({widths}) AS widths")), "section")
-        .selectExpr(
-            "* EXCEPT (section)",
-            f"regexp_replace(section, r'{_FORBIDDEN_IN_SHEET_NAMES}', '_') AS sheet_name",
+        .agg(
+            F.expr(f"ceil(count(*) / {part_rows}) AS parts"),
+            F.expr(f"regexp_replace(section, r'{_FORBIDDEN_IN_SHEET_NAMES}', '_') AS sheet_name"),
+            F.expr(f"{titles} AS titles"),
+            F.expr(f"array({listed(itertools.starmap(width, enumerate(columns)))}) AS widths"),
         )
+        .drop("section")
     )
 
 
 def _row_markup(columns: dict[str, str]) -> str:
     """The ``<row>`` element of the finding on sheet row ``row_no``; odd rows are striped."""
     cells = (
-        _cell_markup(letter, name, kind)
-        for letter, (name, kind) in zip(string.ascii_uppercase, columns.items())
+        _cell_markup(letter, name, sql_type)
+        for letter, (name, sql_type) in zip(string.ascii_uppercase, columns.items())
     )
     return f"""concat_ws('', '<row r="', row_no, '">', {listed(cells)}, '</row>')"""
 
 
-def _cell_markup(letter: str, value: str, kind: str) -> str:
+def _cell_markup(letter: str, value: str, sql_type: str) -> str:
     """A number where a spreadsheet keeps it exactly, and otherwise text."""
     text = f"regexp_replace({value}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
     text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    text = f"IF({value} RLIKE '[&<>_]', {text}, {value})" if kind == "string" else value
+    text = f"IF({value} RLIKE '[&<>_]', {text}, {value})" if sql_type == "string" else value
     body = f"""' t="inlineStr"><is><t xml:space="preserve">' || {text} || '</t></is></c>'"""
     style = xlsx.VALUE_STYLE
-    if kind == "date":
+    if sql_type == "date":
         serial = f"'><v>' || datediff({value}, DATE'1899-12-30') || '</v></c>'"
         body, style = f"IF({value} >= DATE'1900-03-01', {serial}, {body})", xlsx.DATE_STYLE
-    elif kind == "bigint":
+    elif sql_type == "bigint":
         exact = f"{value} BETWEEN -{MAX_EXACT_NUMBER} AND {MAX_EXACT_NUMBER}"
         body = f"IF({exact}, '><v>' || {value} || '</v></c>', {body})"
     opening = f"""'<c r="{letter}', row_no, '" s="', {style} + row_no % 2, '"'"""
     return f"{opening}, coalesce({body}, '/>')"
 
 
-def _workbook_writer(folder_uri: str, headers: list[str]) -> Callable[..., Iterator]:
+def _workbook_writer(folder_uri: str) -> Callable[..., Iterator]:
     """A task function that writes runs of rows as workbooks, and yields a row for each of those."""
-    header_cells = "".join(
-        f'<c r="{letter}1" s="{xlsx.HEADER_STYLE}" t="inlineStr"><is><t>{header}</t></is></c>'
-        for letter, header in zip(string.ascii_uppercase, headers)
-    )
 
     def markup(rows: Iterator[tuple[dict, str]]) -> Iterator[str]:
-        yield f'<row r="1">{header_cells}</row>'
         while some := "".join(row for _, row in itertools.islice(rows, 1_000)):
             yield _UNSAFE.sub(lambda found: f"_x{ord(found[0]):04X}_", some)
 
@@ -144,7 +161,8 @@ def _workbook_writer(folder_uri: str, headers: list[str]) -> Callable[..., Itera
             # A retried or speculative task writes the same file, so only whole ones get the name.
             attempt = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(attempt) as target:
-                xlsx.write_workbook(target, book["sheet_name"], book["widths"], markup(rows))
+                layout = book["sheet_name"], book["titles"], book["widths"]
+                xlsx.write_workbook(target, *layout, markup(rows))
             files.move(attempt, f"{folder}/{book['name']}")
             yield pa.record_batch({"name": [book["name"]]})
 

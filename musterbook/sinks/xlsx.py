@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterable, Sequence
 from typing import BinaryIO
-from xml.sax.saxutils import quoteattr
+from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
 # The report's palette: white bold headers on dark green, over white and light green rows.
@@ -74,9 +75,13 @@ _FROZEN_HEADER = """<sheetViews><sheetView workbookViewId="0">
 
 
 def write_workbook(
-    target: BinaryIO, sheet_name: str, widths: Sequence[float], markup: Iterable[str]
+    target: BinaryIO,
+    sheet_name: str,
+    titles: Sequence[str],
+    widths: Sequence[float],
+    markup: Iterable[str],
 ) -> None:
-    """Stream ``markup``, the ``<row>`` elements in order, into a workbook with a frozen header."""
+    """Stream ``markup``, the ``<row>`` elements from row 2 on, under a frozen row of titles."""
     book = (
         f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>'
         f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>'
@@ -85,6 +90,10 @@ def write_workbook(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
         for number, width in enumerate(widths, start=1)
     )
+    header = "".join(
+        f'<c r="{letter}1" s="{HEADER_STYLE}" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
+        for letter, title in zip(string.ascii_uppercase, titles)
+    )
     opening = f'<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}<cols>{columns}</cols><sheetData>'
     with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         archive.writestr("[Content_Types].xml", _PROLOG + _CONTENT_TYPES)
@@ -93,7 +102,7 @@ def write_workbook(
         archive.writestr("xl/styles.xml", _PROLOG + _STYLES)
         archive.writestr("xl/workbook.xml", _PROLOG + book)
         with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            sheet.write((_PROLOG + opening).encode())
+            sheet.write(f'{_PROLOG}{opening}<row r="1">{header}</row>'.encode())
             for rows in markup:
                 sheet.write(rows.encode())
             sheet.write(b"</sheetData></worksheet>")

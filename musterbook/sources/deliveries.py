@@ -18,12 +18,17 @@ DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, loaded_at TIMESTAMP_NTZ, co
 _FILES_PER_SPLIT = 32
 
 
+def is_table(location: str) -> bool:
+    """Whether ``location`` is a table of deliveries, and not the delivered files themselves."""
+    return location.rstrip("/").endswith(".parquet")
+
+
 def read_deliveries(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Read ``.parquet`` tables of deliveries, or else the plain files at ``locations``.
 
     Plain files are numbered in the order of their paths.
     """
-    if all(location.rstrip("/").endswith(".parquet") for location in locations):
+    if all(map(is_table, locations)):
         return require_columns(spark.read.parquet(*locations), DELIVERY_COLUMNS, locations[0])
     files = spark.read.load(list(locations), format="binaryFile", recursiveFileLookup=True)
     # The scan skips files without bytes, but the listing has them, so they can be reported.
@@ -54,7 +59,7 @@ def spread(files: DataFrame) -> DataFrame:
 
 
 def check_headers(files: DataFrame, layout: Layout) -> DataFrame:
-    """Judge opened files, which have a ``header`` and an ``error``, against ``layout``.
+    """Check opened files, which have a ``header`` and an ``error``, against ``layout``.
 
     Adds ``status`` (``unreadable``, ``header_clash``, ``missing_columns`` or ``ok``), the
     ``missing_columns``, and for each column its index among a row's cells as ``<column>_at``.

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
 from musterbook.sinks.versions import VersionedFolder
-from musterbook.sources.deliveries import DELIVERY_SCHEMA
+from musterbook.sources.deliveries import DELIVERY_SCHEMA, is_table
 from musterbook.sources.layouts import ATTENDANCE, LEAVES, LEDGER, Layout
 
 MAX_BYTES_PER_BATCH = 64 << 30
@@ -28,12 +28,28 @@ SCHEMAS = {
     "leaves": f"line_no BIGINT, {_texts(LEAVES)}, loaded_at TIMESTAMP_NTZ",
     "attendance_books": DELIVERY_SCHEMA,
 }
+_FILE_SCHEMA = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
 
 
 def read_stream(inputs: Inputs, name: str, max_bytes: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """The Parquet files of one input as a stream, in batches of about ``max_bytes`` at most."""
-    reader = inputs.spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
-    return union_by_name(*(reader.parquet(_as_glob(place)) for place in inputs.locations(name)))
+    """The Parquet files of one input as a stream, in batches of about ``max_bytes`` at most.
+
+    Workbooks can also come from the folder that they are dropped in, numbered by their paths' hash.
+    """
+
+    def read(location: str) -> DataFrame:
+        # By default Spark skips a file that is dated a week before the newest one it has seen.
+        reader = inputs.spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
+        if SCHEMAS[name] != DELIVERY_SCHEMA or is_table(location):
+            return reader.load(_as_glob(location), "parquet", SCHEMAS[name])
+        return reader.load(_as_glob(location), "binaryFile", _FILE_SCHEMA).selectExpr(
+            "xxhash64(path) AS file_id",
+            "substring_index(path, '/', -1) AS file_name",
+            "CAST(modificationTime AS TIMESTAMP_NTZ) AS loaded_at",
+            "content",
+        )
+
+    return union_by_name(*map(read, inputs.locations(name)))
 
 
 def _as_glob(location: str) -> str:

@@ -70,7 +70,7 @@ class Delivery:
     overlong: list[int] = field(default_factory=list)
     rows: list[tuple] = field(default_factory=list)
 
-    def judge(self, header: list[str], wanted: tuple[str, ...], records: int) -> None:
+    def check_header(self, header: list[str], wanted: tuple[str, ...], records: int) -> None:
         named = [name for name in header if name]
         if len(set(named)) < len(named):
             self.status = "header_clash"
@@ -95,7 +95,7 @@ def _open_workbook(file: Delivery) -> None:
     rows = sheets[0][1]
     names = {at: name.strip().replace(" ", "_") for at, name in rows.pop(1, {}).items()}
     names = {at: re.sub("^SALDO_FALTANTE$", "SALDOFALTANTE", name) for at, name in names.items()}
-    file.judge(list(names.values()), ATTENDANCE.headers, len(rows))
+    file.check_header(list(names.values()), ATTENDANCE.headers, len(rows))
     if file.status != "header_clash":
         for row_no, cells in rows.items():
             by_name = {names.get(at): text for at, text in cells.items()}
@@ -111,7 +111,7 @@ def _open_csv(file: Delivery, wanted: tuple[str, ...], detect: bool) -> None:
     mark = max(names, key=text.split("\n")[0].count) if detect else ";"
     lines = [line for line in csv.reader(io.StringIO(text, newline=""), delimiter=mark) if line]
     header, records = [name.strip() for name in (lines or [[]])[0]], lines[1:]
-    file.judge(header, wanted, len(records))
+    file.check_header(header, wanted, len(records))
     for number, record in enumerate(records if file.status == "ok" else [], start=1):
         if len(record) > len(header):
             file.overlong.append(number)

@@ -9,10 +9,12 @@ from pathlib import Path
 import pytest
 
 from musterbook import cli
-from musterbook.conventions import FULL_DAY_POSTING, PART_DAY_POSTING, REPORT_COLUMNS
+from musterbook.conventions import CONTRACT_DAY, FULL_DAY_POSTING, PART_DAY_POSTING, REPORT_COLUMNS
 from musterbook.errors import InputError
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import open_report, run_annotate, run_audit, run_reconcile, run_rejects
+from musterbook.jobs.exports import export_local_workbooks
+from musterbook.jobs.review import run_review
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.report import audit, reconcile
 from musterbook.sinks.tables import Table
@@ -227,6 +229,19 @@ def test_command_line_audit_of_exported_files(spark, exported_files, output):
     assert len(list(Path(output).glob("csv/*/section=*"))) == 5
 
 
+def test_local_workbooks_of_stage_one_can_be_annotated_as_workbooks(example, output):
+    export = export_local_workbooks(reconcile(example, PERIOD), output)
+    sheets = run_review(example.replacing(review_books=export.versions), output)
+    assert_same_rows(
+        sheets.where("row_no > 1").select("sheet_name", *CONTRACT_DAY, "leave_type"),
+        [(row[0], row[6], row[7], row[9], row[11]) for row in REPORT],
+    )
+    headers = dict(sheets.where("row_no = 1").select("sheet_name", "cells").collect())
+    absence = ["NOME", "MATRICULA", "VINCULO", "MF", "DataFrequencia", "SALDOFALTANTE", "Licença"]
+    assert headers["ESCOLA SINOP"] == ["DRE", "Municipio", "UNIDADE ESCOLAR", *absence]
+    assert headers["ORGAO CENTRAL"] == ["DRE", "Municipio", "SETOR", *absence]
+
+
 @pytest.mark.parametrize(
     ("period", "complaint"),
     [
@@ -251,6 +266,7 @@ YEAR = ["--start", "05/01/2024", "--end", "20/12/2024"]
         ([["rejects", *YEAR]], "quarantine"),
         ([["requests"]], "finished"),
         ([["review"]], "sheets"),
+        ([["check", "ledger_files"]], "ledger_files/checks"),
         ([["ingest", "leave_files"]], "leave_files/rows"),
         ([["store-attendance"]], "attendance"),
         ([["merge-delivery", "june"]], "posted_absences"),

@@ -1,20 +1,24 @@
 """Every query that SQL can state returns what DuckDB computes from that statement."""
 
+from functools import partial
+
 import pytest
 
 from musterbook.catalog import named_queries
 from musterbook.crosscheck import plain_sql
+from musterbook.session import concurrently
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
 STATED = [name for name, query in QUERIES.items() if plain_sql(query)]
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+def test_query_matches_its_sql(spark, small_dir, messy_dir, empty_dir, name):
+    def check(data_dir):
+        assert_matches_sql(QUERIES[name](spark, data_dir), plain_sql(QUERIES[name]), data_dir)
+
+    concurrently(spark, *(partial(check, tables) for tables in (small_dir, messy_dir, empty_dir)))
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])

@@ -1,6 +1,8 @@
 """Streams stay right after every batch, in any order of arrival, across stops and replays."""
 
+import os
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,7 @@ from musterbook.period import SCHOOL_YEAR
 from musterbook.sinks.tables import Table
 from musterbook.sinks.versions import VersionedFolder
 from musterbook.streaming import attendance, intake, ledger
-from musterbook.streaming.runner import SCHEMAS, read_stream
+from musterbook.streaming.runner import MAX_BYTES_PER_BATCH, SCHEMAS, read_stream
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -23,7 +25,7 @@ class Inbox:
     """A data folder whose streamed tables arrive in parts."""
 
     def __init__(self, spark, folder: Path, order: str) -> None:
-        self.folder, self.arrived = folder, 0
+        self.folder, self.arrived, self.batch_bytes = folder, 0, MAX_BYTES_PER_BATCH
         self.inputs = Inputs(spark, str(folder))
         self.tables = made_up.messy_tables(seed=2)
         folder.mkdir()
@@ -45,7 +47,7 @@ class Inbox:
         self.arrived += 1
 
     def streams(self, *names):
-        return [read_stream(self.inputs, name) for name in names]
+        return [read_stream(self.inputs, name, self.batch_bytes) for name in names]
 
 
 def candidates(inbox, output):
@@ -151,3 +153,29 @@ def test_each_workbook_is_loaded_once(spark, tmp_path, output, stopping):
     rows, refused = log.selectExpr("sum(row_count)", "count_if(NOT accepted)").first()
     assert Table(spark, f"{output}/intake_rows").read().count() == rows > 0
     assert Table(spark, f"{output}/intake_quarantine").read().count() == refused > 0
+
+
+def test_workbooks_dropped_in_a_folder_are_taken_in_however_old(spark, tmp_path, output):
+    folder = tmp_path / "dropped"
+    folder.mkdir()
+    first, second = (made_up.workbook({"s": [["MF"], *[[made_up.ABSENT]] * n]}) for n in (2, 3))
+    inputs = Inputs(spark, attendance_books=str(folder))
+    for name, content, year in (
+        ("a", first, 2024), ("b", second, 2020), ("copy of a", first, 2019)
+    ):
+        path = folder / f"{name}.xlsx"
+        path.write_bytes(content)
+        os.utime(path, (datetime(year, 1, 1).timestamp(),) * 2)
+        books = read_stream(inputs, "attendance_books")
+        intake.start_workbook_intake(books, output).awaitTermination()
+    log = intake.open_intake_log(spark, output).read()
+    assert_same_rows(log.select("deliveries", "unexcused_rows"), [(2, 2), (1, 3)])
+
+
+def test_one_run_works_through_many_batches(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
+    inbox.batch_bytes = 1
+    for _ in range(BATCHES):
+        inbox.deliver()
+    catch_up(overdue, inbox, output)
+    assert ledger.open_overdue(spark, output).notes["batch"] == BATCHES - 1
