@@ -60,22 +60,23 @@ class WorkbookExport(VersionedFolder):
         A workbook gets about ``rows_per_part`` findings at most, and never over ``max_rows``.
         """
         columns, titles = _shown_columns(report, headers)
-        position = f"row_number() OVER (PARTITION BY region, kind, part ORDER BY {listed(columns)})"
+        order = listed(name for name in columns if name not in _GROUP)
+        position = f"row_number() OVER (PARTITION BY group_no, part ORDER BY {order})"
         name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
         opens = f"IF(row_no = 2, struct(region, {name}, sheet_name, titles, widths), NULL) AS opens"
         version = self.draft()
         with cached(report):
             sheets = broadcast_if_small(_plan_sheets(report, list(columns), titles, rows_per_part))
-            written = (
+            rows = (
                 enrich(report, sheets, _GROUP)
-                .selectExpr("*", f"pmod(xxhash64({listed(columns)}), parts) AS part")
+                .selectExpr("*", f"pmod(xxhash64({order}), parts) AS part")
                 .selectExpr("*", f"{position} - 1 AS position")
-                .sortWithinPartitions("region", "kind", "part", "position")
+                .sortWithinPartitions("group_no", "part", "position")
                 .selectExpr("*", f"position % {max_rows} + 2 AS row_no")
-                .selectExpr(opens, f"{_row_markup(columns)} AS markup")
-                .mapInArrow(_workbook_writer(self.make_folder(version)), "name STRING")
-                .count()
             )
+            rendered = _add_markup(rows, columns).selectExpr(opens, "markup")
+            write = _workbook_writer(self.make_folder(version))
+            written = rendered.mapInArrow(write, "name STRING").count()
         self.publish([version], workbooks=written)
 
     def read(self) -> DataFrame:
@@ -116,34 +117,43 @@ def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows:
             F.expr(f"{titles} AS titles"),
             F.expr(f"array({listed(itertools.starmap(width, enumerate(columns)))}) AS widths"),
         )
-        .drop("section")
+        .selectExpr("monotonically_increasing_id() AS group_no", "* EXCEPT (section)")
     )
 
 
-def _row_markup(columns: dict[str, str]) -> str:
-    """The ``<row>`` element of the finding on sheet row ``row_no``; odd rows are striped."""
-    cells = (
-        _cell_markup(letter, name, sql_type)
-        for letter, (name, sql_type) in zip(string.ascii_uppercase, columns.items())
-    )
-    return f"""concat_ws('', '<row r="', row_no, '">', {listed(cells)}, '</row>')"""
+def _add_markup(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add the ``markup`` of each finding's sheet row ``row_no``; odd rows are striped."""
+
+    def attributes(style: int) -> str:
+        return f"""concat(row_no, '" s="', {style} + row_no % 2, '"')"""
+
+    cells = []
+    for letter, (name, sql_type) in zip(string.ascii_uppercase, columns.items()):
+        rest_of_tag = "of_date" if sql_type == "date" else "of_value"
+        cells += [f"""'<c r="{letter}'""", rest_of_tag, f"coalesce({_cell(name, sql_type)}, '/>')"]
+    return rows.selectExpr(
+        "*",
+        f"{attributes(xlsx.VALUE_STYLE)} AS of_value",
+        f"{attributes(xlsx.DATE_STYLE)} AS of_date",
+    ).selectExpr("*", f"""concat('<row r="', row_no, '">', {listed(cells)}, '</row>') AS markup""")
+
+
+def _cell(value: str, sql_type: str) -> str:
+    """A cell from the end of its attributes on: a number where that is exact, else text."""
+
+    def as_text(text: str) -> str:
+        return f"""concat(' t="inlineStr"><is><t xml:space="preserve">', {text}, '</t></is></c>')"""
 
+    def as_number(number: str, exact: str) -> str:
+        return f"IF({exact}, concat('><v>', {number}, '</v></c>'), {as_text(value)})"
 
-def _cell_markup(letter: str, value: str, sql_type: str) -> str:
-    """A number where a spreadsheet keeps it exactly, and otherwise text."""
-    text = f"regexp_replace({value}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
-    text = f"replace(replace(replace({text}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    text = f"IF({value} RLIKE '[&<>_]', {text}, {value})" if sql_type == "string" else value
-    body = f"""' t="inlineStr"><is><t xml:space="preserve">' || {text} || '</t></is></c>'"""
-    style = xlsx.VALUE_STYLE
     if sql_type == "date":
-        serial = f"'><v>' || datediff({value}, DATE'1899-12-30') || '</v></c>'"
-        body, style = f"IF({value} >= DATE'1900-03-01', {serial}, {body})", xlsx.DATE_STYLE
-    elif sql_type == "bigint":
-        exact = f"{value} BETWEEN -{MAX_EXACT_NUMBER} AND {MAX_EXACT_NUMBER}"
-        body = f"IF({exact}, '><v>' || {value} || '</v></c>', {body})"
-    opening = f"""'<c r="{letter}', row_no, '" s="', {style} + row_no % 2, '"'"""
-    return f"{opening}, coalesce({body}, '/>')"
+        return as_number(f"datediff({value}, DATE'1899-12-30')", f"{value} >= DATE'1900-03-01'")
+    if sql_type == "bigint":
+        return as_number(value, f"{value} BETWEEN -{MAX_EXACT_NUMBER} AND {MAX_EXACT_NUMBER}")
+    escaped = f"regexp_replace({value}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+    escaped = f"replace(replace(replace({escaped}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
+    return as_text(f"IF({value} RLIKE '[&<>_]', {escaped}, {value})")
 
 
 def _workbook_writer(folder_uri: str) -> Callable[..., Iterator]:
