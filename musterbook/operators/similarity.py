@@ -1,4 +1,4 @@
-"""Exact set-similarity join with prefix filtering (Bayardo, Ma and Srikant, 2007)."""
+"""Exact set-similarity join with prefix and position filters (Xiao, Wang, Lin and Yu, 2008)."""
 
 from __future__ import annotations
 
@@ -26,22 +26,28 @@ def jaccard_join(
     loose = f"{threshold - _SLACK}D"
     usage = catalog.selectExpr("explode(tokens) AS token").groupBy("token").count()
 
-    def prefixes(sets: DataFrame, identifier: str, size: str) -> DataFrame:
+    def prefixes(sets: DataFrame, identifier: str, side: str) -> DataFrame:
         tokens = enrich(sets.selectExpr(identifier, "explode(tokens) AS token"), usage, ["token"])
         ordered = F.expr("sort_array(collect_list(struct(count, token))).token AS ordered")
         prefix = f"slice(ordered, 1, size(ordered) - int(ceil(size(ordered) * {loose})) + 1)"
         return (
             tokens.groupBy(identifier)
             .agg(ordered)
-            .selectExpr(identifier, f"size(ordered) AS {size}", f"explode({prefix}) AS token")
+            .selectExpr(
+                identifier,
+                f"size(ordered) AS {side}_size",
+                f"posexplode({prefix}) AS ({side}_skipped, token)",
+            )
         )
 
+    # Two sets can share only their first common token and those that follow it in both.
+    possible = "least(probe_size - probe_skipped, entry_size - entry_skipped)"
     candidates = splittable_join(
-        prefixes(probes, probe_id, "probe_size"),
-        prefixes(catalog, catalog_id, "entry_size"),
+        prefixes(probes, probe_id, "probe"),
+        prefixes(catalog, catalog_id, "entry"),
         ["token"],
         "inner",
-        f"least(probe_size, entry_size) >= {loose} * greatest(probe_size, entry_size)",
+        f"{possible} >= {loose} * (probe_size + entry_size - {possible})",
     )
     pairs = candidates.selectExpr(probe_id, catalog_id).distinct()
     pairs = enrich(pairs, probes.selectExpr(probe_id, "tokens AS probe"), [probe_id])

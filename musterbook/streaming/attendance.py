@@ -17,13 +17,10 @@ from musterbook.plans.workplaces import place
 from musterbook.session import work_folder
 from musterbook.sinks.tables import KeyedTable, Table
 from musterbook.sources.records import type_attendance
-from musterbook.streaming.runner import maintain, read_stream, stream_writer
+from musterbook.streaming.runner import maintain, read_stream
 
 ALERT_DAYS = 5
 
-_CANDIDATE_SCHEMA = """setor STRING, employee_name STRING, employee_id BIGINT, contract_id BIGINT,
-    occurrence STRING, absence_date DATE, missing_balance STRING"""
-
 # What one attendance row adds to each of the totals of its region and day.
 _CONTRIBUTIONS = {
     "row_count": "1",
@@ -33,21 +30,33 @@ _CONTRIBUTIONS = {
 }
 
 
+def open_candidates(spark: SparkSession, output: str) -> Table:
+    """The table of distinct unexcused absences, which gains one version per batch."""
+    return Table(spark, f"{output}/candidates")
+
+
 def start_candidate_feed(
     attendance: DataFrame, period: Period, output: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct unexcused absence to ``<output>/candidates`` when it is first seen.
+    """Append each distinct unexcused absence of the period to a table when it is first seen.
 
-    The state holds one key per absence of the period, and the file sink commits each batch once.
+    An absence is new while all of its rows carry the time of one batch. Unlike ``dropDuplicates``
+    on a stream, this aggregation merges repeats before they are shuffled.
     """
-    absences = unexcused(type_attendance(attendance), period).selectExpr("setor", *ABSENCE_COLUMNS)
-    writer = stream_writer(absences.dropDuplicates(), output, "candidates", every)
-    return writer.format("parquet").start(f"{output}/candidates")
-
-
-def read_candidates(spark: SparkSession, output: str) -> DataFrame:
-    """The absences that the feed has committed."""
-    return spark.read.schema(_CANDIDATE_SCHEMA).parquet(f"{output}/candidates")
+    table = open_candidates(attendance.sparkSession, output)
+
+    def append(absences: DataFrame, batch_id: int) -> None:
+        table.append(absences, batch=batch_id)
+
+    first_seen = (
+        unexcused(type_attendance(attendance), period)
+        .selectExpr("*", "current_timestamp() AS batch_time")
+        .groupBy("setor", *ABSENCE_COLUMNS)
+        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    return maintain(first_seen, table, append, every)
 
 
 def open_totals(spark: SparkSession, output: str) -> Table:
@@ -100,6 +109,10 @@ def start_alerts(
     repeats and the order of arrival cannot change.
     """
     table = open_alerts(attendance.sparkSession, output)
+
+    def store(alerts: DataFrame, batch_id: int) -> None:
+        table.upsert(alerts, batch=batch_id)
+
     arrivals = listed(f"min(IF(day = {day}, loaded_at, NULL))" for day in range(1, 32))
     due = (
         unexcused(type_attendance(attendance))
@@ -116,9 +129,7 @@ def start_alerts(
             f"known[{threshold - 1}] AS reached_at",
         )
     )
-    return maintain(
-        due, table, lambda alerts, batch_id: table.upsert(alerts, batch=batch_id), every
-    )
+    return maintain(due, table, store, every)
 
 
 def stream_new_candidates(
@@ -127,7 +138,7 @@ def stream_new_candidates(
     """Each unexcused absence exactly once, however often and late the exports repeat it."""
     inputs, output = Inputs(spark, data_dir), work_folder(spark, "candidates")
     start_candidate_feed(read_stream(inputs, "attendance"), period, output).awaitTermination()
-    return read_candidates(spark, output)
+    return open_candidates(spark, output).read()
 
 
 def stream_region_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
@@ -60,16 +60,6 @@ def _as_glob(location: str) -> str:
     return posixpath.join(folder, "{" + name.replace(",", "[,]") + "}")
 
 
-def stream_writer(stream: DataFrame, output: str, name: str, every: str | None) -> DataStreamWriter:
-    """A writer that keeps its progress in ``<output>/_progress/<name>``.
-
-    It polls at the interval ``every``, such as ``"5 minutes"``, or else stops once caught up.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    progress = f"{output}/_progress/{name}"
-    return stream.writeStream.option("checkpointLocation", progress).trigger(**trigger)
-
-
 def is_behind(table: VersionedFolder, batch_id: int) -> bool:
     """Whether ``table`` has yet to take in this batch; a batch is run again after a stop."""
     return table.notes.get("batch", -1) < batch_id
@@ -83,7 +73,9 @@ def maintain(
 ) -> StreamingQuery:
     """Call ``apply`` with the changed rows of each batch, until it has committed to ``table``.
 
-    ``apply`` must note ``batch=<id>`` with every write, and write to ``table`` last.
+    ``apply`` must note ``batch=<id>`` with every write, and write to ``table`` last. The stream
+    polls at the interval ``every``, such as ``"5 minutes"``, or else stops once it has caught up.
+    Its progress is kept in ``_progress`` beside the table, and the two must stay together.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
@@ -94,5 +86,11 @@ def maintain(
             batch.write.format("noop").mode("append").save()
 
     output, name = posixpath.split(table.path)
-    writer = stream_writer(stream, output, name, every)
-    return writer.outputMode("update").foreachBatch(apply_once).start()
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (
+        stream.writeStream.option("checkpointLocation", f"{output}/_progress/{name}")
+        .trigger(**trigger)
+        .outputMode("update")
+        .foreachBatch(apply_once)
+        .start()
+    )

@@ -53,7 +53,8 @@ class Inbox:
 def candidates(inbox, output):
     query = attendance.start_candidate_feed(*inbox.streams("attendance"), SCHOOL_YEAR, output)
     query.awaitTermination()
-    return attendance.read_candidates(inbox.inputs.spark, output), attendance.stream_new_candidates
+    table = attendance.open_candidates(inbox.inputs.spark, output)
+    return table.read(), attendance.stream_new_candidates
 
 
 def totals(inbox, output):
@@ -98,6 +99,7 @@ def test_the_stored_table_is_current_after_every_batch(spark, tmp_path, output,
 @pytest.mark.parametrize(
     ("job", "table"),
     [
+        (candidates, "candidates"),
         (totals, "region_days"),
         (alerts, "alerts"),
         (live_audit, "unposted_days"),
@@ -172,10 +174,11 @@ def test_workbooks_dropped_in_a_folder_are_taken_in_however_old(spark, tmp_path,
     assert_same_rows(log.select("deliveries", "unexcused_rows"), [(2, 2), (1, 3)])
 
 
-def test_one_run_works_through_many_batches(spark, tmp_path, output):
+@pytest.mark.parametrize(("job", "table"), [(candidates, "candidates"), (overdue, "overdue")])
+def test_one_run_works_through_many_batches(spark, tmp_path, output, job, table):
     inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
     inbox.batch_bytes = 1
     for _ in range(BATCHES):
         inbox.deliver()
-    catch_up(overdue, inbox, output)
-    assert ledger.open_overdue(spark, output).notes["batch"] == BATCHES - 1
+    catch_up(job, inbox, output)
+    assert Table(spark, f"{output}/{table}").notes["batch"] == BATCHES - 1
