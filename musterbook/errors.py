@@ -1,5 +1,10 @@
 """Errors that tell the operator what to fix."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.errors import AnalysisException
+
 
 class InputError(ValueError):
     """A period, location, column or setting that a job cannot work with."""
@@ -7,3 +12,12 @@ class InputError(ValueError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another run committed to the same output first."""
+
+
+@contextmanager
+def reading(name: str) -> Iterator[None]:
+    """Report Spark's failure to open the input ``name`` as an :class:`InputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        raise InputError(f"cannot read {name}: {error.getMessage()}") from error

@@ -6,11 +6,10 @@ from collections.abc import Callable, Sequence
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from musterbook.conventions import DEFAULT_REGION_KEYWORDS
-from musterbook.errors import InputError
+from musterbook.errors import InputError, reading
 from musterbook.operators.columns import mark_extra_columns, require_columns
 from musterbook.operators.keywords import KeywordRules
 from musterbook.session import concurrently
@@ -110,10 +109,8 @@ class Inputs:
         if name not in self._opened:
             source = self._sources.get(name)
             if not isinstance(source, DataFrame):
-                try:
+                with reading(name):
                     source = read(self.spark, self.locations(name))
-                except AnalysisException as error:
-                    raise InputError(f"cannot read {name}: {error.getMessage()}") from error
             self._opened[name] = require_columns(source, required, name)
         return self._opened[name]
 

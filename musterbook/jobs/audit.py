@@ -66,13 +66,8 @@ def store_report(report: DataFrame, output: str) -> StoredReport:
         annotated=sum(group.annotated for group in groups),
     )
     log.info("%d regions: %s", len(stored.regions), ", ".join(stored.regions))
-    log.info(
-        "%d findings in %d sections, %d with a leave type, stored at %s",
-        stored.findings,
-        len(stored.sections),
-        stored.annotated,
-        table.versions[0],
-    )
+    log.info("%d sections", len(stored.sections))
+    log.info("%d findings, %d with a leave type", stored.findings, stored.annotated)
     return stored
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,14 +15,11 @@ from musterbook.session import work_folder
 from musterbook.sinks.csv_export import CsvExport
 from musterbook.sinks.workbooks import WorkbookExport
 
-log = logging.getLogger(__name__)
-
 
 def export_csv(report: DataFrame, output: str) -> DataFrame:
     """Publish ``report`` in ``<output>/csv`` and return what the files hold."""
     export = CsvExport(report.sparkSession, f"{output}/csv")
     export.replace(report)
-    log.info("CSV export published at %s", export.versions[0])
     return export.read()
 
 
@@ -32,7 +27,6 @@ def export_workbooks(report: DataFrame, output: str) -> DataFrame:
     """Publish ``report`` in ``<output>/workbooks`` and return a count of what the files hold."""
     export = WorkbookExport(report.sparkSession, f"{output}/workbooks")
     export.replace(report)
-    log.info("%d workbooks published at %s", export.notes["workbooks"], export.versions[0])
     return count_workbooks(export.read())
 
 
@@ -43,7 +37,6 @@ def export_local_workbooks(report: DataFrame, output: str) -> WorkbookExport:
     """
     export = WorkbookExport(report.sparkSession, f"{output}/local_workbooks")
     export.replace(report, LOCAL_HEADERS)
-    log.info("%d workbooks published at %s", export.notes["workbooks"], export.versions[0])
     return export
 
 

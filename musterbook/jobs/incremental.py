@@ -115,7 +115,7 @@ def refresh_annotations(leaves: DataFrame, output: str) -> DataFrame:
     Changes are worked out per day on a few narrow columns. If there are none, nothing is written.
     """
     report = open_report(leaves.sparkSession, output)
-    rows = report.read()
+    rows = require_columns(report.read(), ["leave_type"], f"the report at {output}")
     days = rows.selectExpr(*CONTRACT_DAY, "leave_type AS old_leave_type")
     changes = checkpoint(
         annotate_leaves(days.groupBy(*days.columns).count(), leaves)

@@ -76,39 +76,39 @@ def _describe_days(attendance: DataFrame, postings: DataFrame, period: Period) -
     )
 
 
+def _add_posting_records(days: DataFrame, cutoff: date) -> DataFrame:
+    """Add the posted and unposted days of each day's contract and workplace before ``cutoff``.
+
+    The day's own month is left out of the counts, so that no label leaks into its own features.
+    """
+    counts = {
+        outcome: f"count_if({outcome} AND absence_date < {literal(cutoff)})"
+        for outcome in ("posted", "unposted")
+    }
+    contract = f"PARTITION BY {listed(CONTRACT)}"
+    of_contract = (
+        f"{count} OVER ({contract}) - {count} OVER ({contract}, month) AS contract_{outcome}"
+        for outcome, count in counts.items()
+    )
+    # A workplace can hold any number of days, so it is aggregated by month before its window.
+    of_workplace = (
+        F.expr(f"sum({count}) OVER (PARTITION BY workplace) - {count} AS workplace_{outcome}")
+        for outcome, count in counts.items()
+    )
+    days = days.selectExpr("*", f"{month_start('absence_date')} AS month")
+    days = checkpoint(days.selectExpr("*", *of_contract))
+    workplaces = days.groupBy("workplace", "month").agg(*of_workplace)
+    return enrich(days, broadcast_if_small(workplaces), ["workplace", "month"])
+
+
 def run_unposted_model(
     attendance: DataFrame, postings: DataFrame, period: Period, cutoff: date, output: str
 ) -> DataFrame:
     """Give each absence day from ``cutoff`` on its ``risk`` of never being posted.
 
-    The main evidence is the posting record of the day's workplace and contract before the cutoff.
-    A day's own month is left out of that record, so that no label leaks into its features.
+    The main evidence is how reliably the day's workplace and contract were posted before.
     """
-    known = f"absence_date < {literal(cutoff)}"
-    outcomes = ("posted", "unposted")
-    contract = f"PARTITION BY {listed(CONTRACT)}"
-    days = checkpoint(
-        _describe_days(attendance, postings, period)
-        .selectExpr("*", f"{month_start('absence_date')} AS month")
-        .selectExpr(
-            "*",
-            *(
-                f"count_if({known} AND {outcome}) OVER ({contract})"
-                f" - count_if({known} AND {outcome}) OVER ({contract}, month) AS contract_{outcome}"
-                for outcome in outcomes
-            ),
-        )
-    )
-    records = days.groupBy("workplace", "month").agg(
-        *(
-            F.expr(
-                f"sum(count_if({known} AND {outcome})) OVER (PARTITION BY workplace)"
-                f" - count_if({known} AND {outcome}) AS workplace_{outcome}"
-            )
-            for outcome in outcomes
-        )
-    )
-    cases = enrich(days, broadcast_if_small(records), ["workplace", "month"])
+    cases = _add_posting_records(_describe_days(attendance, postings, period), cutoff)
     return _train_and_score(cases, "unposted", "risk", UNPOSTED_FEATURES, cutoff, output)
 
 

@@ -8,6 +8,7 @@ replace the very table it reads. Superseded subfolders are left to the owner's r
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from typing import Any
 
@@ -15,6 +16,8 @@ from pyspark.sql import SparkSession
 
 from musterbook.errors import ConcurrentWriteError, InputError
 
+log = logging.getLogger(__name__)
+
 VERSION_COLUMN = "version"
 
 
@@ -77,6 +80,7 @@ class VersionedFolder:
         if self._files.exists(commit) or not self._files.rename(pending, commit):
             raise ConcurrentWriteError(f"{self.path} was changed by another run")
         self._state = state
+        log.info("published %s", versions[-1])
 
     def superseded(self) -> list[str]:
         """The subfolders of earlier or abandoned writes, which no new reader will open."""

@@ -27,8 +27,8 @@ class Layout:
         return ["line_no", *self.columns] if self.ordered else self.columns
 
 
-# How and when a row arrived. The audit needs neither; the jobs that follow time and exports do.
-ARRIVAL_COLUMNS = ("export_name", "loaded_at")
+# Where a row came from, and when. The audit needs none of these; jobs that follow arrivals do.
+ARRIVAL_COLUMNS = ("export_name", "file_id", "row_no", "loaded_at")
 
 ATTENDANCE = Layout(
     "attendance",

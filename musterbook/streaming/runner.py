@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from musterbook.errors import InputError, reading
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
 from musterbook.sinks.versions import VersionedFolder
@@ -38,6 +39,8 @@ def read_stream(inputs: Inputs, name: str, max_bytes: int = MAX_BYTES_PER_BATCH)
     """
 
     def read(location: str) -> DataFrame:
+        # A stream would take a missing location for an empty one, which a batch read does not.
+        inputs.spark.read.load(location, "binaryFile")
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = inputs.spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
         if SCHEMAS[name] != DELIVERY_SCHEMA or is_table(location):
@@ -49,7 +52,8 @@ def read_stream(inputs: Inputs, name: str, max_bytes: int = MAX_BYTES_PER_BATCH)
             "content",
         )
 
-    return union_by_name(*map(read, inputs.locations(name)))
+    with reading(name):
+        return union_by_name(*map(read, inputs.locations(name)))
 
 
 def _as_glob(location: str) -> str:
@@ -75,20 +79,21 @@ def maintain(
 
     ``apply`` must note ``batch=<id>`` with every write, and write to ``table`` last. The stream
     polls at the interval ``every``, such as ``"5 minutes"``, or else stops once it has caught up.
-    Its progress is kept in ``_progress`` beside the table, and the two must stay together.
+    Its progress is kept in the table's own folder, since neither is of use without the other.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
+        if not is_behind(table, batch_id + 1):
+            raise InputError(f"{table.path} is ahead of its stream, whose progress was lost")
         if is_behind(table, batch_id):
             apply(batch, batch_id)
         else:
             # The stream's own state moves on only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()
 
-    output, name = posixpath.split(table.path)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.option("checkpointLocation", f"{output}/_progress/{name}")
+        stream.writeStream.option("checkpointLocation", f"{table.path}/_progress")
         .trigger(**trigger)
         .outputMode("update")
         .foreachBatch(apply_once)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from musterbook.crosscheck import plain_sql
+from musterbook.errors import InputError
 from musterbook.inputs import Inputs
 from musterbook.period import SCHOOL_YEAR
 from musterbook.sinks.tables import Table
@@ -137,6 +138,19 @@ def test_a_stop_after_a_commit_counts_nothing_twice(
     catch_up(job, inbox, output)
 
 
+def test_a_missing_input_stops_the_stream_from_starting(spark, tmp_path):
+    with pytest.raises(InputError, match="cannot read ledger"):
+        read_stream(Inputs(spark, str(tmp_path)), "ledger")
+
+
+def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_rows(spark, tmp_path, output):
+    attendance.open_totals(spark, output).replace(spark.range(0), batch=5)
+    inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
+    inbox.deliver()
+    with pytest.raises(Exception, match="progress was lost"):
+        totals(inbox, output)
+
+
 def test_each_workbook_is_loaded_once(spark, tmp_path, output, stopping):
     inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
 
