@@ -69,9 +69,8 @@ def estimate_delays(postings: DataFrame) -> DataFrame:
 
 def find_hot_spots(attendance: DataFrame, share: float = 0.005) -> DataFrame:
     """Employees and workplaces with at least ``share`` of the unexcused rows, to a tenth of it."""
-    items = attendance.where("unexcused").selectExpr(
-        "employee_id AS employee", "setor AS workplace"
-    )
+    absences = attendance.where("unexcused")
+    items = absences.selectExpr("employee_id AS employee", "setor AS workplace")
     return heavy_hitters(items, share, tolerance=share / 10)
 
 

@@ -40,7 +40,7 @@ class KeywordRules:
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         self.table = table
         fetched = table.take(max_inline + 1)
-        if any(None in rule for rule in fetched):
+        if any(value is None for rule in fetched for value in rule):
             raise InputError("every keyword rule needs a number, a keyword and a label")
         fits = len(fetched) <= max_inline
         self._inline = sorted(fetched, key=lambda rule: rule.rule_no) if fits else []

@@ -41,9 +41,8 @@ def sheets_of(content: bytes) -> list[tuple[str, dict[int, dict[int, str]]]] | N
     formats = re.findall(r'<xf numFmtId="(\d+)"', parts["styles.xml"].partition("<cellXfs")[2])
     sheets = []
     for name, link in re.findall('<sheet name="(.*?)" .*?r:id="(.*?)"', parts["workbook.xml"]):
-        part = re.search(f'Id="{link}"[^>]*Target="worksheets/(.*?)"', parts["workbook.xml.rels"])[
-            1
-        ]
+        target = f'Id="{link}"[^>]*Target="worksheets/(.*?)"'
+        part = re.search(target, parts["workbook.xml.rels"])[1]
         rows = {}
         cells = re.findall(r'(?s)<c r="([A-Z]+)(\d+)"([^>/]*)>(.*?)</c>', parts[part])
         for letters, row_no, attributes, body in cells:

@@ -215,10 +215,8 @@ class _Mess:
 
     def entry(self) -> tuple:
         day = self.day()
-        values = self.pick(self.ENTRIES), *self.contract(), self.written(day), self.pick(
-            self.AMOUNTS
-        )
-        return *values, self.arrival(day)
+        values = self.pick(self.ENTRIES), *self.contract(), self.written(day)
+        return *values, self.pick(self.AMOUNTS), self.arrival(day)
 
     def leave(self) -> tuple:
         start = self.day()
@@ -260,10 +258,9 @@ def messy_tables(seed: int) -> dict[str, list[tuple]]:
     mess = _Mess(seed)
 
     def dated_attendance() -> tuple:
-        row = mess.attendance()
-        return *row[:2], mess.pick([row[2], 3]), *row[3:5], mess.pick([row[5], mess.day()]), *row[
-            6:
-        ]
+        row = list(mess.attendance())
+        row[2], row[5] = mess.pick([row[2], 3]), mess.pick([row[5], mess.day()])
+        return tuple(row)
 
     def attendance_book() -> bytes:
         headers = [*ATTENDANCE.headers[:-1], mess.pick(["SALDOFALTANTE", "SALDO FALTANTE"])]

@@ -181,6 +181,23 @@ def test_missing_inputs_and_columns_stop_the_job(spark, example, tmp_path, outpu
     assert not Path(output).exists()
 
 
+def test_an_incomplete_rule_stops_the_job(spark, example):
+    rules = spark.createDataFrame(made_up.table("region_rules", [(1, "SINOP", None)]))
+    with pytest.raises(InputError, match="keyword rule"):
+        reconcile(example.replacing(region_rules=rules), PERIOD)
+
+
+def test_very_long_texts_are_read_to_their_end_and_kept_whole(spark, example, output):
+    office, occurrence = "x " * 200_000 + "sinop", "y" * 1_000_000 + ABSENT
+    row = clocked(f"\t{office}", "P1", "0" * 100_000 + "1", "25/01", occurrence=occurrence)
+    attendance = spark.createDataFrame(made_up.table("attendance", [row]))
+    report = run_audit(example.replacing(attendance=attendance), PERIOD, output).rows
+    assert_same_rows(
+        report.select("region", "unit", "occurrence", "leave_type"),
+        [("DRE SINOP", office, occurrence, "LICENÇA MÉDICA")],
+    )
+
+
 def test_laws_of_the_audit(spark, messy_dir):
     inputs = Inputs(spark, messy_dir)
     report = bag(audit(inputs, SCHOOL_YEAR))
@@ -207,17 +224,8 @@ def exported_files(tmp_path):
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     first, second, ledger, placement, leaves = (str(tmp_path / name) for name in files)
-    return [
-        "--attendance",
-        first,
-        second,
-        "--ledger",
-        ledger,
-        "--placement",
-        placement,
-        "--leaves",
-        leaves,
-    ]
+    csv_files = ["--ledger", ledger, "--placement", placement, "--leaves", leaves]
+    return ["--attendance", first, second, *csv_files]
 
 
 def test_command_line_audit_of_exported_files(spark, exported_files, output):

@@ -86,9 +86,8 @@ def test_requests_resume_without_writing_twice(spark, messy_dir, output, stoppin
 def test_the_typed_store_reads_a_period_from_its_months_alone(spark, messy_dir, output, tmp_path):
     typed_store.store_attendance(Inputs(spark, messy_dir).attendance, output)
     period = Period(date(2024, 2, 27), date(2024, 3, 2))
-    expected = typed_store.read_attendance(spark, output).where(
-        period.holds("absence_date")
-    ).collect()
+    everything = typed_store.read_attendance(spark, output)
+    expected = everything.where(period.holds("absence_date")).collect()
     assert list(tmp_path.rglob(f"month={typed_store.UNDATED}"))
     for path in tmp_path.rglob("month=*/*.parquet"):
         if path.parent.name not in ("month=2024-02", "month=2024-03"):

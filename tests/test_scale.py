@@ -1,9 +1,12 @@
 """Properties of the plans that decide whether they hold up on a large, skewed input."""
 
 import re
+import subprocess
+import sys
 from datetime import date, timedelta
 
 import pytest
+from pyspark import cloudpickle
 
 from musterbook.catalog import named_queries
 from musterbook.conventions import FULL_DAY_POSTING
@@ -14,6 +17,8 @@ from musterbook.operators.keywords import KeywordRules
 from musterbook.period import SCHOOL_YEAR
 from musterbook.plans import leaves
 from musterbook.plans.report import annotate_leaves, audit
+from musterbook.sources import xlsx
+from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -89,6 +94,16 @@ def test_the_audit_is_the_same_when_nothing_is_small_enough_to_send_around(
         assert_matches_sql(audit(inputs, SCHOOL_YEAR), plain_sql(absence_audit), messy_dir)
 
 
+def test_task_code_runs_where_the_package_is_not_installed(tmp_path):
+    task = cloudpickle.dumps((xlsx.read_sheets, made_up.workbook({"Dados": []})))
+    worker = (
+        "import pickle, sys; sys.modules['musterbook'] = None;"
+        "read, content = pickle.load(sys.stdin.buffer); print(next(read(content))[0])"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", worker], input=task, cwd=tmp_path)
+    assert printed.strip() == b"Dados"
+
+
 @pytest.fixture
 def crowded_leaves(spark):
     """300,000 leaves of one contract, most without a real end; comparing pairs would take hours."""
@@ -115,7 +130,6 @@ def test_many_days_meet_many_leaves_of_one_contract_without_pairing(spark, crowd
 
 
 def test_overlaps_of_one_contract_are_counted_without_pairing(crowded_leaves):
-    counts = leaves.count_overlaps(crowded_leaves).groupBy(
-        "overlap_count", "other_type_count"
-    ).count()
+    overlaps = leaves.count_overlaps(crowded_leaves)
+    counts = overlaps.groupBy("overlap_count", "other_type_count").count()
     assert counts.collect() == [(299_999, 299_000, 300_000)]

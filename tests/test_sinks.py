@@ -28,21 +28,9 @@ TEXTS = [" padded ", 'say "hi";', "a\nb", "a\r\nb", "a\rb", "back\\", "<&>", "_x
 
 
 def findings(sections=SECTIONS):
+    day = date(2024, 1, 5)
     return [
-        (
-            section,
-            "admin",
-            section,
-            None,
-            text,
-            text,
-            2**53 + n,
-            -n,
-            "X",
-            date(2024, 1, 5),
-            text,
-            text,
-        )
+        (section, "admin", section, None, text, text, 2**53 + n, -n, "X", day, text, text)
         for section in sections
         for n, text in enumerate(TEXTS)
     ]
