@@ -111,7 +111,7 @@ def unusual_workplace_months(spark: SparkSession, data_dir: str) -> DataFrame:
     attendance, postings, placement, rules, leaves = load(
         spark, data_dir, *RECONCILE_INPUTS, "leaves"
     )
-    months = checkpoint(count_workplace_months(attendance, postings, leaves))
-    placed = place(months, placement, rules)
-    named = placed.selectExpr("*", "coalesce(string(unit_code), unit) AS workplace")
-    return score_months(named.where("region IS NOT NULL"))
+    months = place(count_workplace_months(attendance, postings, leaves), placement, rules)
+    named = months.selectExpr("*", "coalesce(string(unit_code), unit) AS workplace")
+    placed = named.where("region IS NOT NULL").selectExpr(*_WORKPLACE_MONTH, *_COUNTS)
+    return score_months(checkpoint(placed))

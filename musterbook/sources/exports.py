@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,8 @@ def _read_export(spark: SparkSession, location: str, layout: Layout) -> DataFram
 
 
 def _suffix(path: str) -> str:
-    return posixpath.splitext(path.rstrip("/"))[1].lower()
+    """The extension that tells a file's format, whether or not it is compressed."""
+    return posixpath.splitext(re.sub(r"\.(gz|bz2)$", "", path.rstrip("/").lower()))[1]
 
 
 def scan_csv(

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import datetime
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,6 +22,12 @@ from tests.compare import assert_matches_sql, assert_same_rows
 
 BATCHES = 3
 
+# Orders in which each input arrives whole, in the batch with this number.
+WHOLE_INPUT_TURNS = {
+    "absences first": {"attendance": 0, "leaves": 1, "ledger": 2},
+    "absences last": {"ledger": 0, "leaves": 1, "attendance": 2},
+}
+
 
 class Inbox:
     """A data folder whose streamed tables arrive in parts."""
@@ -28,6 +35,7 @@ class Inbox:
     def __init__(self, spark, folder: Path, order: str) -> None:
         self.folder, self.arrived, self.batch_bytes = folder, 0, MAX_BYTES_PER_BATCH
         self.inputs = Inputs(spark, str(folder))
+        self.turns = WHOLE_INPUT_TURNS.get(order, {})
         self.tables = made_up.messy_tables(seed=2)
         folder.mkdir()
         for name, rows in self.tables.items():
@@ -43,8 +51,12 @@ class Inbox:
         for name in SCHEMAS:
             rows = self.tables[name]
             start, end = (len(rows) * n // BATCHES for n in (self.arrived, self.arrived + 1))
+            if name in self.turns:
+                start, end = 0, len(rows) if self.turns[name] == self.arrived else 0
             path = self.folder / f"{name}.parquet" / f"{self.arrived}.parquet"
-            pq.write_table(made_up.table(name, rows[start:end]), path)
+            # A file gets its name only when it is whole, since a stream may be watching.
+            pq.write_table(made_up.table(name, rows[start:end]), path.with_name(".uploading"))
+            path.with_name(".uploading").rename(path)
         self.arrived += 1
 
     def streams(self, *names):
@@ -88,8 +100,13 @@ def catch_up(job, inbox, output):
     assert_matches_sql(stored, plain_sql(query), str(inbox.folder))
 
 
-@pytest.mark.parametrize("order", ["by arrival", "shuffled"])
-@pytest.mark.parametrize("job", [candidates, totals, alerts, live_audit, overdue])
+@pytest.mark.parametrize(
+    ("job", "order"),
+    [
+        *product([candidates, totals, alerts, live_audit, overdue], ["by arrival", "shuffled"]),
+        *product([live_audit, overdue], WHOLE_INPUT_TURNS),
+    ],
+)
 def test_the_stored_table_is_current_after_every_batch(spark, tmp_path, output, job, order):
     inbox = Inbox(spark, tmp_path / "inbox", order)
     for _ in range(BATCHES):
@@ -138,6 +155,19 @@ def test_a_stop_after_a_commit_counts_nothing_twice(
     catch_up(job, inbox, output)
 
 
+def test_a_polling_stream_picks_up_files_that_arrive_while_it_runs(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", "by arrival")
+    query = attendance.start_alerts(*inbox.streams("attendance"), output, every="100 milliseconds")
+    try:
+        for _ in range(BATCHES):
+            inbox.deliver()
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    stored = attendance.open_alerts(spark, output).read()
+    assert_matches_sql(stored, plain_sql(attendance.stream_absence_alerts), str(inbox.folder))
+
+
 def test_a_missing_input_stops_the_stream_from_starting(spark, tmp_path):
     with pytest.raises(InputError, match="cannot read ledger"):
         read_stream(Inputs(spark, str(tmp_path)), "ledger")
