@@ -23,8 +23,11 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
-# These apply unless the cluster sets them. Streaming state grows with the data, so it goes to disk.
+# These apply unless the cluster sets them.
 SQL_DEFAULTS = {
+    # A shared employee number makes one warm partition per day, which Spark's factor of 5 lets by.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Streaming state grows with the data, so it belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

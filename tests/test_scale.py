@@ -75,6 +75,7 @@ def test_a_hot_day_is_split_among_tasks_in_every_join_of_the_audit(
         "spark.sql.shuffle.partitions": "24",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     }
     with configured(small_limits):
