@@ -1,0 +1,48 @@
+"""Connected components in DataFrame operations alone."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from musterbook.llm.frames import materialize
+from musterbook.operators.joins import enrich
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` of ``edges`` (``a``, ``b``) a ``component``: one of its nodes.
+
+    In each step every node takes the name of its lowest neighbour, and edges within one name go.
+    The first step goes by the nodes' own order, which settles stars at once. Later steps shuffle
+    the order, so that even a chain shrinks by a constant factor each time.
+    """
+    renamings = []
+    while not (edges := materialize(_simple(edges))).isEmpty():
+        rank = f"xxhash64({len(renamings)}, {{}})" if renamings else "{}"
+        lower = f"IF({rank.format('a')} <= {rank.format('b')}, a, b)"
+        names = (
+            edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS choice")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(choice, {rank.format('choice')}) AS component"))
+        )
+        renamings.append(materialize(names))
+        edges = renamed(renamed(edges, "a", renamings[-1]), "b", renamings[-1])
+
+    if not renamings:
+        return edges.selectExpr("a AS node", "b AS component")
+    names = renamings.pop()
+    for earlier in reversed(renamings):
+        names = renamed(earlier, "component", names)
+    return materialize(names) if renamings else names
+
+
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its component in ``names``, if it has one."""
+    targets = names.selectExpr(f"node AS {column}", "component AS _target")
+    return enrich(rows, targets, [column]).selectExpr(
+        *(f"coalesce(_target, {c}) AS {c}" if c == column else c for c in rows.columns)
+    )
+
+
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
