@@ -21,7 +21,9 @@ DOCUMENT = "named_struct('unnamed', doc_id IS NULL, 'id', doc_id, 'digest', xxha
 SLICE_BYTES = 4 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_GROUPS_PER_BATCH = 256
+_TILES_PER_BATCH = 256
+
+Preparer = Callable[[], Callable[[pa.Array], Sequence]]
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -66,35 +68,37 @@ def select_texts(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
 
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of a few megabytes of ``text``. No text is ever cut."""
-    for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+    """The same rows in batches whose last column has a few megabytes. No value is ever cut."""
+    for batch in filter(len, batches):
+        sizes = pc.binary_length(batch.columns[-1]).fill_null(0).to_numpy()
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1
         for start, stop in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, stop - start)
 
 
 def map_texts(
-    docs: DataFrame,
-    prepare: Callable[[], Callable[[pa.Array], Sequence]],
-    columns: str,
-    carry: Sequence[str] = ("doc_id",),
+    docs: DataFrame, prepare: Preparer, columns: str, carry: Sequence[str] = ("doc_id",)
 ) -> DataFrame:
-    """One row per input row: the select items ``carry``, then ``columns`` computed from the text.
+    """One row per input row: the select items ``carry``, then ``columns`` made from the text."""
+    return map_values(select_texts(docs, carry), prepare, columns)
+
+
+def map_values(rows: DataFrame, prepare: Preparer, columns: str) -> DataFrame:
+    """Replace the last column of ``rows``, text or binary, by ``columns`` computed from it.
 
-    Each task calls ``prepare`` once for a function from a batch of texts to those columns.
+    Each task calls ``prepare`` once for a function from a batch of values to those columns.
     """
-    texts = select_texts(docs, carry)
-    schema = StructType([*texts.schema.fields[:-1], *StructType.fromDDL(columns)])
+    schema = StructType([*rows.schema.fields[:-1], *StructType.fromDDL(columns)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = None
         for batch in text_slices(batches):
+            *carried, values = batch.columns
             compute = compute or prepare()
-            yield pa.record_batch([*batch.columns[:-1], *compute(batch["text"])], arrow_schema)
+            yield pa.record_batch([*carried, *compute(values)], schema=arrow_schema)
 
-    return texts.mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_tiles(
@@ -109,8 +113,8 @@ def map_tiles(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = []
         for tile in _runs(batches, keys):
-            results.append(pa.record_batch(compute(tile), schema))
-            if len(results) == _GROUPS_PER_BATCH or len(results[-1]) > _GROUPS_PER_BATCH:
+            results.append(pa.record_batch(compute(tile), schema=schema))
+            if len(results) == _TILES_PER_BATCH or len(results[-1]) > _TILES_PER_BATCH:
                 yield pa.concat_batches(results)
                 results = []
         if results:

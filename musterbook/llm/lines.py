@@ -2,7 +2,8 @@
 
 Lines are normalised and given a SimHash (Charikar, 2002). Fingerprints that differ in few bits
 must agree in whole blocks of bits, so an equi-join on blocks finds them all (Manku, Jain and Das
-Sarma, 2007). Edit distance confirms each link, and each connected group keeps one occurrence.
+Sarma, 2007). Edit similarity over words confirms each link (Lee et al., 2022), and each connected
+group keeps one occurrence.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.errors import InputError
-from musterbook.functions.sql import listed, literal
+from musterbook.functions.sql import listed, literal, once
 from musterbook.llm.components import components, renamed
 from musterbook.llm.frames import DOCUMENT, checked, materialize, with_facts
 from musterbook.operators.joins import enrich, never_broadcast, splittable_join
@@ -29,26 +30,47 @@ CROWDED_BUCKET = 1024
 
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 64
-_WORD = literal(r"[\p{L}\p{M}\p{N}]+")
+_BETWEEN_WORDS = literal(r"(?U)\W+")
+_IN_A_WORD = literal(r"(?U)\w")
 _NEWLINE = literal("\n")
 
 
 def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
     """Remove each line that repeats, exactly or nearly, a line found earlier in the corpus.
 
-    A line's normal form is its runs of letters and digits, in lower case, joined by spaces. Two
-    lines are linked if their fingerprints differ in at most ``max_bits`` bits and one minus their
-    edit distance over the longer length is at least ``min_similarity``. Of each connected group,
-    the occurrence with the lowest ``doc_id`` and then line number stays.
+    A line's normal form is its words in lower case, without punctuation, symbols or spacing. Two
+    lines are linked if their fingerprints differ in at most ``max_bits`` bits, and if one minus
+    their edit distance in words over the longer length is at least ``min_similarity``. Of each
+    connected group, the occurrence with the lowest ``doc_id`` and then line number stays.
 
     Every input row comes back with its ``text`` rewritten, and with ``n_lines`` and
     ``removed_lines`` (numbers from 0), which replace any input columns of those names.
 
-    A null text stays null and has no lines. A line without a letter or digit always stays, and a
+    A null text stays null and has no lines. A line without a word always stays, and a
     text that loses every line becomes empty. Long lines are compared whole. A null id comes last,
     and different texts under one id are ordered by their hash. Repeated rows count as one
     document, and each gets that document's result. No rows give no rows.
     """
+    row = (
+        F.col("row")
+        .withField("text", F.col("rewritten"))
+        .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
+        .withField("removed_lines", F.expr("coalesce(removed, array())"))
+    )
+    return _rewrite(docs, max_bits, min_similarity).select(F.inline(F.array(row)))
+
+
+def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8):
+    """As :func:`dedup_lines`, but it adds no columns and drops the rows that lose all words."""
+    return (
+        _rewrite(docs, max_bits, min_similarity)
+        .where(f"removed IS NULL OR rewritten RLIKE {_IN_A_WORD}")
+        .select(F.inline(F.array(F.col("row").withField("text", F.col("rewritten")))))
+    )
+
+
+def _rewrite(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+    """Each input ``row`` with its ``lines``, those ``removed`` if any, and the ``rewritten`` text."""
     if not 0 <= max_bits <= 15 or not 0 < min_similarity <= 1:
         raise InputError("max_bits must be from 0 to 15, and min_similarity above 0 and at most 1")
     occurrences = materialize(fingerprint_lines(docs))
@@ -62,17 +84,13 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
     groups = _connect(suspects, texts, max_bits, min_similarity)
     removals = materialize(_later_occurrences(occurrences, forms, groups))
 
-    lines = f"split(row.text, {_NEWLINE})"
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rewritten = f"array_join(transform({staying}, number -> lines[number]), {_NEWLINE})"
-    row = (
-        F.col("row")
-        .withField("text", F.expr(f"IF(removed IS NULL, row.text, {rewritten})"))
-        .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
-        .withField("removed_lines", F.expr("coalesce(removed, array())"))
+    return (
+        with_facts(docs, removals, "left")
+        .selectExpr("row", "removed", f"split(row.text, {_NEWLINE}) AS lines")
+        .selectExpr("*", f"{once(f'IF(removed IS NULL, row.text, {rewritten})')} AS rewritten")
     )
-    joined = with_facts(docs, removals, "left").selectExpr("row", "removed", f"{lines} AS lines")
-    return joined.select(F.inline(F.array(row)))
 
 
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
@@ -92,13 +110,10 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
             "xxhash64(words) AS form",
             "array_distinct(words) AS words",
         )
+        .selectExpr("*", f"{_LANE_FULL} DIV (size(words) + 1) AS heaviest")
         # The plain explode would have Spark split every line a second time, for a filter.
-        .selectExpr("*", "size(words) AS n_words", "explode_outer(words) AS word")
-        .selectExpr(
-            "* EXCEPT (words, word, n_words)",
-            "xxhash64(word) AS bits",
-            f"least(coalesce(octet_length(word), 0), {_LANE_FULL} DIV (n_words + 1)) AS weight",
-        )
+        .selectExpr("* EXCEPT (words)", "explode_outer(words) AS word")
+        .selectExpr("*", "xxhash64(word) AS bits", "least(octet_length(word), heaviest) AS weight")
     )
     lanes = sum(1 << start for start in _LANE_STARTS)
     totals = [
@@ -144,7 +159,7 @@ def block_masks(lines: int, max_bits: int) -> list[int]:
 
 
 def _words(line: str) -> str:
-    return f"regexp_extract_all(lower({line}), {_WORD}, 0)"
+    return f"array_remove(split(lower({line}), {_BETWEEN_WORDS}), '')"
 
 
 def _near(max_bits: int) -> str:
@@ -169,7 +184,10 @@ def _suspects(forms: DataFrame, max_bits: int) -> DataFrame:
 
 
 def _normal_forms(docs: DataFrame, occurrences: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The normal ``form`` of each suspect ``node``, read from the occurrence that names it."""
+    """The normal ``form`` of each suspect ``node``, read from the occurrence that names it.
+
+    ``levenshtein`` counts characters, so each word is written as one of a million, by its hash.
+    """
     wanted = (
         occurrences.withColumnRenamed("occurrence", "node")
         .join(suspects.select("node").distinct().hint("shuffle_hash"), "node")
@@ -177,11 +195,13 @@ def _normal_forms(docs: DataFrame, occurrences: DataFrame, suspects: DataFrame)
         .agg(F.expr("collect_list(struct(node, line_no)) AS wanted"))
     )
     picked = "transform(wanted, w -> named_struct('node', w.node, 'line', lines[w.line_no]))"
+    code_point = "lpad(hex(65536 + pmod(hash(word), 1048576)), 8, '0')"
+    code_points = f"array_join(transform({_words('line')}, word -> {code_point}), '')"
     return (
         with_facts(docs, materialize(wanted), "inner")
         .selectExpr("wanted", f"explode(array(split(row.text, {_NEWLINE}))) AS lines")
         .selectExpr(f"inline({picked})")
-        .selectExpr("node", f"array_join({_words('line')}, ' ') AS form")
+        .selectExpr("node", f"decode(unhex({code_points}), 'UTF-32') AS form")
         .distinct()
     )
 
@@ -218,7 +238,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     longer = "greatest(length(form), length(other_form))"
     allowed = f"int({longer} * {1 - similarity!r}D + 1e-9)"
     # The cost grows with the limit, and most true links need few edits.
-    limits = (f"least({allowed}, 16)", f"least({allowed}, 256)", allowed)
+    limits = [*(f"least({allowed}, {edits})" for edits in (16, 256, 4096)), allowed]
     similar = " OR ".join(f"levenshtein(form, other_form, {limit}) >= 0" for limit in limits)
     return pairs.where(similar).select("a", "b")
 
