@@ -89,6 +89,8 @@ def _word_cuts(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     cut[spaces] = ~_SPACE_STARTS[data[spaces + 1]]
     marks = np.flatnonzero(_PUNCTUATION.take(data[1:])) + 1
     cut[marks] = _LETTERS[data[marks - 1]]
+    # What follows a text's last byte belongs to another text.
+    cut[text_offsets - 1] = False
     cut[text_offsets] = True
     return np.flatnonzero(cut)
 
