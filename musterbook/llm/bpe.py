@@ -14,9 +14,9 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
+from tokenizers import Regex, pre_tokenizers
 
 from musterbook.errors import InputError
 from musterbook.llm.arrays import binary_column, flat_bytes
@@ -95,7 +95,8 @@ class Codec:
 
     def __init__(self, model: bytes) -> None:
         self._processor = SentencePieceProcessor(model_proto=model)
-        self._split = regex.compile(SPLIT_PATTERN).findall
+        # The regex module would also take letters newer than the rank files' own encoder knows.
+        self._split = pre_tokenizers.Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
         pieces = self._processor.id_to_piece(list(range(self._processor.unk_id())))
         self._piece_ids = {piece: number for number, piece in enumerate(pieces)}
         self._tokens = pa.array(map(_to_bytes, pieces), pa.binary())
@@ -112,7 +113,7 @@ class Codec:
     def _encode_words(self, words: list[str]) -> list[int]:
         ids = []
         for word in words:
-            for pre_token in self._split(word):
+            for pre_token, _ in self._split(word):
                 letters = _to_letters(pre_token.encode())
                 # A pre-token that is in the vocabulary stays whole even if no merges lead to it.
                 whole = self._piece_ids.get(letters)
