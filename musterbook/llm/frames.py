@@ -34,14 +34,15 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "corpus")
-    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         frame.write.option("parquet.compression.codec.zstd.level", 1).parquet(
             folder, compression="zstd"
         )
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, earlier)
+        if was_off:
+            spark.conf.set(_RELEASE_SHUFFLES, "false")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(frame.schema).parquet(folder)
