@@ -30,8 +30,8 @@ STEM_LENGTHS = (4, 5)
 # A term counts fully for a toxic example if it occurs once in this many words. Any rare word is
 # likely to turn up somewhere in a very long text.
 PASSAGE_WORDS = 150
-# How sure (the G statistic, here p < 0.005) and how strong a term's link to toxicity must be.
-MIN_SIGNIFICANCE = 7.9
+# How sure (the G statistic, here p < 0.001) and how strong a term's link to toxicity must be.
+MIN_SIGNIFICANCE = 10.83
 MIN_ODDS_RATIO = 50
 
 # Added to each cosine distance, so that an identical example has a large but finite vote.
@@ -68,7 +68,7 @@ class ToxicityModel:
         if (last := np.searchsorted(np.cumsum(copies), self.neighbours)) < len(copies):
             near = cosines >= cosines[last]
             examples, cosines, copies = examples[near], cosines[near], copies[near]
-        votes = copies * cosines / (1 - cosines + _DISTANCE_FLOOR)
+        votes = copies * cosines**2 / (1 - cosines + _DISTANCE_FLOOR)
         votes *= self.neighbours / max(copies.sum(), self.neighbours)
         toxic = votes @ self.labels[examples] + self.background
         return np.log(toxic / (votes.sum() + 1 - toxic)), examples, cosines
@@ -143,8 +143,8 @@ def fit_toxicity_model(
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the probability ``score`` and the ``evidence`` of each row's whole text.
 
-    The nearest examples vote, each by its cosine over its distance, and all that tie for the last
-    place take part. The evidence lists the nearest: ``doc_id``, ``toxic``, ``copies``, ``cosine``.
+    The nearest examples vote, each by its squared cosine over its distance, and all that tie for
+    the last place take part. The evidence lists their ``doc_id``, ``toxic``, ``copies``, ``cosine``.
 
     A text without any term of the vocabulary, such as a null or empty one, has no neighbours. It
     scores the toxic share among such examples. Null ids and repeated rows pass through, and no
