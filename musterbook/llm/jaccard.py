@@ -149,7 +149,7 @@ class JaccardJoin:
         if not (repeated := firsts.where("count > 1")).isEmpty():
             repeats = with_facts(self._docs, repeated, "left_semi")
             rows = rows.union(keep_first(repeats, ["document"], ["xxhash64(string(row))"]))
-        return rows.select(F.inline(F.array("row")))
+        return rows.select("row.*")
 
     def _members(self) -> DataFrame:
         verify = partial(_tally_links, self._settings)

@@ -57,7 +57,7 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
         .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
         .withField("removed_lines", F.expr("coalesce(removed, array())"))
     )
-    return _rewrite(docs, max_bits, min_similarity).select(F.inline(F.array(row)))
+    return _rewrite(docs, max_bits, min_similarity).select(row.alias("row")).select("row.*")
 
 
 def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8):
@@ -65,7 +65,8 @@ def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: floa
     return (
         _rewrite(docs, max_bits, min_similarity)
         .where(f"removed IS NULL OR rewritten RLIKE {_IN_A_WORD}")
-        .select(F.inline(F.array(F.col("row").withField("text", F.col("rewritten")))))
+        .select(F.col("row").withField("text", F.col("rewritten")).alias("row"))
+        .select("row.*")
     )
 
 
