@@ -30,6 +30,7 @@ CROWDED_BUCKET = 1024
 
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 64
+_PART_WORDS = (128, 2048)
 _BETWEEN_WORDS = literal(r"(?U)\W+")
 _IN_A_WORD = literal(r"(?U)\w")
 _NEWLINE = literal("\n")
@@ -238,10 +239,24 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFra
     pairs = enrich(pairs, texts.toDF("other", "other_form").hint("shuffle_hash"), ["other"])
     longer = "greatest(length(form), length(other_form))"
     allowed = f"int({longer} * {1 - similarity!r}D + 1e-9)"
-    # The cost grows with the limit, and most true links need few edits.
-    limits = [*(f"least({allowed}, {edits})" for edits in (16, 256, 4096)), allowed]
-    similar = " OR ".join(f"levenshtein(form, other_form, {limit}) >= 0" for limit in limits)
-    return pairs.where(similar).select("a", "b")
+    # The cost is quadratic, so long lines are first compared part by part. That can only
+    # overstate their distance, and settles nearly every true link.
+    tests = [
+        *(f"{_edits_by_parts(f'ceil({longer} / {words})')} <= {allowed}" for words in _PART_WORDS),
+        f"levenshtein(form, other_form, {allowed}) >= 0",
+    ]
+    similar = (f"{longer} > {words} AND {test}" for words, test in zip([0, *_PART_WORDS], tests))
+    return pairs.where(" OR ".join(similar)).select("a", "b")
+
+
+def _edits_by_parts(parts: str) -> str:
+    """The sum of the edit distances between equal shares of ``form`` and ``other_form``."""
+    ours, theirs = (
+        f"regexp_extract_all({form}, '.{{1,' || ceil(length({form}) / {parts}) || '}}', 0)"
+        for form in ("form", "other_form")
+    )
+    edits = f"zip_with({ours}, {theirs}, (x, y) -> levenshtein(coalesce(x, ''), coalesce(y, '')))"
+    return f"aggregate({edits}, 0, (total, more) -> total + more)"
 
 
 def _later_occurrences(occurrences: DataFrame, forms: DataFrame, groups: DataFrame) -> DataFrame:
