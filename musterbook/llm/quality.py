@@ -49,8 +49,8 @@ class Rule(NamedTuple):
 RULES = (
     Rule("length", "n_words < 10", "n_words >= 50"),
     Rule("symbols", "n_symbols > 0.05 * word_chars", "n_symbols < 0.01 * word_chars"),
-    Rule("letters", "n_letters < 0.88 * word_chars", "n_letters > 0.93 * word_chars"),
-    Rule("capitals", "n_capitals > 0.4 * n_letters", "n_capitals < 0.1 * n_letters"),
+    Rule("punctuation", "n_signs > 0.12 * word_chars", "n_signs < 0.07 * word_chars"),
+    Rule("capitals", "n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
     Rule("plain_words", "n_odd_words > 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
     Rule(
         "word_length",
@@ -58,7 +58,7 @@ RULES = (
         "word_chars BETWEEN 4 * n_words AND 8 * n_words",
     ),
     Rule("function_words", "n_function_words = 0 AND n_words >= 50", "n_function_words >= 3"),
-    Rule("repeated_phrases", "n_repeat_words > 0.15 * n_words", "n_repeat_words < 0.05 * n_words"),
+    Rule("repeated_phrases", "n_repeat_words > 0.2 * n_words", "n_repeat_words < 0.05 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines", "n_dup_lines = 0 AND n_lines > 2"),
     # The vocabulary of prose grows roughly with the root of its length.
     Rule("variety", "n_distinct_words < 2 * sqrt(n_words)", "n_distinct_words > 4 * sqrt(n_words)"),
@@ -119,14 +119,14 @@ def measure(docs: DataFrame) -> DataFrame:
     def characters(kind: str) -> str:
         return f"word_chars - length(regexp_replace(joined, {literal(f'{kind}+')}, ''))"
 
-    plain_word = r"""[("'«¿¡“]?\p{L}[\p{L}\p{M}'’-]*+[)"'»”]?[.,;:!?]?[)"'»”]?"""
+    plain_word = r"""[("'«¿¡“]?\p{LD}[\p{LD}\p{M}'’-]*+[)"'»”]?[.,;:!?]?[)"'»”]?"""
     starts = f"sequence(1, size(words) - {WINDOW_WORDS - 1})"
     windows = f"transform({starts}, start -> concat_ws(' ', slice(words, start, {WINDOW_WORDS})))"
     counts = {
         "n_words": "size(words)",
         "word_chars": "word_chars",
         "n_symbols": characters("[#*$%&|<>]"),
-        "n_letters": characters(r"[\p{L}\p{M}]"),
+        "n_signs": characters(r"[\p{P}\p{S}]"),
         "n_capitals": characters(r"\p{Lu}"),
         "n_odd_words": f"size(filter(words, word -> word NOT RLIKE {literal(f'^{plain_word}$')}))",
         "n_distinct_words": "size(vocabulary)",
