@@ -2,7 +2,8 @@
 
 They read the columns ``doc_id`` and ``text``. Other columns may have any name: an operator that
 describes documents ignores them, and one that filters or rewrites documents passes them through.
-Rows that agree in both ``doc_id`` and ``text`` are called repeated rows.
+Rows that agree in both ``doc_id`` and ``text`` are called repeated rows. Operators that decide
+first and apply afterwards read their input more than once, so it should be a stored table.
 
 Nothing outside this package depends on it.
 """

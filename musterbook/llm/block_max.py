@@ -63,7 +63,8 @@ class BlockMaxIndex:
             sizes = self._run_sizes[runs[now]]
             postings = ranges(self._run_starts[runs[now]], sizes)
             cells = np.repeat((run_ranks[now] - done) * BLOCK, sizes) + self._slots[postings]
-            scores = np.bincount(cells, np.repeat(run_weights[now], sizes) * self._weights[postings])
+            products = np.repeat(run_weights[now], sizes) * self._weights[postings]
+            scores = np.bincount(cells, products)
             found = np.flatnonzero(scores)
             best = np.concatenate([best, ranked[done + found // BLOCK] * BLOCK + found % BLOCK])
             cosines = np.concatenate([cosines, scores[found].round(_DIGITS)])

@@ -132,8 +132,9 @@ class JaccardJoin:
         )
 
     def representatives(self) -> DataFrame:
-        """Per input row: ``doc_id``, and the first document with its words as ``representative``."""
-        return enrich(self._sketches, self._nodes.select("content", "first"), ["content"]).selectExpr(
+        """Per input row: ``doc_id``, and its first copy as ``representative``."""
+        firsts = self._nodes.select("content", "first")
+        return enrich(self._sketches, firsts, ["content"]).selectExpr(
             "document.id AS doc_id", "coalesce(first, document).id AS representative"
         )
 
@@ -180,7 +181,8 @@ def _candidate_tiles(nodes: DataFrame, settings: Settings) -> DataFrame:
     into blocks, and each pair of blocks is a tile.
     """
     size = settings.hashes_per_band * MINHASH_TYPE.itemsize
-    keys = (f"xxhash64(substring(signature, {n * size + 1}, {size}))" for n in range(settings.bands))
+    starts = range(1, settings.bands * size, size)
+    keys = (f"xxhash64(substring(signature, {start}, {size}))" for start in starts)
     placed = nodes.selectExpr("node", f"posexplode(array({listed(keys)})) AS (band, bucket)")
     bucket = ["band", "bucket"]
     shared = placed.groupBy(*bucket).agg(F.expr("min(node) AS lowest"), F.expr("count(*) AS size"))

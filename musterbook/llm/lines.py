@@ -72,7 +72,7 @@ def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: floa
 
 
 def _rewrite(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
-    """Each input ``row`` with its ``lines``, those ``removed`` if any, and the ``rewritten`` text."""
+    """Each input ``row`` with its ``lines``, any ``removed``, and the ``rewritten`` text."""
     if not 0 <= max_bits <= 15 or not 0 < min_similarity <= 1:
         raise InputError("max_bits must be from 0 to 15, and min_similarity above 0 and at most 1")
     occurrences = materialize(fingerprint_lines(docs))

@@ -39,7 +39,7 @@ def tally(nodes: np.ndarray, copies: np.ndarray, linked: np.ndarray) -> dict[str
 
 
 def resolve(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
-    """Per ``content`` of ``nodes``: ``n_links`` of each copy, and the lowest ``first`` of its group.
+    """Per ``content``: the ``n_links`` of each copy, and the lowest ``first`` of its group.
 
     ``nodes`` has ``content``, ``node``, ``copies`` and ``first``. Across ``tallies``, each link
     must be counted once at either end.

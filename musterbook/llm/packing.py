@@ -51,7 +51,7 @@ def concatenate_and_cut(
 
     columns = "part INT, in_part BIGINT, doc_tokens BIGINT, ids BINARY"
     tokens = materialize(map_texts(docs, prepare, columns))
-    # One row per task of the first pass, so the driver already holds more than this.
+    # Twelve bytes per task of the first pass, however large the corpus.
     part_starts = tokens.groupBy("part").agg(
         F.expr("sum(sum(doc_tokens)) OVER (ORDER BY part) - sum(doc_tokens) AS part_start")
     )

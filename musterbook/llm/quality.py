@@ -227,7 +227,8 @@ def _maximise(
 def judge(voted: DataFrame, model: LabelModel, min_probability: float = 0.5) -> DataFrame:
     """Add ``base_failed``, ``quality`` and ``kept`` to rows with counts and ``votes``."""
     prior, evidence = model.log_odds()
-    terms = (f"array({listed(f'{e!r}D' for e in row)})[votes[{n}]]" for n, row in enumerate(evidence))
+    by_vote = (listed(f"{weight!r}D" for weight in weights) for weights in evidence)
+    terms = (f"array({weights})[votes[{rule}]]" for rule, weights in enumerate(by_vote))
     return voted.selectExpr(
         "*",
         f"{BASE_FAILURE} AS base_failed",

@@ -79,7 +79,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
+    """Each document's class and link count, at a Jaccard index of 0.8 on five-word shingles."""
     return JaccardJoin(read_table(spark, data_dir)).groups()
 
 

@@ -104,8 +104,7 @@ def fit_toxicity_model(
     labels is toxic, and most near copies of an example count as one.
     """
     examples = _sample_examples(docs, labels, max_examples)
-    totals = dict(examples.groupBy("toxic").count().collect())
-    vocabulary = _select_terms(examples, totals.get(1, 0), totals.get(0, 0), max_terms, max_postings)
+    vocabulary = _select_terms(examples, max_terms, max_postings)
 
     def term_rows(texts: DataFrame, *carry: str) -> DataFrame:
         columns = "terms ARRAY<INT>, counts ARRAY<INT>"
@@ -144,7 +143,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the probability ``score`` and the ``evidence`` of each row's whole text.
 
     The nearest examples vote, each by its squared cosine over its distance, and all that tie for
-    the last place take part. The evidence lists their ``doc_id``, ``toxic``, ``copies``, ``cosine``.
+    the last place take part. The evidence has their ``doc_id``, ``toxic``, ``copies``, ``cosine``.
 
     A text without any term of the vocabulary, such as a null or empty one, has no neighbours. It
     scores the toxic share among such examples. Null ids and repeated rows pass through, and no
@@ -194,7 +193,7 @@ def _term_columns(vocabulary: pa.Array, texts: pa.Array) -> list[pa.Array]:
 
 
 def _sample_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
-    """``doc_id``, ``toxic`` and ``text`` of up to ``count`` rows, one per pair of MinHash values."""
+    """``doc_id``, ``toxic`` and ``text`` of up to ``count`` rows, one per short MinHash."""
     chosen = (
         require_columns(labels, ["doc_id", "toxic"], "the table of labels")
         .selectExpr("doc_id", "int(toxic) AS toxic")
@@ -215,10 +214,9 @@ def _sample_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFram
     return materialize(thinned.select("doc_id", "toxic", "text"))
 
 
-def _select_terms(
-    examples: DataFrame, toxic: int, clean: int, max_terms: int, max_postings: int
-) -> pa.Array:
-    """The terms that are far commoner in the ``toxic`` examples, the most significant first."""
+def _select_terms(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Array:
+    """The terms that are far commoner in the toxic examples, the most significant first."""
+    toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
     total = toxic + clean
     cells = [
         ("in_toxic", f"(in_toxic + in_clean) * {toxic}"),

@@ -37,7 +37,7 @@ def families():
     texts = [edited(prose(1, 150), seed, 1 + seed % 3) for seed in range(60)]
     words = [f"w{n}" for n in range(500)]
     texts += [" ".join(words[start : start + 100]) for start in range(0, 200, 8)]
-    texts += [" ".join(words[start : start + n]) for start, n in ((400, 9), (400, 8), (450, 8), (450, 7))]
+    texts += [" ".join(words[a:b]) for a, b in ((400, 409), (400, 408), (450, 458), (450, 457))]
     texts += ["Two words", "two\n WORDS", "two", texts[0], texts[0].upper(), prose(2, 80)]
     random.Random(0).shuffle(texts)
     return texts

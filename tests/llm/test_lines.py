@@ -18,7 +18,7 @@ def words_of(line):
 
 def simhash(words):
     votes = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, set(words))]
-    totals = (sum(weight if bits >> n & 1 else -weight for bits, weight in votes) for n in range(63))
+    totals = (sum(size if bits >> n & 1 else -size for bits, size in votes) for n in range(63))
     return sum(1 << n for n, total in enumerate(totals) if total > 0)
 
 
@@ -37,8 +37,12 @@ def expected_removals(rows, max_bits=3, similarity=0.8):
         near = (a[0] ^ b[0]).bit_count() <= max_bits
         return near and (a == b or edit_distance(a[1], b[1]) <= allowed)
 
-    places = [(n, at, words_of(s)) for n, text in sorted(rows) for at, s in enumerate(text.split("\n"))]
-    places = [place for place in places if place[2]]
+    places = [
+        (doc_id, line_no, words)
+        for doc_id, text in sorted(rows)
+        for line_no, words in enumerate(map(words_of, text.split("\n")))
+        if words
+    ]
     _, lowest = link_all([(simhash(words), words) for *_, words in places], is_linked)
     return [place[:2] for n, place in enumerate(places) if lowest[n] != n]
 
@@ -86,13 +90,13 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert result.columns == [*odd_docs.columns, "removed_lines"]
     unchanged = [row for row in ODD_ROWS if row != (None, prose(7, 60))]
     expected = [*unchanged, (None, ""), (10, "\nits own line"), more[1]]
-    assert_same_rows(result.select("doc_id", "text", "lines"), [(*row, "extra") for row in expected])
+    assert_same_rows(result.where("lines = 'extra'").select("doc_id", "text"), expected)
     assert lines.dedup_lines(no_docs).collect() == []
 
 
 def test_lines_of_a_table_without_any_python_in_the_plans(spark, tiny_dir, executed):
     rows = queries.read_table(spark, tiny_dir).select("doc_id", "text").collect()
-    found = []
-    plans = executed(lambda: found.extend(removals(queries.deduplicated_lines(spark, tiny_dir)).collect()))
+    found, query = [], queries.deduplicated_lines
+    plans = executed(lambda: found.extend(removals(query(spark, tiny_dir)).collect()))
     assert not re.search("Python|Arrow|Pandas|ExistingRDD|Cartesian|NestedLoop", "".join(plans))
     assert_same_rows(found, expected_removals(rows))

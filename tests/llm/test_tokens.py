@@ -174,6 +174,10 @@ def test_shards_give_back_every_odd_row(odd_docs, no_docs, configured, ids_of, t
         for row, own in enumerate(np.split(shard["cu_seqlens"], shard["row_offsets"][1:-1])):
             assert own.tolist() == ends[name, row]
     whole = [(doc_id, ids_of(text)) for doc_id, text in ODD_ROWS]
-    expected = [(n, s, packed(ids[s : s + 256])) for n, ids in whole for s in range(0, len(ids), 256)]
+    expected = [
+        (doc_id, start, packed(ids[start : start + 256]))
+        for doc_id, ids in whole
+        for start in range(0, len(ids), 256)
+    ]
     assert_same_rows(segments, expected)
     assert best_fit.write_best_fit_shards(no_docs, tokenizer, str(tmp_path / "none")).isEmpty()
