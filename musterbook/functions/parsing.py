@@ -6,7 +6,7 @@ Every cast sits behind a pattern, with the everyday spelling tested first becaus
 
 from musterbook.conventions import UNREADABLE_ID
 
-_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?0*\d{1,4})? *\z"
+_NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_INTEGER = r"^\d{1,18}\z"
 
 _PLAIN_DAY = r"^\d\d/\d\d/[1-9]\d{3}\z"
@@ -19,7 +19,7 @@ _DURATION = r"^ *\d\d?:[0-5]\d(?::[0-5]\d)? *\z"
 
 
 def parse_number(text: str) -> str:
-    """A decimal with optional sign, fraction and exponent of up to four digits, as a double."""
+    """A decimal with optional sign, fraction and exponent, as a double."""
     # Adding zero makes "-0" the same number as "0".
     return f"CASE WHEN {text} RLIKE r'{_NUMBER}' THEN CAST({text} AS DOUBLE) + 0 END"
 
@@ -27,14 +27,18 @@ def parse_number(text: str) -> str:
 def parse_code(text: str) -> str:
     """A number cut toward zero to an exact 64-bit integer; null if it is too large.
 
-    Going through a decimal keeps codes above 2^53 exact. Fraction digits beyond the decimal's
-    scale are dropped first, since the cast would round them.
+    The decimal point is moved in the text, since a double or a decimal would round long numbers.
+    Twenty whole digits are already too many, so no more are ever written out.
     """
-    shortened = rf"regexp_replace({text}, r'(\.0*\d{{19}})\d+', '$1')"
+    digits = rf"regexp_replace({text}, r'^[^1-9eE]+|[. ]|[eE].*', '')"
+    fraction = rf"regexp_extract({text}, r'\.(\d*)')"
+    exponent = rf"double(regexp_extract({text} || 'e0', r'[eE]([+-]?\d+)'))"
+    whole = f"int(least(greatest(length({digits}) - length({fraction}) + {exponent}, 0), 20))"
+    sign = f"IF(startswith(ltrim({text}), '-'), '-0', '0')"
     return f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({text} AS BIGINT)
         WHEN {text} RLIKE r'{_NUMBER}'
-            THEN try_cast(try_cast({shortened} AS DECIMAL(38, 19)) AS BIGINT)
+            THEN try_cast({sign} || rpad({digits}, {whole}, '0') AS BIGINT)
     END"""
 
 

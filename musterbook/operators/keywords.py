@@ -16,6 +16,7 @@ from musterbook.operators.ranking import keep_first
 
 MAX_INLINE_RULES = 200
 _ANCHOR_LENGTH = 3
+_IS_INCOMPLETE = "rule_no IS NULL OR keyword IS NULL OR label IS NULL"
 
 
 def keyword_matches(rows: DataFrame, text: str, rules: DataFrame) -> DataFrame:
@@ -40,9 +41,10 @@ class KeywordRules:
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_RULES) -> None:
         self.table = table
         fetched = table.take(max_inline + 1)
-        if any(value is None for rule in fetched for value in rule):
-            raise InputError("every keyword rule needs a number, a keyword and a label")
         fits = len(fetched) <= max_inline
+        doubtful = fetched if fits else table.where(_IS_INCOMPLETE).take(1)
+        if any(value is None for rule in doubtful for value in rule):
+            raise InputError("every keyword rule needs a number, a keyword and a label")
         self._inline = sorted(fetched, key=lambda rule: rule.rule_no) if fits else []
 
     def classify(self, rows: DataFrame, text: str) -> DataFrame:

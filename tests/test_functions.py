@@ -42,6 +42,12 @@ def test_codes_are_cut_toward_zero_exactly(spark):
         "1e3": 1000,
         "1.000030E+6": 1000030,
         "1e-9999": 0,
+        "1e-10000": 0,
+        "0e10000": 0,
+        "1e-" + "9" * 400: 0,
+        "0." + "0" * 20_000 + "7e20001": 7,
+        "9.9999999999999999999e-1": 0,
+        "19999999999999999999999e-22": 1,
         "9007199254740993": 2**53 + 1,
         "9.007199254740993E+15": 2**53 + 1,
         "12." + "9" * 40: 12,
@@ -57,7 +63,7 @@ def test_codes_are_cut_toward_zero_exactly(spark):
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(
     st.lists(
-        st.from_regex(r"[+-]?[0-9]{1,20}(\.[0-9]{0,25})?([eE][+-]?[0-9])?", fullmatch=True),
+        st.from_regex(r"[+-]?[0-9]{1,20}(\.[0-9]{0,25})?([eE][+-]?[0-9]{1,2})?", fullmatch=True),
         min_size=40,
     )
 )
