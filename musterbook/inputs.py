@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cached_property, partial
 from typing import Any
 
@@ -38,21 +39,30 @@ class Inputs:
         self.spark = spark
         self._data_dir = data_dir
         self._sources = sources
-        self._opened: dict[str, DataFrame] = {}
+        self._opened: dict[tuple, DataFrame] = {}
 
     def replacing(self, **sources: Source) -> Inputs:
         """These inputs, with some of them taken from elsewhere."""
         return Inputs(self.spark, self._data_dir, **{**self._sources, **sources})
 
+    def with_typed_attendance(self, attendance: DataFrame) -> Inputs:
+        """These inputs, with attendance that is already typed in place of the raw exports."""
+        inputs = self.replacing()
+        inputs.attendance, inputs.attendance_columns = attendance, attendance.columns
+        return inputs
+
     def load(self, *views: str) -> list[Any]:
         """The named properties of this object, opened side by side."""
         return concurrently(self.spark, *(partial(getattr, self, view) for view in views))
 
-    def table(self, name: str) -> DataFrame:
-        """A table as it came, with its required columns checked."""
-        layout = LAYOUTS[name]
+    def table(self, name: str, ordered: bool = True) -> DataFrame:
+        """A table as it came, with its required columns checked.
+
+        Numbering the lines of a CSV export costs a checkpoint, which ``ordered=False`` saves.
+        """
+        layout = LAYOUTS[name] if ordered else replace(LAYOUTS[name], ordered=False)
         rows = self._open(name, partial(read_exports, layout=layout), layout.required)
-        return mark_extra_columns(rows, [*layout.required, *ARRIVAL_COLUMNS])
+        return mark_extra_columns(rows, [*LAYOUTS[name].required, *ARRIVAL_COLUMNS])
 
     def files(self, name: str) -> DataFrame:
         """Delivered files, one row each."""
@@ -72,6 +82,11 @@ class Inputs:
         """Typed time-clock occurrences."""
         return records.type_attendance(self.table("attendance"))
 
+    @cached_property
+    def attendance_columns(self) -> list[str]:
+        """The columns that the attendance came with, by which a rejected row is shown."""
+        return self.table("attendance").columns
+
     @cached_property
     def undated_attendance(self) -> DataFrame:
         """Typed time-clock occurrences, without the cost of reading their days."""
@@ -82,6 +97,11 @@ class Inputs:
         """Typed ledger entries that post an unexcused absence."""
         return records.type_postings(self.table("ledger"))
 
+    @cached_property
+    def unordered_postings(self) -> DataFrame:
+        """The postings, for jobs that do not ask which of them came first."""
+        return records.type_postings(self.table("ledger", ordered=False))
+
     @cached_property
     def leaves(self) -> DataFrame:
         """Typed leave periods."""
@@ -106,13 +126,13 @@ class Inputs:
         )
 
     def _open(self, name: str, read: Callable[..., DataFrame], required: list[str]) -> DataFrame:
-        if name not in self._opened:
+        if (key := (name, *required)) not in self._opened:
             source = self._sources.get(name)
             if not isinstance(source, DataFrame):
                 with reading(name):
                     source = read(self.spark, self.locations(name))
-            self._opened[name] = require_columns(source, required, name)
-        return self._opened[name]
+            self._opened[key] = require_columns(source, required, name)
+        return self._opened[key]
 
 
 def load(spark: SparkSession, data_dir: str, *views: str) -> list[Any]:

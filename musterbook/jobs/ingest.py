@@ -46,21 +46,15 @@ def ingest(inputs: Inputs, kind: str, output: str) -> DataFrame:
 
 def check_files(inputs: Inputs, kind: str) -> DataFrame:
     """Per file of one ``kind``: its status, its records, and the first file with the same bytes."""
-    files = inputs.files(kind)
-    digests = checkpoint(files.selectExpr("file_id", "sha2(content, 256) AS digest"))
-    originals = digests.groupBy("digest").agg(F.expr("min(file_id) AS original"))
-    return (
-        READERS[kind](files)
-        .checks()
-        .join(enrich(digests, originals, ["digest"]), "file_id")
-        .selectExpr(
-            f"{literal(kind)} AS source",
-            "file_id",
-            "status",
-            "missing_columns",
-            "IF(status IN ('ok', 'missing_columns'), record_count, NULL) AS record_count",
-            "nullif(original, file_id) AS copy_of",
-        )
+    checks = checkpoint(READERS[kind](inputs.files(kind)).checks())
+    originals = checks.groupBy("digest").agg(F.expr("min(file_id) AS original"))
+    return enrich(checks, originals, ["digest"]).selectExpr(
+        f"{literal(kind)} AS source",
+        "file_id",
+        "status",
+        "missing_columns",
+        "IF(status IN ('ok', 'missing_columns'), record_count, NULL) AS record_count",
+        "nullif(original, file_id) AS copy_of",
     )
 
 

@@ -6,10 +6,12 @@ so a single job reads any mix of files, wholly inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from musterbook.functions.sql import listed, literal, once
-from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files, spread
+from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files
 from musterbook.sources.layouts import Layout
 
 UTF_8 = "UTF-8"
@@ -38,6 +40,20 @@ def detect_delimiter(line: str) -> str:
     return f"CASE greatest({listed(counts.values())}) {branches} END"
 
 
+def ends_in_quotes(line: str, mark: str) -> str:
+    """Whether ``line`` ends inside a quoted field. A quote counts only where it opens a field."""
+    closed = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark}'
+    pattern = rf'^(?:{closed})*+"{_QUOTED_TEXT}\z'
+    return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
+
+
+def count_fields(record: str, mark: str) -> str:
+    """The number of fields in ``record``."""
+    quoted_field = literal(f'(?<![^{re.escape(mark)}])"{_QUOTED_TEXT}"')
+    unquoted = f"regexp_replace({record}, {quoted_field}, '')"
+    return f"(regexp_count({unquoted}, {literal(re.escape(mark))}) + 1)"
+
+
 def _per_delimiter(pattern: str) -> str:
     """``pattern`` with ``<D>`` standing for the row's delimiter."""
     branches = " ".join(
@@ -91,7 +107,7 @@ class DelimitedFiles:
         delimiter = literal(delimiter) if delimiter else detect_delimiter("first_line")
         error = "IF(octet_length(content) > 0, NULL, 'the file has no bytes') AS error"
         opened = (
-            spread(files.selectExpr("file_id", "file_name", "content"))
+            files.selectExpr("file_id", "file_name", "content")
             .selectExpr("*", error, f"{encoding} AS encoding")
             .selectExpr("*", f"{_decode('content')} AS text")
             .selectExpr("*", r"regexp_extract(text, r'[^\r\n]+', 0) AS first_line")
@@ -130,9 +146,11 @@ class DelimitedFiles:
         return refused_files(self.opened.where("status != 'ok'")).unionByName(overlong)
 
     def checks(self) -> DataFrame:
-        """Each file's ``status``, ``missing_columns`` and ``record_count``."""
+        """Each file's ``status``, ``missing_columns``, ``record_count`` and ``digest``."""
         return self.opened.selectExpr(
-            "file_id", "status", "missing_columns", "CAST(size(records) AS BIGINT) AS record_count"
+            *("file_id", "status", "missing_columns"),
+            "bigint(size(records)) AS record_count",
+            "sha2(content, 256) AS digest",
         )
 
     def _records(self) -> DataFrame:

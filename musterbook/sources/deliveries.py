@@ -5,17 +5,19 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from musterbook.functions.headers import clean_header, has_clash, index_of, missing_names
 from musterbook.functions.sql import literal, once
 from musterbook.operators.columns import require_columns
+from musterbook.operators.joins import never_broadcast
 from musterbook.sources.layouts import Layout
 
 DELIVERY_COLUMNS = ["file_id", "file_name", "loaded_at", "content"]
 DELIVERY_SCHEMA = "file_id BIGINT, file_name STRING, loaded_at TIMESTAMP_NTZ, content BINARY"
 
-# By default Spark packs at most this many small files into one task.
-_FILES_PER_SPLIT = 32
+# A file's number travels with a 32-byte digest of its path, so this many take a few hundred MB.
+MAX_BROADCAST_FILES = 4_000_000
 
 
 def is_table(location: str) -> bool:
@@ -26,25 +28,42 @@ def is_table(location: str) -> bool:
 def read_deliveries(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
     """Read ``.parquet`` tables of deliveries, or else the plain files at ``locations``.
 
-    Plain files are numbered in the order of their paths.
+    Plain files are numbered in the order of their paths. The numbers go to the files, so that the
+    bytes stay where they are read.
     """
     if all(map(is_table, locations)):
-        return require_columns(spark.read.parquet(*locations), DELIVERY_COLUMNS, locations[0])
+        table = require_columns(spark.read.parquet(*locations), DELIVERY_COLUMNS, locations[0])
+        return _spread(table)
     files = spark.read.load(list(locations), format="binaryFile", recursiveFileLookup=True)
-    # The scan skips files without bytes, but the listing has them, so they can be reported.
-    listing = list(enumerate(sorted(files.inputFiles()), start=1))
-    contents = files.selectExpr("_metadata.file_path AS uri", "modificationTime", "content")
-    return (
-        spark.createDataFrame(listing, "file_id BIGINT, uri STRING")
-        .selectExpr("file_id", f"{_plain_path('uri')} AS path")
-        .join(contents.selectExpr("*", f"{_plain_path('uri')} AS path"), "path", "left")
-        .selectExpr(
-            "file_id",
-            "substring_index(path, '/', -1) AS file_name",
-            "CAST(modificationTime AS TIMESTAMP_NTZ) AS loaded_at",
-            "coalesce(content, X'') AS content",
-        )
+    listing, count = _listing(files)
+    ids = listing.select("file_id", "key")
+    ids = F.broadcast(ids) if count <= MAX_BROADCAST_FILES else never_broadcast(ids)
+    key = _key(_plain_path("_metadata.file_path"))
+    scanned = files.selectExpr("*", f"{key} AS key", "_metadata.file_name AS encoded_name")
+    filled = scanned.join(ids, "key").selectExpr(
+        "file_id",
+        f"{_plain_path('encoded_name')} AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS loaded_at",
+        "content",
     )
+    # The scan skips files without bytes, but the listing has them, so they can be reported.
+    empty = listing.join(scanned.select("key"), "key", "left_anti")
+    empty = empty.selectExpr("file_id", "substring_index(path, '/', -1)", "NULL", "X''")
+    return filled.union(empty)
+
+
+def _listing(files: DataFrame) -> tuple[DataFrame, int]:
+    """The ``path``, ``key`` and ``file_id`` of the files of a scan, and how many there are.
+
+    The paths come from the index that Spark keeps for the scan, without passing through Python.
+    """
+    spark, uris = files.sparkSession, files._jdf.inputFiles()
+    strings = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    values = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
+    table = spark._jsparkSession.createDataset(values, strings)
+    paths = DataFrame(table.toDF(), spark).selectExpr(f"{_plain_path('value')} AS path")
+    number = "bigint(row_number() OVER (ORDER BY path))"
+    return paths.selectExpr("path", f"{_key('path')} AS key", f"{number} AS file_id"), len(uris)
 
 
 def _plain_path(uri: str) -> str:
@@ -52,10 +71,15 @@ def _plain_path(uri: str) -> str:
     return f"url_decode(replace(regexp_replace({uri}, '^([^:/]+):/+', '$1:/'), '+', '%2B'))"
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal ``files`` out to all cores if they are stored in too few files to keep those busy."""
-    cores, stored = files.sparkSession.sparkContext.defaultParallelism, len(files.inputFiles())
-    return files.repartition(max(cores, stored)) if stored < _FILES_PER_SPLIT * cores else files
+def _key(path: str) -> str:
+    return f"unhex(sha2({path}, 256))"
+
+
+def _spread(scan: DataFrame) -> DataFrame:
+    """Deal the files out to all cores, but only if the scan would leave most of those idle."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    splits = scan._jdf.queryExecution().toRdd().getNumPartitions()
+    return scan.repartition(cores) if 2 * splits < cores else scan
 
 
 def check_headers(files: DataFrame, layout: Layout) -> DataFrame:

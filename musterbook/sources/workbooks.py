@@ -7,7 +7,7 @@ Spark expressions, evaluated once per chunk of rows.
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from musterbook.sources import xlsx
-from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files, spread
+from musterbook.sources.deliveries import aligned_cells, check_headers, refused_files
 from musterbook.sources.layouts import Layout
 
 _CHUNK_ROWS = 5_000
 _BATCH_BYTES = 4 << 20
+_HELD_BYTES = 64 << 20
 
 _TEXTS = pa.list_(pa.string())
 _CHUNKS = pa.schema(
@@ -30,6 +31,7 @@ _CHUNKS = pa.schema(
         "error": pa.string(),
         "sheet_no": pa.int32(),
         "sheet_name": pa.string(),
+        "opens_sheet": pa.bool_(),
         "header": _TEXTS,
         "rows": pa.list_(pa.struct({"row_no": pa.int32(), "cells": _TEXTS})),
     }
@@ -39,8 +41,8 @@ _CHUNKS = pa.schema(
 def read_sheet_chunks(files: DataFrame, first_sheet_only: bool = False) -> DataFrame:
     """The sheets of ``files`` as chunks, each with its sheet's ``header`` and some ``rows``.
 
-    Every sheet has at least one chunk. A workbook that cannot be read to its end gives a single
-    chunk with an ``error`` and no rows. Only a file's first chunk carries its ``content``.
+    Every sheet has a first chunk, marked ``opens_sheet``. A workbook that cannot be read to its end
+    gives one chunk with an ``error`` and no rows. Only a file's first chunk has its ``content``.
     """
 
     def open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,31 +58,37 @@ def read_sheet_chunks(files: DataFrame, first_sheet_only: bool = False) -> DataF
         if ready:
             yield pa.concat_batches(ready)
 
-    files = spread(files.selectExpr("file_id", "file_name", "content"))
+    files = files.selectExpr("file_id", "file_name", "content")
     return files.mapInArrow(open_workbooks, from_arrow_schema(_CHUNKS))
 
 
-def _chunks(file: dict, first_sheet_only: bool) -> list[pa.RecordBatch]:
-    chunks = []
-
-    def add(**fields: object) -> None:
-        chunk = {**file, "content": None if chunks else file["content"], **fields}
-        chunks.append(pa.RecordBatch.from_pylist([chunk], _CHUNKS))
-
+def _chunks(file: dict, first_sheet_only: bool) -> Iterable[pa.RecordBatch]:
+    """A workbook's chunks, once it is known to be whole. One too large to hold is read twice."""
+    held, size = [], 0
     try:
-        sheets = list(xlsx.read_sheets(file["content"]))
-        if not sheets:
-            raise ValueError("the workbook has no sheets")
-        for sheet_no, (name, rows) in enumerate(sheets[:1] if first_sheet_only else sheets, 1):
-            part = list(itertools.islice(rows, _CHUNK_ROWS))
-            header = part.pop(0)[1] if part and part[0][0] == 1 else []
-            add(sheet_no=sheet_no, sheet_name=name, header=header, rows=part)
-            while part := list(itertools.islice(rows, _CHUNK_ROWS)):
-                add(sheet_no=sheet_no, sheet_name=name, header=header, rows=part)
+        for chunk in _read_chunks(file, first_sheet_only):
+            if (size := size + chunk.get_total_buffer_size()) <= _HELD_BYTES:
+                held.append(chunk)
     except xlsx.DAMAGE as damage:
-        chunks.clear()
-        add(error=f"{type(damage).__name__}: {damage}", header=[], rows=[])
-    return chunks
+        return [_chunk(**file, error=f"{type(damage).__name__}: {damage}", header=[], rows=[])]
+    return held if size <= _HELD_BYTES else _read_chunks(file, first_sheet_only)
+
+
+def _read_chunks(file: dict, first_sheet_only: bool) -> Iterator[pa.RecordBatch]:
+    if not (sheets := list(xlsx.read_sheets(file["content"]))):
+        raise ValueError("the workbook has no sheets")
+    for sheet_no, (name, rows) in enumerate(sheets[:1] if first_sheet_only else sheets, 1):
+        part = list(itertools.islice(rows, _CHUNK_ROWS))
+        header = part.pop(0)[1] if part and part[0][0] == 1 else []
+        sheet = {"sheet_no": sheet_no, "sheet_name": name, "header": header}
+        yield _chunk(**file, **sheet, opens_sheet=True, rows=part)
+        file = {**file, "content": None}
+        while part := list(itertools.islice(rows, _CHUNK_ROWS)):
+            yield _chunk(**file, **sheet, opens_sheet=False, rows=part)
+
+
+def _chunk(**fields: object) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([fields], _CHUNKS)
 
 
 class WorkbookFiles:
@@ -108,6 +116,8 @@ class WorkbookFiles:
         return refused_files(self.opened.where(f"NOT {self.ACCEPTED} AND content IS NOT NULL"))
 
     def checks(self) -> DataFrame:
-        """Each workbook's ``status``, ``missing_columns`` and ``record_count``."""
-        counted = F.expr("sum(size(rows)) AS record_count")
-        return self.opened.groupBy("file_id", "status", "missing_columns").agg(counted)
+        """Each workbook's ``status``, ``missing_columns``, ``record_count`` and ``digest``."""
+        chunks = self.opened.selectExpr("*", "size(rows) AS size", "sha2(content, 256) AS digest")
+        return chunks.groupBy("file_id", "status", "missing_columns").agg(
+            F.expr("sum(size) AS record_count"), F.expr("max(digest) AS digest")
+        )
