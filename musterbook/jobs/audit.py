@@ -74,7 +74,7 @@ def store_report(report: DataFrame, output: str) -> StoredReport:
 def run_audit(inputs: Inputs, period: Period, output: str) -> StoredReport:
     """Store the annotated report, and in ``<output>/rejects`` the absences that have no region."""
     *_, leaves = inputs.load(*RECONCILE_INPUTS, "leaves")
-    raw_columns = listed(map(quoted, inputs.table("attendance").columns))
+    raw_columns = listed(map(quoted, inputs.attendance_columns))
     reject = f"IF(region IS NULL, struct(reason, {raw_columns}), NULL) AS reject"
     rejects = Table(inputs.spark, f"{output}/rejects", ["reason"])
     # Both tables come from one pass over the inputs.
@@ -95,7 +95,7 @@ def run_reconcile(inputs: Inputs, period: Period, output: str) -> StoredReport:
 def run_annotate(inputs: Inputs, output: str) -> StoredReport:
     """Set the leave types of the report stored under ``output``, replacing any earlier ones."""
     findings = open_report(inputs.spark, output).read()
-    return store_report(annotate_leaves(findings, inputs.leaves), output)
+    return store_report(annotate_leaves(findings, inputs.leaves, within=findings), output)
 
 
 def run_rejects(inputs: Inputs, period: Period, output: str) -> DataFrame:
@@ -114,7 +114,7 @@ def run_rejects(inputs: Inputs, period: Period, output: str) -> DataFrame:
         "IF(absence_date IS NULL, 'bad_date', reason) AS reason",
         "IF(absence_date IS NULL, datafrequencia, setor) AS raw_value",
         *CONTRACT_DAY,
-        *map(quoted, inputs.table("attendance").columns),
+        *map(quoted, inputs.attendance_columns),
     )
     uncoded = code_claims(placement).where("unit_code IS NULL")
     workplaces = uncoded.selectExpr(

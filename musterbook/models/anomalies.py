@@ -16,7 +16,7 @@ from musterbook.functions.sql import listed
 from musterbook.inputs import load
 from musterbook.operators.columns import union_by_name
 from musterbook.operators.joins import enrich
-from musterbook.plans.reconcile import dated, posted_days, unexcused
+from musterbook.plans.reconcile import dated, posted_days
 from musterbook.plans.report import RECONCILE_INPUTS, flag_on_leave
 from musterbook.plans.workplaces import IS_SCHOOL, WORKPLACE_KEY, place
 from musterbook.session import checkpoint
@@ -40,17 +40,19 @@ def count_workplace_months(
     ``setor`` is one standard spelling of the workplace, which is placed like the original ones.
     """
     standard = f"concat(IF({IS_SCHOOL}, '', ' '), {WORKPLACE_KEY}) AS setor"
-
-    def days_of(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(standard, *CONTRACT_DAY).distinct()
-
-    posted = posted_days(postings, "true AS posted")
-    absences = flag_on_leave(enrich(days_of(unexcused(attendance)), posted, CONTRACT_DAY), leaves)
+    days = checkpoint(
+        dated(attendance)
+        .selectExpr(standard, *CONTRACT_DAY, "unexcused")
+        .groupBy("setor", *CONTRACT_DAY)
+        .agg(F.expr("bool_or(unexcused) AS absent"))
+    )
+    absences, posted = days.where("absent"), posted_days(postings, "true AS posted")
+    absences = flag_on_leave(enrich(absences, posted, CONTRACT_DAY), leaves, within=absences)
     return (
-        union_by_name(absences.selectExpr("*", "true AS absent"), days_of(dated(attendance)))
+        union_by_name(absences, days.where("NOT absent"))
         .groupBy("setor", F.expr(f"{month_start('absence_date')} AS month_start"))
         .agg(
-            F.expr("count_if(absent IS NULL) AS recorded_days"),
+            F.expr("count(*) AS recorded_days"),
             F.expr("count_if(absent) AS absent_days"),
             F.expr("count_if(absent AND posted IS NULL) AS unposted_days"),
             F.expr("count_if(on_leave) AS leave_days"),

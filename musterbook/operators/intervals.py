@@ -6,7 +6,10 @@ one bit mask per block it touches. A block has only 2,080 possible masks, so any
 intervals shrinks to a bounded number of rows per key and block before anything is joined.
 
 Intervals are rows with ``start_date`` and ``end_date``. One with a null bound, or with its start
-after its end, covers nothing. ``within`` promises that only the days of that period matter.
+after its end, covers nothing.
+
+Masks are made only where points can lie. ``within`` tells where that is: in a period, or on the
+days of a stored table. Without it the points are checkpointed, so that they are computed once.
 """
 
 from __future__ import annotations
@@ -19,11 +22,13 @@ from pyspark.sql import functions as F
 from musterbook.functions.sql import listed, literal
 from musterbook.operators.joins import splittable_join
 from musterbook.period import Period
+from musterbook.session import checkpoint
 
 _BLOCK_DAYS = 64
 _BLOCK_SHIFT = 6
 _ERA_SHIFT = 14
-_SHORT_PERIOD_DAYS = 2_000
+
+Scope = Period | DataFrame
 
 
 def annotate_first_interval(
@@ -33,13 +38,14 @@ def annotate_first_interval(
     day: str,
     order: Sequence[str],
     values: Mapping[str, str],
-    within: Period | None = None,
+    within: Scope | None = None,
 ) -> DataFrame:
     """Give each point the ``values`` of the first interval, by ``order``, that covers its day.
 
     ``values`` maps new column names to expressions over ``intervals``; they are null for a point
     that nothing covers. No point is added or removed.
     """
+    points, scope = _scoped(points, day, within)
     fields = [*order, *(f"{value} AS _value_{name}" for name, value in values.items())]
     claims = intervals.selectExpr(
         *keys, "start_date", "end_date", f"struct({listed(fields)}) AS _claim"
@@ -49,7 +55,7 @@ def annotate_first_interval(
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0L)"""
     # Each interval keeps the days that no earlier one took, so a point matches at most once.
     winners = (
-        _day_masks(claims, _scope(points, day, within))
+        _day_masks(claims, scope)
         .groupBy(*keys, "_block", "_days")
         .agg(F.expr("min(_claim) AS _claim"))
         .selectExpr(*keys, "_block", "_claim", f"_days & ~{taken} AS _won")
@@ -67,11 +73,12 @@ def flag_covered(
     keys: Sequence[str],
     day: str,
     flag: str,
-    within: Period | None = None,
+    within: Scope | None = None,
 ) -> DataFrame:
     """Add the boolean column ``flag``: whether any interval covers the point's day."""
+    points, scope = _scoped(points, day, within)
     covered = (
-        _day_masks(intervals, _scope(points, day, within))
+        _day_masks(intervals, scope)
         .groupBy(*keys, "_block")
         .agg(F.expr("bit_or(_days) AS _days"), F.expr(f"true AS {flag}"))
     )
@@ -84,14 +91,14 @@ def interval_join(
     intervals: DataFrame,
     keys: Sequence[str],
     day: str,
-    within: Period | None = None,
+    within: Scope | None = None,
 ) -> DataFrame:
     """One row for each point and each interval that covers its day.
 
     With one point per key and day, an interval meets at most 64 points per block it touches.
     """
-    masks = _day_masks(intervals, _scope(points, day, within))
-    return _join_masks(points, masks, keys, day, "inner")
+    points, scope = _scoped(points, day, within)
+    return _join_masks(points, _day_masks(intervals, scope), keys, day, "inner")
 
 
 def count_covered_by_day(
@@ -130,18 +137,21 @@ def _block_of(day: str) -> str:
     return f"shiftright(unix_date({day}), {_BLOCK_SHIFT})"
 
 
-def _scope(points: DataFrame, day: str, within: Period | None) -> Period | DataFrame:
-    """Where masks are needed: in a short period, or else in the blocks that hold a point.
+def _scoped(points: DataFrame, day: str, within: Scope | None) -> tuple[DataFrame, Scope]:
+    """The points, and the period or else the blocks in which masks are needed.
 
     Each such block comes with its era of about 45 years, by which intervals find it.
     """
-    if within and (within.end - within.start).days <= _SHORT_PERIOD_DAYS:
-        return within
-    blocks = points.selectExpr(f"{_block_of(day)} AS _block").distinct()
-    return blocks.selectExpr("_block", f"shiftright(_block, {_ERA_SHIFT - _BLOCK_SHIFT}) AS _era")
+    if isinstance(within, Period):
+        return points, within
+    if within is None:
+        points = within = checkpoint(points)
+    blocks = within.selectExpr(f"{_block_of(day)} AS _block").distinct()
+    era = f"shiftright(_block, {_ERA_SHIFT - _BLOCK_SHIFT}) AS _era"
+    return points, blocks.selectExpr("_block", era)
 
 
-def _day_masks(intervals: DataFrame, scope: Period | DataFrame) -> DataFrame:
+def _day_masks(intervals: DataFrame, scope: Scope) -> DataFrame:
     """One row per interval and ``_block`` in ``scope``, with its days there as bits of ``_days``.
 
     The scope keeps an interval that ends in the year 9999 from becoming 45,000 rows.

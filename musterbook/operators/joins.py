@@ -17,6 +17,7 @@ from musterbook.functions.sql import listed, quoted
 from musterbook.session import checkpoint
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_BROADCAST_TEXT_BYTES = 16 << 20
 
 
 def never_broadcast(side: DataFrame) -> DataFrame:
@@ -27,9 +28,10 @@ def never_broadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
-def sized_for_join(side: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow side of ``rows`` counted rows: broadcast if they are few, else shuffled."""
-    return F.broadcast(side) if rows <= MAX_BROADCAST_ROWS else never_broadcast(side)
+def sized_for_join(side: DataFrame, rows: int, text_bytes: int = 0) -> DataFrame:
+    """Mark a narrow side by its counted rows and free text: broadcast if small, else shuffled."""
+    small = rows <= MAX_BROADCAST_ROWS and text_bytes <= MAX_BROADCAST_TEXT_BYTES
+    return F.broadcast(side) if small else never_broadcast(side)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:

@@ -38,7 +38,8 @@ def number_rows(
     """Number the rows of each key from 1 by ``position``, an integer unique within the key.
 
     A key's rows are numbered in slices of ``slice_size`` positions, in parallel, and each slice
-    is then shifted by the sizes of the slices before it. Keys must not be null.
+    is then shifted by the sizes of the slices before it. Keys must not be null. The rows are
+    read twice, so costly ones should be checkpointed first.
     """
     slice_keys = [*keys, "_slice"]
     sliced = rows.selectExpr("*", f"{position} DIV {slice_size} AS _slice")

@@ -23,7 +23,7 @@ from musterbook.session import checkpoint
 def match_all_leaves(days: DataFrame, leaves: DataFrame, within: Period | None = None) -> DataFrame:
     """Each day with each leave that covers it; ``match_no`` 1 is the leave that the audit uses."""
     leaves = leaves.selectExpr(*LEAVE_COLUMNS)
-    matches = interval_join(checkpoint(days), leaves, CONTRACT, "absence_date", within)
+    matches = checkpoint(interval_join(days, leaves, CONTRACT, "absence_date", within))
     numbered = number_rows(matches, CONTRACT_DAY, "line_no", "match_no")
     return numbered.withColumn("match_no", F.expr("int(match_no)"))
 

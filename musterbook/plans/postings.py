@@ -33,6 +33,7 @@ def find_unsupported(postings: DataFrame, attendance: DataFrame, period: Period)
 
 def find_during_leave(postings: DataFrame, leaves: DataFrame) -> DataFrame:
     """Postings on days that a leave covers; ``leave_known`` if the leave had arrived by then."""
+    postings = postings.select("line_no", *CONTRACT_DAY, "entry_type", "quantity", "loaded_at")
     covered = annotate_leaves(postings, leaves, leave_line_no="line_no", known_at="loaded_at")
     return covered.where("leave_line_no IS NOT NULL").selectExpr(
         "line_no",

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.conventions import ABSENCE_COLUMNS, CONTRACT, CONTRACT_DAY, UNREADABLE_ID
+from musterbook.functions.parsing import parse_code
 from musterbook.inputs import Inputs, load
-from musterbook.operators.joins import enrich, missing_from, never_broadcast, present_in
+from musterbook.operators.joins import enrich, missing_from, never_broadcast, splittable_join
 from musterbook.operators.ranking import keep_first
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.workplaces import (
@@ -104,11 +105,18 @@ def unposted_absence_days(
 
 
 def masked_absences(spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR) -> DataFrame:
-    """Absences that the audit takes for posted only because two unreadable ids match each other."""
+    """Absences that the audit takes for posted only because an unreadable id counts as 0."""
     attendance, postings = load(spark, data_dir, "attendance", "postings")
-    unreadable = f"{UNREADABLE_ID} IN (employee_id, contract_id)"
-    absences = unexcused(attendance, period).where(unreadable)
-    masked = present_in(absences, postings.where(unreadable), CONTRACT_DAY)
+    at_risk = f"{UNREADABLE_ID} IN (employee_id, contract_id)"
+
+    def readable(*texts: str) -> str:
+        return " AND ".join(f"{parse_code(text)} IS NOT NULL" for text in texts)
+
+    sound = f"bool_or({readable('numfunc', 'numvinc')}) AS sound"
+    posted = posted_days(postings.where(at_risk), sound)
+    absences = unexcused(attendance, period).where(at_risk)
+    unsound = f"NOT (sound AND {readable('matricula', 'vinculo')})"
+    masked = splittable_join(absences, posted, CONTRACT_DAY, "left_semi", unsound)
     return masked.selectExpr("setor", "matricula", "vinculo", *ABSENCE_COLUMNS).distinct()
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from musterbook.conventions import CONTRACT, FINDING_COLUMNS
 from musterbook.inputs import Inputs
-from musterbook.operators.intervals import annotate_first_interval, flag_covered
+from musterbook.operators.intervals import Scope, annotate_first_interval, flag_covered
 from musterbook.period import Period
 from musterbook.plans.reconcile import unposted_rows
 from musterbook.plans.workplaces import place
 
-RECONCILE_INPUTS = ("attendance", "postings", "placement", "rules")
+RECONCILE_INPUTS = ("attendance", "unordered_postings", "placement", "rules")
 
 
 def placed_absences(inputs: Inputs, period: Period) -> DataFrame:
@@ -31,7 +31,7 @@ def reconcile(inputs: Inputs, period: Period) -> DataFrame:
 
 
 def annotate_leaves(
-    rows: DataFrame, leaves: DataFrame, within: Period | None = None, **more: str
+    rows: DataFrame, leaves: DataFrame, within: Scope | None = None, **more: str
 ) -> DataFrame:
     """Stage two: set each row's ``leave_type`` from the first leave that covers its day.
 
@@ -44,7 +44,7 @@ def annotate_leaves(
     )
 
 
-def flag_on_leave(rows: DataFrame, leaves: DataFrame, within: Period | None = None) -> DataFrame:
+def flag_on_leave(rows: DataFrame, leaves: DataFrame, within: Scope | None = None) -> DataFrame:
     """Add the boolean ``on_leave``: whether any leave, typed or not, covers the row's day."""
     return flag_covered(rows, leaves, CONTRACT, "absence_date", "on_leave", within)
 

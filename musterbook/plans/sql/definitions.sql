@@ -46,7 +46,7 @@ clock AS (
 ),
 postings AS (
     SELECT line_no, loaded_at, frequencia AS entry_type, frequencia LIKE '34%' AS part_day,
-        coalesce(e.code, 0) AS employee_id, coalesce(c.code, 0) AS contract_id,
+        numfunc, numvinc, coalesce(e.code, 0) AS employee_id, coalesce(c.code, 0) AS contract_id,
         d.day AS absence_date, q.number AS amount,
         CASE WHEN frequencia LIKE '34%' THEN q.number / 60 ELSE q.number END AS quantity
     FROM ledger

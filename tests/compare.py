@@ -41,7 +41,13 @@ def bag(rows: Iterable[tuple] | DataFrame) -> Counter:
     """Rows regardless of order, with floats rounded past the reach of summation order."""
     if isinstance(rows, DataFrame):
         rows = rows.collect()
-    return Counter(tuple(round(v, 9) if isinstance(v, float) else v for v in row) for row in rows)
+    return Counter(tuple(map(_comparable, row)) for row in rows)
+
+
+def _comparable(value):
+    if isinstance(value, list):
+        return tuple(value)
+    return round(value, 9) if isinstance(value, float) else value
 
 
 def assert_same_rows(actual: Iterable[tuple] | DataFrame, expected: Iterable[tuple] | DataFrame):

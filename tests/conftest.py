@@ -66,19 +66,46 @@ def stopping(monkeypatch):
     return stop
 
 
+@pytest.fixture
+def executed(spark):
+    """A function that runs an action and returns the physical plans of all that Spark executed."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return history.executionsList().reverseIterator()
+
+    def plans_of(action):
+        spark.range(1).collect()
+        before = executions().next().executionId()
+        action()
+        latest, plans = executions(), []
+        while latest.hasNext() and (execution := latest.next()).executionId() > before:
+            plans.append(execution.physicalPlanDescription())
+        return plans
+
+    return plans_of
+
+
 @pytest.fixture
 def output(tmp_path):
     return str(tmp_path / "output")
 
 
+def sample_tables(size):
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {size}", pytrace=False)
+    return os.path.join(folder, size)
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

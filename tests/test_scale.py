@@ -5,6 +5,7 @@ import subprocess
 import sys
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import cloudpickle
 
@@ -14,10 +15,12 @@ from musterbook.crosscheck import plain_sql
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import absence_audit
 from musterbook.operators.keywords import KeywordRules
-from musterbook.period import SCHOOL_YEAR
+from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans import leaves
 from musterbook.plans.report import annotate_leaves, audit
 from musterbook.sources import xlsx
+from musterbook.sources.deliveries import read_deliveries
+from musterbook.sources.layouts import LEAVES
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -56,6 +59,56 @@ def test_the_audit_scans_each_table_once_with_filters_pushed_down(spark, explain
     assert not re.search("SinglePartition|Python|Arrow|NestedLoop", plan)
 
 
+def scanned_tables(plans):
+    """The name of the table behind each scan that the ``plans`` hold."""
+    # An adaptive plan may list one scan twice, but then with the same output attributes.
+    scan = re.compile(r"(Output .*)\nBatched: .*\nLocation: .*/(\w+)\.parquet\]")
+    return [name for plan in plans for _, name in set(scan.findall(plan))]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "absence_streaks",
+        "rolling_absence_peaks",
+        "contract_month_statement",
+        "postings_during_leave",
+        "unusual_workplace_months",
+        "audit_requested_periods",
+        "absence_leave_matches",
+        "check_input_files",
+    ],
+)
+def test_no_growing_table_is_scanned_twice(spark, executed, tiny_dir, name):
+    scans = scanned_tables(executed(lambda: named_queries()[name](spark, tiny_dir).collect()))
+    growing = [table for table in scans if table not in ("audit_requests", "region_rules")]
+    assert growing and len(growing) == len(set(growing))
+
+
+def test_an_audit_of_seven_years_scans_each_table_once(spark, explained, tiny_dir):
+    period = Period(date(2019, 1, 1), date(2025, 12, 31))
+    plan = explained(audit(Inputs(spark, tiny_dir), period), "formatted")
+    assert sorted(scanned_tables([plan])) == ["attendance", "leaves", "ledger", "placement"]
+
+
+@pytest.mark.parametrize("form", ["files", "table.parquet"])
+def test_files_in_enough_splits_are_opened_where_they_are_read(
+    spark, configured, explained, tmp_path, form
+):
+    count, folder = spark.sparkContext.defaultParallelism, tmp_path / form
+    folder.mkdir()
+    for delivery in made_up.deliveries(*[made_up.csv_file([LEAVES.headers, "12345"])] * count):
+        if form == "files":
+            (folder / f"{delivery[0]}.csv").write_bytes(delivery[-1])
+        else:
+            pq.write_table(made_up.table("leave_files", [delivery]), folder / str(delivery[0]))
+    with configured(NO_BROADCAST):
+        files = read_deliveries(spark, [str(folder)])
+        shuffled = re.findall(r"\) Exchange\nInput .*", explained(files, "formatted"))
+    assert "content" not in "".join(shuffled)
+    assert sorted(row.file_id for row in files.collect()) == list(range(1, count + 1))
+
+
 def test_a_hot_day_is_split_among_tasks_in_every_join_of_the_audit(
     spark, configured, explained, tiny_dir
 ):
