@@ -14,7 +14,7 @@ from musterbook.inputs import DELIVERIES, Inputs
 from musterbook.jobs import audit, exports, incremental, ingest, requests, review, typed_store
 from musterbook.period import Period
 from musterbook.session import build_session
-from musterbook.sinks.tables import Table
+from musterbook.sinks.tables import GrowingTable, Table
 from musterbook.sources.layouts import LAYOUTS
 from musterbook.streaming import attendance, intake, ledger
 from musterbook.streaming.runner import read_stream
@@ -56,6 +56,12 @@ def _audit_files(inputs: Inputs, arguments: Arguments) -> None:
     _export(inputs, arguments)
 
 
+def _audit_store(inputs: Inputs, arguments: Arguments) -> None:
+    """Run the audit from stored typed attendance, opening only the period's months."""
+    typed_store.run_store_audit(inputs, arguments.store, _period(arguments), arguments.output)
+    _export(inputs, arguments)
+
+
 def _reconcile(inputs: Inputs, arguments: Arguments) -> None:
     """Store the report without looking at leaves."""
     audit.run_reconcile(inputs, _period(arguments), arguments.output)
@@ -69,7 +75,7 @@ def _annotate(inputs: Inputs, arguments: Arguments) -> None:
 def _refresh(inputs: Inputs, arguments: Arguments) -> None:
     """Update a stored report for leaves that arrived late, and store what changed."""
     changes = incremental.refresh_annotations(inputs.leaves, arguments.output)
-    Table(inputs.spark, f"{arguments.output}/leave_changes").append(changes)
+    GrowingTable(inputs.spark, f"{arguments.output}/leave_changes").append(changes)
 
 
 def _export(inputs: Inputs, arguments: Arguments) -> None:
@@ -89,8 +95,8 @@ def _requests(inputs: Inputs, arguments: Arguments) -> None:
 
 
 def _review(inputs: Inputs, arguments: Arguments) -> None:
-    """Mark leave in the workbooks that regional offices keep by hand."""
-    review.run_review(inputs, arguments.output)
+    """Mark leave in the workbooks that regional offices keep by hand, and write them back."""
+    review.write_books(review.run_review(inputs, arguments.output), arguments.output)
 
 
 def _check(inputs: Inputs, arguments: Arguments) -> None:
@@ -168,8 +174,11 @@ def build_parser() -> argparse.ArgumentParser:
                 located.add_argument(f"--{source.replace('_', '-')}", nargs="+", metavar="PATH")
         return options
 
-    for job in (_audit, _audit_files):
-        command(job, period=True).add_argument("--export", nargs="+", choices=EXPORTS, default=[])
+    for job in (_audit, _audit_files, _audit_store):
+        options = command(job, period=True)
+        options.add_argument("--export", nargs="+", choices=EXPORTS, default=[])
+        if job is _audit_store:
+            options.add_argument("--store", required=True, help="the --output of store-attendance")
     for job in (_reconcile, _rejects):
         command(job, period=True)
     for job in (_annotate, _refresh, _requests, _review, _store_attendance):

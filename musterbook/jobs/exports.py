@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,14 +42,19 @@ def export_local_workbooks(report: DataFrame, output: str) -> WorkbookExport:
     return export
 
 
-def count_workbooks(sheets: DataFrame) -> DataFrame:
-    """Per region and kind, the findings, annotations, days and files among the read ``sheets``."""
-    names = ("region", "kind", "absence_date", "leave_type")
+def count_workbooks(sheets: DataFrame, titles: Mapping[str, str] | None = None) -> DataFrame:
+    """Per region and kind, the findings, annotations, days and files among the read ``sheets``.
+
+    ``titles`` gives the headers of the report's columns, if they are not their names.
+    """
+    names = ("region", "absence_date", "leave_type")
+    places = (f"{index_of('header', literal(titles[n] if titles else n))} AS {n}_at" for n in names)
     rows = "IF(error IS NULL, rows, raise_error(file_name || ' is unreadable: ' || error))"
+    kind = "substring_index(substring_index(file_name, '/', -1), '-', 1) AS kind"
     return (
-        sheets.selectExpr("*", *(f"{index_of('header', literal(n))} AS {n}_at" for n in names))
+        sheets.selectExpr("*", kind, *places)
         .selectExpr("*", f"inline({rows})")
-        .selectExpr("file_name", "sheet_name", *(f"get(cells, {n}_at) AS {n}" for n in names))
+        .selectExpr("file_name", "sheet_name", "kind", *(f"get(cells, {n}_at) {n}" for n in names))
         .groupBy(F.expr("coalesce(region, '') AS region"), "kind", "sheet_name")
         .agg(
             F.expr("count(*) AS findings"),
@@ -71,3 +78,12 @@ def export_region_workbooks(
 ) -> DataFrame:
     """What each regional office receives, counted from the workbooks written for it."""
     return export_workbooks(audit(Inputs(spark, data_dir), period), work_folder(spark, "export"))
+
+
+def export_office_workbooks(
+    spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR
+) -> DataFrame:
+    """What each office receives under its own headers, counted from the written workbooks."""
+    report = audit(Inputs(spark, data_dir), period)
+    export = export_local_workbooks(report, work_folder(spark, "export"))
+    return count_workbooks(export.read(), LOCAL_HEADERS["school"])

@@ -17,7 +17,7 @@ from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import by_day, dated, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS, annotate_leaves, reconcile
 from musterbook.session import checkpoint, concurrently, work_folder
-from musterbook.sinks.tables import KeyedTable, Table
+from musterbook.sinks.tables import GrowingTable, KeyedTable
 from musterbook.sources.records import type_postings
 
 # The ledger is delivered at mid-year, after the third quarter and at the end. An interim audit
@@ -36,7 +36,7 @@ def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
     require_columns(ledger, ["loaded_at"], "ledger")
     spark, postings = ledger.sparkSession, type_postings(ledger)
     posted = KeyedTable(spark, f"{output}/posted_absences", CONTRACT_DAY)
-    quarantine = Table(spark, f"{output}/undated_postings")
+    quarantine = GrowingTable(spark, f"{output}/undated_postings")
 
     def merge() -> None:
         held = posted.notes.get("deliveries", [])
@@ -122,9 +122,11 @@ def refresh_annotations(leaves: DataFrame, output: str) -> DataFrame:
         .where("NOT leave_type <=> old_leave_type")
         .selectExpr(*days.columns, "leave_type AS new_leave_type", "count AS findings")
     )
-    if changed_days := changes.count():
+    text_bytes = "sum(octet_length(concat_ws('', old_leave_type, new_leave_type)))"
+    changed_days, text_bytes = changes.selectExpr("count(*)", text_bytes).first()
+    if changed_days:
         leave_type = "IF(findings IS NULL, leave_type, new_leave_type) AS leave_type"
-        merged = enrich(rows, sized_for_join(changes, changed_days), CONTRACT_DAY)
+        merged = enrich(rows, sized_for_join(changes, changed_days, text_bytes), CONTRACT_DAY)
         report.replace(merged.selectExpr(*FINDING_COLUMNS, leave_type))
     return changes
 

@@ -13,8 +13,8 @@ from musterbook.functions.sql import listed, once
 from musterbook.inputs import Inputs
 from musterbook.period import TYPED_DAY, Period
 from musterbook.plans.report import audit
-from musterbook.session import cached, work_folder
-from musterbook.sinks.tables import Report, Table
+from musterbook.session import work_folder
+from musterbook.sinks.tables import GrowingTable, Report
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,7 @@ def run_requests(inputs: Inputs, output: str, per_pass: int = REQUESTS_PER_PASS)
     each pass then adds its requests to ``<output>/finished``.
     """
     reports = Report(inputs.spark, f"{output}/reports", above=["request_id"])
-    finished = Table(inputs.spark, f"{output}/finished")
+    finished = GrowingTable(inputs.spark, f"{output}/finished")
     requests = validate_requests(inputs.table("audit_requests"))
     while True:
         pending = requests
@@ -74,32 +74,40 @@ def run_requests(inputs: Inputs, output: str, per_pass: int = REQUESTS_PER_PASS)
 
 
 def _audit_pass(
-    inputs: Inputs, chosen: DataFrame, periods: dict[int, Period], reports: Report, finished: Table
+    inputs: Inputs,
+    chosen: DataFrame,
+    periods: dict[int, Period],
+    reports: Report,
+    finished: GrowingTable,
 ) -> None:
     if not periods:
         finished.append(chosen.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in _COUNTS)))
         return
-    span = Period(min(p.start for p in periods.values()), max(p.end for p in periods.values()))
-    with cached(audit(inputs, span)) as report:
-        # A run that stopped between the two commits has stored some of these reports already.
-        stored = reports.notes.get("requests", [])
-        if unstored := {key: periods[key] for key in periods.keys() - stored}:
-            reports.append(_per_request(report, unstored), requests=[*stored, *unstored])
-        counts = _per_request(report, periods).groupBy("request_id")
-        counts = counts.agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
-        finished.append(
-            chosen.join(counts, "request_id", "left").selectExpr(
-                *chosen.columns,
-                *(f"IF(status = 'done', coalesce({name}, 0), NULL) AS {name}" for name in _COUNTS),
-            )
+    # A run that stopped between the two commits has stored some of these reports already.
+    stored = reports.notes.get("requests", [])
+    if unstored := {key: periods[key] for key in periods.keys() - stored}:
+        wanted = unstored.values()
+        report = audit(inputs, Period(min(p.start for p in wanted), max(p.end for p in wanted)))
+        reports.add(_per_request(report, unstored), requests=[*stored, *unstored])
+    counts = (
+        reports.read()
+        .where(f"request_id IN ({listed(f'{key}L' for key in periods)})")
+        .groupBy("request_id")
+        .agg(*(F.expr(f"{count} AS {name}") for name, count in _COUNTS.items()))
+    )
+    finished.append(
+        chosen.join(counts, "request_id", "left").selectExpr(
+            *chosen.columns,
+            *(f"IF(status = 'done', coalesce({name}, 0), NULL) AS {name}" for name in _COUNTS),
         )
+    )
 
 
 def _per_request(report: DataFrame, periods: dict[int, Period]) -> DataFrame:
     """Each finding once for every request whose period holds its day."""
     holders = listed(f"IF({p.holds('absence_date')}, {key}L, NULL)" for key, p in periods.items())
-    copies = report.selectExpr(f"explode(array({holders})) AS request_id", *REPORT_COLUMNS)
-    return copies.where("request_id IS NOT NULL")
+    request = f"explode(array_compact(array({holders}))) AS request_id"
+    return report.selectExpr(request, *REPORT_COLUMNS)
 
 
 def audit_requested_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from musterbook.inputs import Inputs
 from musterbook.plans.report import annotate_leaves
 from musterbook.session import cached, concurrently, work_folder
 from musterbook.sinks.tables import Table
+from musterbook.sinks.workbooks import SheetExport
 from musterbook.sources.workbooks import read_sheet_chunks
 
 # Headers of a review sheet, once stripped and upper-cased. The date column goes by several names.
@@ -69,13 +70,14 @@ def annotate_sheets(sheets: DataFrame, leaves: DataFrame) -> DataFrame:
     On a checked sheet, earlier leave columns are removed from the cells and a new one is put after
     the last header.
     """
-    header_row = "array(struct(1 AS row_no, header AS cells))"
+    header_row = "IF(opens_sheet, array(struct(1 AS row_no, header AS cells)), array())"
     rows = (
         sheets.where("error IS NULL")
         .selectExpr("*", f"transform(names, name -> name = upper('{LEAVE_HEADER}')) AS outdated")
         .selectExpr("*", f"inline(concat({header_row}, rows))")
         .selectExpr(
             *_SHEET,
+            "file_name",
             "row_no",
             "cells",
             "outdated",
@@ -98,6 +100,7 @@ def annotate_sheets(sheets: DataFrame, leaves: DataFrame) -> DataFrame:
         *CONTRACT_DAY,
         "checked",
         "leave_type",
+        "file_name",
         f"IF(checked, {new_cells}, cells) AS cells",
     )
 
@@ -118,6 +121,27 @@ def run_review(inputs: Inputs, output: str) -> DataFrame:
     return table.read()
 
 
+def write_books(sheets: DataFrame, output: str) -> DataFrame:
+    """Hand the annotated ``sheets`` back in ``<output>/reviewed_books``, a workbook for each given.
+
+    Returns what the written files hold: per sheet, its rows, leave columns and marked rows.
+    """
+    books = SheetExport(sheets.sparkSession, f"{output}/reviewed_books")
+    books.replace(sheets)
+    header = literal(LEAVE_HEADER)
+    marked = f"size(filter(rows, row -> get(row.cells, {index_of('header', header)}) IS NOT NULL))"
+    return (
+        books.read()
+        .groupBy(
+            F.expr("substring_index(file_name, '/', -1) AS workbook"),
+            "sheet_no",
+            "sheet_name",
+            F.expr(f"size(filter(header, name -> name = {header})) AS leave_columns"),
+        )
+        .agg(F.expr("sum(size(rows)) AS row_count"), F.expr(f"sum({marked}) AS marked_rows"))
+    )
+
+
 def inspect_review_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the workbook check: which sheets it would take, and by which date column."""
     return describe_sheets(open_sheets(Inputs(spark, data_dir).files("review_books")))
@@ -126,4 +150,10 @@ def inspect_review_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
 def annotate_review_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data rows of all hand-kept workbooks, with the leave that covers each absence."""
     rows = run_review(Inputs(spark, data_dir), work_folder(spark, "review"))
-    return rows.where("row_no > 1").drop("cells")
+    return rows.where("row_no > 1").drop("file_name", "cells")
+
+
+def export_review_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sheets that the offices get back, counted from their annotated workbooks."""
+    output = work_folder(spark, "review")
+    return write_books(run_review(Inputs(spark, data_dir), output), output)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from musterbook.conventions import CONTRACT
 from musterbook.functions.parsing import parse_minutes
-from musterbook.inputs import Inputs, load
+from musterbook.inputs import Inputs
+from musterbook.jobs.audit import StoredReport, run_audit
 from musterbook.operators.columns import require_columns
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import unposted_days
@@ -23,7 +24,10 @@ UNDATED = "undated"
 
 
 def store_attendance(attendance: DataFrame, output: str) -> None:
-    """Store the distinct typed rows in ``<output>/attendance``, with their ``copies`` counted."""
+    """Store the distinct typed rows in ``<output>/attendance``, with their ``copies`` counted.
+
+    ``spellings`` keeps how the missing time was written, since the report shows it unchanged.
+    """
     typed = require_columns(attendance, ["loaded_at"], "attendance").selectExpr(
         "setor",
         "employee_name",
@@ -32,11 +36,16 @@ def store_attendance(attendance: DataFrame, output: str) -> None:
         "absence_date",
         f"{parse_minutes('hours_worked')} AS worked_minutes",
         "missing_minutes",
+        "missing_balance",
         "loaded_at",
     )
     Table(attendance.sparkSession, f"{output}/attendance", ["month"]).replace(
-        typed.groupBy(*typed.columns[:-1])
-        .agg(F.expr("count(*) AS copies"), F.expr("min(loaded_at) AS first_loaded_at"))
+        typed.groupBy(*typed.columns[:-2])
+        .agg(
+            F.expr("count(*) AS copies"),
+            F.expr("min(loaded_at) AS first_loaded_at"),
+            F.expr("collect_set(struct(missing_balance)) AS spellings"),
+        )
         .selectExpr("*", f"coalesce(left(string(absence_date), 7), '{UNDATED}') AS month")
     )
 
@@ -51,21 +60,33 @@ def read_attendance(spark: SparkSession, output: str, period: Period | None = No
     return rows.drop("month")
 
 
+def read_absences(spark: SparkSession, output: str, period: Period) -> DataFrame:
+    """The stored rows of ``period``, with the flag ``unexcused``."""
+    stored = read_attendance(spark, output, period)
+    return stored.selectExpr("*", f"{is_unexcused('occurrence')} AS unexcused")
+
+
+def run_store_audit(inputs: Inputs, store: str, period: Period, output: str) -> StoredReport:
+    """The whole audit, from the table stored under ``store``. The raw attendance is not needed."""
+    stored = read_absences(inputs.spark, store, period)
+    attendance = stored.selectExpr("* EXCEPT (spellings)", "inline(spellings)")
+    return run_audit(inputs.with_typed_attendance(attendance), period, output)
+
+
 def store_typed_attendance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both exports as one stored table, in which rows that differ only in spelling are one."""
     output = work_folder(spark, "typed")
     store_attendance(Inputs(spark, data_dir).attendance, output)
-    return read_attendance(spark, output)
+    return read_attendance(spark, output).drop("spellings")
 
 
 def unposted_days_from_store(
-    spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR
+    spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR, store: str | None = None
 ) -> DataFrame:
-    """The core reconciliation as a repeated audit runs it, from the typed table."""
-    attendance, postings = load(spark, data_dir, "attendance", "postings")
-    output = work_folder(spark, "typed")
-    store_attendance(attendance, output)
-    stored = read_attendance(spark, output, period)
-    stored = stored.selectExpr("*", f"{is_unexcused('occurrence')} AS unexcused")
+    """The core reconciliation from the typed table, which is built first unless one is named."""
+    inputs = Inputs(spark, data_dir)
+    if store is None:
+        store_attendance(inputs.attendance, store := work_folder(spark, "typed"))
     measures = "sum(copies) AS row_count", "max(missing_minutes) AS missing_minutes"
-    return unposted_days(stored, postings, period, *measures)
+    absences = read_absences(spark, store, period)
+    return unposted_days(absences, inputs.unordered_postings, period, *measures)

@@ -13,7 +13,7 @@ from musterbook.functions.sql import listed
 from musterbook.session import checkpoint
 from musterbook.sinks.versions import VersionedFolder
 
-_SCORE_BINS = 10_000
+_SCORE_RANGES = 10_000
 
 
 class StoredClassifier(VersionedFolder):
@@ -22,8 +22,7 @@ class StoredClassifier(VersionedFolder):
     def train(self, rows: DataFrame, label: str, features: Mapping[str, str]) -> None:
         """Fit the boolean column ``label`` and publish the model in place of an earlier one.
 
-        Features count to one decimal. One pass merges equal examples into weighted ones, so the
-        optimizer's many passes read a table that barely grows with the data.
+        Equal examples are merged into weighted ones before the optimizer's many passes.
         """
         examples = rows.selectExpr(f"double({label}) AS label", f"{_values(features)} AS values")
         # One neutral example per class keeps the fit defined if a class, or all history, is absent.
@@ -34,38 +33,42 @@ class StoredClassifier(VersionedFolder):
         weighted = checkpoint(weighted.withColumn("features", array_to_vector("values")))
         regression = LogisticRegression(maxIter=30, tol=1e-4, regParam=1e-3, weightCol="count")
         model = regression.fit(weighted)
-        version = self.draft()
-        model.save(version)
-        self.publish([version], features=dict(features))
+        draft = self.draft()
+        model.save(draft)
+        self.publish(draft, features=dict(features))
 
     def score(self, rows: DataFrame, probability: str) -> DataFrame:
         """Add the column ``probability``, as the published model estimates it."""
         self.require()
-        model = LogisticRegressionModel.load(self.versions[0])
+        model = LogisticRegressionModel.load(self.path)
         vectors = array_to_vector(F.expr(_values(self.notes["features"])))
         scored = model.transform(rows.withColumn("features", vectors))
         return scored.select(*rows.columns, vector_to_array("probability")[1].alias(probability))
 
 
 def _values(features: Mapping[str, str]) -> str:
-    rounded = (f"coalesce(rint(10 * double({value})) / 10, 0D)" for value in features.values())
-    return f"array({listed(rounded)})"
+    return f"array({listed(f'coalesce(double({value}), 0D)' for value in features.values())})"
 
 
 def measure_quality(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with the ``cases``, ``positives``, ``area_under_roc`` and ``brier_score``.
 
-    Probabilities are counted in 10,000 bins, so ranking them needs no global sort of the cases.
+    The area is exact. Distinct probabilities are ranked within narrow ranges, in parallel, and a
+    running total over the ranges joins those ranks, so the cases need no global sort.
     """
-    bins = scored.groupBy(F.expr(f"int({probability} * {_SCORE_BINS}) AS bin")).agg(
-        F.expr(f"count_if({label}) AS hits"),
-        F.expr(f"count_if(NOT {label}) AS misses"),
-        F.expr(f"sum(pow({probability} - int({label}), 2)) AS squared_error"),
+    levels = (
+        scored.groupBy(F.expr(f"{probability} AS level"))
+        .agg(F.expr(f"count_if({label}) AS hits"), F.expr(f"count_if(NOT {label}) AS misses"))
+        .selectExpr("*", f"int(level * {_SCORE_RANGES}) AS range")
     )
-    outranked = "sum(misses) OVER (ORDER BY bin) - misses / 2 AS outranked"
-    return bins.selectExpr("*", outranked).selectExpr(
+    lower = "sum(sum(misses)) OVER (ORDER BY range) - sum(misses) AS in_lower_ranges"
+    ranges = F.broadcast(levels.groupBy("range").agg(F.expr(lower)))
+    in_range = "sum(misses) OVER (PARTITION BY range ORDER BY level) - misses / 2"
+    ranked = levels.join(ranges, "range").selectExpr("*", f"in_lower_ranges + {in_range} outranked")
+    squared_error = "hits * pow(1 - level, 2) + misses * pow(level, 2)"
+    return ranked.selectExpr(
         "coalesce(sum(hits + misses), 0) AS cases",
         "coalesce(sum(hits), 0) AS positives",
         "try_divide(sum(hits * outranked), double(sum(hits)) * sum(misses)) AS area_under_roc",
-        "sum(squared_error) / sum(hits + misses) AS brier_score",
+        f"sum({squared_error}) / sum(hits + misses) AS brier_score",
     )

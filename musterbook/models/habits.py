@@ -17,8 +17,6 @@ from musterbook.sinks.tables import Table
 
 SHARES = ["unexcused_share", "edge_share", "short_share"]
 
-_GRID_STEPS = 40
-
 
 def measure_habits(attendance: DataFrame) -> DataFrame:
     """For each contract with an unexcused day, the three shares that describe its habit.
@@ -50,21 +48,11 @@ def measure_habits(attendance: DataFrame) -> DataFrame:
 
 
 def fit_centres(habits: DataFrame, clusters: int) -> list[list[float]]:
-    """K-means centres of ``habits``, in ascending order; fewer if the habits are too few.
-
-    The shares lie in the unit cube, so one pass condenses any number of contracts into the weighted
-    means of at most 41^3 grid cells, and k-means iterates over those instead of over the data.
-    """
-    cells = habits.groupBy(*(F.expr(f"int({share} * {_GRID_STEPS})") for share in SHARES)).agg(
-        F.expr(f"array({listed(f'avg({share})' for share in SHARES)}) AS mean"),
-        F.expr("double(count(*)) AS weight"),
-    )
-    # A fixed layout of the cells makes the seeded start, and so the result, repeatable.
-    cells = checkpoint(cells.repartition(1).sortWithinPartitions(*cells.columns[: len(SHARES)]))
-    if cells.isEmpty():
+    """K-means centres of all ``habits``, in ascending order; fewer if the habits are too few."""
+    if habits.isEmpty():
         return []
-    k_means = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3, weightCol="weight")
-    model = k_means.fit(cells.withColumn("features", array_to_vector("mean")))
+    points = habits.select(array_to_vector(F.array(*SHARES)).alias("features"))
+    model = KMeans(k=clusters, seed=1, maxIter=100, tol=1e-3).fit(points)
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 

@@ -22,21 +22,21 @@ class CsvExport(VersionedFolder):
         """Publish ``report`` in place of the earlier export."""
         dates = [name for name, kind in report.dtypes if kind == "date"]
         report = report.withColumns({name: F.date_format(name, DATE_FORMAT) for name in dates})
-        version = self.draft()
+        draft = self.draft()
         by_partition(report, ["section"]).write.partitionBy("section").csv(
-            version,
+            draft,
             quoteAll=True,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             **_DIALECT,
         )
-        self.publish([version], schema=report.schema.jsonValue())
+        self.publish(draft, schema=report.schema.jsonValue())
 
     def read(self) -> DataFrame:
         """What the files hold, with dates as the written text."""
         self.require()
         schema = StructType.fromJson(self.notes["schema"])
-        rows = self.spark.read.csv(
-            self.versions, schema, multiLine=True, mode="FAILFAST", **_DIALECT
+        rows = self.spark.read.option("basePath", self.path).csv(
+            self.locations(self.entries), schema, multiLine=True, mode="FAILFAST", **_DIALECT
         )
         return rows.selectExpr(*schema.names)

@@ -1,4 +1,8 @@
-"""Stored Parquet tables whose every write is all or nothing."""
+"""Stored Parquet tables whose every write is all or nothing.
+
+Any Parquet reader can open a :class:`Table` or a :class:`GrowingTable` at its path. A
+:class:`KeyedTable` also holds changes that only :meth:`Table.read` applies.
+"""
 
 from __future__ import annotations
 
@@ -11,7 +15,10 @@ from pyspark.sql.types import StructType
 
 from musterbook.functions.sql import quoted
 from musterbook.operators.ranking import keep_first
-from musterbook.sinks.versions import VERSION_COLUMN, VersionedFolder
+from musterbook.sinks.versions import VersionedFolder
+
+VERSION_COLUMN = "version"
+MAX_PARTS = 16
 
 
 def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -20,7 +27,7 @@ def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class Table(VersionedFolder):
-    """A table that is replaced or appended to. Keyword arguments of a write become its notes."""
+    """A table that is replaced whole. Keyword arguments of a write become its notes."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
@@ -29,39 +36,69 @@ class Table(VersionedFolder):
     def read(self) -> DataFrame:
         """The published rows, with the schema they were written with and any upserts applied."""
         self.require()
-        whole, *change_sets = self.versions
         columns = [quoted(field["name"]) for field in self.notes["schema"]["fields"]]
-        keys = self.notes.get("keys")
+        keys, change_sets = self.notes.get("keys"), self.entries[1:]
         if not (keys and change_sets):
-            return self._scan(self.versions).selectExpr(*columns)
-        changes = self._scan(change_sets, _deleted="boolean")
-        untouched = self._scan([whole]).join(changes, keys, "left_anti").selectExpr(*columns)
+            return self._scan(self.entries).selectExpr(*columns)
+        changes = self._scan(change_sets, _deleted="boolean", **{VERSION_COLUMN: "string"})
+        untouched = self._scan(self.entries[:1]).join(changes, keys, "left_anti")
         if len(change_sets) > 1:
-            newest_first = f"-int(substring_index({VERSION_COLUMN}, '-', 1))"
-            changes = keep_first(changes, keys, [newest_first])
-        return untouched.union(changes.where("NOT _deleted").selectExpr(*columns))
+            changes = keep_first(changes, keys, [f"-int({VERSION_COLUMN})"])
+        changed = changes.where("NOT _deleted")
+        return untouched.selectExpr(*columns).union(changed.selectExpr(*columns))
 
     def replace(self, rows: DataFrame, **notes: Any) -> None:
         """Publish ``rows`` in place of everything stored."""
-        self.publish([self._write(rows)], schema=rows.schema.jsonValue(), **notes)
-
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Publish ``rows`` beside what is stored."""
-        self.publish([*self.versions, self._write(rows)], schema=rows.schema.jsonValue(), **notes)
+        self.publish(self._write(rows), schema=rows.schema.jsonValue(), **notes)
 
     def _write(self, rows: DataFrame) -> str:
-        version = self.draft()
-        by_partition(rows, self.partition_by).write.parquet(version, partitionBy=self.partition_by)
-        return version
+        draft = self.draft()
+        by_partition(rows, self.partition_by).write.parquet(draft, partitionBy=self.partition_by)
+        return draft
 
-    def _scan(self, versions: list[str], **more_columns: str) -> DataFrame:
+    def _scan(self, entries: list[str], **more_columns: str) -> DataFrame:
         schema = StructType.fromJson(self.notes["schema"])
-        for name, kind in {**more_columns, VERSION_COLUMN: "string"}.items():
+        for name, kind in more_columns.items():
             schema.add(name, kind)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*versions)
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*self.locations(entries))
+
+
+class _TableInParts(Table):
+    """A table whose every write is a subfolder of its own."""
+
+    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS) -> None:
+        super().__init__(spark, path)
+        self.max_parts = max_parts
+
+    def _write(self, rows: DataFrame) -> str:
+        draft = self.draft()
+        rows.write.parquet(f"{draft}/{VERSION_COLUMN}={self.version + 1:08d}")
+        return draft
 
 
-class KeyedTable(Table):
+class GrowingTable(_TableInParts):
+    """A table that is appended to.
+
+    Whenever ``max_parts`` subfolders hold equally many appends, they are merged into one. The
+    number of subfolders, and how often a row is rewritten, thus grow only logarithmically.
+    """
+
+    def append(self, rows: DataFrame, **notes: Any) -> None:
+        """Publish ``rows`` beside what is stored."""
+        appends, schema = [*self.notes.get("appends", []), 1], rows.schema.jsonValue()
+        self.publish(self._write(rows), self.entries, schema=schema, appends=appends, **notes)
+        last = slice(-self.max_parts, None)
+        while appends[last] == appends[-1:] * self.max_parts:
+            merged = self._scan(self.entries[last]).selectExpr(*map(quoted, rows.columns))
+            appends[last] = [sum(appends[last])]
+            self.publish(self._write(merged), self.entries[: last.start], appends=appends)
+
+    def replace(self, rows: DataFrame, **notes: Any) -> None:
+        super().replace(rows, appends=[1], **notes)
+
+
+class KeyedTable(_TableInParts):
     """A table with one row per key, updated at the cost of the change alone. Keys are not null.
 
     An upsert stores only the changed rows, and reading lays them over the rest. Once
@@ -69,11 +106,10 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = 16
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = MAX_PARTS
     ) -> None:
-        super().__init__(spark, path)
+        super().__init__(spark, path, max_change_sets)
         self.keys = list(keys)
-        self.max_change_sets = max_change_sets
 
     def upsert(self, changes: DataFrame, deleted: str | None = None, **notes: Any) -> None:
         """Insert or replace one row per key; delete the key if the column ``deleted`` is true."""
@@ -84,13 +120,13 @@ class KeyedTable(Table):
         if not self.exists:
             self.replace(changes.where("NOT _deleted").drop("_deleted"), keys=self.keys, **notes)
             return
-        self.publish([*self.versions, self._write(changes)], keys=self.keys, **notes)
-        if len(self.versions) > self.max_change_sets:
+        self.publish(self._write(changes), self.entries, keys=self.keys, **notes)
+        if len(self.entries) > self.max_parts:
             self.replace(self.read())
 
 
 class Report(Table):
-    """The audit report, with one folder per section."""
+    """The audit report, with one folder per section inside the folders of the columns ``above``."""
 
     def __init__(self, spark: SparkSession, path: str, above: Sequence[str] = ()) -> None:
         super().__init__(spark, path, [*above, "section"])
@@ -99,3 +135,7 @@ class Report(Table):
         """All sections of the report."""
         # Spark reads an empty partition value as null, and no section is ever null.
         return super().read().withColumn("section", F.expr("coalesce(section, '')"))
+
+    def add(self, rows: DataFrame, **notes: Any) -> None:
+        """Publish ``rows``, whose top-level folders must all be new, beside what is stored."""
+        self.publish(self._write(rows), self.entries, schema=rows.schema.jsonValue(), **notes)

@@ -1,15 +1,19 @@
-"""Publish the contents of an output folder all at once.
+"""Replace the contents of an output folder, for every reader, without ever deleting anything.
 
-A write goes to a new ``version=...`` subfolder and takes effect when a small numbered file in
-``_commits`` names it. A run that stops halfway thus leaves the earlier output whole, and a job can
-replace the very table it reads. Superseded subfolders are left to the owner's retention policy.
+A write goes to a draft in a hidden folder beside the output. Publishing first records what is to
+change in ``_commits``, and then moves the earlier entries out to that hidden folder and the new
+ones in. A run that stops while writing leaves the earlier output whole, and one that stops while
+publishing is completed by whoever opens the folder next. Entries that no commit names are never
+touched.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -18,29 +22,35 @@ from musterbook.errors import ConcurrentWriteError, InputError
 
 log = logging.getLogger(__name__)
 
-VERSION_COLUMN = "version"
-
 
 class VersionedFolder:
-    """An output folder on any Hadoop file system, as of the moment it was opened."""
+    """An output folder on any Hadoop file system, as of the moment it was opened.
+
+    ``history`` holds its earlier contents and abandoned drafts, for the owner's retention policy.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._commits = self._hadoop_path(f"{self.path}/_commits")
-        self._files = self._commits.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.history = re.sub("[^/]*$", r".\g<0>.history", self.path, count=1)
+        self._at = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._at(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._state = self._read_last_commit()
 
     @property
     def exists(self) -> bool:
         """Whether anything has been published."""
-        return self._state["commit"] > 0
+        return self.version > 0
+
+    @property
+    def version(self) -> int:
+        """How often the folder has been published."""
+        return self._state["commit"]
 
     @property
-    def versions(self) -> list[str]:
-        """The subfolders that make up the published contents, oldest first."""
-        return [f"{self.path}/{name}" for name in self._state["versions"]]
+    def entries(self) -> list[str]:
+        """The names of the published files and subfolders, oldest first."""
+        return self._state["entries"]
 
     @property
     def notes(self) -> dict[str, Any]:
@@ -52,56 +62,84 @@ class VersionedFolder:
         if not self.exists:
             raise InputError(f"nothing is stored at {self.path}")
 
+    def locations(self, entries: Sequence[str]) -> list[str]:
+        """``entries`` as paths for Spark's readers, which would take a brace for a pattern."""
+        return [f"{self.path}/" + name.replace("}", "\\}") for name in entries]
+
     def draft(self) -> str:
-        """A subfolder to write to, which readers ignore until it is published."""
-        number = self._state["commit"] + 1
-        return f"{self.path}/{VERSION_COLUMN}={number:08d}-{uuid.uuid4().hex[:8]}"
+        """A new folder to write to, which no reader sees until it is published."""
+        return f"{self.history}/{self.version + 1:08d}-{uuid.uuid4().hex[:8]}"
 
-    def make_folder(self, version: str) -> str:
-        """Create a draft's subfolder for a writer other than Spark's, and return its full URI."""
-        folder = self._files.makeQualified(self._hadoop_path(version))
+    def make_folder(self, draft: str) -> str:
+        """Create a draft for a writer other than Spark's, and return its full URI."""
+        folder = self._files.makeQualified(self._at(draft))
         self._files.mkdirs(folder)
         return folder.toUri().toASCIIString()
 
-    def publish(self, versions: list[str], **notes: Any) -> None:
-        """Make ``versions`` the contents and update the notes, in one step."""
+    def publish(self, draft: str | None, keep: Sequence[str] = (), **notes: Any) -> None:
+        """Make the contents of ``draft`` and the entries ``keep`` the output; update the notes."""
+        written = self._files.listStatus(self._at(draft)) if draft else []
+        names = (status.getPath().getName() for status in written)
+        added = [name for name in names if not name.startswith(("_", "."))]
+        if self._read_last_commit()["commit"] != self.version:
+            raise ConcurrentWriteError(f"{self.path} was changed by another run")
+        for name in set(added).difference(self.entries):
+            if self._files.exists(self._at(f"{self.path}/{name}")):
+                raise InputError(f"{self.path}/{name} is in the way, and no job here wrote it")
         state = {
-            "commit": self._state["commit"] + 1,
-            "versions": [version.rpartition("/")[2] for version in versions],
+            "commit": self.version + 1,
+            "draft": (draft or self.draft()).rpartition("/")[2],
+            "retired": sorted(set(self.entries).difference(keep)),
+            "added": added,
+            "entries": [*keep, *added],
             "notes": {**self.notes, **notes},
         }
-        pending = self._hadoop_path(self._commits, f".{uuid.uuid4().hex}")
-        commit = self._hadoop_path(self._commits, f"{state['commit']:08d}.json")
-        stream = self._files.create(pending)
+        unnamed = self._at(f"{self.path}/_commits/.{uuid.uuid4().hex}")
+        pending = self._at(self._commit_file(state["commit"], "pending"))
+        stream = self._files.create(unnamed)
         try:
             stream.write(json.dumps(state).encode())
         finally:
             stream.close()
-        if self._files.exists(commit) or not self._files.rename(pending, commit):
+        if self._files.exists(pending) or not self._files.rename(unnamed, pending):
             raise ConcurrentWriteError(f"{self.path} was changed by another run")
+        self._install(state)
         self._state = state
-        log.info("published %s", versions[-1])
-
-    def superseded(self) -> list[str]:
-        """The subfolders of earlier or abandoned writes, which no new reader will open."""
-        if not self.exists:
-            return []
-        entries = self._files.listStatus(self._commits.getParent())
-        names = (entry.getPath().getName() for entry in entries)
-        drafts_from = f"{VERSION_COLUMN}={self._state['commit'] + 1:08d}"
-        return sorted(
-            f"{self.path}/{name}"
-            for name in names
-            if f"{VERSION_COLUMN}=" < name < drafts_from and name not in self._state["versions"]
-        )
+        log.info("published %s", self.path)
+
+    def _install(self, state: dict[str, Any]) -> None:
+        """Carry out a pending commit. Each step is skipped if it has been done already."""
+        number, draft = state["commit"], f"{self.history}/{state['draft']}"
+        earlier = f"{self.history}/{number - 1:08d}"
+        if number > 1:
+            self._files.mkdirs(self._at(earlier))
+            self._move(self._commit_file(number - 1, "json"), f"{earlier}/_commit.json")
+        for name in state["retired"]:
+            self._move(f"{self.path}/{name}", f"{earlier}/{name}")
+        for name in state["added"]:
+            self._move(f"{draft}/{name}", f"{self.path}/{name}")
+        self._move(self._commit_file(number, "pending"), self._commit_file(number, "json"))
+
+    def _move(self, source: str, target: str) -> None:
+        old, new = self._at(source), self._at(target)
+        done = self._files.exists(new) or not self._files.exists(old)
+        if not done and not self._files.rename(old, new):
+            raise OSError(f"cannot move {source} to {target}")
+
+    def _commit_file(self, number: int, suffix: str) -> str:
+        return f"{self.path}/_commits/{number:08d}.{suffix}"
 
     def _read_last_commit(self) -> dict[str, Any]:
         # Hadoop returns the matches of a pattern in the order of their names.
-        commits = self._files.globStatus(self._hadoop_path(self._commits, "*.json"))
+        commits = self._files.globStatus(self._at(f"{self.path}/_commits/[0-9]*"))
         if not commits:
-            return {"commit": 0, "versions": [], "notes": {}}
-        stream = self._files.open(commits[-1].getPath())
+            return {"commit": 0, "entries": [], "notes": {}}
+        last = commits[-1].getPath()
+        stream = self._files.open(last)
         try:
-            return json.loads(stream.readAllBytes())
+            state = json.loads(stream.readAllBytes())
         finally:
             stream.close()
+        if last.getName().endswith(".pending"):
+            self._install(state)
+        return state

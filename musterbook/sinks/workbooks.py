@@ -1,20 +1,19 @@
-"""The report as styled workbooks, one folder per region.
+"""Styled workbooks: the report with one folder per region, or whole workbooks sheet by sheet.
 
-A region's findings are dealt by hash into parts of a size that opens comfortably, so a large
-region is written by many tasks. Spark numbers each part's rows and renders their markup; Python
-only compresses it into files.
+Spark orders the rows and renders their markup; Python only compresses it into files.
 """
 
 from __future__ import annotations
 
 import itertools
+import posixpath
 import re
-import string
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from urllib.parse import quote
+from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,10 +32,6 @@ MAX_COLUMN_WIDTH = 255
 MAX_EXACT_NUMBER = 10**15 - 1
 _FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x08\x0B\x0C\x0E-\x1F]"
 
-# Characters that XML cannot carry, or would alter, and that workbooks spell as _xHHHH_.
-_UNSAFE_CODES = [*range(0x09), *range(0x0B, 0x20), 0xFFFE, 0xFFFF]
-_UNSAFE = re.compile("[" + "".join(map(chr, _UNSAFE_CODES)) + "]")
-
 ROWS_PER_PART = 50_000
 
 _GROUP = ["region", "kind"]
@@ -45,8 +40,29 @@ _GROUP = ["region", "kind"]
 Headers = Mapping[str, Mapping[str, str]]
 
 
-class WorkbookExport(VersionedFolder):
-    """A published set of one-sheet workbooks, each holding findings of one region and kind."""
+class _Workbooks(VersionedFolder):
+    def read(self) -> DataFrame:
+        """The sheet chunks of the published workbooks; ``file_name`` is each one's full path."""
+        self.require()
+        reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
+        files = reader.load(self.locations(self.entries), "binaryFile")
+        return read_sheet_chunks(
+            files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
+        )
+
+    def _write(self, rendered: DataFrame) -> None:
+        """Publish ordered rows of ``markup``, the first of each sheet saying what it ``opens``."""
+        draft = self.draft()
+        written = rendered.mapInArrow(_workbook_writer(self.make_folder(draft)), "path STRING")
+        self.publish(draft, workbooks=written.count())
+
+
+class WorkbookExport(_Workbooks):
+    """A published set of one-sheet workbooks, each holding findings of one region and kind.
+
+    A region's findings are dealt by hash into parts of a size that opens comfortably, so a large
+    region is written by many tasks.
+    """
 
     def replace(
         self,
@@ -62,9 +78,10 @@ class WorkbookExport(VersionedFolder):
         columns, titles = _shown_columns(report, headers)
         order = listed(name for name in columns if name not in _GROUP)
         position = f"row_number() OVER (PARTITION BY group_no, part ORDER BY {order})"
-        name = f"format_string('%s-%05d-%d.xlsx', kind, part, position DIV {max_rows}) AS name"
-        opens = f"IF(row_no = 2, struct(region, {name}, sheet_name, titles, widths), NULL) AS opens"
-        version = self.draft()
+        folder = "replace(replace(url_encode(region), '+', ' '), '*', '%2A')"
+        numbers = f"part, position DIV {max_rows}"
+        path = f"format_string('region=%s/%s-%05d-%d.xlsx', {folder}, kind, {numbers}) AS path"
+        opens = f"IF(row_no = 2, struct({path}, sheet_name, titles, widths), NULL) AS opens"
         with cached(report):
             sheets = broadcast_if_small(_plan_sheets(report, list(columns), titles, rows_per_part))
             rows = (
@@ -74,18 +91,40 @@ class WorkbookExport(VersionedFolder):
                 .sortWithinPartitions("group_no", "part", "position")
                 .selectExpr("*", f"position % {max_rows} + 2 AS row_no")
             )
-            rendered = _add_markup(rows, columns).selectExpr(opens, "markup")
-            write = _workbook_writer(self.make_folder(version))
-            written = rendered.mapInArrow(write, "name STRING").count()
-        self.publish([version], workbooks=written)
+            self._write(_add_markup(rows, columns).selectExpr(opens, "markup"))
 
-    def read(self) -> DataFrame:
-        """The sheet chunks of the published workbooks; ``file_name`` is each one's full path."""
-        self.require()
-        files = self.spark.read.load(self.versions, format="binaryFile", recursiveFileLookup=True)
-        return read_sheet_chunks(
-            files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
+
+class SheetExport(_Workbooks):
+    """Published workbooks of any number of sheets, each written by one task as its rows come."""
+
+    def replace(self, rows: DataFrame) -> None:
+        """Publish one workbook per ``file_id``, named after it and its ``file_name``.
+
+        ``rows`` has ``sheet_no``, ``sheet_name``, ``row_no`` and the ``cells`` as text, and a row 1
+        for every sheet. Plain whole numbers and ISO days are stored as numbers and dates.
+        """
+        rows = rows.select("file_id", "file_name", "sheet_no", "sheet_name", "row_no", "cells")
+        width = f"least({display_width('coalesce(max(length(cell)), 0)')}, {MAX_COLUMN_WIDTH})"
+        widths = (
+            rows.selectExpr("file_id", "sheet_no", "posexplode(cells) AS (at, cell)")
+            .groupBy("file_id", "sheet_no", "at")
+            .agg(F.expr(f"{width} AS width"))
+            .groupBy("file_id", "sheet_no")
+            .agg(F.expr("sort_array(collect_list(struct(at, width))).width AS widths"))
+        )
+        stem = r"left(regexp_replace(file_name, r'(?i)\.xlsx$', ''), 50)"
+        stem = rf"regexp_replace({stem}, r'[^\p{{L}}\p{{N}} ()._-]', '_')"
+        sheet = f"concat_ws('-', format_string('%06d', file_id), {stem}) || '.xlsx' AS path"
+        sheet += ", sheet_name, cells AS titles, coalesce(widths, array()) AS widths"
+        order = ["file_id", "sheet_no", "row_no"]
+        headers = rows.where("row_no = 1").join(widths, order[:2], "left")
+        rendered = (
+            headers.selectExpr(*order, f"struct({sheet}) AS opens", "'' AS markup")
+            .union(rows.where("row_no > 1").selectExpr(*order, "NULL", _markup_of_cells()))
+            .repartition("file_id")
+            .sortWithinPartitions(*order)
         )
+        self._write(rendered.select("opens", "markup"))
 
 
 def _shown_columns(report: DataFrame, headers: Headers | None) -> tuple[dict[str, str], str]:
@@ -122,20 +161,44 @@ def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows:
 
 
 def _add_markup(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add the ``markup`` of each finding's sheet row ``row_no``; odd rows are striped."""
-
-    def attributes(style: int) -> str:
-        return f"""concat(row_no, '" s="', {style} + row_no % 2, '"')"""
-
+    """Add the ``markup`` of each finding's sheet row ``row_no``."""
     cells = []
-    for letter, (name, sql_type) in zip(string.ascii_uppercase, columns.items()):
+    for index, (name, sql_type) in enumerate(columns.items()):
+        opening = f"""'<c r="{xlsx.column_letters(index)}'"""
         rest_of_tag = "of_date" if sql_type == "date" else "of_value"
-        cells += [f"""'<c r="{letter}'""", rest_of_tag, f"coalesce({_cell(name, sql_type)}, '/>')"]
+        cells += [opening, rest_of_tag, f"coalesce({_cell(name, sql_type)}, '/>')"]
     return rows.selectExpr(
         "*",
-        f"{attributes(xlsx.VALUE_STYLE)} AS of_value",
-        f"{attributes(xlsx.DATE_STYLE)} AS of_date",
-    ).selectExpr("*", f"""concat('<row r="', row_no, '">', {listed(cells)}, '</row>') AS markup""")
+        f"{_attributes(xlsx.VALUE_STYLE)} AS of_value",
+        f"{_attributes(xlsx.DATE_STYLE)} AS of_date",
+    ).selectExpr("*", f"{_row(listed(cells))} AS markup")
+
+
+def _markup_of_cells() -> str:
+    """The markup of the sheet row ``row_no`` with the texts ``cells``."""
+    letters = (
+        "IF(at < 702, '', char(65 + (at - 702) DIV 676)), "
+        "IF(at < 26, '', char(65 + (at - 26) DIV 26 % 26)), char(65 + at % 26)"
+    )
+    day, number = "try_cast(cell AS DATE)", "try_cast(cell AS BIGINT)"
+    of_value = _attributes(xlsx.VALUE_STYLE)
+    cell = rf"""concat('<c r="', {letters}, CASE
+        WHEN cell RLIKE r'^\d{{4}}-\d\d-\d\d\z' AND {day} IS NOT NULL
+            THEN concat({_attributes(xlsx.DATE_STYLE)}, {_cell(day, "date")})
+        WHEN cell RLIKE r'^(0|-?[1-9]\d{{0,14}})\z'
+            THEN concat({of_value}, {_cell(number, "bigint")})
+        ELSE concat({of_value}, {_cell("cell", "string")})
+    END)"""
+    return _row(f"array_join(transform(cells, (cell, at) -> {cell}), '')")
+
+
+def _row(cells: str) -> str:
+    return f"""concat('<row r="', row_no, '">', {cells}, '</row>')"""
+
+
+def _attributes(style: int) -> str:
+    """A cell's attributes from its row number on; odd rows are striped."""
+    return f"""concat(row_no, '" s="', {style} + row_no % 2, '"')"""
 
 
 def _cell(value: str, sql_type: str) -> str:
@@ -150,39 +213,43 @@ def _cell(value: str, sql_type: str) -> str:
     if sql_type == "date":
         return as_number(f"datediff({value}, DATE'1899-12-30')", f"{value} >= DATE'1900-03-01'")
     if sql_type == "bigint":
-        return as_number(value, f"{value} BETWEEN -{MAX_EXACT_NUMBER} AND {MAX_EXACT_NUMBER}")
-    escaped = f"regexp_replace({value}, '_(?=x[0-9A-Fa-f]{{4}})', '_x005F_')"
+        return as_number(value, f"{value} >= -{MAX_EXACT_NUMBER} AND {value} <= {MAX_EXACT_NUMBER}")
+    escaped = f"regexp_replace({value}, '{xlsx.AMBIGUOUS_UNDERSCORE}', '_x005F_')"
     escaped = f"replace(replace(replace({escaped}, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')"
-    return as_text(f"IF({value} RLIKE '[&<>_]', {escaped}, {value})")
+    return as_text(f"IF({value} RLIKE '[&<>_]', {escaped}, string({value}))")
 
 
 def _workbook_writer(folder_uri: str) -> Callable[..., Iterator]:
     """A task function that writes runs of rows as workbooks, and yields a row for each of those."""
 
-    def markup(rows: Iterator[tuple[dict, str]]) -> Iterator[str]:
-        while some := "".join(row for _, row in itertools.islice(rows, 1_000)):
-            yield _UNSAFE.sub(lambda found: f"_x{ord(found[0]):04X}_", some)
+    def sheets(pieces: Iterator[tuple]) -> Iterator[xlsx.Sheet]:
+        for (_, sheet), own in itertools.groupby(pieces, itemgetter(0, 1)):
+            layout = sheet["sheet_name"], sheet["titles"], sheet["widths"]
+            yield xlsx.Sheet(*layout, map(itemgetter(2), own))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder_uri))
-        for book, rows in itertools.groupby(_rows_with_book(batches), lambda row: row[0]):
-            folder = f"{root}/region={quote(book['region'], safe=' ')}"
+        for path, pieces in itertools.groupby(_pieces(batches), lambda piece: piece[1]["path"]):
+            folder = posixpath.dirname(f"{root}/{path}")
             files.create_dir(folder)
             # A retried or speculative task writes the same file, so only whole ones get the name.
             attempt = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(attempt) as target:
-                layout = book["sheet_name"], book["titles"], book["widths"]
-                xlsx.write_workbook(target, *layout, markup(rows))
-            files.move(attempt, f"{folder}/{book['name']}")
-            yield pa.record_batch({"name": [book["name"]]})
+                xlsx.write_workbook(target, sheets(pieces))
+            files.move(attempt, f"{root}/{path}")
+            yield pa.record_batch({"path": [path]})
 
     return write
 
 
-def _rows_with_book(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, str]]:
-    """Each row's markup with its workbook, which only the workbook's first row describes."""
-    book = None
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, dict, str]]:
+    """Each batch cut where a sheet opens: the sheet's number, its description and the markup."""
+    number, sheet = 0, None
     for batch in batches:
-        for opens, markup in zip(batch["opens"].to_pylist(), batch["markup"].to_pylist()):
-            book = opens or book
-            yield book, markup
+        opens, markup = batch.columns
+        cuts = sorted({0, *pc.indices_nonzero(opens.is_valid()).to_pylist(), len(batch)})
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, markup), "")
+        for start, text in zip(cuts, joined):
+            if opens[start].is_valid:
+                number, sheet = number + 1, opens[start].as_py()
+            yield number, sheet, text.as_py()

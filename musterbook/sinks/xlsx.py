@@ -1,10 +1,11 @@
-"""Wrap ready-made row markup into a styled one-sheet XLSX file. Runs inside Spark tasks."""
+"""Wrap ready-made row markup into a styled XLSX file. Runs inside Spark tasks."""
 
 from __future__ import annotations
 
-import string
+import itertools
+import re
 from collections.abc import Iterable, Sequence
-from typing import BinaryIO
+from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import escape, quoteattr
 from zipfile import ZIP_DEFLATED, ZipFile
 
@@ -32,17 +33,20 @@ _CONTENT_TYPES = f"""<Types xmlns="{_SCHEMAS}/package/2006/content-types">
 <Default Extension="xml" ContentType="application/xml"/>
 <Override PartName="/xl/workbook.xml" ContentType="{_PART}.sheet.main+xml"/>
 <Override PartName="/xl/styles.xml" ContentType="{_PART}.styles+xml"/>
-<Override PartName="/xl/worksheets/sheet1.xml" ContentType="{_PART}.worksheet+xml"/>
-</Types>"""
+{{sheets}}</Types>"""
+_SHEET_TYPE = f'<Override PartName="/xl/{{part}}" ContentType="{_PART}.worksheet+xml"/>'
 
 _PACKAGE_LINKS = f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
 <Relationship Id="rId1" Type="{_LINKS}/officeDocument" Target="xl/workbook.xml"/>
 </Relationships>"""
 
 _WORKBOOK_LINKS = f"""<Relationships xmlns="{_SCHEMAS}/package/2006/relationships">
-<Relationship Id="rId1" Type="{_LINKS}/worksheet" Target="worksheets/sheet1.xml"/>
-<Relationship Id="rId2" Type="{_LINKS}/styles" Target="styles.xml"/>
-</Relationships>"""
+<Relationship Id="styles" Type="{_LINKS}/styles" Target="styles.xml"/>
+{{sheets}}</Relationships>"""
+_SHEET_LINK = f'<Relationship Id="rId{{number}}" Type="{_LINKS}/worksheet" Target="{{part}}"/>'
+
+_WORKBOOK = f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>{{sheets}}</sheets></workbook>'
+_SHEET_TAB = '<sheet name={name} sheetId="{number}" r:id="rId{number}"/>'
 
 _STYLES = f"""<styleSheet xmlns="{_MAIN}">
 <numFmts count="1"><numFmt numFmtId="164" formatCode="{DATE_FORMAT}"/></numFmts>
@@ -73,36 +77,62 @@ _FROZEN_HEADER = """<sheetViews><sheetView workbookViewId="0">
 <pane ySplit="1" topLeftCell="A2" activePane="bottomLeft" state="frozen"/>
 </sheetView></sheetViews>"""
 
+# Characters that XML cannot carry, or would alter, and that workbooks spell as _xHHHH_.
+_UNSAFE = re.compile(r"[\x00-\x08\x0b-\x1f\ufffe\uffff]")
+# An underscore that would be read as the start of such a spelling.
+AMBIGUOUS_UNDERSCORE = "_(?=x[0-9A-Fa-f]{4})"
 
-def write_workbook(
-    target: BinaryIO,
-    sheet_name: str,
-    titles: Sequence[str],
-    widths: Sequence[float],
-    markup: Iterable[str],
-) -> None:
-    """Stream ``markup``, the ``<row>`` elements from row 2 on, under a frozen row of titles."""
-    book = (
-        f'<workbook xmlns="{_MAIN}" xmlns:r="{_LINKS}"><sheets>'
-        f'<sheet name={quoteattr(sheet_name)} sheetId="1" r:id="rId1"/></sheets></workbook>'
-    )
-    columns = "".join(
+
+class Sheet(NamedTuple):
+    """A tab: its row 1 as ``titles``, and as ``markup`` the ``<row>`` elements from row 2 on."""
+
+    name: str
+    titles: Sequence[str | None]
+    widths: Sequence[float]
+    markup: Iterable[str]
+
+
+def column_letters(index: int) -> str:
+    """The name of the column at ``index`` from 0: A to Z, then AA and so on."""
+    return (column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
+
+
+def write_workbook(target: BinaryIO, sheets: Iterable[Sheet]) -> None:
+    """Stream ``sheets`` into a workbook, each with its first row frozen."""
+    tabs = []
+    with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
+        for number, sheet in enumerate(sheets, start=1):
+            part = f"worksheets/sheet{number}.xml"
+            tabs.append({"number": number, "name": quoteattr(sheet.name), "part": part})
+            texts = itertools.chain([_opening(sheet)], sheet.markup, ["</sheetData></worksheet>"])
+            with archive.open(f"xl/{part}", "w") as stream:
+                for text in texts:
+                    stream.write(_UNSAFE.sub(lambda sign: f"_x{ord(sign[0]):04X}_", text).encode())
+        for name, frame, entry in (
+            ("[Content_Types].xml", _CONTENT_TYPES, _SHEET_TYPE),
+            ("xl/_rels/workbook.xml.rels", _WORKBOOK_LINKS, _SHEET_LINK),
+            ("xl/workbook.xml", _WORKBOOK, _SHEET_TAB),
+        ):
+            entries = "".join(map(entry.format_map, tabs))
+            archive.writestr(name, _PROLOG + frame.format(sheets=entries))
+        archive.writestr("_rels/.rels", _PROLOG + _PACKAGE_LINKS)
+        archive.writestr("xl/styles.xml", _PROLOG + _STYLES)
+
+
+def _opening(sheet: Sheet) -> str:
+    widths = "".join(
         f'<col min="{number}" max="{number}" width="{width}" customWidth="1"/>'
-        for number, width in enumerate(widths, start=1)
+        for number, width in enumerate(sheet.widths, start=1)
     )
     header = "".join(
-        f'<c r="{letter}1" s="{HEADER_STYLE}" t="inlineStr"><is><t>{escape(title)}</t></is></c>'
-        for letter, title in zip(string.ascii_uppercase, titles)
+        f'<c r="{column_letters(index)}1" s="{HEADER_STYLE}" t="inlineStr"><is>'
+        f'<t xml:space="preserve">{escape(re.sub(AMBIGUOUS_UNDERSCORE, "_x005F_", title))}</t>'
+        "</is></c>"
+        for index, title in enumerate(sheet.titles)
+        if title
+    )
+    columns = widths and f"<cols>{widths}</cols>"
+    return (
+        f'{_PROLOG}<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}{columns}'
+        f'<sheetData><row r="1">{header}</row>'
     )
-    opening = f'<worksheet xmlns="{_MAIN}">{_FROZEN_HEADER}<cols>{columns}</cols><sheetData>'
-    with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
-        archive.writestr("[Content_Types].xml", _PROLOG + _CONTENT_TYPES)
-        archive.writestr("_rels/.rels", _PROLOG + _PACKAGE_LINKS)
-        archive.writestr("xl/_rels/workbook.xml.rels", _PROLOG + _WORKBOOK_LINKS)
-        archive.writestr("xl/styles.xml", _PROLOG + _STYLES)
-        archive.writestr("xl/workbook.xml", _PROLOG + book)
-        with archive.open("xl/worksheets/sheet1.xml", "w") as sheet:
-            sheet.write(f'{_PROLOG}{opening}<row r="1">{header}</row>'.encode())
-            for rows in markup:
-                sheet.write(rows.encode())
-            sheet.write(b"</sheetData></worksheet>")

@@ -15,7 +15,7 @@ from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import dated, unexcused
 from musterbook.plans.workplaces import place
 from musterbook.session import work_folder
-from musterbook.sinks.tables import KeyedTable, Table
+from musterbook.sinks.tables import GrowingTable, KeyedTable, Table
 from musterbook.sources.records import type_attendance
 from musterbook.streaming.runner import maintain, read_stream
 
@@ -30,9 +30,9 @@ _CONTRIBUTIONS = {
 }
 
 
-def open_candidates(spark: SparkSession, output: str) -> Table:
-    """The table of distinct unexcused absences, which gains one version per batch."""
-    return Table(spark, f"{output}/candidates")
+def open_candidates(spark: SparkSession, output: str) -> GrowingTable:
+    """The table of distinct unexcused absences, to which every batch adds its new ones."""
+    return GrowingTable(spark, f"{output}/candidates")
 
 
 def start_candidate_feed(

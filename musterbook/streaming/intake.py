@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
 from musterbook.session import cached, concurrently, work_folder
-from musterbook.sinks.tables import KeyedTable, Table
+from musterbook.sinks.tables import GrowingTable, KeyedTable
 from musterbook.sources.layouts import ATTENDANCE
 from musterbook.sources.records import is_unexcused
 from musterbook.sources.workbooks import WorkbookFiles
@@ -30,11 +30,11 @@ def start_workbook_intake(
     """
     spark = books.sparkSession
     log = open_intake_log(spark, output)
-    rows = Table(spark, f"{output}/intake_rows")
-    quarantine = Table(spark, f"{output}/intake_quarantine")
+    rows = GrowingTable(spark, f"{output}/intake_rows")
+    quarantine = GrowingTable(spark, f"{output}/intake_quarantine")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        def append(table: Table, additions: DataFrame) -> None:
+        def append(table: GrowingTable, additions: DataFrame) -> None:
             if is_behind(table, batch_id):
                 table.append(additions, batch=batch_id)
 

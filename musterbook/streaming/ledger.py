@@ -17,6 +17,7 @@ from musterbook.conventions import CONTRACT, CONTRACT_DAY
 from musterbook.functions.sql import literal
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
+from musterbook.operators.joins import present_in
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.leaves import IS_VALID
 from musterbook.plans.reconcile import by_day, dated, unexcused
@@ -59,29 +60,31 @@ def start_live_audit(
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             new_leaves = batch.where("leave IS NOT NULL").selectExpr(*CONTRACT, "leave.*")
-            if is_behind(known_leaves, batch_id):
+            leaves_came = not new_leaves.isEmpty()
+            if is_behind(known_leaves, batch_id) and (leaves_came or not known_leaves.exists):
                 known_leaves.upsert(new_leaves, batch=batch_id)
-            days = batch.where("row_count > 0").drop("leave")
-            if listing.exists:
-                reopened = (
-                    listing.read()
-                    .join(new_leaves.selectExpr(*CONTRACT).distinct(), CONTRACT, "left_semi")
-                    .join(days, CONTRACT_DAY, "left_anti")
-                )
-                days = days.unionByName(
-                    reopened.selectExpr(*CONTRACT_DAY, "row_count", "false AS posted")
-                )
-            days = annotate_leaves(days, known_leaves.read(), period, leave_line_no="line_no")
+            # A day that is posted in the batch that first brings it was never on the list.
+            days = batch.where("row_count > 0 AND (NOT posted OR seen_before)")
+            days = days.select(*CONTRACT_DAY, "row_count", "posted")
+            if leaves_came and listing.exists:
+                reopened = present_in(listing.read(), new_leaves, CONTRACT)
+                reopened = reopened.join(days, CONTRACT_DAY, "left_anti")
+                days = days.union(reopened.selectExpr(*CONTRACT_DAY, "row_count", "false"))
+            touched = batch.where("leave IS NOT NULL OR NOT posted")
+            relevant = present_in(known_leaves.read(), touched, CONTRACT)
+            days = annotate_leaves(days, relevant, period, leave_line_no="line_no")
             listing.upsert(days, deleted="posted", batch=batch_id)
 
     leave = "struct(line_no, leave_type, start_date, end_date) AS leave"
     events = union_by_name(
         _day_events(attendance, ledger, period),
         type_leaves(leaves).where(IS_VALID).selectExpr(*CONTRACT, leave),
-    )
+    ).selectExpr("*", "current_timestamp() AS batch_time")
     # Each leave is a group of its own, and so passes through in the batch that brings it.
     changes = events.groupBy(*CONTRACT_DAY, "leave").agg(
-        F.expr("count_if(absent) AS row_count"), F.expr("bool_or(NOT absent) AS posted")
+        F.expr("count_if(absent) AS row_count"),
+        F.expr("bool_or(NOT absent) AS posted"),
+        F.expr("min(batch_time) != max(batch_time) AS seen_before"),
     )
     return maintain(changes, listing, revise, every)
 

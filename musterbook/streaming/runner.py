@@ -8,10 +8,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from musterbook.errors import InputError, reading
 from musterbook.inputs import Inputs
-from musterbook.operators.columns import union_by_name
+from musterbook.operators.columns import require_columns, union_by_name
 from musterbook.sinks.versions import VersionedFolder
 from musterbook.sources.deliveries import DELIVERY_SCHEMA, is_table
 from musterbook.sources.layouts import ATTENDANCE, LEAVES, LEDGER, Layout
@@ -36,14 +37,20 @@ def read_stream(inputs: Inputs, name: str, max_bytes: int = MAX_BYTES_PER_BATCH)
     """The Parquet files of one input as a stream, in batches of about ``max_bytes`` at most.
 
     Workbooks can also come from the folder that they are dropped in, numbered by their paths' hash.
+    Files that are already there must have the input's columns.
     """
 
     def read(location: str) -> DataFrame:
         # A stream would take a missing location for an empty one, which a batch read does not.
-        inputs.spark.read.load(location, "binaryFile")
+        present = inputs.spark.read.load(location, "binaryFile")
         # By default Spark skips a file that is dated a week before the newest one it has seen.
         reader = inputs.spark.readStream.options(maxBytesPerTrigger=max_bytes, maxFileAge="36500d")
         if SCHEMAS[name] != DELIVERY_SCHEMA or is_table(location):
+            if not present.isEmpty():
+                # A stream would read a missing column as nulls.
+                required = StructType.fromDDL(SCHEMAS[name]).names
+                required = [column for column in required if column != "export_name"]
+                require_columns(inputs.spark.read.parquet(location), required, name)
             return reader.load(_as_glob(location), "parquet", SCHEMAS[name])
         return reader.load(_as_glob(location), "binaryFile", _FILE_SCHEMA).selectExpr(
             "xxhash64(path) AS file_id",

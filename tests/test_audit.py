@@ -108,9 +108,8 @@ def example(spark):
     )
 
 
-def section_folders(spark, output):
-    (version,) = open_report(spark, output).versions
-    return sorted(path.name for path in Path(version).glob("section=*"))
+def section_folders(output):
+    return sorted(path.name for path in Path(output, "report").rglob("section=*"))
 
 
 def test_the_worked_example(spark, example, output):
@@ -119,7 +118,7 @@ def test_the_worked_example(spark, example, output):
     assert_same_rows(stored.rows, REPORT)
     assert (len(stored.regions), stored.findings, stored.annotated) == (5, 8, 2)
     assert stored.sections == sorted({row[0] for row in REPORT})
-    assert section_folders(spark, output) == [f"section={name}" for name in stored.sections]
+    assert section_folders(output) == [f"section={name}" for name in stored.sections]
     assert_same_rows(
         Table(spark, f"{output}/rejects").read().select("reason", *ATTENDANCE.columns),
         [
@@ -147,7 +146,8 @@ def test_a_rerun_leaves_no_stale_section(spark, example, output):
     run_audit(example, PERIOD, output)
     run_audit(example, Period(date(2024, 1, 5), date(2024, 1, 5)), output)
     assert_same_rows(open_report(spark, output).read(), REPORT[:1])
-    assert section_folders(spark, output) == ["section=ESCOLA SINOP"]
+    assert_same_rows(spark.read.parquet(f"{output}/report").select(REPORT_COLUMNS), REPORT[:1])
+    assert section_folders(output) == ["section=ESCOLA SINOP"]
 
 
 def test_the_two_stages_add_up_to_the_audit_and_annotating_again_changes_nothing(example, output):
@@ -181,8 +181,10 @@ def test_missing_inputs_and_columns_stop_the_job(spark, example, tmp_path, outpu
     assert not Path(output).exists()
 
 
-def test_an_incomplete_rule_stops_the_job(spark, example):
-    rules = spark.createDataFrame(made_up.table("region_rules", [(1, "SINOP", None)]))
+@pytest.mark.parametrize("count", [1, 250])
+def test_an_incomplete_rule_stops_the_job(spark, example, count):
+    rules = [*((n, f"TOWN {n}", "DRE A") for n in range(1, count)), (count, "SINOP", None)]
+    rules = spark.createDataFrame(made_up.table("region_rules", rules))
     with pytest.raises(InputError, match="keyword rule"):
         reconcile(example.replacing(region_rules=rules), PERIOD)
 
@@ -233,13 +235,19 @@ def test_command_line_audit_of_exported_files(spark, exported_files, output):
     exports = ["--export", "csv", "workbooks"]
     assert cli.main(["audit", *exported_files, *period, "--output", output, *exports]) == 0
     assert_same_rows(open_report(spark, output).read(), REPORT)
-    assert len(list(Path(output).glob("workbooks/*/*/*.xlsx"))) == 5
-    assert len(list(Path(output).glob("csv/*/section=*"))) == 5
+    assert len(list(Path(output).glob("workbooks/region=*/*.xlsx"))) == 5
+    assert len(list(Path(output).glob("csv/section=*"))) == 5
+
+
+def test_the_audit_does_not_checkpoint_a_csv_ledger(example, exported_files, executed):
+    inputs = example.replacing(ledger=exported_files[exported_files.index("--ledger") + 1])
+    (plan, *_) = executed(lambda: assert_same_rows(audit(inputs, PERIOD), REPORT))
+    assert "Scan csv" in plan and "line_no" not in inputs.unordered_postings.columns
 
 
 def test_local_workbooks_of_stage_one_can_be_annotated_as_workbooks(example, output):
     export = export_local_workbooks(reconcile(example, PERIOD), output)
-    sheets = run_review(example.replacing(review_books=export.versions), output)
+    sheets = run_review(example.replacing(review_books=export.path), output)
     assert_same_rows(
         sheets.where("row_no > 1").select("sheet_name", *CONTRACT_DAY, "leave_type"),
         [(row[0], row[6], row[7], row[9], row[11]) for row in REPORT],

@@ -1,6 +1,8 @@
 """Delivered workbooks and CSV files are read exactly as simple single-file readers read them."""
 
 from collections import defaultdict
+from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +12,7 @@ from musterbook.jobs import ingest, review
 from musterbook.jobs.audit import absence_audit
 from musterbook.sinks.tables import Table
 from musterbook.sources.layouts import ATTENDANCE
+from musterbook.sources.xlsx import read_sheets
 from musterbook.streaming.intake import stream_workbook_intake
 from tests import made_up
 from tests.brute_force import open_deliveries, read_table, sheets_of
@@ -187,3 +190,29 @@ def test_review_replaces_leave_columns_only_on_checked_sheets(spark, tmp_path, o
     assert_same_rows(
         quarantine.select("file_id", "reason", "content"), [(2, "unreadable", book[:200])]
     )
+
+
+def test_reviewed_workbooks_come_back_whole_with_one_header_a_sheet(spark, tmp_path, output):
+    header = ["Matricula", "VINCULO", "Data Freq"]
+    absences = [["007", 1, date(2023, 10, 10 + n % 2)] for n in range(12_000)]
+    notes = [[" _x005F_x0041_ ", None, "Licença"], [], [*map(str, range(40)), "<&>\r", 1.5, "-0"]]
+    book = made_up.workbook({"z & notas": notes, "Faltas": [header, *absences], "Vazia": []})
+    tables = {
+        "review_books": made_up.deliveries(book, book[:200], book),
+        "leaves": [(1, "7", "1", "FÉRIAS", "01/10/2023", "10/10/2023")],
+    }
+    sheets = review.run_review(Inputs(spark, made_up.write_tables(tmp_path, tables)), output)
+    assert sheets.where("row_no = 1").count() == 6
+    counts = review.write_books(sheets, output).where("sheet_name = 'Faltas'").drop("workbook")
+    assert_same_rows(counts, [(2, "Faltas", 1, 12_000, 6_000)] * 2)
+
+    expected = sheets_of(book)
+    for row_no, cells in expected[1][1].items():
+        if row_no == 1 or cells[2] == "2023-10-10":
+            cells[3] = "Licença" if row_no == 1 else "FÉRIAS"
+    first, second = sorted(Path(output, "reviewed_books").glob("*.xlsx"))
+    assert (first.name[:6], second.name[:6]) == ("000001", "000003")
+    written = [(name, list(rows)) for name, rows in read_sheets(first.read_bytes())]
+    given = [(name, list(rows)) for name, rows in read_sheets(book)]
+    assert written[::2] == given[::2]
+    assert sheets_of(second.read_bytes())[1] == expected[1]

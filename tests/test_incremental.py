@@ -4,11 +4,13 @@ from datetime import date
 
 import pytest
 
+from musterbook import cli
 from musterbook.crosscheck import plain_sql, with_definitions
 from musterbook.inputs import Inputs
 from musterbook.jobs import incremental, requests, typed_store
 from musterbook.jobs.audit import absence_audit, open_report, run_audit
 from musterbook.period import SCHOOL_YEAR, Period
+from musterbook.plans.report import audit
 from musterbook.sinks.tables import Report, Table
 from tests.compare import assert_matches_sql, assert_same_rows
 
@@ -61,7 +63,7 @@ def test_late_leaves_bring_the_report_level_with_a_full_audit(spark, messy_dir,
     report = open_report(spark, output)
     assert_matches_sql(report.read(), plain_sql(absence_audit), messy_dir)
     assert incremental.refresh_annotations(inputs.leaves, output).isEmpty()
-    assert open_report(spark, output).versions == report.versions
+    assert open_report(spark, output).version == report.version
 
 
 @pytest.mark.parametrize("interrupted", ["reports", "finished"])
@@ -80,7 +82,7 @@ def test_requests_resume_without_writing_twice(spark, messy_dir, output, stoppin
     whole_year = reports.read().where("request_id = 0").drop("request_id")
     assert_matches_sql(whole_year, plain_sql(absence_audit), messy_dir)
     assert_same_rows(requests.run_requests(inputs, output), finished)
-    assert Report(spark, f"{output}/reports").versions == reports.versions
+    assert Report(spark, f"{output}/reports").version == reports.version
 
 
 def test_the_typed_store_reads_a_period_from_its_months_alone(spark, messy_dir, output, tmp_path):
@@ -94,3 +96,19 @@ def test_the_typed_store_reads_a_period_from_its_months_alone(spark, messy_dir,
             # Made-up damage: opening this file would fail the read.
             path.write_bytes(b"not parquet")
     assert_same_rows(typed_store.read_attendance(spark, output, period), expected)
+
+
+def test_a_month_is_audited_from_the_store_without_the_raw_attendance(spark, messy_dir, tmp_path):
+    inputs, store, output = Inputs(spark, messy_dir), tmp_path / "store", str(tmp_path / "audit")
+    typed_store.store_attendance(inputs.attendance, str(store))
+    for path in store.rglob("month=*/*.parquet"):
+        if path.parent.name != "month=2024-03":
+            # Made-up damage: opening this file would fail the audit.
+            path.write_bytes(b"not parquet")
+    command = ["audit-store", "--store", str(store), "--output", output]
+    for name in ("ledger", "leaves", "placement", "region_rules"):
+        command += [f"--{name.replace('_', '-')}", f"{messy_dir}/{name}.parquet"]
+    assert cli.main([*command, "--start", "01/03/2024", "--end", "31/03/2024"]) == 0
+    expected = audit(inputs, Period(date(2024, 3, 1), date(2024, 3, 31))).collect()
+    assert expected
+    assert_same_rows(open_report(spark, output).read(), expected)

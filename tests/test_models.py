@@ -45,7 +45,7 @@ def test_unposted_risk_is_informative_and_blind_to_later_postings(spark, small_d
     rows = outcomes.run_unposted_model(attendance, postings, SCHOOL_YEAR, CUTOFF, output).collect()
     assert area_under_roc(rows) >= 0.64
     reported = Table(spark, f"{output}/unposted/scores").notes["quality"]
-    assert reported["area_under_roc"] == pytest.approx(area_under_roc(rows), abs=1e-3)
+    assert reported["area_under_roc"] == pytest.approx(area_under_roc(rows), abs=1e-9)
     earlier = postings.where(f"absence_date < DATE'{CUTOFF}'")
     blind = outcomes.run_unposted_model(attendance, earlier, SCHOOL_YEAR, CUTOFF, output)
     assert_same_scores(blind.collect(), rows)

@@ -12,9 +12,15 @@ import pytest
 from musterbook.conventions import REPORT_COLUMNS
 from musterbook.crosscheck import with_definitions
 from musterbook.errors import ConcurrentWriteError, InputError
-from musterbook.jobs.exports import count_workbooks, export_csv, export_region_workbooks
+from musterbook.jobs.exports import (
+    count_workbooks,
+    export_csv,
+    export_office_workbooks,
+    export_region_workbooks,
+)
 from musterbook.session import CHECKPOINT_SETTING, shared_folder
-from musterbook.sinks.tables import KeyedTable, Report, Table
+from musterbook.sinks.tables import GrowingTable, KeyedTable, Report, Table
+from musterbook.sinks.versions import VersionedFolder
 from musterbook.sinks.workbooks import WorkbookExport
 from musterbook.sources.xlsx import read_sheets
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -24,6 +30,7 @@ REPORT_SCHEMA = """section string, kind string, region string, municipality stri
     absence_date date, missing_balance string, leave_type string"""
 
 SECTIONS = ["A/B", "ENDS IN SPACE ", "007", "2024-01-05", "SÃO JOÃO", "100% = x:y?", "_a", "null"]
+SECTIONS += ["{a,b} [c]*"]
 TEXTS = [" padded ", 'say "hi";', "a\nb", "a\r\nb", "a\rb", "back\\", "<&>", "_x0041_", "\x01", "#"]
 
 
@@ -44,15 +51,50 @@ def test_section_names_survive_storage(spark, output):
 
 def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, output):
     table = Table(spark, output)
-    table.replace(spark.range(3))
-    table.append(spark.range(1), step="second")
-    (first, second), earlier_reader = table.versions, table.read()
+    table.replace(spark.range(3), step="first")
     table.replace(table.read().selectExpr("id + 10 AS id"))
     reopened = Table(spark, output)
-    assert_same_rows(reopened.read(), [(10,), (10,), (11,), (12,)])
-    assert reopened.notes["step"] == "second"
-    assert reopened.superseded() == [first, second]
-    assert earlier_reader.count() == 4
+    assert_same_rows(reopened.read(), [(10,), (11,), (12,)])
+    assert_same_rows(spark.read.parquet(output), reopened.read())
+    assert reopened.notes["step"] == "first"
+    assert_same_rows(spark.read.parquet(f"{table.history}/00000001"), spark.range(3))
+
+
+def test_files_of_others_stay_where_they_are(spark, output):
+    def store(*sections):
+        Report(spark, output).replace(spark.createDataFrame(findings(sections), REPORT_SCHEMA))
+
+    store("A", "B")
+    Path(output, "notes.txt").write_text("mine")
+    Path(output, "section=D").mkdir()
+    store("B", "C")
+    with pytest.raises(InputError, match="section=D is in the way"):
+        store("D")
+    names = {path.name for path in Path(output).iterdir()}
+    assert names == {"_commits", "notes.txt", "section=B", "section=C", "section=D"}
+    assert_same_rows(Report(spark, output).read(), findings("BC"))
+
+
+@pytest.mark.parametrize("moves", range(6))
+def test_a_stop_while_publishing_is_completed_on_opening(spark, output, monkeypatch, moves):
+    def store(*sections):
+        Report(spark, output).replace(spark.createDataFrame(findings(sections), REPORT_SCHEMA))
+
+    store("A", "B")
+    move, allowed = VersionedFolder._move, iter(range(moves))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(VersionedFolder, "_move", lambda *paths: (next(allowed), move(*paths)))
+        store("B", "B", "C")
+    assert_same_rows(Report(spark, output).read(), findings("BBC"))
+    assert spark.read.parquet(output).count() == len(findings("BBC"))
+
+
+def test_appends_are_merged_into_few_folders(spark, output):
+    for step in range(11):
+        GrowingTable(spark, output, max_parts=3).append(spark.range(step, step + 1, 1, 1))
+    assert GrowingTable(spark, output).notes["appends"] == [9, 1, 1]
+    assert len([*Path(output).glob("version=*"), *Path(output).glob("_commits/*.json")]) == 4
+    assert_same_rows(spark.read.parquet(output).select("id"), spark.range(11))
 
 
 def test_a_failed_write_is_never_seen(spark, output):
@@ -61,7 +103,8 @@ def test_a_failed_write_is_never_seen(spark, output):
         failing = spark.range(0, 9, 1, 3).selectExpr(
             "IF(id = 8, raise_error('on purpose'), id) AS id"
         )
-        Table(spark, output).append(failing)
+        Table(spark, output).replace(failing)
+    assert_same_rows(spark.read.parquet(output), [(0,), (1,)])
     assert_same_rows(Table(spark, output).read(), [(0,), (1,)])
 
 
@@ -85,7 +128,7 @@ def test_upserts_and_deletes_across_compactions(spark, output):
         table = KeyedTable(spark, output, ["k"])
         assert_same_rows(table.read(), [(k, v) for k, (v, gone) in expected.items() if not gone])
         assert_same_rows(Table(spark, output).read(), table.read())
-        assert len(table.versions) <= 3
+        assert len(table.entries) <= 3
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -104,7 +147,8 @@ def test_csv_export_keeps_text_exactly_and_a_rerun_replaces_it(spark, output):
     export_csv(spark.createDataFrame(findings(["EARLIER"]), REPORT_SCHEMA), output)
     read_back = export_csv(spark.createDataFrame(findings(), REPORT_SCHEMA), output)
     assert_same_rows(read_back, [(*row[:9], "05/01/2024", *row[10:]) for row in findings()])
-    (path,) = Path(output).glob("csv/*/section=007/*.csv")
+    assert len(list(Path(output, "csv").rglob("*.csv"))) == len(SECTIONS)
+    (path,) = Path(output).glob("csv/section=007/*.csv")
     with path.open(encoding="utf-8", newline="") as file:
         header, *records = csv.reader(file, delimiter=";")
     assert header == REPORT_COLUMNS[1:]
@@ -117,11 +161,11 @@ def test_workbooks_hold_every_finding_once_within_the_row_limit(spark, output):
     export.replace(spark.createDataFrame(findings(["EARLIER"]), REPORT_SCHEMA))
     export.replace(spark.createDataFrame(rows, REPORT_SCHEMA), rows_per_part=12, max_rows=7)
     written, folders = [], {}
-    for path in Path(export.versions[0]).glob("*/*.xlsx"):
+    for path in Path(export.path).rglob("*.xlsx"):
         ((name, sheet),) = read_sheets(path.read_bytes())
         header, *body = (cells for _, cells in sheet)
         assert header == REPORT_COLUMNS[1:] and 1 <= len(body) <= 7
-        assert {name} == {re.sub("[/:?]", "_", cells[1]) for cells in body}
+        assert {name} == {re.sub(r"[/:?*\[\]]", "_", cells[1]) for cells in body}
         assert folders.setdefault(path.parent, name) == name
         written += body
     assert len(folders) == len(SECTIONS)
@@ -130,13 +174,24 @@ def test_workbooks_hold_every_finding_once_within_the_row_limit(spark, output):
     assert tuple(counts.first()) == (len(rows), export.notes["workbooks"])
 
 
+def test_workbooks_keep_every_column_across_batches(spark, configured, output):
+    extras = [f"'{n}' AS extra_{n}" for n in range(19)]
+    wide = spark.createDataFrame(findings("AB"), REPORT_SCHEMA).selectExpr("*", *extras)
+    with configured({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        WorkbookExport(spark, output).replace(wide)
+    for region in "AB":
+        (path,) = Path(output).glob(f"region={region}/*.xlsx")
+        ((_, sheet),) = read_sheets(path.read_bytes())
+        assert [(len(c), c[-1]) for _, c in sheet] == [(30, "extra_18"), *[(30, "18")] * len(TEXTS)]
+
+
 def test_workbooks_are_styled_for_reading(spark, output):
     rows = [
         ("S", "admin", "S", None, "u" * 300, "ANA", employee, 1, "X", date(2024, 1, 5), None, None)
         for employee in (7, 2**53 + 1)
     ]
     WorkbookExport(spark, output).replace(spark.createDataFrame(rows, REPORT_SCHEMA))
-    (path,) = Path(output).glob("*/*/*.xlsx")
+    (path,) = Path(output).glob("region=S/*.xlsx")
     with ZipFile(path) as archive:
         sheet = archive.read("xl/worksheets/sheet1.xml").decode()
         assert 'formatCode="DD/MM/YYYY"' in archive.read("xl/styles.xml").decode()
@@ -148,8 +203,9 @@ def test_workbooks_are_styled_for_reading(spark, output):
     assert re.findall(r'<c r="I\d" s="(\d)"', sheet) == ["1", "4", "5"]
 
 
+@pytest.mark.parametrize("query", [export_region_workbooks, export_office_workbooks])
 @pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
-def test_region_workbooks_add_up_to_the_report(spark, request, tables):
+def test_region_workbooks_add_up_to_the_report(spark, request, tables, query):
     data_dir = request.getfixturevalue(tables)
     expected = r"""
         SELECT region, kind, regexp_replace(section, '[/\\?*:\[\]]', '_', 'g') AS sheet_name,
@@ -157,6 +213,4 @@ def test_region_workbooks_add_up_to_the_report(spark, request, tables):
             min(absence_date) AS first_date, max(absence_date) AS last_date,
             1::BIGINT AS workbook_count
         FROM report GROUP BY region, kind, section"""
-    assert_matches_sql(
-        export_region_workbooks(spark, data_dir), with_definitions(expected), data_dir
-    )
+    assert_matches_sql(query(spark, data_dir), with_definitions(expected), data_dir)

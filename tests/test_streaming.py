@@ -226,3 +226,9 @@ def test_one_run_works_through_many_batches(spark, tmp_path, output, job, table)
         inbox.deliver()
     catch_up(job, inbox, output)
     assert Table(spark, f"{output}/{table}").notes["batch"] == BATCHES - 1
+
+
+def test_a_missing_column_stops_a_stream_at_its_start(spark, tmp_path):
+    pq.write_table(made_up.table("ledger", []).drop_columns("dtini"), tmp_path / "ledger.parquet")
+    with pytest.raises(InputError, match="ledger lacks the required columns dtini"):
+        read_stream(Inputs(spark, str(tmp_path)), "ledger")
