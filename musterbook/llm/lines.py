@@ -27,11 +27,15 @@ _LANE_FULL = (1 << _LANE_BITS) - 1
 FINGERPRINT_BITS = _LANE_BITS * len(_LANE_STARTS)
 
 CROWDED_BUCKET = 1024
+LONG_LINE_WORDS = 256
 
 # Shuffling a row costs about as much as comparing this many pairs of fingerprints.
 _COMPARISONS_PER_ROW = 64
 _PART_WORDS = (128, 2048)
-_BETWEEN_WORDS = literal(r"(?U)\W+")
+# Spark's cost of adding a row to a sum far exceeds that of the arithmetic.
+_WORDS_PER_ROW = 4
+# Naming the commonest letters first spares them the lookup in the Unicode tables.
+_BETWEEN_WORDS = literal(r"(?U)[^[a-z]\w]+")
 _IN_A_WORD = literal(r"(?U)\w")
 _NEWLINE = literal("\n")
 
@@ -98,8 +102,10 @@ def _rewrite(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame
 def fingerprint_lines(docs: DataFrame) -> DataFrame:
     """One ``occurrence`` per line with a word: its place, ``digest`` and SimHash ``fingerprint``.
 
-    Each distinct word votes with its length, so that short, common words count for little.
+    Each word votes with its length, so that short, common words count for little. In a long line
+    a word votes only once, or else all long lines of a language would look alike.
     """
+    slots = range(_WORDS_PER_ROW)
     words = (
         checked(docs)
         .selectExpr(f"{DOCUMENT} AS document", "text")
@@ -110,18 +116,26 @@ def fingerprint_lines(docs: DataFrame) -> DataFrame:
             "document.*",
             "line_no",
             "xxhash64(words) AS form",
-            "array_distinct(words) AS words",
+            f"IF(size(words) > {LONG_LINE_WORDS}, array_distinct(words), words) AS words",
         )
         .selectExpr("*", f"{_LANE_FULL} DIV (size(words) + 1) AS heaviest")
-        # The plain explode would have Spark split every line a second time, for a filter.
-        .selectExpr("* EXCEPT (words)", "explode_outer(words) AS word")
-        .selectExpr("*", "xxhash64(word) AS bits", "least(octet_length(word), heaviest) AS weight")
+        .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS at")
+        .selectExpr("*", *(f"get(words, at + {k}) AS word{k}" for k in slots))
+        .selectExpr(
+            "*",
+            *(f"xxhash64(word{k}) AS bits{k}" for k in slots),
+            *(f"least(coalesce(octet_length(word{k}), 0), heaviest) AS weight{k}" for k in slots),
+        )
     )
     lanes = sum(1 << start for start in _LANE_STARTS)
+
+    def votes(bit: int) -> str:
+        return " + ".join(f"(shiftright(bits{k}, {bit}) & {lanes}) * weight{k}" for k in slots)
+
     totals = [
         *(f"first({name}) AS {name}" for name in ("unnamed", "id", "digest", "line_no", "form")),
-        "sum(weight) AS weight",
-        *(f"sum((shiftright(bits, {n}) & {lanes}) * weight) AS v{n}" for n in range(_LANE_BITS)),
+        f"sum({' + '.join(f'weight{k}' for k in slots)}) AS weight",
+        *(f"sum({votes(n)}) AS v{n}" for n in range(_LANE_BITS)),
     ]
     # Adding this to a lane sets its top bit exactly if it holds over half of the weight.
     top = _LANE_BITS - 1
@@ -179,10 +193,9 @@ def _suspects(forms: DataFrame, max_bits: int) -> DataFrame:
     crowded = members.groupBy("bucket").count().where(f"count > {CROWDED_BUCKET}").drop("count")
     crowded = materialize(crowded)
     roomy = splittable_join(members, crowded, ["bucket"], "left_anti")
-    others = never_broadcast(roomy.toDF("bucket", "other", "other_fingerprint"))
-    return splittable_join(roomy, others, ["bucket"], "left_semi", _near(max_bits)).union(
-        splittable_join(members, crowded, ["bucket"], "left_semi")
-    )
+    others = never_broadcast(roomy.toDF("other_bucket", "other", "other_fingerprint"))
+    near = roomy.join(others, F.expr(f"bucket = other_bucket AND {_near(max_bits)}"), "left_semi")
+    return near.union(splittable_join(members, crowded, ["bucket"], "left_semi"))
 
 
 def _normal_forms(docs: DataFrame, occurrences: DataFrame, suspects: DataFrame) -> DataFrame:

@@ -17,7 +17,8 @@ def words_of(line):
 
 
 def simhash(words):
-    votes = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, set(words))]
+    voters = set(words) if len(words) > lines.LONG_LINE_WORDS else words
+    votes = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, voters)]
     totals = (sum(size if bits >> n & 1 else -size for bits, size in votes) for n in range(63))
     return sum(1 << n for n, total in enumerate(totals) if total > 0)
 
