@@ -51,7 +51,7 @@ RULES = (
     Rule("symbols", "n_symbols > 0.05 * word_chars", "n_symbols < 0.01 * word_chars"),
     Rule("punctuation", "n_signs > 0.12 * word_chars", "n_signs < 0.07 * word_chars"),
     Rule("capitals", "n_capitals > 0.3 * word_chars", "n_capitals < 0.1 * word_chars"),
-    Rule("plain_words", "n_odd_words > 0.3 * n_words", "n_odd_words < 0.1 * n_words"),
+    Rule("plain_words", "n_sign_runs > 0.45 * n_words + 5", "n_sign_runs < 0.3 * n_words"),
     Rule(
         "word_length",
         "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words",
@@ -117,54 +117,54 @@ def measure(docs: DataFrame) -> DataFrame:
     """
 
     def characters(kind: str) -> str:
-        return f"word_chars - length(regexp_replace(joined, {literal(f'{kind}+')}, ''))"
+        return f"length(residue) - length(regexp_replace(residue, {literal(kind)}, ''))"
 
-    plain_word = r"""[("'«¿¡“]?\p{LD}[\p{LD}\p{M}'’-]*+[)"'»”]?[.,;:!?]?[)"'»”]?"""
-    starts = f"sequence(1, size(words) - {WINDOW_WORDS - 1})"
-    windows = f"transform({starts}, start -> concat_ws(' ', slice(words, start, {WINDOW_WORDS})))"
+    signs, word, newline = r"[\p{P}\p{S}]+", literal(r"\S"), literal("\n")
     counts = {
         "n_words": "size(words)",
-        "word_chars": "word_chars",
-        "n_symbols": characters("[#*$%&|<>]"),
-        "n_signs": characters(r"[\p{P}\p{S}]"),
-        "n_capitals": characters(r"\p{Lu}"),
-        "n_odd_words": f"size(filter(words, word -> word NOT RLIKE {literal(f'^{plain_word}$')}))",
+        "word_chars": "length(concat_ws('', words))",
+        "n_symbols": characters("[#*$%&|<>]+"),
+        "n_signs": characters(signs),
+        "n_sign_runs": f"regexp_count(residue, {literal(signs)})",
+        "n_capitals": characters(r"\p{Lu}+"),
         "n_distinct_words": "size(vocabulary)",
         "n_function_words": f"size(array_intersect(vocabulary, {text_array(FUNCTION_WORDS)}))",
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
         "n_repeat_words": "aggregate(covered, 0, (total, words) -> total + words)",
     }
-    word, newline = literal(r"\S+"), literal("\n")
     return (
         checked(docs)
         .selectExpr("doc_id", f"{DOCUMENT} AS document", "coalesce(text, '') AS text")
         .selectExpr(
             "doc_id",
             "document",
-            f"regexp_extract_all(text, {word}, 0) AS words",
+            r"array_remove(split(regexp_replace(text, r'[\t-\r]', ' '), ' '), '') AS words",
             f"filter(split(text, {newline}), line -> line RLIKE {word}) AS lines",
+            # Most of a text is small letters and spaces, which no count of characters needs.
+            "regexp_replace(text, '[a-z ]+', ' ') AS residue",
         )
-        .selectExpr(
-            "*",
-            "concat_ws('', words) AS joined",
-            "array_distinct(words) AS vocabulary",
-            f"IF(size(words) < {WINDOW_WORDS}, array(), {windows}) AS windows",
-        )
-        .selectExpr("*", "length(joined) AS word_chars")
+        .selectExpr("*", "array_distinct(words) AS vocabulary")
         .transform(_cover_repeats)
         .selectExpr("doc_id", "document", *(f"bigint({n}) AS {name}" for name, n in counts.items()))
     )
 
 
 def _cover_repeats(texts: DataFrame) -> DataFrame:
-    """Add ``covered``: for each repeated window in turn, its words beyond the one before it."""
-    numbered = "transform(windows, (phrase, start) -> named_struct('phrase', phrase, 'at', start))"
+    """Add ``covered``: for each repeated window in turn, its words beyond the one before it.
+
+    Only in a text where two windows hash alike are the windows sorted and compared.
+    """
+    count = f"greatest(size(words) - {WINDOW_WORDS - 1}, 0)"
+    shifted = listed(f"slice(words, {n + 1}, {count})" for n in range(WINDOW_WORDS))
+    hashes = f"transform(arrays_zip({shifted}), phrase -> xxhash64(phrase))"
+    all_differ = f"size(array_distinct({hashes})) = {count}"
+    entry = "named_struct('hash', xxhash64(phrase), 'phrase', phrase, 'at', at)"
+    ranked = f"sort_array(transform(arrays_zip({shifted}), (phrase, at) -> {entry}))"
     repeats = "w.phrase = get(ranked, n - 1).phrase OR w.phrase = get(ranked, n + 1).phrase"
-    all_differ = "size(array_distinct(windows)) = size(windows)"
     new_words = f"least(start - get(repeats, n - 1), {WINDOW_WORDS})"
     return (
-        texts.selectExpr("*", f"IF({all_differ}, array(), sort_array({numbered})) AS ranked")
+        texts.selectExpr("*", f"IF({all_differ}, array(), {ranked}) AS ranked")
         .selectExpr("*", f"sort_array(filter(ranked, (w, n) -> {repeats}).at) AS repeats")
         .selectExpr("*", f"transform(repeats, (start, n) -> {new_words}) AS covered")
     )
