@@ -130,8 +130,9 @@ def test_forecast_beats_the_plain_mean_from_history_alone(spark, small_dir, outp
     }
     assert errors["forecast"] <= 0.75 * errors["plain_mean"]
     assert Table(spark, f"{output}/forecast").notes["mean_absolute_error"] == pytest.approx(errors)
+    informed = result.drop("actual").collect()
     blind = forecast.run_forecast(history, forecast.HISTORY, 31, output)
-    assert_same_rows(blind.drop("actual"), result.drop("actual"))
+    assert_same_rows(blind.drop("actual"), informed)
 
 
 def test_misspelt_offices_get_their_region_and_central_ones_none(spark, tmp_path):
