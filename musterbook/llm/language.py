@@ -8,12 +8,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from musterbook.functions.sql import literal
 from musterbook.llm.arrays import flat_bytes, ranges
 from musterbook.llm.byte_cnn import FILTERS_PER_WIDTH, WINDOW, ByteCnn
 from musterbook.llm.frames import map_texts
 from musterbook.operators.columns import require_columns
+from musterbook.operators.joins import broadcast_if_small, splittable_join
 from musterbook.operators.ranking import top_rows
 
 UNDETERMINED = "und"
@@ -63,11 +65,17 @@ def fit_language_model(
     or a letter teach nothing. Many languages need more ``steps`` and ``filters_per_width``.
     """
     start = f"1 + int(pmod(draw, greatest(length(text) - {EXCERPT_CHARS - 1}, 1)))"
-    excerpts = (
+    texts = (
         require_columns(labelled, ["text", "lang"], "the table of labelled documents")
         .selectExpr("string(lang) AS lang", "make_valid_utf8(string(text)) AS text")
         .where(f"lang IS NOT NULL AND text RLIKE {literal(_LETTER)}")
-        .selectExpr("*", "xxhash64(text) AS draw")
+        .selectExpr("*", "shiftrightunsigned(xxhash64(text), 1) AS draw")
+    )
+    # Only about twice the wanted number of lowest draws is shuffled, however large a language is.
+    cutoff = f"pow(2, 64) * {per_language} / approx_count_distinct(draw) AS cutoff"
+    cutoffs = broadcast_if_small(texts.groupBy("lang").agg(F.expr(cutoff)))
+    excerpts = (
+        splittable_join(texts, cutoffs, ["lang"], "inner", "draw <= cutoff")
         .selectExpr("lang", "draw", f"substring(text, {start}, {EXCERPT_CHARS}) AS excerpt")
         .distinct()
     )
