@@ -80,7 +80,7 @@ class CosineJoin:
         )
 
     def pairs(self) -> DataFrame:
-        """Each link as ``vec_a`` and ``vec_b``. Equal vectors are represented by their lowest id."""
+        """Each link as ``vec_a`` and ``vec_b``. Equal vectors go by their lowest id."""
         tiles = self._tiles(self._cell_pairs)
         pairs = map_tiles(tiles, ["a", "b"], partial(_pairs, self._min_cosine), "a LONG, b LONG")
         for end in "ab":
@@ -156,8 +156,8 @@ def _descend(nodes: DataFrame, reach: float, cell_vectors: int) -> tuple[DataFra
         points = materialize(_split(points, crowded, level, cell_vectors))
         cells = materialize(_describe(points, cells))
         for end in "ab":
-            children = cells.selectExpr(f"parent {end}", f"struct(cell, centre, radius) {end}_child")
-            pairs = splittable_join(pairs, children, [end], "inner")
+            child = f"struct(cell, centre, radius) AS {end}_child"
+            pairs = splittable_join(pairs, cells.selectExpr(f"parent {end}", child), [end], "inner")
         pairs = materialize(
             pairs.where("a != b OR a_child.cell <= b_child.cell")
             .selectExpr(
@@ -182,7 +182,7 @@ def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int)
     pivots = (
         top_rows(drawn, ["cell"], [f"xxhash64({level}, node)"], _MAX_PIVOTS, "rank")
         .where(f"rank <= count DIV {cell_vectors} + 2")
-        .groupBy("cell", "radius", "stuck")
+        .groupBy("cell", "count", "radius", "stuck")
         .agg(F.expr("collect_list(struct(node, vector)) AS pivots"))
     )
     gaps = f"transform(pivots, p -> {_distance('vector', 'p.vector')})"
@@ -190,7 +190,9 @@ def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int)
         "named_struct('other', p.node != node, 'rank', IF(stuck, 0D, gap), "
         f"'draw', xxhash64({level}, node, p.node), 'pivot', p.node, 'distance', gap)"
     )
-    child = f"xxhash64({level}, best.pivot, best.distance <= radius / 2)"
+    # Every cell is sent to all that it faces, so one that is nearly small enough gets no shells.
+    in_ball = f"best.distance <= radius / 2 AND count > {_MAX_PIVOTS // 2 * cell_vectors}"
+    child = f"xxhash64({level}, best.pivot, {in_ball})"
     return (
         enrich(points, pivots, ["cell"])
         .selectExpr("*", f"array_min(zip_with(pivots, {gaps}, (p, gap) -> {choice})) AS best")
