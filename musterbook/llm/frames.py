@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table has a known size and can be read by column. The shuffle files
     that led to it are released at once, and the table itself when the application ends.
     """
+    return _stored(frame)[0]
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """As :func:`materialize`, but the new table is released when the block ends."""
+    table, release = _stored(frame)
+    try:
+        yield table
+    finally:
+        release()
+
+
+def _stored(frame: DataFrame) -> tuple[DataFrame, Callable[[], bool]]:
+    """``frame`` read back from a folder made here, and a function that removes that folder."""
     spark = frame.sparkSession
     folder = work_folder(spark, "corpus")
     was_off = spark.conf.get(_RELEASE_SHUFFLES) == "false"
@@ -44,8 +60,9 @@ def materialize(frame: DataFrame) -> DataFrame:
         if was_off:
             spark.conf.set(_RELEASE_SHUFFLES, "false")
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(frame.schema).parquet(folder)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.deleteOnExit(path)
+    return spark.read.schema(frame.schema).parquet(folder), lambda: files.delete(path, True)
 
 
 def checked(docs: DataFrame) -> DataFrame:

@@ -1,52 +1,50 @@
 """Fuzzy de-duplication of lines across a corpus, in DataFrame operations alone.
 
-Lines are normalised and given a SimHash (Charikar, 2002). Fingerprints that differ in few bits
-must agree in whole blocks of bits, so an equi-join on blocks finds them all (Manku, Jain and Das
-Sarma, 2007). Edit similarity over words confirms each link (Lee et al., 2022), and each connected
-group keeps one occurrence.
+Lines are normalised and cut into overlapping pairs of words. An edit breaks at most two pairs, so
+similar lines must share some of their rarest ones, and an equi-join on those finds them all (Xiao,
+Wang and Lin, 2008). Edit similarity over words confirms each link (Lee et al., 2022), and each
+connected group keeps one occurrence.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.errors import InputError
-from musterbook.functions.sql import listed, literal, once
+from musterbook.functions.sql import literal, once
 from musterbook.llm.components import components, renamed
-from musterbook.llm.frames import DOCUMENT, checked, materialize, with_facts
-from musterbook.operators.joins import enrich, never_broadcast, splittable_join
-
-# One 64-bit sum counts the votes for three fingerprint bits, in lanes of 21 bits.
-_LANE_BITS = 21
-_LANE_STARTS = (0, 21, 42)
-_LANE_FULL = (1 << _LANE_BITS) - 1
-FINGERPRINT_BITS = _LANE_BITS * len(_LANE_STARTS)
-
-CROWDED_BUCKET = 1024
-LONG_LINE_WORDS = 256
-
-# Shuffling a row costs about as much as comparing this many pairs of fingerprints.
-_COMPARISONS_PER_ROW = 64
+from musterbook.llm.frames import DOCUMENT, checked, materialize, materialized, with_facts
+from musterbook.operators.columns import union_by_name
+from musterbook.operators.joins import enrich, splittable_join
+
+# ``levenshtein`` counts characters, so each word stands as one of a million, by its hash.
+_WORD_CODES = 1 << 20
+# Word counts only put the pairs in order. Any order finds the same links; a good one is faster.
+_COUNTED_LINES = 100_000
+_COUNTERS = 1 << 16
+_PAIR_BITS = 40
+# Unrelated lines often meet in one bucket, but seldom in two.
+_MEETINGS = 2
+# The buckets are searched a share at a time, so that less shuffled data lies on disk at once.
+_BUCKET_SHARES = 3
+# Where more groups share a bucket, as around a quoted passage, bitmaps of words sift their pairs.
+CROWDED_BUCKET = 8
+_BITMAP = [f"bits{n}" for n in range(8)]
 _PART_WORDS = (128, 2048)
-# Spark's cost of adding a row to a sum far exceeds that of the arithmetic.
-_WORDS_PER_ROW = 4
 # Naming the commonest letters first spares them the lookup in the Unicode tables.
 _BETWEEN_WORDS = literal(r"(?U)[^[a-z]\w]+")
 _IN_A_WORD = literal(r"(?U)\w")
 _NEWLINE = literal("\n")
 
 
-def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Remove each line that repeats, exactly or nearly, a line found earlier in the corpus.
 
     A line's normal form is its words in lower case, without punctuation, symbols or spacing. Two
-    lines are linked if their fingerprints differ in at most ``max_bits`` bits, and if one minus
-    their edit distance in words over the longer length is at least ``min_similarity``. Of each
-    connected group, the occurrence with the lowest ``doc_id`` and then line number stays.
+    lines are linked if one minus their edit distance in words over the longer length is at least
+    ``min_similarity``, and no such link is missed. Of each connected group, the occurrence with the
+    lowest ``doc_id`` and then line number stays.
 
     Every input row comes back with its ``text`` rewritten, and with ``n_lines`` and
     ``removed_lines`` (numbers from 0), which replace any input columns of those names.
@@ -62,32 +60,34 @@ def dedup_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8)
         .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
         .withField("removed_lines", F.expr("coalesce(removed, array())"))
     )
-    return _rewrite(docs, max_bits, min_similarity).select(row.alias("row")).select("row.*")
+    return _rewrite(docs, min_similarity).select(row.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(docs: DataFrame, max_bits: int = 3, min_similarity: float = 0.8):
+def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """As :func:`dedup_lines`, but it adds no columns and drops the rows that lose all words."""
     return (
-        _rewrite(docs, max_bits, min_similarity)
+        _rewrite(docs, min_similarity)
         .where(f"removed IS NULL OR rewritten RLIKE {_IN_A_WORD}")
         .select(F.col("row").withField("text", F.col("rewritten")).alias("row"))
         .select("row.*")
     )
 
 
-def _rewrite(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame:
+def _rewrite(docs: DataFrame, min_similarity: float) -> DataFrame:
     """Each input ``row`` with its ``lines``, any ``removed``, and the ``rewritten`` text."""
-    if not 0 <= max_bits <= 15 or not 0 < min_similarity <= 1:
-        raise InputError("max_bits must be from 0 to 15, and min_similarity above 0 and at most 1")
-    occurrences = materialize(fingerprint_lines(docs))
+    if not 0 < min_similarity <= 1:
+        raise InputError("min_similarity must be above 0 and at most 1")
+    occurrences = materialize(_occurrences(docs))
     forms = materialize(
         occurrences.groupBy("digest", "fingerprint").agg(
             F.expr("min(occurrence) AS node"), F.expr("count(*) AS copies")
         )
     )
-    suspects = materialize(_suspects(forms, max_bits))
-    texts = materialize(_normal_forms(docs, occurrences, suspects))
-    groups = _connect(suspects, texts, max_bits, min_similarity)
+    texts = occurrences.selectExpr("occurrence AS node", "words")
+    keyed = _with_buckets(_of_nodes(texts, forms), _commonness(texts), min_similarity)
+    with materialized(keyed) as stored:
+        suspects = _suspects(stored)
+    groups = _connect(suspects, texts, min_similarity)
     removals = materialize(_later_occurrences(occurrences, forms, groups))
 
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
@@ -99,159 +99,195 @@ def _rewrite(docs: DataFrame, max_bits: int, min_similarity: float) -> DataFrame
     )
 
 
-def fingerprint_lines(docs: DataFrame) -> DataFrame:
-    """One ``occurrence`` per line with a word: its place, ``digest`` and SimHash ``fingerprint``.
-
-    Each word votes with its length, so that short, common words count for little. In a long line
-    a word votes only once, or else all long lines of a language would look alike.
-    """
-    slots = range(_WORDS_PER_ROW)
-    words = (
+def _occurrences(docs: DataFrame) -> DataFrame:
+    """One ``occurrence`` per line with a word: its place, two hashes, and ``words`` as codes."""
+    words = f"array_remove(split(lower(line), {_BETWEEN_WORDS}), '')"
+    return (
         checked(docs)
         .selectExpr(f"{DOCUMENT} AS document", "text")
         .selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (line_no, line)")
-        .selectExpr("document", "line_no", f"{_words('line')} AS words")
+        .selectExpr("document", "line_no", f"{once(words)} AS words")
+        .where("size(words) > 0")
         .selectExpr(
             "monotonically_increasing_id() AS occurrence",
-            "document.*",
-            "line_no",
-            "xxhash64(words) AS form",
-            f"IF(size(words) > {LONG_LINE_WORDS}, array_distinct(words), words) AS words",
-        )
-        .selectExpr("*", f"{_LANE_FULL} DIV (size(words) + 1) AS heaviest")
-        .selectExpr("*", f"explode(sequence(0, size(words), {_WORDS_PER_ROW})) AS at")
-        .selectExpr("*", *(f"get(words, at + {k}) AS word{k}" for k in slots))
-        .selectExpr(
-            "*",
-            *(f"xxhash64(word{k}) AS bits{k}" for k in slots),
-            *(f"least(coalesce(octet_length(word{k}), 0), heaviest) AS weight{k}" for k in slots),
-        )
-    )
-    lanes = sum(1 << start for start in _LANE_STARTS)
-
-    def votes(bit: int) -> str:
-        return " + ".join(f"(shiftright(bits{k}, {bit}) & {lanes}) * weight{k}" for k in slots)
-
-    totals = [
-        *(f"first({name}) AS {name}" for name in ("unnamed", "id", "digest", "line_no", "form")),
-        f"sum({' + '.join(f'weight{k}' for k in slots)}) AS weight",
-        *(f"sum({votes(n)}) AS v{n}" for n in range(_LANE_BITS)),
-    ]
-    # Adding this to a lane sets its top bit exactly if it holds over half of the weight.
-    top = _LANE_BITS - 1
-    majorities = (
-        f"shiftleft(shiftright(v{n} + head_start, {top}) & {lanes}, {n})" for n in range(_LANE_BITS)
-    )
-    return (
-        words.groupBy("occurrence")
-        .agg(*map(F.expr, totals))
-        .where("form != xxhash64(array(string(NULL)))")
-        .selectExpr("*", f"({(1 << top) - 1} - weight DIV 2) * {lanes} AS head_start")
-        .selectExpr(
-            "occurrence",
-            "struct(unnamed, id, digest) AS document",
+            "document",
             "line_no",
-            "form AS digest",
-            f"{' | '.join(majorities)} AS fingerprint",
+            "xxhash64(words) AS digest",
+            f"transform(words, word -> hash(word) & {_WORD_CODES - 1}) AS words",
         )
+        .selectExpr("*", "xxhash64(words) AS fingerprint")
     )
 
 
-def block_masks(lines: int, max_bits: int) -> list[int]:
-    """Bit masks such that fingerprints within ``max_bits`` agree under at least one of them.
-
-    With ``max_bits + k`` blocks, some ``k`` are untouched. A larger corpus gets a larger ``k``,
-    which means more masks but fewer chance meetings. The links found are the same for any ``k``.
-    """
-
-    def cost(whole: int) -> float:
-        key_bits = FINGERPRINT_BITS * whole / (max_bits + whole)
-        return math.comb(max_bits + whole, whole) * (_COMPARISONS_PER_ROW + lines / 2**key_bits)
-
-    whole = min(range(1, 9), key=cost)
-    count = max_bits + whole
-    blocks = [sum(1 << bit for bit in range(n, FINGERPRINT_BITS, count)) for n in range(count)]
-    return [sum(chosen) for chosen in combinations(blocks, whole)]
-
+def _of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    return texts.join(nodes.select("node").hint("shuffle_hash"), "node", "left_semi")
 
-def _words(line: str) -> str:
-    return f"array_remove(split(lower({line}), {_BETWEEN_WORDS}), '')"
 
-
-def _near(max_bits: int) -> str:
-    return f"node != other AND bit_count(fingerprint ^ other_fingerprint) <= {max_bits}"
+def _commonness(texts: DataFrame) -> list[int]:
+    """How often words occur, on a logarithmic scale, listed by the low bits of their codes."""
+    counts = (
+        texts.sample(_COUNTED_LINES / max(texts.count(), _COUNTED_LINES), seed=0)
+        .selectExpr("explode(words) AS word")
+        .groupBy(F.expr(f"word & {_COUNTERS - 1}"))
+        .agg(F.expr("int(2 * log2(count(*)))"))
+    )
+    levels = dict(counts.collect())
+    return [levels.get(counter, 0) for counter in range(_COUNTERS)]
 
 
-def _suspects(forms: DataFrame, max_bits: int) -> DataFrame:
-    """Each ``node`` with the ``bucket``s in which it may have a near fingerprint.
+def _with_buckets(texts: DataFrame, commonness: list[int], similarity: float) -> DataFrame:
+    """Each ``node``'s ``length`` and ``buckets``, and how many are ``needed`` in a similar line.
 
-    All members of a crowded bucket are suspects, so that no task has to search it.
+    The buckets are a line's rarest pairs of words, its two ends counting as words. If edits can
+    break ``lost`` pairs, the rarest ``k`` that two similar lines have in common are among the first
+    ``lost + k`` of each. Below a similarity of a half no pair need survive, so single words serve.
     """
-    masks = block_masks(forms.count(), max_bits)
-    buckets = listed(f"xxhash64({n}, fingerprint & {mask}L)" for n, mask in enumerate(masks))
-    members = forms.selectExpr(f"explode(array({buckets})) AS bucket", "node", "fingerprint")
-    crowded = members.groupBy("bucket").count().where(f"count > {CROWDED_BUCKET}").drop("count")
-    crowded = materialize(crowded)
-    roomy = splittable_join(members, crowded, ["bucket"], "left_anti")
-    others = never_broadcast(roomy.toDF("other_bucket", "other", "other_fingerprint"))
-    near = roomy.join(others, F.expr(f"bucket = other_bucket AND {_near(max_bits)}"), "left_semi")
-    return near.union(splittable_join(members, crowded, ["bucket"], "left_semi"))
+    levels = f"CAST(split('{','.join(map(str, commonness))}', ',') AS ARRAY<BIGINT>)"
+    ranked = f"transform(words, w -> shiftleft({levels}[w & {_COUNTERS - 1}], {_PAIR_BITS}) | w)"
+    end = f"array({max(commonness) << _PAIR_BITS | _WORD_CODES}L)"
+    pair = f"((x + y) & {-1 << _PAIR_BITS}L) | (xxhash64(x, y) & {(1 << _PAIR_BITS) - 1}L)"
+    # Spark sorts an array far sooner if it knows that no element is null.
+    pairs = f"zip_with({end} || ranked, ranked || {end}, (x, y) -> coalesce({pair}, 0L))"
+    keys, per_edit = (pairs, 2) if similarity >= 0.5 else ("ranked", 1)
+    lost = f"int({per_edit} * {_edit_budget('size(words)', similarity)})"
+    rarest = f"array_distinct(slice(sort_array({keys}), 1, lost + {_MEETINGS}))"
+    return (
+        # A line too short even to gain a word is similar only to its exact copies.
+        texts.where(f"{_edit_budget('(size(words) + 1)', similarity)} >= 1")
+        .selectExpr("node", "size(words) AS length", f"{lost} AS lost", f"{ranked} AS ranked")
+        .selectExpr("node", "length", "lost", f"{rarest} AS buckets")
+        .selectExpr("node", "length", "greatest(size(buckets) - lost, 1) AS needed", "buckets")
+    )
 
 
-def _normal_forms(docs: DataFrame, occurrences: DataFrame, suspects: DataFrame) -> DataFrame:
-    """The normal ``form`` of each suspect ``node``, read from the occurrence that names it.
+def _edit_budget(length: str, similarity: float) -> str:
+    return f"({length} * {1 - similarity!r}D + 1e-9)"
 
-    ``levenshtein`` counts characters, so each word is written as one of a million, by its hash.
-    """
-    wanted = (
-        occurrences.withColumnRenamed("occurrence", "node")
-        .join(suspects.select("node").distinct().hint("shuffle_hash"), "node")
-        .groupBy("document")
-        .agg(F.expr("collect_list(struct(node, line_no)) AS wanted"))
-    )
-    picked = "transform(wanted, w -> named_struct('node', w.node, 'line', lines[w.line_no]))"
-    code_point = "lpad(hex(65536 + pmod(hash(word), 1048576)), 8, '0')"
-    code_points = f"array_join(transform({_words('line')}, word -> {code_point}), '')"
-    return (
-        with_facts(docs, materialize(wanted), "inner")
-        .selectExpr("wanted", f"explode(array(split(row.text, {_NEWLINE}))) AS lines")
-        .selectExpr(f"inline({picked})")
-        .selectExpr("node", f"decode(unhex({code_points}), 'UTF-32') AS form")
-        .distinct()
-    )
+
+def _suspects(keyed: DataFrame) -> list[DataFrame]:
+    """Each ``node`` with every ``bucket`` in which it is not alone; one table per share."""
+    everyone = keyed.selectExpr("explode(buckets) AS bucket", "node", "length", "needed")
+    shares = []
+    for share in range(_BUCKET_SHARES):
+        members = everyone.where(f"bucket % {_BUCKET_SHARES} = {share}")
+        shared = members.groupBy("bucket").count().where("count > 1").drop("count")
+        found = splittable_join(members, shared.hint("shuffle_hash"), ["bucket"], "left_semi")
+        shares.append(materialize(found))
+    return shares
 
 
-def _connect(suspects: DataFrame, texts: DataFrame, max_bits: int, similarity: float) -> DataFrame:
+def _connect(shares: list[DataFrame], texts: DataFrame, similarity: float) -> DataFrame:
     """The ``component`` of every linked ``node``, without comparing all pairs of a bucket.
 
     First each member meets its bucket's leader, which joins up large families of variants in
     linear work. Any link still missing has an end outside the bucket's largest group, so only
-    those strays then meet the members of other groups.
+    those strays then meet the members of other groups, once in every bucket that they share.
     """
+    suspects, near = union_by_name(*shares), _near(similarity)
     leaders = suspects.groupBy("bucket").agg(
-        F.expr("min(node) AS other"), F.expr("min_by(fingerprint, node) AS other_fingerprint")
+        F.expr("min(node) AS other"),
+        *(F.expr(f"min_by({name}, node) AS other_{name}") for name in ("length", "needed")),
+    )
+    to_leader = splittable_join(suspects, leaders.hint("shuffle_hash"), ["bucket"], "inner", near)
+    meetings = to_leader.selectExpr("*", "node AS a", "other AS b")
+    families = components(_confirmed(_candidates(meetings), texts, similarity))
+
+    pairs = _stray_pairs([_contested(share, families) for share in shares], texts, similarity)
+    merged = components(_confirmed(pairs, texts, similarity))
+    newcomers = merged.join(families, "node", "left_anti")
+    return renamed(families, "component", merged).unionByName(newcomers)
+
+
+def _near(similarity: float) -> str:
+    allowed = _edit_budget("greatest(length, other_length)", similarity)
+    return f"node != other AND greatest(abs(length - other_length), 1) <= {allowed}"
+
+
+def _contested(suspects: DataFrame, families: DataFrame) -> DataFrame:
+    """The members of buckets with several groups ``a``, the ``largest``, and if ``crowded``."""
+    named = renamed(suspects.selectExpr("*", "node AS a"), "a", families.hint("shuffle_hash"))
+    with materialized(named) as members:
+        buckets = (
+            members.groupBy("bucket", "a")
+            .count()
+            .groupBy("bucket")
+            .agg(F.expr("max(struct(count, a)).a AS largest"), F.expr("count(*) AS groups"))
+            .where("groups > 1")
+            .selectExpr("bucket", "largest", f"groups > {CROWDED_BUCKET} AS crowded")
+            .hint("shuffle_hash")
+        )
+        return materialize(splittable_join(members, buckets, ["bucket"], "inner"))
+
+
+def _stray_pairs(shares: list[DataFrame], texts: DataFrame, similarity: float) -> DataFrame:
+    """The candidates among the members of contested buckets."""
+    near, contested = _near(similarity), union_by_name(*shares)
+    sifted = f"{near} AND {_enough_common_words(similarity)}"
+    meetings = [_stray_meetings(contested.where("NOT crowded"), near)]
+    in_crowds = contested.where("crowded").select("node").distinct()
+    with materialized(_bitmaps(_of_nodes(texts, in_crowds))) as bitmaps:
+        for share in shares:
+            crowds = enrich(share.where("crowded"), bitmaps.hint("shuffle_hash"), ["node"])
+            meetings.append(materialize(_stray_meetings(crowds, sifted)))
+    return _candidates(union_by_name(*meetings))
+
+
+def _stray_meetings(members: DataFrame, condition: str) -> DataFrame:
+    """Per bucket, each pair of members of different groups for which ``condition`` holds."""
+    names = {"bucket": "bucket", "node": "other", "a": "b"}
+    others = members.toDF(*(names.get(name, f"other_{name}") for name in members.columns))
+    apart = f"(b = largest OR a < b) AND {condition}"
+    meetings = splittable_join(members.where("a != largest"), others, ["bucket"], "inner", apart)
+    return meetings.select("node", "other", "a", "b", "needed", "other_needed")
+
+
+def _bitmaps(texts: DataFrame) -> DataFrame:
+    """Per ``node``, the parts of a bitmap in which each of its words sets one bit."""
+    parts = (
+        f"bit_or(IF((word >> 6) % {len(_BITMAP)} = {n}, shiftleft(1L, word & 63), 0L)) AS {name}"
+        for n, name in enumerate(_BITMAP)
+    )
+    words = texts.selectExpr("node", "explode(words) AS word")
+    return words.groupBy("node").agg(*map(F.expr, parts))
+
+
+def _enough_common_words(similarity: float) -> str:
+    """True of all similar lines: a bit that only one has takes an edit that cannot lengthen it."""
+    allowed = _edit_budget("greatest(length, other_length)", similarity)
+    return " AND ".join(
+        " + ".join(f"bit_count({ours}{part} & ~{theirs}{part})" for part in _BITMAP)
+        + f" + greatest({theirs}length - {ours}length, 0) <= {allowed}"
+        for ours, theirs in (("", "other_"), ("other_", ""))
     )
-    to_leader = splittable_join(suspects, leaders, ["bucket"], "inner", _near(max_bits))
-    pairs = to_leader.selectExpr("node", "other", "node AS a", "other AS b")
-    families = components(_confirmed(pairs, texts, similarity))
 
-    members = materialize(renamed(suspects.selectExpr("*", "node AS a"), "a", families))
-    sizes = members.groupBy("bucket", "a").count()
-    largest = sizes.groupBy("bucket").agg(F.expr("max(struct(count, a)).a AS largest"))
-    strays = splittable_join(members, largest, ["bucket"], "inner", "a != largest")
-    others = members.toDF("bucket", "other", "other_fingerprint", "b")
-    apart = f"{_near(max_bits)} AND (b = largest OR a < b)"
-    pairs = splittable_join(strays, others, ["bucket"], "inner", apart)
-    merged = components(_confirmed(pairs.select("node", "other", "a", "b"), texts, similarity))
-    return renamed(members.selectExpr("node", "a AS component").distinct(), "component", merged)
+
+def _candidates(meetings: DataFrame) -> DataFrame:
+    """The pairs of ``node`` and ``other`` that meet as often as needed, with their two groups."""
+    return materialize(
+        meetings.selectExpr(
+            "greatest(node, other) AS node",
+            "least(node, other) AS other",
+            "greatest(a, b) AS a",
+            "least(a, b) AS b",
+            "greatest(needed, other_needed) AS needed",
+        )
+        .groupBy("node", "other", "a", "b", "needed")
+        .count()
+        .where("count >= needed")
+        .drop("count", "needed")
+    )
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """``a`` and ``b`` of the pairs whose ``node`` and ``other`` have similar normal forms."""
-    pairs = enrich(pairs.distinct(), texts.hint("shuffle_hash"), ["node"])
+    wanted = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
+    code_points = "array_join(transform(words, word -> lpad(hex(65536 + word), 8, '0')), '')"
+    form = f"decode(unhex({code_points}), 'UTF-32') AS form"
+    texts = materialize(_of_nodes(texts, wanted).selectExpr("node", form))
+    pairs = enrich(pairs, texts.hint("shuffle_hash"), ["node"])
     pairs = enrich(pairs, texts.toDF("other", "other_form").hint("shuffle_hash"), ["other"])
     longer = "greatest(length(form), length(other_form))"
-    allowed = f"int({longer} * {1 - similarity!r}D + 1e-9)"
+    allowed = f"int({_edit_budget(longer, similarity)})"
     # The cost is quadratic, so long lines are first compared part by part. That can only
     # overstate their distance, and settles nearly every true link.
     tests = [

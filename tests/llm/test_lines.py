@@ -4,7 +4,6 @@ import random
 import re
 
 import pytest
-import xxhash
 
 from musterbook.llm import lines, queries
 from tests.compare import assert_same_rows
@@ -16,13 +15,6 @@ def words_of(line):
     return re.findall(r"\w+", line.lower())
 
 
-def simhash(words):
-    voters = set(words) if len(words) > lines.LONG_LINE_WORDS else words
-    votes = [(xxhash.xxh64_intdigest(word, 42), len(word)) for word in map(str.encode, voters)]
-    totals = (sum(size if bits >> n & 1 else -size for bits, size in votes) for n in range(63))
-    return sum(1 << n for n, total in enumerate(totals) if total > 0)
-
-
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
@@ -32,11 +24,14 @@ def edit_distance(a, b):
     return row[-1]
 
 
-def expected_removals(rows, max_bits=3, similarity=0.8):
+def expected_removals(rows, similarity=0.8):
     def is_linked(a, b):
-        allowed = (1 - similarity) * max(len(a[1]), len(b[1])) + 1e-9
-        near = (a[0] ^ b[0]).bit_count() <= max_bits
-        return near and (a == b or edit_distance(a[1], b[1]) <= allowed)
+        shorter, longer = sorted((len(a), len(b)))
+        allowed = (1 - similarity) * longer + 1e-9
+        # Every word that the other line lacks takes an edit.
+        if longer - shorter > allowed or len(set(a).difference(b)) > allowed:
+            return False
+        return a == b or edit_distance(a, b) <= allowed
 
     places = [
         (doc_id, line_no, words)
@@ -44,7 +39,7 @@ def expected_removals(rows, max_bits=3, similarity=0.8):
         for line_no, words in enumerate(map(words_of, text.split("\n")))
         if words
     ]
-    _, lowest = link_all([(simhash(words), words) for *_, words in places], is_linked)
+    _, lowest = link_all([words for *_, words in places], is_linked)
     return [place[:2] for n, place in enumerate(places) if lowest[n] != n]
 
 
@@ -52,34 +47,54 @@ def removals(result):
     return result.selectExpr("doc_id", "explode(removed_lines)")
 
 
-def test_fingerprints_are_weighted_simhashes(spark):
-    texts = ["Hello, hello WORLD!", "ab cd", prose(1, 300, "cc"), LONG_TEXT]
-    found = lines.fingerprint_lines(documents(spark, list(enumerate(texts))))
-    expected = [(n, simhash(words_of(text))) for n, text in enumerate(texts)]
-    assert_same_rows(found.select("document.id", "fingerprint"), expected)
+@pytest.mark.parametrize("similarity", [0.8, 0.5, 0.3])
+def test_copies_with_all_the_edits_allowed_are_found(spark, similarity):
+    rng, texts = random.Random(0), []
+    for length in [*range(1, 32), 57, 100]:
+        for kinds in ("r", "i", "d", "rid"):
+            for excess in (0, 1):
+                words = [f"w{len(texts)}x{rng.randrange(2 * length)}" for _ in range(length)]
+                texts.append(" ".join(words))
+                longer = length / similarity if kinds == "i" else length
+                edits = int((1 - similarity) * longer + 1e-9) + excess
+                # Evenly spread edits leave the fewest neighbours together.
+                for n in reversed(range(edits)):
+                    at, kind = n * length // edits, rng.choice(kinds)
+                    words[at : at + (kind != "i")] = [f"e{len(texts)}x{n}"] * (kind != "d")
+                texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = expected_removals(rows, similarity)
+    assert 100 < len(expected) < len(rows) / 2
+    result = lines.dedup_lines(documents(spark, rows), min_similarity=similarity)
+    assert_same_rows(removals(result), expected)
+
+
+def test_lines_made_of_very_few_different_words(spark):
+    rng = random.Random(0)
+    rows = [(n, " ".join(rng.choices("abcd", k=rng.randint(1, 12)))) for n in range(400)]
+    result = lines.dedup_lines(documents(spark, rows))
+    assert_same_rows(removals(result), expected_removals(rows))
 
 
-@pytest.mark.parametrize("count", [0, 10**6, 10**9, 10**12])
-@pytest.mark.parametrize("max_bits", [0, 3, 6])
-def test_near_fingerprints_share_a_bucket_at_every_size(count, max_bits):
-    masks, rng = lines.block_masks(count, max_bits), random.Random(0)
-    for _ in range(500):
-        flipped = sum(1 << bit for bit in rng.sample(range(lines.FINGERPRINT_BITS), max_bits))
-        assert any(flipped & mask == 0 for mask in masks)
+def test_near_copies_among_lines_that_quote_one_passage(spark):
+    quoting = [f"{prose(n, 5 + n % 20)} {prose('quoted', 40)}" for n in range(60)]
+    rows = list(enumerate(quoting + [edited(text, n, n % 14) for n, text in enumerate(quoting)]))
+    result = lines.dedup_lines(documents(spark, rows))
+    assert_same_rows(removals(result), expected_removals(rows))
 
 
-@pytest.mark.parametrize(("crowded", "max_bits", "similarity"), [(1_024, 3, 0.8), (5, 6, 0.96)])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, crowded, max_bits, similarity):
+@pytest.mark.parametrize(("crowded", "similarity"), [(1_024, 0.8), (5, 0.96)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, crowded, similarity):
     monkeypatch.setattr(lines, "CROWDED_BUCKET", crowded)
-    # The same words in another order have the same fingerprint, but are no near copy.
+    # The same words in another order are no near copy.
     bases = [prose(1, 50), " ".join(prose(1, 50).split()[::-1]), prose(2, 40)]
     pool = [edited(base, seed, seed % 3) for base in bases for seed in range(40)]
     pool += [prose(seed, 9) for seed in range(10, 40)] + ["", "---", "Read more", "READ  more!"] * 3
     random.Random(0).shuffle(pool)
     rows = [(n, "\n".join(pool[n::30])) for n in range(30)]
-    result = lines.dedup_lines(documents(spark, rows), max_bits, similarity)
-    expected = expected_removals(rows, max_bits, similarity)
-    assert len(expected) > len(expected_removals(rows, 0, 1.0)) + 10
+    result = lines.dedup_lines(documents(spark, rows), similarity)
+    expected = expected_removals(rows, similarity)
+    assert len(expected) > len(expected_removals(rows, 1.0)) + 10
     assert_same_rows(removals(result), expected)
     for n, text in result.select("doc_id", "text").collect():
         assert text == "\n".join(s for at, s in enumerate(pool[n::30]) if (n, at) not in expected)
