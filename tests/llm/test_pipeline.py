@@ -4,7 +4,7 @@ import numpy as np
 
 import corpus_pipeline
 from tests.compare import assert_same_rows
-from tests.llm.made_up import ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, edited, prose
 
 STORY, FOOTER = prose(20, 300), "All rights reserved by the invented press."
 ROWS = [
@@ -37,6 +37,21 @@ def test_each_stage_takes_effect(spark, tmp_path, ids_of):
         assert np.frombuffer(b"".join(piece.ids for piece in own), "<u4").tolist() == ids_of(text)
 
 
+def test_nothing_of_a_lightly_edited_copy_is_packed(spark, tmp_path, ids_of):
+    original = [prose(seed, 24) for seed in range(30, 50)]
+    copy = [edited(line, n) if n % 2 else line for n, line in enumerate(original)]
+    rows = [*ROWS, (30, "\n".join(original)), (31, "\n".join(copy))]
+    docs = documents(spark, rows)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).where("doc_id = 31").count()
+
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    pieces = packed.where("doc_id >= 30").orderBy("start").collect()
+    assert {piece.doc_id for piece in pieces} == {30}
+    ids = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    assert ids == ids_of("\n".join(original))
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
