@@ -100,6 +100,13 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, crowded, similarity):
         assert text == "\n".join(s for at, s in enumerate(pool[n::30]) if (n, at) not in expected)
 
 
+def test_one_more_word_makes_a_near_copy_of_a_long_line(spark):
+    lengths = [255, 256, 257] * 10
+    rows = [(n, f"{prose(n, length)}\n{prose(n, length + 1)}") for n, length in enumerate(lengths)]
+    result = lines.dedup_lines(documents(spark, rows))
+    assert_same_rows(removals(result), [(n, 1) for n, _ in rows])
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     more = [(10, f"{edited(LONG_TEXT, 1, 3)}\n\nits own line"), (11, prose(7, 60))]
     result = lines.dedup_lines(odd_docs.union(documents(spark, more, clashing=True)))
