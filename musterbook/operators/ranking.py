@@ -8,6 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import listed, quoted
+from musterbook.operators.joins import broadcast_if_small, enrich
+from musterbook.session import checkpoint
+
+# ``monotonically_increasing_id`` keeps the partition's number above this many bits.
+_ROW_BITS = 33
 
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,3 +54,27 @@ def number_rows(
     return sliced.join(offsets, slice_keys).selectExpr(
         *map(quoted, rows.columns), f"_before + {within_slice} AS {number}"
     )
+
+
+def rank_rows(rows: DataFrame, order: Sequence[str], group: str = "0") -> DataFrame:
+    """Add each row's gapless ``rank`` from 0 within its ``group``, and the ``group_size``.
+
+    ``order`` and ``group`` are SQL expressions of any sortable type, and nulls come first. The rows
+    are sorted into ranges of equal size, however large a group is, and each range is shifted by
+    the counts of those before it. Sorting reads ``rows`` twice, so costly ones should be stored.
+    """
+    grouped = rows.selectExpr("*", f"named_struct('key', {group}) AS _group")
+    placed = checkpoint(
+        grouped.orderBy("_group", *map(F.expr, order))
+        .selectExpr("*", "monotonically_increasing_id() AS _place")
+        .selectExpr("*", f"shiftright(_place, {_ROW_BITS}) AS _range")
+    )
+    # These windows see one row per range of a group.
+    through_range = "sum(count(*)) OVER (PARTITION BY _group ORDER BY _range)"
+    shifts = placed.groupBy("_group", "_range").agg(
+        F.expr(f"{through_range} - 1 - max(_place) AS _shift"),
+        F.expr("sum(count(*)) OVER (PARTITION BY _group) AS group_size"),
+    )
+    return enrich(placed, broadcast_if_small(shifts), ["_group", "_range"]).selectExpr(
+        *map(quoted, rows.columns), "_place + _shift AS rank", "group_size"
+    )
