@@ -8,7 +8,10 @@ from musterbook.errors import reading
 from musterbook.functions.sql import listed, literal
 from musterbook.llm import best_fit, bpe, language, lines, packing, quality, secret_scan, toxicity
 from musterbook.llm.embeddings import CosineJoin
+from musterbook.llm.filter_audit import audit_filters
 from musterbook.llm.jaccard import JaccardJoin
+from musterbook.llm.license_scan import find_licenses
+from musterbook.llm.license_texts import BASE_NAMES
 from musterbook.llm.tokens import ID_TYPE, vocabulary_file
 from musterbook.session import work_folder
 
@@ -107,6 +110,31 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or quotes, and where the four basic names stand."""
+    names = listed(literal(template.name) for template in BASE_NAMES)
+    labels = "array_join(sort_array(array_distinct({}.label)), ',')".format
+    return (
+        find_licenses(read_table(spark, data_dir))
+        .selectExpr("*", f"filter(spans, span -> span.template IN ({names})) AS basic")
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "bigint(size(basic)) AS n_base",
+            "bigint(array_min(basic.start)) AS first_word",
+            "bigint(array_max(basic.start)) AS last_word",
+            f"{labels('basic')} AS base_labels",
+            f"{labels('spans')} AS labels",
+            "score",
+        )
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source, what each of five filters removes at each step of each of their 120 orders."""
+    return audit_filters(read_table(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
 def _in_fold(remainder: int, of: int) -> str:
     """Whether a row is held out. It is null for a null id, which is not learned from either."""
     return f"crc32(string(doc_id)) % {of} = {remainder}"

@@ -1,5 +1,6 @@
-"""Groups of linked rows, found the slow and obvious way."""
+"""Linked groups, edit distances and hash trees, worked out the slow and obvious way."""
 
+import hashlib
 from itertools import combinations
 
 
@@ -16,3 +17,52 @@ def lowest_connected(count, pairs):
         if low != high:
             lowest = [low if name == high else name for name in lowest]
     return lowest
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, start=1):
+        above, row = row, [i]
+        for j, y in enumerate(b):
+            row.append(min(above[j + 1] + 1, row[j] + 1, above[j] + (x != y)))
+    return row[-1]
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(fields):
+    return sha256(*("-" if v is None else f"{len(str(v).encode())}:{v}" for v in fields))
+
+
+def hash_tree(nodes, arity):
+    """The root over ``nodes``, and each one's siblings before and after it, level by level."""
+    proofs, span = [[] for _ in nodes], 1
+    while len(nodes) > 1:
+        runs = [nodes[start : start + arity] for start in range(0, len(nodes), arity)]
+        for number, proof in enumerate(proofs):
+            run, at = divmod(number // span, arity)
+            proof.append(("".join(runs[run][:at]), "".join(runs[run][at + 1 :])))
+        nodes, span = [sha256(*run) for run in runs], span * arity
+    return nodes[0], proofs
+
+
+def manifest_of(rows, arity=2):
+    """Each row of (id, source, language, ...) with its leaf, subroot, root and proof."""
+    languages = sorted({row[2] for row in rows}, key=lambda v: (v is not None, (v or "").encode()))
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, leaf_of(row)))
+    groups = [[row for row in ordered if row[2] == language] for language in languages]
+    trees = [hash_tree(list(map(leaf_of, group)), arity) for group in groups]
+    root, upper_proofs = hash_tree([subroot for subroot, _ in trees], arity)
+    return [
+        (row, leaf_of(row), subroot, root, proof + upper)
+        for group, (subroot, proofs), upper in zip(groups, trees, upper_proofs)
+        for row, proof in zip(group, proofs)
+    ]
+
+
+def fold(leaf, proof):
+    for before, after in proof:
+        leaf = sha256(before, leaf, after)
+    return leaf

@@ -10,7 +10,8 @@ SYLLABLES = {
 
 # Names that the operators use inside their plans or for their results.
 CLASHING_NAMES = """row document node content lines removed rewritten count first words ids score
-    spans votes quality toxic draw part start length n_lines""".split() + ["a.b `c`"]
+    spans votes quality toxic draw part start length n_lines at gram label number mask good step
+    leaf tree digest item rank root proof""".split() + ["a.b `c`"]
 
 
 def prose(seed, words, language="aa"):
