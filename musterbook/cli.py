@@ -15,6 +15,7 @@ from musterbook.jobs import audit, exports, incremental, ingest, requests, revie
 from musterbook.period import Period
 from musterbook.session import build_session
 from musterbook.sinks.tables import GrowingTable, Table
+from musterbook.sinks.workbooks import MAX_SHEET_ROWS
 from musterbook.sources.layouts import LAYOUTS
 from musterbook.streaming import attendance, intake, ledger
 from musterbook.streaming.runner import read_stream
@@ -24,7 +25,8 @@ Arguments = argparse.Namespace
 EXPORTS = {
     "csv": exports.export_csv,
     "workbooks": exports.export_workbooks,
-    "local-workbooks": exports.export_local_workbooks,
+    "office-workbooks": exports.export_for_offices,
+    "local-workbooks": exports.export_consolidated,
 }
 
 # Each stream's job and the inputs that it reads as streams.
@@ -80,8 +82,9 @@ def _refresh(inputs: Inputs, arguments: Arguments) -> None:
 
 def _export(inputs: Inputs, arguments: Arguments) -> None:
     """Publish a stored report as CSV or workbooks."""
-    for name in arguments.export:
-        EXPORTS[name](audit.open_report(inputs.spark, arguments.output).read(), arguments.output)
+    for export in map(EXPORTS.get, arguments.export):
+        options = [arguments.workbook_findings] if export is exports.export_consolidated else []
+        export(audit.open_report(inputs.spark, arguments.output).read(), arguments.output, *options)
 
 
 def _rejects(inputs: Inputs, arguments: Arguments) -> None:
@@ -168,6 +171,13 @@ def build_parser() -> argparse.ArgumentParser:
         if period:
             options.add_argument("--start", help="first day of the period, as dd/MM/yyyy")
             options.add_argument("--end", help="last day of the period, as dd/MM/yyyy")
+        if job in (_audit, _audit_files, _audit_store, _export):
+            options.add_argument(
+                "--workbook-findings",
+                type=int,
+                default=MAX_SHEET_ROWS,
+                help="findings after which the consolidated workbook is continued in another",
+            )
         if job is not _query:
             located = options.add_argument_group("inputs that do not lie in --data")
             for source in (*LAYOUTS, *DELIVERIES):

@@ -61,3 +61,9 @@ _SCHOOL_HEADERS = {
     "leave_type": LEAVE_HEADER,
 }
 LOCAL_HEADERS = {"school": _SCHOOL_HEADERS, "admin": {**_SCHOOL_HEADERS, "unit": "SETOR"}}
+
+# Once its leaves are marked, a sheet has all headers but the new one in capitals.
+ANNOTATED_HEADERS = {
+    kind: {name: title.upper() for name, title in titles.items()} | {"leave_type": LEAVE_HEADER}
+    for kind, titles in LOCAL_HEADERS.items()
+}

@@ -1,4 +1,4 @@
-"""Hand the report to people: as CSV folders, and as styled workbooks for the regional offices."""
+"""Hand the report to people: as CSV, as one consolidated workbook, or as workbooks by region."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.conventions import LOCAL_HEADERS
+from musterbook.conventions import ANNOTATED_HEADERS, LOCAL_HEADERS
 from musterbook.functions.headers import index_of
 from musterbook.functions.sql import literal
 from musterbook.inputs import Inputs
@@ -15,7 +15,7 @@ from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.report import audit
 from musterbook.session import work_folder
 from musterbook.sinks.csv_export import CsvExport
-from musterbook.sinks.workbooks import WorkbookExport
+from musterbook.sinks.workbooks import MAX_SHEET_ROWS, ConsolidatedExport, WorkbookExport
 
 
 def export_csv(report: DataFrame, output: str) -> DataFrame:
@@ -32,12 +32,29 @@ def export_workbooks(report: DataFrame, output: str) -> DataFrame:
     return count_workbooks(export.read())
 
 
-def export_local_workbooks(report: DataFrame, output: str) -> WorkbookExport:
-    """Publish ``report`` in ``<output>/local_workbooks``, under the offices' own headers.
+def export_consolidated(
+    report: DataFrame, output: str, max_findings: int = MAX_SHEET_ROWS
+) -> DataFrame:
+    """Publish ``report`` as the consolidated workbook in ``<output>/local_workbooks``.
+
+    Returns what the files hold: each finding's cells, after its ``workbook_no``, ``sheet_no``,
+    ``sheet_name`` and that sheet's ``headers``. Empty text comes back as null.
+    """
+    export = ConsolidatedExport(report.sparkSession, f"{output}/local_workbooks")
+    export.replace(report, ANNOTATED_HEADERS, max_findings)
+    shown = [(name, kind) for name, kind in report.dtypes if name in ANNOTATED_HEADERS["school"]]
+    values = (f"CAST(get(cells, {at}) AS {kind}) {name}" for at, (name, kind) in enumerate(shown))
+    sheet = ["workbook_no", "sheet_no", "sheet_name"]
+    rows = export.read().selectExpr(*sheet, "array_join(header, ';') AS headers", "inline(rows)")
+    return rows.selectExpr(*sheet, "headers", *values)
+
+
+def export_for_offices(report: DataFrame, output: str) -> WorkbookExport:
+    """Publish ``report`` by region in ``<output>/office_workbooks``, under the offices' headers.
 
     These have the layout of hand-kept workbooks, so the review job can annotate them again later.
     """
-    export = WorkbookExport(report.sparkSession, f"{output}/local_workbooks")
+    export = WorkbookExport(report.sparkSession, f"{output}/office_workbooks")
     export.replace(report, LOCAL_HEADERS)
     return export
 
@@ -49,11 +66,10 @@ def count_workbooks(sheets: DataFrame, titles: Mapping[str, str] | None = None)
     """
     names = ("region", "absence_date", "leave_type")
     places = (f"{index_of('header', literal(titles[n] if titles else n))} AS {n}_at" for n in names)
-    rows = "IF(error IS NULL, rows, raise_error(file_name || ' is unreadable: ' || error))"
     kind = "substring_index(substring_index(file_name, '/', -1), '-', 1) AS kind"
     return (
         sheets.selectExpr("*", kind, *places)
-        .selectExpr("*", f"inline({rows})")
+        .selectExpr("*", "inline(rows)")
         .selectExpr("file_name", "sheet_name", "kind", *(f"get(cells, {n}_at) {n}" for n in names))
         .groupBy(F.expr("coalesce(region, '') AS region"), "kind", "sheet_name")
         .agg(
@@ -73,6 +89,17 @@ def export_report_csv(
     return export_csv(audit(Inputs(spark, data_dir), period), work_folder(spark, "export"))
 
 
+def export_local_workbooks(
+    spark: SparkSession,
+    data_dir: str,
+    period: Period = SCHOOL_YEAR,
+    max_findings: int = MAX_SHEET_ROWS,
+) -> DataFrame:
+    """The audit's final product, the consolidated workbook, as its findings read back."""
+    report = audit(Inputs(spark, data_dir), period)
+    return export_consolidated(report, work_folder(spark, "export"), max_findings)
+
+
 def export_region_workbooks(
     spark: SparkSession, data_dir: str, period: Period = SCHOOL_YEAR
 ) -> DataFrame:
@@ -85,5 +112,5 @@ def export_office_workbooks(
 ) -> DataFrame:
     """What each office receives under its own headers, counted from the written workbooks."""
     report = audit(Inputs(spark, data_dir), period)
-    export = export_local_workbooks(report, work_folder(spark, "export"))
+    export = export_for_offices(report, work_folder(spark, "export"))
     return count_workbooks(export.read(), LOCAL_HEADERS["school"])

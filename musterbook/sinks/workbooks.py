@@ -1,4 +1,4 @@
-"""Styled workbooks: the report with one folder per region, or whole workbooks sheet by sheet.
+"""Styled workbooks: the report consolidated or by region, or whole workbooks sheet by sheet.
 
 Spark orders the rows and renders their markup; Python only compresses it into files.
 """
@@ -7,20 +7,21 @@ from __future__ import annotations
 
 import itertools
 import posixpath
-import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from musterbook.errors import InputError
+from musterbook.filesystems import arrow_location
 from musterbook.functions.sql import listed, literal, text_array
 from musterbook.operators.joins import broadcast_if_small, enrich
 from musterbook.operators.profile import display_width, longest_value
+from musterbook.operators.ranking import rank_rows
 from musterbook.session import cached
 from musterbook.sinks import xlsx
 from musterbook.sinks.versions import VersionedFolder
@@ -31,6 +32,7 @@ MAX_SHEET_ROWS = 1_048_575
 MAX_COLUMN_WIDTH = 255
 MAX_EXACT_NUMBER = 10**15 - 1
 _FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x08\x0B\x0C\x0E-\x1F]"
+_SHEET_NAME = f"regexp_replace(section, r'{_FORBIDDEN_IN_SHEET_NAMES}', '_') AS sheet_name"
 
 ROWS_PER_PART = 50_000
 
@@ -42,19 +44,66 @@ Headers = Mapping[str, Mapping[str, str]]
 
 class _Workbooks(VersionedFolder):
     def read(self) -> DataFrame:
-        """The sheet chunks of the published workbooks; ``file_name`` is each one's full path."""
+        """The sheet chunks of the published workbooks; ``file_name`` is each one's full path.
+
+        A workbook that cannot be read back stops the job that reads it.
+        """
         self.require()
         reader = self.spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.xlsx")
         files = reader.load(self.locations(self.entries), "binaryFile")
         return read_sheet_chunks(
             files.selectExpr("xxhash64(path) AS file_id", "path AS file_name", "content")
-        )
+        ).where("IF(error IS NULL, true, raise_error(file_name || ' is unreadable: ' || error))")
 
-    def _write(self, rendered: DataFrame) -> None:
+    def _write(self, rendered: DataFrame, mend_names: bool = False) -> None:
         """Publish ordered rows of ``markup``, the first of each sheet saying what it ``opens``."""
         draft = self.draft()
-        written = rendered.mapInArrow(_workbook_writer(self.make_folder(draft)), "path STRING")
-        self.publish(draft, workbooks=written.count())
+        writer = _workbook_writer(self.make_folder(draft), mend_names)
+        self.publish(draft, workbooks=rendered.mapInArrow(writer, "path STRING").count())
+
+
+class ConsolidatedExport(_Workbooks):
+    """The report as one workbook, with a sheet per region and kind: by region, schools first.
+
+    A workbook is one file and so the work of one task. To bound that task, the sorted report is cut
+    wherever a workbook is full, and ``audit-00002.xlsx`` carries on where ``audit-00001.xlsx`` ends.
+    """
+
+    def replace(
+        self, report: DataFrame, headers: Headers, max_findings: int = MAX_SHEET_ROWS
+    ) -> None:
+        """Publish ``report`` in workbooks of ``max_findings`` each, the last one perhaps fewer."""
+        if not 0 < max_findings <= MAX_SHEET_ROWS:
+            raise InputError(f"a workbook can hold from 1 to {MAX_SHEET_ROWS} findings")
+        columns, titles = _shown_columns(report, headers)
+        reading_order = ["region", "kind != 'school'", *(n for n in columns if n not in _GROUP)]
+        with cached(report):
+            rows = rank_rows(report, reading_order)
+        rows = rows.selectExpr("*", f"rank DIV {max_findings} + 1 AS workbook_no")
+
+        sheet = ["workbook_no", *_GROUP]
+        lengths = (longest_value(report.schema[name]) for name in columns)
+        layout = f"""struct(format_string('audit-%05d.xlsx', workbook_no) AS path,
+            {_SHEET_NAME}, {titles} AS titles, {_widths(lengths, titles)} AS widths)"""
+        sheets = rows.groupBy(*sheet, "section").agg(
+            F.expr("min(rank) AS first_rank"), F.expr(f"{layout} AS layout")
+        )
+        placed = (
+            enrich(rows, broadcast_if_small(sheets.drop("section")), sheet)
+            .selectExpr(
+                *("workbook_no", "rank", *columns),
+                "rank - first_rank + 2 AS row_no",
+                "IF(rank = first_rank, layout, NULL) AS opens",
+            )
+            .repartition("workbook_no")
+            .sortWithinPartitions("rank")
+        )
+        self._write(_add_markup(placed, columns).select("opens", "markup"), mend_names=True)
+
+    def read(self) -> DataFrame:
+        """The sheet chunks, each with its ``workbook_no``."""
+        number = r"int(regexp_extract(file_name, r'(\d+)\.xlsx\z'))"
+        return super().read().selectExpr("*", f"{number} AS workbook_no")
 
 
 class WorkbookExport(_Workbooks):
@@ -126,6 +175,11 @@ class SheetExport(_Workbooks):
         )
         self._write(rendered.select("opens", "markup"))
 
+    def read(self) -> DataFrame:
+        """The sheet chunks, each under the ``file_id`` that its workbook was written for."""
+        file_id = r"bigint(regexp_extract(file_name, r'/(-?\d+)[^/]*\z'))"
+        return super().read().withColumn("file_id", F.expr(file_id))
+
 
 def _shown_columns(report: DataFrame, headers: Headers | None) -> tuple[dict[str, str], str]:
     """The columns to write with their types, and a SQL array of their headers."""
@@ -142,24 +196,26 @@ def _shown_columns(report: DataFrame, headers: Headers | None) -> tuple[dict[str
 
 def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows: int) -> DataFrame:
     """Per region and kind: ``parts``, ``sheet_name``, ``titles`` and its section's ``widths``."""
-
-    def width(index: int, name: str) -> str:
-        in_section = f"max({longest_value(report.schema[name])}) OVER (PARTITION BY section)"
-        length = f"greatest({in_section}, length(get({titles}, {index})))"
-        return f"least({display_width(length)}, {MAX_COLUMN_WIDTH})"
-
+    in_section = "max({}) OVER (PARTITION BY section)".format
+    lengths = (in_section(longest_value(report.schema[name])) for name in columns)
     return (
         report.groupBy(*_GROUP, "section")
         .agg(
             F.expr(f"ceil(count(*) / {part_rows}) AS parts"),
-            F.expr(f"regexp_replace(section, r'{_FORBIDDEN_IN_SHEET_NAMES}', '_') AS sheet_name"),
+            F.expr(_SHEET_NAME),
             F.expr(f"{titles} AS titles"),
-            F.expr(f"array({listed(itertools.starmap(width, enumerate(columns)))}) AS widths"),
+            F.expr(f"{_widths(lengths, titles)} AS widths"),
         )
         .selectExpr("monotonically_increasing_id() AS group_no", "* EXCEPT (section)")
     )
 
 
+def _widths(lengths: Iterable[str], titles: str) -> str:
+    """A SQL array of column widths, from their longest values and the SQL array of ``titles``."""
+    longest = (f"greatest({length}, length(get({titles}, {n})))" for n, length in enumerate(lengths))
+    return f"array({listed(f'least({display_width(n)}, {MAX_COLUMN_WIDTH})' for n in longest)})"
+
+
 def _add_markup(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the ``markup`` of each finding's sheet row ``row_no``."""
     cells = []
@@ -219,7 +275,7 @@ def _cell(value: str, sql_type: str) -> str:
     return as_text(f"IF({value} RLIKE '[&<>_]', {escaped}, string({value}))")
 
 
-def _workbook_writer(folder_uri: str) -> Callable[..., Iterator]:
+def _workbook_writer(folder_uri: str, mend_names: bool) -> Callable[..., Iterator]:
     """A task function that writes runs of rows as workbooks, and yields a row for each of those."""
 
     def sheets(pieces: Iterator[tuple]) -> Iterator[xlsx.Sheet]:
@@ -228,14 +284,14 @@ def _workbook_writer(folder_uri: str) -> Callable[..., Iterator]:
             yield xlsx.Sheet(*layout, map(itemgetter(2), own))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder_uri))
+        files, root = arrow_location(folder_uri)
         for path, pieces in itertools.groupby(_pieces(batches), lambda piece: piece[1]["path"]):
             folder = posixpath.dirname(f"{root}/{path}")
             files.create_dir(folder)
             # A retried or speculative task writes the same file, so only whole ones get the name.
             attempt = f"{folder}/.{uuid.uuid4().hex}"
             with files.open_output_stream(attempt) as target:
-                xlsx.write_workbook(target, sheets(pieces))
+                xlsx.write_workbook(target, sheets(pieces), mend_names)
             files.move(attempt, f"{root}/{path}")
             yield pa.record_batch({"path": [path]})
 

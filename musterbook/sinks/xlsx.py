@@ -17,6 +17,10 @@ STRIPE_FILL = "BEEBDA"
 
 DATE_FORMAT = "DD/MM/YYYY"
 
+# A tab's name has at most this many UTF-16 units, and spreadsheet programs keep one to themselves.
+TAB_NAME_UNITS = 31
+RESERVED_TAB_NAME = "history"
+
 # Positions in the style sheet below. The style after each of the last two is its striped twin.
 HEADER_STYLE = 1
 VALUE_STYLE = 2
@@ -97,17 +101,49 @@ def column_letters(index: int) -> str:
     return (column_letters(index // 26 - 1) if index >= 26 else "") + chr(ord("A") + index % 26)
 
 
-def write_workbook(target: BinaryIO, sheets: Iterable[Sheet]) -> None:
-    """Stream ``sheets`` into a workbook, each with its first row frozen."""
-    tabs = []
+def distinct_tab_names(wanted: Sequence[str]) -> list[str]:
+    """Valid names that differ whatever their case, for tabs without forbidden signs.
+
+    A tab keeps its name if that is valid and no earlier tab has it. Any other gets a numbered one
+    such as ``NAME (2)``, which never takes away the name that a later tab wants.
+    """
+
+    def folded(name: str) -> str:
+        return name.upper().casefold()
+
+    def cut(name: str, units: int) -> str:
+        return name.encode("utf-16-le")[: 2 * units].decode("utf-16-le", "ignore").strip("'")
+
+    names, taken, spoken_for = [], {"", RESERVED_TAB_NAME}, set(map(folded, wanted))
+    for name in wanted:
+        if folded(name) in taken or name != cut(name, TAB_NAME_UNITS):
+            suffixes = (f" ({number})" for number in itertools.count(2))
+            offers = (cut(name, TAB_NAME_UNITS - len(end)) + end for end in suffixes)
+            name = next(offer for offer in offers if folded(offer) not in taken | spoken_for)
+        taken.add(folded(name))
+        names.append(name)
+    return names
+
+
+def write_workbook(target: BinaryIO, sheets: Iterable[Sheet], mend_names: bool = False) -> None:
+    """Stream ``sheets`` into a workbook, each with its first row frozen.
+
+    With ``mend_names`` the tabs get :func:`distinct_tab_names`.
+    """
+    names, parts = [], []
     with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
         for number, sheet in enumerate(sheets, start=1):
-            part = f"worksheets/sheet{number}.xml"
-            tabs.append({"number": number, "name": quoteattr(sheet.name), "part": part})
+            names.append(sheet.name)
+            parts.append(part := f"worksheets/sheet{number}.xml")
             texts = itertools.chain([_opening(sheet)], sheet.markup, ["</sheetData></worksheet>"])
             with archive.open(f"xl/{part}", "w") as stream:
                 for text in texts:
                     stream.write(_UNSAFE.sub(lambda sign: f"_x{ord(sign[0]):04X}_", text).encode())
+        names = distinct_tab_names(names) if mend_names else names
+        tabs = [
+            {"number": number, "name": quoteattr(name), "part": part}
+            for number, (name, part) in enumerate(zip(names, parts), start=1)
+        ]
         for name, frame, entry in (
             ("[Content_Types].xml", _CONTENT_TYPES, _SHEET_TYPE),
             ("xl/_rels/workbook.xml.rels", _WORKBOOK_LINKS, _SHEET_LINK),

@@ -13,7 +13,7 @@ from musterbook.conventions import CONTRACT_DAY, FULL_DAY_POSTING, PART_DAY_POST
 from musterbook.errors import InputError
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import open_report, run_annotate, run_audit, run_reconcile, run_rejects
-from musterbook.jobs.exports import export_local_workbooks
+from musterbook.jobs.exports import export_for_offices
 from musterbook.jobs.review import run_review
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.report import audit, reconcile
@@ -246,7 +246,7 @@ def test_the_audit_does_not_checkpoint_a_csv_ledger(example, exported_files, exe
 
 
 def test_local_workbooks_of_stage_one_can_be_annotated_as_workbooks(example, output):
-    export = export_local_workbooks(reconcile(example, PERIOD), output)
+    export = export_for_offices(reconcile(example, PERIOD), output)
     sheets = run_review(example.replacing(review_books=export.path), output)
     assert_same_rows(
         sheets.where("row_no > 1").select("sheet_name", *CONTRACT_DAY, "leave_type"),
