@@ -6,7 +6,9 @@ other sheet, such as notes, passes through untouched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.conventions import CONTRACT_DAY, LEAVE_HEADER
@@ -20,12 +22,16 @@ from musterbook.sinks.tables import Table
 from musterbook.sinks.workbooks import SheetExport
 from musterbook.sources.workbooks import read_sheet_chunks
 
+log = logging.getLogger(__name__)
+
 # Headers of a review sheet, once stripped and upper-cased. The date column goes by several names.
 EMPLOYEE_HEADER = "MATRICULA"
 CONTRACT_HEADER = "VINCULO"
 DATE_HEADER_TOKENS = ("DATA", "FREQ")
 
 _SHEET = ["file_id", "sheet_no", "sheet_name"]
+# The rows of a chunk, led by the header if it is its sheet's first.
+_ALL_ROWS = "IF(opens_sheet, array(struct(1 AS row_no, header AS cells)), array()) || rows"
 
 
 def open_sheets(books: DataFrame) -> DataFrame:
@@ -70,11 +76,10 @@ def annotate_sheets(sheets: DataFrame, leaves: DataFrame) -> DataFrame:
     On a checked sheet, earlier leave columns are removed from the cells and a new one is put after
     the last header.
     """
-    header_row = "IF(opens_sheet, array(struct(1 AS row_no, header AS cells)), array())"
     rows = (
         sheets.where("error IS NULL")
         .selectExpr("*", f"transform(names, name -> name = upper('{LEAVE_HEADER}')) AS outdated")
-        .selectExpr("*", f"inline(concat({header_row}, rows))")
+        .selectExpr("*", f"inline({_ALL_ROWS})")
         .selectExpr(
             *_SHEET,
             "file_name",
@@ -121,24 +126,67 @@ def run_review(inputs: Inputs, output: str) -> DataFrame:
     return table.read()
 
 
+def retype_sheets(rows: DataFrame) -> DataFrame:
+    """The annotated ``rows``, with the ``cells`` of checked sheets as the offices get them back.
+
+    Headers are stripped and in capitals. The two ids and the day stand as they were read, so an
+    unreadable id is 0 and an unreadable day is empty. The leave column moves behind the last column
+    that any row of the sheet still uses. Annotating and retyping the result changes nothing.
+    """
+    # The file format bounds a sheet, and the same task goes on to write its workbook.
+    sheet = "OVER (PARTITION BY file_id, sheet_no)"
+    places = f"""struct(
+        {index_of("cells", literal(EMPLOYEE_HEADER))} AS employee,
+        {index_of("cells", literal(CONTRACT_HEADER))} AS contract,
+        {index_of("cells", find_name("cells", DATE_HEADER_TOKENS))} AS day,
+        size(cells) - 1 AS leave)"""
+    value = """CASE
+        WHEN row_no = 1 THEN nullif(cell, '')
+        WHEN at = places.employee THEN string(employee_id)
+        WHEN at = places.contract THEN string(contract_id)
+        WHEN at = places.day THEN string(absence_date)
+        ELSE cell
+    END"""
+    typed = f"filter(transform(cells, (cell, at) -> {value}), (cell, at) -> at != places.leave)"
+    used = "array_max(transform(cells, (cell, at) -> IF(cell IS NULL, 0, at + 1)))"
+    leave = f"IF(row_no = 1, {literal(LEAVE_HEADER)}, leave_type)"
+
+    def on_checked(cells: str, condition: str = "true") -> Column:
+        return F.expr(f"IF(checked AND {condition}, {cells}, cells)")
+
+    return (
+        rows.repartition("file_id")
+        .withColumn("cells", on_checked(clean_header("cells", upper=True), "row_no = 1"))
+        .selectExpr("*", f"max(IF(row_no = 1, {places}, NULL)) {sheet} AS places")
+        .withColumn("cells", on_checked(typed))
+        .selectExpr("*", f"max({used}) {sheet} AS width")
+        .withColumn("cells", on_checked(f"array_insert(slice(cells, 1, width), width + 1, {leave})"))
+        .drop("places", "width")
+    )
+
+
 def write_books(sheets: DataFrame, output: str) -> DataFrame:
     """Hand the annotated ``sheets`` back in ``<output>/reviewed_books``, a workbook for each given.
 
-    Returns what the written files hold: per sheet, its rows, leave columns and marked rows.
+    Logs how many rows have a leave type, and returns the non-empty cells that the written files
+    hold. A sheet without any stands as one row, whose ``row_no`` and ``column_no`` are 0.
     """
     books = SheetExport(sheets.sparkSession, f"{output}/reviewed_books")
-    books.replace(sheets)
-    header = literal(LEAVE_HEADER)
-    marked = f"size(filter(rows, row -> get(row.cells, {index_of('header', header)}) IS NOT NULL))"
+    with cached(retype_sheets(sheets)) as retyped:
+        books.replace(retyped)
+    marked = sheets.where("leave_type IS NOT NULL").count()
+    log.info("%d workbooks, %d rows with a leave type", books.notes["workbooks"], marked)
+    is_empty = "size(header) + size(rows) = 0"
+    no_cell = "array(struct(0 AS row_no, array(string(NULL)) AS cells))"
     return (
         books.read()
-        .groupBy(
-            F.expr("substring_index(file_name, '/', -1) AS workbook"),
-            "sheet_no",
-            "sheet_name",
-            F.expr(f"size(filter(header, name -> name = {header})) AS leave_columns"),
+        .selectExpr(*_SHEET, f"inline(IF({is_empty}, {no_cell}, {_ALL_ROWS}))")
+        .selectExpr("*", "posexplode(cells) AS (at, cell_text)")
+        .where("cell_text IS NOT NULL OR row_no = 0")
+        .selectExpr(
+            *("file_id", "sheet_no", "row_no", "IF(row_no = 0, 0, at + 1) AS column_no"),
+            *("sheet_name", "cell_text"),
         )
-        .agg(F.expr("sum(size(rows)) AS row_count"), F.expr(f"sum({marked}) AS marked_rows"))
     )
 
 
@@ -154,6 +202,6 @@ def annotate_review_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_review_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sheets that the offices get back, counted from their annotated workbooks."""
+    """Every cell of the annotated workbooks that the offices get back."""
     output = work_folder(spark, "review")
     return write_books(run_review(Inputs(spark, data_dir), output), output)

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from datetime import date
 from pathlib import Path
+from zipfile import ZipFile
 
 import pytest
 
@@ -11,6 +12,7 @@ from musterbook.inputs import Inputs
 from musterbook.jobs import ingest, review
 from musterbook.jobs.audit import absence_audit
 from musterbook.sinks.tables import Table
+from musterbook.sinks.xlsx import DATE_STYLE
 from musterbook.sources.layouts import ATTENDANCE
 from musterbook.sources.xlsx import read_sheets
 from musterbook.streaming.intake import stream_workbook_intake
@@ -192,27 +194,99 @@ def test_review_replaces_leave_columns_only_on_checked_sheets(spark, tmp_path, o
     )
 
 
-def test_reviewed_workbooks_come_back_whole_with_one_header_a_sheet(spark, tmp_path, output):
+def review_and_write(spark, folder, output, books, leaves=()):
+    tables = made_up.write_tables(folder, {"review_books": books, "leaves": leaves})
+    return review.write_books(review.run_review(Inputs(spark, tables), output), output)
+
+
+def written_sheets(path):
+    return {name: dict(rows) for name, rows in read_sheets(path.read_bytes())}
+
+
+HOLIDAYS = [(1, "7", "1", "FÉRIAS", "01/10/2023", "10/10/2023")]
+
+
+def test_reviewed_workbooks_come_back_whole_with_one_header_a_sheet(spark, tmp_path, output, caplog):
     header = ["Matricula", "VINCULO", "Data Freq"]
     absences = [["007", 1, date(2023, 10, 10 + n % 2)] for n in range(12_000)]
+    # The sheet is read in chunks, and only the last one reaches beyond the header.
+    absences[-1] += [None, "far right"]
     notes = [[" _x005F_x0041_ ", None, "Licença"], [], [*map(str, range(40)), "<&>\r", 1.5, "-0"]]
     book = made_up.workbook({"z & notas": notes, "Faltas": [header, *absences], "Vazia": []})
-    tables = {
-        "review_books": made_up.deliveries(book, book[:200], book),
-        "leaves": [(1, "7", "1", "FÉRIAS", "01/10/2023", "10/10/2023")],
-    }
-    sheets = review.run_review(Inputs(spark, made_up.write_tables(tmp_path, tables)), output)
-    assert sheets.where("row_no = 1").count() == 6
-    counts = review.write_books(sheets, output).where("sheet_name = 'Faltas'").drop("workbook")
-    assert_same_rows(counts, [(2, "Faltas", 1, 12_000, 6_000)] * 2)
-
-    expected = sheets_of(book)
-    for row_no, cells in expected[1][1].items():
-        if row_no == 1 or cells[2] == "2023-10-10":
-            cells[3] = "Licença" if row_no == 1 else "FÉRIAS"
+    with caplog.at_level("INFO", "musterbook"):
+        books = made_up.deliveries(book, book[:200], book)
+        cells = review_and_write(spark, tmp_path, output, books, HOLIDAYS)
+    assert "2 workbooks, 12000 rows with a leave type" in caplog.text
+    assert_same_rows(cells.where("sheet_no = 3"), [(n, 3, 0, 0, "Vazia", None) for n in (1, 3)])
+
     first, second = sorted(Path(output, "reviewed_books").glob("*.xlsx"))
     assert (first.name[:6], second.name[:6]) == ("000001", "000003")
-    written = [(name, list(rows)) for name, rows in read_sheets(first.read_bytes())]
-    given = [(name, list(rows)) for name, rows in read_sheets(book)]
-    assert written[::2] == given[::2]
-    assert sheets_of(second.read_bytes())[1] == expected[1]
+    expected = {name: dict(rows) for name, rows in read_sheets(book)}
+    for row in expected["Faltas"].values():
+        row[0] = "7"
+        row += [None, None, "FÉRIAS"] * (row[2] == "2023-10-10")
+    expected["Faltas"][1] = ["MATRICULA", "VINCULO", "DATA FREQ", None, None, "Licença"]
+    assert list(written_sheets(second).items()) == list(expected.items())
+
+
+def test_checked_sheets_are_retyped_and_a_second_pass_changes_no_cell(spark, tmp_path, output):
+    header = [" licença", "Matricula\xa0", "VINCULO", "freq. data", "LICENÇA", "Data Freq", " "]
+    book = made_up.workbook(
+        {
+            "Faltas": [
+                header,
+                ["ver", "7.0", " 01", "9/10/2023 8:00", "?", "9/10/2023"],
+                [],
+                [None, f"00{2**53 + 1}", "x", "31/02/2023"],
+                ["only a reminder"],
+            ],
+            "Só cabeçalho": [["vinculo", "matricula", "datafreq", "Licença"]],
+            "Sem vínculo": [["matricula ", "DataFreq", "Licença"], ["007", "9/10/2023", "ver"]],
+        }
+    )
+    cells = review_and_write(spark, tmp_path, output, made_up.deliveries(book), HOLIDAYS).collect()
+    (path,) = Path(output, "reviewed_books").glob("*.xlsx")
+    assert written_sheets(path) == {
+        "Faltas": {
+            1: ["MATRICULA", "VINCULO", "FREQ. DATA", "DATA FREQ", "Licença"],
+            2: ["7", "1", "2023-10-09", "9/10/2023", "FÉRIAS"],
+            4: [str(2**53 + 1), "0"],
+            5: ["0", "0"],
+        },
+        "Só cabeçalho": {1: ["VINCULO", "MATRICULA", "DATAFREQ", "Licença"]},
+        "Sem vínculo": {1: ["matricula ", "DataFreq", "Licença"], 2: ["007", "9/10/2023", "ver"]},
+    }
+    with ZipFile(path) as archive:
+        markup = archive.read("xl/worksheets/sheet1.xml").decode()
+    assert f'<c r="C2" s="{DATE_STYLE}"><v>45208</v>' in markup and "<v>7</v>" in markup
+
+    again = [(1, "renamed", made_up.ARRIVAL, path.read_bytes())]
+    assert_same_rows(review_and_write(spark, tmp_path / "again", output, again, HOLIDAYS), cells)
+    assert [p.name for p in path.parent.glob("*.xlsx")] == ["000001-renamed.xlsx"]
+
+
+def test_export_review_books(spark, data_dir):
+    typed = {row[:3]: row for row in review.annotate_review_books(spark, data_dir).collect()}
+    given = {b["file_id"]: sheets_of(b["content"]) for b in read_table(data_dir, "review_books")}
+    expected = []
+    for (file_id, sheet_no, name), headers, rows, places in review_sheets(data_dir):
+        sheet = given[file_id][sheet_no - 1][1]
+        if None not in places:
+            for row_no, cells in rows.items():
+                values = typed[file_id, sheet_no, row_no][4:7]
+                cells.update(zip(places, ("" if v is None else str(v) for v in values)))
+            gone = [at for at, title in headers.items() if title == "LICENÇA"]
+            sheet = {
+                row_no: {
+                    at - sum(other < at for other in gone): text
+                    for at, text in cells.items()
+                    if text and at not in gone
+                }
+                for row_no, cells in {1: headers, **rows}.items()
+            }
+            last = max(map(max, sheet.values()))
+            for n, cells in sheet.items():
+                cells[last + 1] = typed[file_id, sheet_no, n].leave_type if n > 1 else "Licença"
+        filled = [(n, at + 1, text) for n, row in sheet.items() for at, text in row.items() if text]
+        expected += [(file_id, sheet_no, *at, name, text) for *at, text in filled or [(0, 0, None)]]
+    assert_same_rows(review.export_review_books(spark, data_dir), expected)
