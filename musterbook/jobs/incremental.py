@@ -29,45 +29,35 @@ DELIVERY_CUTOFFS = (date(2024, 7, 1), INTERIM_AUDIT)
 def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
     """Merge the raw ``ledger`` rows of one named delivery into ``<output>/posted_absences``.
 
-    The table has each posted day's first posting, number of postings and latest arrival. Postings
-    without a readable day go to ``<output>/undated_postings``. Both tables record the deliveries
-    they hold along with the rows, so merging one again changes nothing.
+    The table has each posted day's first posting, number of postings and latest arrival. Only the
+    months that the delivery touches are read and rewritten. Postings without a readable day go to
+    ``<output>/undated_postings``. Both tables record the deliveries they hold along with the rows,
+    so merging one again changes nothing.
     """
     require_columns(ledger, ["loaded_at"], "ledger")
     spark, postings = ledger.sparkSession, type_postings(ledger)
-    posted = KeyedTable(spark, f"{output}/posted_absences", CONTRACT_DAY)
+    posted = KeyedTable.by_month(spark, f"{output}/posted_absences", CONTRACT_DAY)
     quarantine = GrowingTable(spark, f"{output}/undated_postings")
 
     def merge() -> None:
         held = posted.notes.get("deliveries", [])
         if delivery not in held:
-            posted.upsert(_merged_days(postings, posted), deliveries=[*held, delivery])
+            rows = dated(postings).selectExpr("*", "1L AS postings", "loaded_at AS last_loaded_at")
+            posted.merge(_sum_up_days(rows), _sum_up_days, deliveries=[*held, delivery])
 
-    def set_aside() -> None:
-        held = quarantine.notes.get("deliveries", [])
-        if delivery not in held:
-            undated = postings.where("absence_date IS NULL")
-            as_delivered = undated.selectExpr(*map(quoted, ledger.columns))
-            quarantine.append(as_delivered, deliveries=[*held, delivery])
-
-    concurrently(spark, merge, set_aside)
+    undated = postings.where("absence_date IS NULL").selectExpr(*map(quoted, ledger.columns))
+    concurrently(spark, merge, lambda: quarantine.append(undated, delivery))
     return posted
 
 
-def _merged_days(postings: DataFrame, posted: KeyedTable) -> DataFrame:
-    """The new row of every day that ``postings`` touch."""
-    first = "struct(line_no, entry_type, quantity)"
-    days = by_day(
-        dated(postings), f"min({first}) AS first", "count(*) AS n", "max(loaded_at) AS last"
-    )
-    if posted.exists:
-        days = days.join(never_broadcast(posted.read()), CONTRACT_DAY, "left").selectExpr(
-            *CONTRACT_DAY,
-            f"IF(line_no < first.line_no, {first}, first) AS first",
-            "n + coalesce(postings, 0) AS n",
-            "greatest(last, last_loaded_at) AS last",
-        )
-    return days.selectExpr(*CONTRACT_DAY, "first.*", "n AS postings", "last AS last_loaded_at")
+def _sum_up_days(rows: DataFrame) -> DataFrame:
+    """One row per day, from single postings or from earlier sums of them."""
+    return by_day(
+        rows,
+        "min(struct(line_no, entry_type, quantity)) AS first",
+        "sum(postings) AS postings",
+        "max(last_loaded_at) AS last_loaded_at",
+    ).selectExpr(*CONTRACT_DAY, "first.*", "postings", "last_loaded_at")
 
 
 def update_cases(
@@ -76,11 +66,11 @@ def update_cases(
     """Bring the case list in ``<output>/cases`` up to date with one named audit ``run``.
 
     A case is ``new`` in the run that first lists it, then ``still_open``, and ``cleared`` once its
-    day is posted. No case is deleted, and only changed ones are written.
+    day is posted. No case is deleted, and only the months with a change are rewritten.
     """
     require_columns(attendance, ["loaded_at"], "attendance")
     require_columns(postings, ["loaded_at"], "ledger")
-    cases = KeyedTable(attendance.sparkSession, f"{output}/cases", CONTRACT_DAY)
+    cases = KeyedTable.by_month(attendance.sparkSession, f"{output}/cases", CONTRACT_DAY)
     days = by_day(unexcused(attendance, period), "min(loaded_at) AS seen_at")
     if cases.exists:
         stored = "struct(status, first_seen_at, cleared_at, first_run) AS old"

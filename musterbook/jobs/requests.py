@@ -57,11 +57,11 @@ def run_requests(inputs: Inputs, output: str, per_pass: int = REQUESTS_PER_PASS)
     requests = validate_requests(inputs.table("audit_requests"))
     while True:
         pending = requests
-        if finished.exists:
+        if finished.batches:
             pending = requests.join(finished.read(), "request_id", "left_anti")
         chosen = pending.orderBy("request_id").limit(per_pass)
         listing = chosen.collect()
-        if listing or not finished.exists:
+        if listing or not finished.batches:
             periods = {
                 request.request_id: Period(request.period_start, request.period_end)
                 for request in listing
@@ -83,12 +83,13 @@ def _audit_pass(
     if not periods:
         finished.append(chosen.selectExpr("*", *(f"bigint(NULL) AS {name}" for name in _COUNTS)))
         return
-    # A run that stopped between the two commits has stored some of these reports already.
+    # A run that stopped between the two writes has stored some of these reports already.
     stored = reports.notes.get("requests", [])
     if unstored := {key: periods[key] for key in periods.keys() - stored}:
         wanted = unstored.values()
         report = audit(inputs, Period(min(p.start for p in wanted), max(p.end for p in wanted)))
-        reports.add(_per_request(report, unstored), requests=[*stored, *unstored])
+        rows = _per_request(report, unstored)
+        reports.replace(rows, keep=reports.entries, requests=[*stored, *unstored])
     counts = (
         reports.read()
         .where(f"request_id IN ({listed(f'{key}L' for key in periods)})")

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.sql import listed
 from musterbook.session import checkpoint
-from musterbook.sinks.versions import VersionedFolder
+from musterbook.sinks.folders import OutputFolder
 
 _SCORE_RANGES = 10_000
 
 
-class StoredClassifier(VersionedFolder):
+class StoredClassifier(OutputFolder):
     """A model published together with its features, which are SQL expressions by name."""
 
     def train(self, rows: DataFrame, label: str, features: Mapping[str, str]) -> None:

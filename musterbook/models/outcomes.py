@@ -151,7 +151,7 @@ def _train_and_score(
     scores = Table(spark, f"{folder}/scores")
     scores.replace(scored.selectExpr(*CONTRACT_DAY, label, probability))
     quality = measure_quality(scores.read(), label, probability).first().asDict()
-    scores.publish(None, scores.entries, quality=quality)
+    scores.publish(scores.draft(), scores.entries, quality=quality)
     log.info("quality of the %s model from %s on: %s", label, cutoff, quality)
     return scores.read()
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from musterbook.sinks.folders import OutputFolder
 from musterbook.sinks.tables import by_partition
-from musterbook.sinks.versions import VersionedFolder
 
 DATE_FORMAT = "dd/MM/yyyy"
 
@@ -15,7 +15,7 @@ DATE_FORMAT = "dd/MM/yyyy"
 _DIALECT = {"sep": ";", "header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 
-class CsvExport(VersionedFolder):
+class CsvExport(OutputFolder):
     """A published CSV copy of the report. Text survives exactly; empty text reads as null."""
 
     def replace(self, report: DataFrame) -> None:

@@ -1,24 +1,19 @@
-"""Stored Parquet tables whose every write is all or nothing.
-
-Any Parquet reader can open a :class:`Table` or a :class:`GrowingTable` at its path. A
-:class:`KeyedTable` also holds changes that only :meth:`Table.read` applies.
-"""
+"""Stored tables: plain Parquet that any reader can open, and whose every write is all or nothing."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
 from typing import Any
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from musterbook.errors import InputError
 from musterbook.functions.sql import quoted
-from musterbook.operators.ranking import keep_first
-from musterbook.sinks.versions import VersionedFolder
-
-VERSION_COLUMN = "version"
-MAX_PARTS = 16
+from musterbook.session import cached
+from musterbook.sinks.folders import Folder, OutputFolder
 
 
 def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -26,7 +21,7 @@ def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.hint("rebalance", *columns) if columns else rows
 
 
-class Table(VersionedFolder):
+class Table(OutputFolder):
     """A table that is replaced whole. Keyword arguments of a write become its notes."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -34,108 +29,121 @@ class Table(VersionedFolder):
         self.partition_by = list(partition_by)
 
     def read(self) -> DataFrame:
-        """The published rows, with the schema they were written with and any upserts applied."""
-        self.require()
-        columns = [quoted(field["name"]) for field in self.notes["schema"]["fields"]]
-        keys, change_sets = self.notes.get("keys"), self.entries[1:]
-        if not (keys and change_sets):
-            return self._scan(self.entries).selectExpr(*columns)
-        changes = self._scan(change_sets, _deleted="boolean", **{VERSION_COLUMN: "string"})
-        untouched = self._scan(self.entries[:1]).join(changes, keys, "left_anti")
-        if len(change_sets) > 1:
-            changes = keep_first(changes, keys, [f"-int({VERSION_COLUMN})"])
-        changed = changes.where("NOT _deleted")
-        return untouched.selectExpr(*columns).union(changed.selectExpr(*columns))
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        """Publish ``rows`` in place of everything stored."""
-        self.publish(self._write(rows), schema=rows.schema.jsonValue(), **notes)
-
-    def _write(self, rows: DataFrame) -> str:
+        """The published rows, with the schema they were written with."""
+        return self._scan(self.entries)
+
+    def replace(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> None:
+        """Publish ``rows`` in place of everything stored, but for the partitions ``keep``."""
         draft = self.draft()
         by_partition(rows, self.partition_by).write.parquet(draft, partitionBy=self.partition_by)
-        return draft
+        self.publish(draft, keep, schema=rows.schema.jsonValue(), **notes)
 
-    def _scan(self, entries: list[str], **more_columns: str) -> DataFrame:
+    def _scan(self, entries: Sequence[str]) -> DataFrame:
+        self.require()
         schema = StructType.fromJson(self.notes["schema"])
-        for name, kind in more_columns.items():
-            schema.add(name, kind)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*self.locations(entries))
+        return reader.parquet(*self.locations(entries)).selectExpr(*map(quoted, schema.names))
 
 
-class _TableInParts(Table):
-    """A table whose every write is a subfolder of its own."""
+class Report(Table):
+    """The audit report, with one folder per section inside the folders of the columns ``above``."""
 
-    def __init__(self, spark: SparkSession, path: str, max_parts: int = MAX_PARTS) -> None:
-        super().__init__(spark, path)
-        self.max_parts = max_parts
+    def __init__(self, spark: SparkSession, path: str, above: Sequence[str] = ()) -> None:
+        super().__init__(spark, path, [*above, "section"])
 
-    def _write(self, rows: DataFrame) -> str:
-        draft = self.draft()
-        rows.write.parquet(f"{draft}/{VERSION_COLUMN}={self.version + 1:08d}")
-        return draft
+    def read(self) -> DataFrame:
+        """All sections of the report."""
+        # Spark reads an empty partition value as null, and no section is ever null.
+        return super().read().withColumn("section", F.expr("coalesce(section, '')"))
 
 
-class GrowingTable(_TableInParts):
-    """A table that is appended to.
+class KeyedTable(Table):
+    """A table with one row per key, of which an update reads and rewrites only the parts it touches.
 
-    Whenever ``max_parts`` subfolders hold equally many appends, they are merged into one. The
-    number of subfolders, and how often a row is rewritten, thus grow only logarithmically.
+    The partition ``column`` is the SQL expression ``part`` over the keys, which are not null. It
+    must have few values, all of them plain text.
     """
 
-    def append(self, rows: DataFrame, **notes: Any) -> None:
-        """Publish ``rows`` beside what is stored."""
-        appends, schema = [*self.notes.get("appends", []), 1], rows.schema.jsonValue()
-        self.publish(self._write(rows), self.entries, schema=schema, appends=appends, **notes)
-        last = slice(-self.max_parts, None)
-        while appends[last] == appends[-1:] * self.max_parts:
-            merged = self._scan(self.entries[last]).selectExpr(*map(quoted, rows.columns))
-            appends[last] = [sum(appends[last])]
-            self.publish(self._write(merged), self.entries[: last.start], appends=appends)
-
-    def replace(self, rows: DataFrame, **notes: Any) -> None:
-        super().replace(rows, appends=[1], **notes)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], column: str, part: str
+    ) -> None:
+        super().__init__(spark, path, [column])
+        self.keys, self._column, self._part = list(keys), column, part
 
+    @classmethod
+    def by_month(cls, spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
+        """A table split by the ``month`` of its last key, since changes gather in recent ones."""
+        return cls(spark, path, keys, "month", f"left(string({keys[-1]}), 7)")
 
-class KeyedTable(_TableInParts):
-    """A table with one row per key, updated at the cost of the change alone. Keys are not null.
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The folders in which the keys of ``rows`` belong."""
+        return {f"{self._column}={p}" for (p,) in rows.selectExpr(self._part).distinct().collect()}
 
-    An upsert stores only the changed rows, and reading lays them over the rest. Once
-    ``max_change_sets`` have gathered, they are folded into a new whole version.
-    """
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows: all of them, or those in the folders ``parts``."""
+        entries = [name for name in self.entries if parts is None or name in parts]
+        return self._scan(entries).drop(self._column)
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], max_change_sets: int = MAX_PARTS
+    def merge(
+        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: Any
     ) -> None:
-        super().__init__(spark, path, max_change_sets)
-        self.keys = list(keys)
+        """Take in one row per key. ``combine`` reduces stored and new rows to one per key again."""
+        self._update(changes, changes, lambda stored: combine(stored.unionByName(changes)), notes)
 
     def upsert(self, changes: DataFrame, deleted: str | None = None, **notes: Any) -> None:
         """Insert or replace one row per key; delete the key if the column ``deleted`` is true."""
-        if deleted:
-            changes = changes.withColumnRenamed(deleted, "_deleted")
-        else:
-            changes = changes.withColumn("_deleted", F.lit(False))
-        if not self.exists:
-            self.replace(changes.where("NOT _deleted").drop("_deleted"), keys=self.keys, **notes)
-            return
-        self.publish(self._write(changes), self.entries, keys=self.keys, **notes)
-        if len(self.entries) > self.max_parts:
-            self.replace(self.read())
+        fresh = changes.where(f"NOT {deleted}").drop(deleted) if deleted else changes
 
+        def overlay(stored: DataFrame) -> DataFrame:
+            return stored.join(changes, self.keys, "left_anti").unionByName(fresh)
 
-class Report(Table):
-    """The audit report, with one folder per section inside the folders of the columns ``above``."""
+        self._update(changes, fresh, overlay, notes)
 
-    def __init__(self, spark: SparkSession, path: str, above: Sequence[str] = ()) -> None:
-        super().__init__(spark, path, [*above, "section"])
+    def _update(
+        self,
+        changes: DataFrame,
+        first_rows: DataFrame,
+        revise: Callable[[DataFrame], DataFrame],
+        notes: dict[str, Any],
+    ) -> None:
+        part = F.expr(self._part)
+        if not self.exists:
+            self.replace(first_rows.withColumn(self._column, part), **notes)
+            return
+        with cached(changes):
+            touched = self.parts_of(changes)
+            rows = revise(self.read(touched)).withColumn(self._column, part)
+            self.replace(rows, [name for name in self.entries if name not in touched], **notes)
+
+
+class GrowingTable(Folder):
+    """A table that is appended to. Each batch is a subfolder, which a single rename brings in."""
+
+    @property
+    def batches(self) -> int:
+        """How many batches are stored."""
+        return sum(name.startswith("batch=") for name in self._names_in(self.path))
+
+    def holds(self, batch: int | str) -> bool:
+        """Whether a batch of this name is stored."""
+        return self._exists(self._folder_of(batch))
+
+    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
+        """Store ``rows`` as the next batch, or as the named one unless that is stored already."""
+        if batch is None:
+            batch = self.batches
+            while self.holds(batch):
+                batch += 1
+        if not self.holds(batch):
+            rows.write.parquet(draft := self.draft())
+            self.make_folder(self.path)
+            self._rename(draft, self._folder_of(batch))
 
     def read(self) -> DataFrame:
-        """All sections of the report."""
-        # Spark reads an empty partition value as null, and no section is ever null.
-        return super().read().withColumn("section", F.expr("coalesce(section, '')"))
+        """The rows of all batches."""
+        if not self.batches:
+            raise InputError(f"nothing is stored at {self.path}")
+        return self.spark.read.parquet(f"{self.path}/batch=*")
 
-    def add(self, rows: DataFrame, **notes: Any) -> None:
-        """Publish ``rows``, whose top-level folders must all be new, beside what is stored."""
-        self.publish(self._write(rows), self.entries, schema=rows.schema.jsonValue(), **notes)
+    def _folder_of(self, batch: int | str) -> str:
+        return f"{self.path}/batch={quote(str(batch), safe='')}"

@@ -24,7 +24,7 @@ from musterbook.operators.profile import display_width, longest_value
 from musterbook.operators.ranking import rank_rows
 from musterbook.session import cached
 from musterbook.sinks import xlsx
-from musterbook.sinks.versions import VersionedFolder
+from musterbook.sinks.folders import OutputFolder
 from musterbook.sources.workbooks import read_sheet_chunks
 
 # Limits of the file format and of the programs that open it.
@@ -42,7 +42,7 @@ _GROUP = ["region", "kind"]
 Headers = Mapping[str, Mapping[str, str]]
 
 
-class _Workbooks(VersionedFolder):
+class _Workbooks(OutputFolder):
     def read(self) -> DataFrame:
         """The sheet chunks of the published workbooks; ``file_name`` is each one's full path.
 

@@ -97,7 +97,7 @@ def start_region_totals(
 
 def open_alerts(spark: SparkSession, output: str) -> KeyedTable:
     """The table of alerts, one per contract and month."""
-    return KeyedTable(spark, f"{output}/alerts", [*CONTRACT, "month_start"])
+    return KeyedTable.by_month(spark, f"{output}/alerts", [*CONTRACT, "month_start"])
 
 
 def start_alerts(

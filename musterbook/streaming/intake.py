@@ -13,12 +13,12 @@ from musterbook.sinks.tables import GrowingTable, KeyedTable
 from musterbook.sources.layouts import ATTENDANCE
 from musterbook.sources.records import is_unexcused
 from musterbook.sources.workbooks import WorkbookFiles
-from musterbook.streaming.runner import is_behind, maintain, read_stream
+from musterbook.streaming.runner import maintain, read_stream
 
 
 def open_intake_log(spark: SparkSession, output: str) -> KeyedTable:
     """The log of distinct workbooks, keyed by the SHA-256 ``digest`` of their bytes."""
-    return KeyedTable(spark, f"{output}/intake_log", ["digest"])
+    return KeyedTable(spark, f"{output}/intake_log", ["digest"], "initial", "left(digest, 1)")
 
 
 def start_workbook_intake(
@@ -34,23 +34,20 @@ def start_workbook_intake(
     quarantine = GrowingTable(spark, f"{output}/intake_quarantine")
 
     def take_in(batch: DataFrame, batch_id: int) -> None:
-        def append(table: GrowingTable, additions: DataFrame) -> None:
-            if is_behind(table, batch_id):
-                table.append(additions, batch=batch_id)
-
         with cached(_distinct_workbooks(batch)) as arrived:
-            unseen = arrived.join(log.read(), "digest", "left_anti") if log.exists else arrived
+            known = log.read(log.parts_of(arrived)) if log.exists else None
+            unseen = arrived.join(known, "digest", "left_anti") if log.exists else arrived
             workbooks = WorkbookFiles(unseen, ATTENDANCE)
             with cached(workbooks.opened):
                 concurrently(
                     spark,
-                    lambda: append(rows, workbooks.rows()),
-                    lambda: append(quarantine, workbooks.quarantine()),
+                    lambda: rows.append(workbooks.rows(), batch_id),
+                    lambda: quarantine.append(workbooks.quarantine(), batch_id),
                 )
                 entries = arrived.join(_count_rows(workbooks), "file_id", "left")
                 entries = entries.drop("file_name", "content")
                 if log.exists:
-                    entries = _combine(entries, log.read().join(arrived, "digest", "left_semi"))
+                    entries = _combine(entries, known.join(arrived, "digest", "left_semi"))
                 log.upsert(entries, batch=batch_id)
 
     return maintain(books, log, take_in, every)

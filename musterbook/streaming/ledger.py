@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from musterbook.conventions import CONTRACT, CONTRACT_DAY
+from musterbook.functions.days import month_start
 from musterbook.functions.sql import literal
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import union_by_name
@@ -25,7 +26,7 @@ from musterbook.plans.report import annotate_leaves
 from musterbook.session import cached, work_folder
 from musterbook.sinks.tables import KeyedTable
 from musterbook.sources.records import type_attendance, type_leaves, type_postings
-from musterbook.streaming.runner import is_behind, maintain, read_stream
+from musterbook.streaming.runner import maintain, read_stream
 
 DAYS_TO_POST = 30
 
@@ -40,9 +41,18 @@ def _day_events(attendance: DataFrame, ledger: DataFrame, period: Period) -> Dat
     )
 
 
+def _in_each_month(leaves: DataFrame, period: Period) -> DataFrame:
+    """Each leave once for every month in which it covers the period, with that ``first_day``."""
+    first = f"greatest(start_date, {literal(period.start)})"
+    last = f"least(end_date, {literal(period.end)})"
+    months = f"sequence({month_start(first)}, {month_start(last)}, INTERVAL 1 MONTH)"
+    overlapping = leaves.where(f"start_date IS NOT NULL AND {first} <= {last}")
+    return overlapping.selectExpr("*", f"explode({months}) AS first_day")
+
+
 def open_live_list(spark: SparkSession, output: str) -> KeyedTable:
     """The table of days that are unposted right now."""
-    return KeyedTable(spark, f"{output}/unposted_days", CONTRACT_DAY)
+    return KeyedTable.by_month(spark, f"{output}/unposted_days", CONTRACT_DAY)
 
 
 def start_live_audit(
@@ -53,25 +63,31 @@ def start_live_audit(
     output: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep the list of unposted days current: a posting removes its day, and a leave revises it."""
-    listing = open_live_list(attendance.sparkSession, output)
-    known_leaves = KeyedTable(attendance.sparkSession, f"{output}/known_leaves", ["line_no"])
+    """Keep the list of unposted days current: a posting removes its day, and a leave revises it.
+
+    The list and the leaves known so far are both split by month, and a batch opens only the months
+    that its days and leaves fall in.
+    """
+    spark = attendance.sparkSession
+    listing = open_live_list(spark, output)
+    known_leaves = KeyedTable.by_month(spark, f"{output}/known_leaves", ["line_no", "first_day"])
 
     def revise(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            new_leaves = batch.where("leave IS NOT NULL").selectExpr(*CONTRACT, "leave.*")
-            leaves_came = not new_leaves.isEmpty()
-            if is_behind(known_leaves, batch_id) and (leaves_came or not known_leaves.exists):
+            new_leaves = _in_each_month(batch.selectExpr(*CONTRACT, "leave.*"), period)
+            leave_months = known_leaves.parts_of(new_leaves)
+            if not known_leaves.holds(batch_id) and (leave_months or not known_leaves.exists):
                 known_leaves.upsert(new_leaves, batch=batch_id)
             # A day that is posted in the batch that first brings it was never on the list.
             days = batch.where("row_count > 0 AND (NOT posted OR seen_before)")
             days = days.select(*CONTRACT_DAY, "row_count", "posted")
-            if leaves_came and listing.exists:
-                reopened = present_in(listing.read(), new_leaves, CONTRACT)
+            months = leave_months | listing.parts_of(days)
+            if leave_months and listing.exists:
+                reopened = present_in(listing.read(leave_months), new_leaves, CONTRACT)
                 reopened = reopened.join(days, CONTRACT_DAY, "left_anti")
                 days = days.union(reopened.selectExpr(*CONTRACT_DAY, "row_count", "false"))
             touched = batch.where("leave IS NOT NULL OR NOT posted")
-            relevant = present_in(known_leaves.read(), touched, CONTRACT)
+            relevant = present_in(known_leaves.read(months), touched, CONTRACT)
             days = annotate_leaves(days, relevant, period, leave_line_no="line_no")
             listing.upsert(days, deleted="posted", batch=batch_id)
 
@@ -91,7 +107,7 @@ def start_live_audit(
 
 def open_overdue(spark: SparkSession, output: str) -> KeyedTable:
     """The table of absence days that were not posted in time."""
-    return KeyedTable(spark, f"{output}/overdue", CONTRACT_DAY)
+    return KeyedTable.by_month(spark, f"{output}/overdue", CONTRACT_DAY)
 
 
 def start_overdue_watch(
@@ -109,7 +125,7 @@ def start_overdue_watch(
     having to arrive.
     """
     overdue = open_overdue(attendance.sparkSession, output)
-    waiting = KeyedTable(attendance.sparkSession, f"{output}/not_yet_due", CONTRACT_DAY)
+    waiting = KeyedTable.by_month(attendance.sparkSession, f"{output}/not_yet_due", CONTRACT_DAY)
 
     def advance(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
@@ -122,7 +138,7 @@ def start_overdue_watch(
             if waiting.exists:
                 fallen_due = waiting.read().where(is_due).join(cases, CONTRACT_DAY, "left_anti")
                 cases = cases.unionByName(fallen_due)
-            if is_behind(overdue, batch_id):
+            if not overdue.holds(batch_id):
                 changes = cases.where(is_due).selectExpr("*", f"{in_time} AS settled")
                 overdue.upsert(changes, deleted="settled", batch=batch_id)
             changes = cases.selectExpr("*", f"{is_due} OR {in_time} AS decided")

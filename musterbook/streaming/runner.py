@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from musterbook.errors import InputError, reading
 from musterbook.inputs import Inputs
 from musterbook.operators.columns import require_columns, union_by_name
-from musterbook.sinks.versions import VersionedFolder
+from musterbook.sinks.tables import GrowingTable, Table
 from musterbook.sources.deliveries import DELIVERY_SCHEMA, is_table
 from musterbook.sources.layouts import ATTENDANCE, LEAVES, LEDGER, Layout
 
@@ -71,28 +71,23 @@ def _as_glob(location: str) -> str:
     return posixpath.join(folder, "{" + name.replace(",", "[,]") + "}")
 
 
-def is_behind(table: VersionedFolder, batch_id: int) -> bool:
-    """Whether ``table`` has yet to take in this batch; a batch is run again after a stop."""
-    return table.notes.get("batch", -1) < batch_id
-
-
 def maintain(
     stream: DataFrame,
-    table: VersionedFolder,
+    table: Table | GrowingTable,
     apply: Callable[[DataFrame, int], None],
     every: str | None,
 ) -> StreamingQuery:
-    """Call ``apply`` with the changed rows of each batch, until it has committed to ``table``.
+    """Call ``apply`` with the changed rows of each batch, unless ``table`` holds it already.
 
-    ``apply`` must note ``batch=<id>`` with every write, and write to ``table`` last. The stream
-    polls at the interval ``every``, such as ``"5 minutes"``, or else stops once it has caught up.
-    Its progress is kept in the table's own folder, since neither is of use without the other.
+    A batch is run again after a stop, so ``apply`` must name ``batch=<id>`` with every write, and
+    write to ``table`` last. The stream polls at the interval ``every``, such as ``"5 minutes"``, or
+    else stops once it has caught up. Its progress is kept in a hidden folder beside the table.
     """
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if not is_behind(table, batch_id + 1):
+        if table.holds(batch_id + 1):
             raise InputError(f"{table.path} is ahead of its stream, whose progress was lost")
-        if is_behind(table, batch_id):
+        if not table.holds(batch_id):
             apply(batch, batch_id)
         else:
             # The stream's own state moves on only if the batch is read to its end.
@@ -100,7 +95,7 @@ def maintain(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        stream.writeStream.option("checkpointLocation", f"{table.path}/_progress")
+        stream.writeStream.option("checkpointLocation", table.beside("progress"))
         .trigger(**trigger)
         .outputMode("update")
         .foreachBatch(apply_once)

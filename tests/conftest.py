@@ -6,7 +6,7 @@ from contextlib import contextmanager
 import pytest
 
 from musterbook.session import CHECKPOINT_SETTING, build_session
-from musterbook.sinks.versions import VersionedFolder
+from musterbook.sinks.folders import Folder
 from tests import made_up
 
 
@@ -47,20 +47,20 @@ def configured(spark):
 
 @pytest.fixture
 def stopping(monkeypatch):
-    """A context manager in which a job must die just before a commit to the named table."""
-    publish = VersionedFolder.publish
+    """A context manager in which a job must die with a draft of the named table just written."""
+    rename = Folder._rename
 
     @contextmanager
     def stop(table, after=0):
         allowed = iter(range(after))
 
-        def publish_or_stop(self, *arguments, **notes):
-            if self.path.endswith(f"/{table}") and next(allowed, None) is None:
+        def rename_or_stop(self, source, target):
+            if f"/.{table}.history/draft-" in source and next(allowed, None) is None:
                 raise RuntimeError("stopped on purpose")
-            publish(self, *arguments, **notes)
+            rename(self, source, target)
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-            patch.setattr(VersionedFolder, "publish", publish_or_stop)
+            patch.setattr(Folder, "_rename", rename_or_stop)
             yield
 
     return stop

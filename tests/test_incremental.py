@@ -11,7 +11,7 @@ from musterbook.jobs import incremental, requests, typed_store
 from musterbook.jobs.audit import absence_audit, open_report, run_audit
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.report import audit
-from musterbook.sinks.tables import Report, Table
+from musterbook.sinks.tables import Report
 from tests.compare import assert_matches_sql, assert_same_rows
 
 EARLY = "loaded_at < DATE'2024-10-01'"
@@ -32,8 +32,9 @@ def test_deliveries_merge_once_in_any_order(spark, messy_dir, output, stopping,
     for number in (0, 2, 1, 1):
         posted = merge(number)
     assert_matches_sql(posted.read(), plain_sql(incremental.merge_ledger_deliveries), messy_dir)
+    assert_same_rows(spark.read.parquet(posted.path).drop("month"), posted.read())
     assert_matches_sql(
-        Table(spark, f"{output}/undated_postings").read().select("line_no"),
+        spark.read.parquet(f"{output}/undated_postings").select("line_no"),
         with_definitions("SELECT line_no FROM postings WHERE absence_date IS NULL"),
         messy_dir,
     )
@@ -52,8 +53,10 @@ def test_repeating_a_run_leaves_the_same_cases(spark, messy_dir, output, stoppin
     for _ in range(2):
         cases = run("second")
         assert_matches_sql(cases, plain_sql(incremental.upsert_finding_cases), messy_dir)
+    assert_same_rows(spark.read.parquet(f"{output}/cases").select(*cases.columns), cases)
     assert {row.status for row in cases.collect()} == {"new", "still_open", "cleared"}
-    assert_same_rows(run("third"), cases.replace("new", "still_open"))
+    expected = cases.replace("new", "still_open").collect()
+    assert_same_rows(run("third"), expected)
 
 
 def test_late_leaves_bring_the_report_level_with_a_full_audit(spark, messy_dir, output):
@@ -71,7 +74,7 @@ def test_requests_resume_without_writing_twice(spark, messy_dir, output, stoppin
     inputs = Inputs(spark, messy_dir)
     with stopping(interrupted, after=1):
         requests.run_requests(inputs, output, per_pass=3)
-    assert Table(spark, f"{output}/finished").read().count() == 3
+    assert spark.read.parquet(f"{output}/finished").count() == 3
     finished = requests.run_requests(inputs, output, per_pass=4)
     assert_matches_sql(finished, plain_sql(requests.audit_requested_periods), messy_dir)
     reports = Report(spark, f"{output}/reports")

@@ -19,8 +19,8 @@ from musterbook.jobs.exports import (
     export_region_workbooks,
 )
 from musterbook.session import CHECKPOINT_SETTING, shared_folder
+from musterbook.sinks.folders import OutputFolder
 from musterbook.sinks.tables import GrowingTable, KeyedTable, Report, Table
-from musterbook.sinks.versions import VersionedFolder
 from musterbook.sinks.workbooks import WorkbookExport
 from musterbook.sources.xlsx import read_sheets
 from tests.compare import assert_matches_sql, assert_same_rows
@@ -57,7 +57,7 @@ def test_a_table_can_be_replaced_by_a_plan_that_reads_it(spark, output):
     assert_same_rows(reopened.read(), [(10,), (11,), (12,)])
     assert_same_rows(spark.read.parquet(output), reopened.read())
     assert reopened.notes["step"] == "first"
-    assert_same_rows(spark.read.parquet(f"{table.history}/00000001"), spark.range(3))
+    assert_same_rows(spark.read.parquet(f"{table.history}/00000001-*"), spark.range(3))
 
 
 def test_files_of_others_stay_where_they_are(spark, output):
@@ -70,31 +70,42 @@ def test_files_of_others_stay_where_they_are(spark, output):
     store("B", "C")
     with pytest.raises(InputError, match="section=D is in the way"):
         store("D")
-    names = {path.name for path in Path(output).iterdir()}
-    assert names == {"_commits", "notes.txt", "section=B", "section=C", "section=D"}
+    names = {path.name for path in Path(output).glob("[!_.]*")}
+    assert names == {"notes.txt", "section=B", "section=C", "section=D"}
     assert_same_rows(Report(spark, output).read(), findings("BC"))
 
 
-@pytest.mark.parametrize("moves", range(6))
-def test_a_stop_while_publishing_is_completed_on_opening(spark, output, monkeypatch, moves):
-    def store(*sections):
-        Report(spark, output).replace(spark.createDataFrame(findings(sections), REPORT_SCHEMA))
-
-    store("A", "B")
-    move, allowed = VersionedFolder._move, iter(range(moves))
-    with monkeypatch.context() as patch, pytest.raises(StopIteration):
-        patch.setattr(VersionedFolder, "_move", lambda *paths: (next(allowed), move(*paths)))
-        store("B", "B", "C")
-    assert_same_rows(Report(spark, output).read(), findings("BBC"))
-    assert spark.read.parquet(output).count() == len(findings("BBC"))
+@pytest.mark.parametrize("renames", range(5))
+def test_a_stop_at_any_step_shows_no_part_of_a_report(spark, output, monkeypatch, renames):
+    def store(sections, keep=()):
+        Report(spark, output).replace(spark.createDataFrame(findings(sections), REPORT_SCHEMA), keep)
 
+    def sections():
+        return spark.read.parquet(output).groupBy("section").count()
 
-def test_appends_are_merged_into_few_folders(spark, output):
-    for step in range(11):
-        GrowingTable(spark, output, max_parts=3).append(spark.range(step, step + 1, 1, 1))
-    assert GrowingTable(spark, output).notes["appends"] == [9, 1, 1]
-    assert len([*Path(output).glob("version=*"), *Path(output).glob("_commits/*.json")]) == 4
-    assert_same_rows(spark.read.parquet(output).select("id"), spark.range(11))
+    store("AB")
+    Path(output, "_mine.txt").write_text("mine")
+    rename, allowed = OutputFolder._rename, iter(range(renames))
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(OutputFolder, "_rename", lambda *paths: (next(allowed), rename(*paths)))
+        store("BBC", keep=["section=A"])
+    if Path(output).exists():
+        assert_same_rows(sections(), [("A", 10), ("B", 10)])
+    # Once its draft is marked as finished, the next to open the report completes the swap.
+    assert_same_rows(Report(spark, output).read(), findings("ABBC" if renames else "AB"))
+    store("BBC", keep=["section=A"])
+    assert_same_rows(sections(), [("A", 10), ("B", 20), ("C", 10)])
+    assert Path(output, "_mine.txt").read_text() == "mine"
+
+
+def test_a_named_batch_is_appended_once(spark, output):
+    table = GrowingTable(spark, output)
+    with pytest.raises(InputError, match="nothing is stored"):
+        table.read()
+    for number, batch in enumerate(["a/b ç", "a/b ç", 1, None, None]):
+        table.append(spark.range(number, number + 1), batch)
+    assert_same_rows(table.read(), [(0,), (2,), (3,), (4,)])
+    assert_same_rows(spark.read.parquet(output).drop("batch"), table.read())
 
 
 def test_a_failed_write_is_never_seen(spark, output):
@@ -116,19 +127,35 @@ def test_the_second_of_two_writers_is_refused(spark, output):
     assert Table(spark, output).read().count() == 1
 
 
-def test_upserts_and_deletes_across_compactions(spark, output):
+def by_threes(spark, output):
+    return KeyedTable(spark, output, ["k"], "third", "string(k DIV 3)")
+
+
+def test_upserts_and_deletes_leave_plain_parquet(spark, output):
     expected = {}
     for step in range(8):
         changes = [
             (key, f"{step}" if key else None, (key + step) % 3 == 0) for key in range(step, 9, 2)
         ]
         frame = spark.createDataFrame(changes, "k int, v string, gone boolean")
-        KeyedTable(spark, output, ["k"], max_change_sets=3).upsert(frame, deleted="gone")
+        by_threes(spark, output).upsert(frame, deleted="gone")
         expected.update({key: (value, gone) for key, value, gone in changes})
-        table = KeyedTable(spark, output, ["k"])
-        assert_same_rows(table.read(), [(k, v) for k, (v, gone) in expected.items() if not gone])
-        assert_same_rows(Table(spark, output).read(), table.read())
-        assert len(table.entries) <= 3
+        rows = [(k, v) for k, (v, gone) in expected.items() if not gone]
+        assert_same_rows(by_threes(spark, output).read(), rows)
+        assert_same_rows(spark.read.parquet(output).drop("third"), rows)
+
+
+def test_an_upsert_neither_opens_nor_rewrites_the_parts_it_does_not_touch(spark, output):
+    table = by_threes(spark, output)
+    table.upsert(spark.range(6).selectExpr("id AS k", "'old' AS v"))
+    (untouched,) = Path(output).glob("third=0/*.parquet")
+    # Made-up damage: opening this file would fail the upsert.
+    untouched.write_bytes(b"not parquet")
+    table.upsert(spark.range(5, 7).selectExpr("id AS k", "'new' AS v"))
+    assert untouched.read_bytes() == b"not parquet"
+    assert_same_rows(
+        table.read({"third=1", "third=2"}), [(3, "old"), (4, "old"), (5, "new"), (6, "new")]
+    )
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -13,8 +13,7 @@ from musterbook.crosscheck import plain_sql
 from musterbook.errors import InputError
 from musterbook.inputs import Inputs
 from musterbook.period import SCHOOL_YEAR
-from musterbook.sinks.tables import Table
-from musterbook.sinks.versions import VersionedFolder
+from musterbook.sinks.folders import OutputFolder
 from musterbook.streaming import attendance, intake, ledger
 from musterbook.streaming.runner import MAX_BYTES_PER_BATCH, SCHEMAS, read_stream
 from tests import made_up
@@ -67,37 +66,41 @@ def candidates(inbox, output):
     query = attendance.start_candidate_feed(*inbox.streams("attendance"), SCHOOL_YEAR, output)
     query.awaitTermination()
     table = attendance.open_candidates(inbox.inputs.spark, output)
-    return table.read(), attendance.stream_new_candidates
+    return table, attendance.stream_new_candidates
 
 
 def totals(inbox, output):
     static = inbox.inputs.load("placement", "rules")
     attendance.start_region_totals(*inbox.streams("attendance"), *static, output).awaitTermination()
     table = attendance.open_totals(inbox.inputs.spark, output)
-    return table.read(), attendance.stream_region_day_counts
+    return table, attendance.stream_region_day_counts
 
 
 def alerts(inbox, output):
     attendance.start_alerts(*inbox.streams("attendance"), output).awaitTermination()
     table = attendance.open_alerts(inbox.inputs.spark, output)
-    return table.read(), attendance.stream_absence_alerts
+    return table, attendance.stream_absence_alerts
 
 
 def live_audit(inbox, output):
     streams = inbox.streams("attendance", "ledger", "leaves")
     ledger.start_live_audit(*streams, SCHOOL_YEAR, output).awaitTermination()
-    return ledger.open_live_list(inbox.inputs.spark, output).read(), ledger.stream_live_audit
+    return ledger.open_live_list(inbox.inputs.spark, output), ledger.stream_live_audit
 
 
 def overdue(inbox, output):
     streams = inbox.streams("attendance", "ledger")
     ledger.start_overdue_watch(*streams, SCHOOL_YEAR, output).awaitTermination()
-    return ledger.open_overdue(inbox.inputs.spark, output).read(), ledger.stream_overdue_postings
+    return ledger.open_overdue(inbox.inputs.spark, output), ledger.stream_overdue_postings
 
 
 def catch_up(job, inbox, output):
-    stored, query = job(inbox, output)
+    table, query = job(inbox, output)
+    stored = table.read()
     assert_matches_sql(stored, plain_sql(query), str(inbox.folder))
+    plainly_read = table.spark.read.schema(stored.schema).parquet(table.path)
+    assert_same_rows(plainly_read.select(*stored.columns), stored)
+    return table
 
 
 @pytest.mark.parametrize(
@@ -140,7 +143,7 @@ def test_a_stop_before_a_commit_loses_nothing(spark, tmp_path, output, stopping,
 def test_a_stop_after_a_commit_counts_nothing_twice(
     spark, tmp_path, output, monkeypatch, job, table
 ):
-    inbox, publish = Inbox(spark, tmp_path / "inbox", "shuffled"), VersionedFolder.publish
+    inbox, publish = Inbox(spark, tmp_path / "inbox", "shuffled"), OutputFolder.publish
 
     def publish_and_stop(self, *arguments, **notes):
         publish(self, *arguments, **notes)
@@ -149,7 +152,7 @@ def test_a_stop_after_a_commit_counts_nothing_twice(
 
     inbox.deliver()
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped on purpose"):
-        patch.setattr(VersionedFolder, "publish", publish_and_stop)
+        patch.setattr(OutputFolder, "publish", publish_and_stop)
         job(inbox, output)
     inbox.deliver()
     catch_up(job, inbox, output)
@@ -197,8 +200,9 @@ def test_each_workbook_is_loaded_once(spark, tmp_path, output, stopping):
     log = intake.open_intake_log(spark, output).read()
     assert_same_rows(log.drop("digest"), intake.stream_workbook_intake(spark, str(inbox.folder)))
     rows, refused = log.selectExpr("sum(row_count)", "count_if(NOT accepted)").first()
-    assert Table(spark, f"{output}/intake_rows").read().count() == rows > 0
-    assert Table(spark, f"{output}/intake_quarantine").read().count() == refused > 0
+    assert spark.read.parquet(f"{output}/intake_rows").count() == rows > 0
+    assert spark.read.parquet(f"{output}/intake_quarantine").count() == refused > 0
+    assert_same_rows(spark.read.parquet(f"{output}/intake_log").select(*log.columns), log)
 
 
 def test_workbooks_dropped_in_a_folder_are_taken_in_however_old(spark, tmp_path, output):
@@ -218,14 +222,14 @@ def test_workbooks_dropped_in_a_folder_are_taken_in_however_old(spark, tmp_path,
     assert_same_rows(log.select("deliveries", "unexcused_rows"), [(2, 2), (1, 3)])
 
 
-@pytest.mark.parametrize(("job", "table"), [(candidates, "candidates"), (overdue, "overdue")])
-def test_one_run_works_through_many_batches(spark, tmp_path, output, job, table):
+@pytest.mark.parametrize("job", [candidates, overdue])
+def test_one_run_works_through_many_batches(spark, tmp_path, output, job):
     inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
     inbox.batch_bytes = 1
     for _ in range(BATCHES):
         inbox.deliver()
-    catch_up(job, inbox, output)
-    assert Table(spark, f"{output}/{table}").notes["batch"] == BATCHES - 1
+    table = catch_up(job, inbox, output)
+    assert table.holds(BATCHES - 1) and not table.holds(BATCHES)
 
 
 def test_a_missing_column_stops_a_stream_at_its_start(spark, tmp_path):
