@@ -16,6 +16,8 @@ from musterbook.period import Period
 from musterbook.session import build_session
 from musterbook.sinks.tables import GrowingTable, Table
 from musterbook.sinks.workbooks import MAX_SHEET_ROWS
+from musterbook.sources.delimited import DELIMITERS
+from musterbook.sources.dialects import Dialect
 from musterbook.sources.layouts import LAYOUTS
 from musterbook.streaming import attendance, intake, ledger
 from musterbook.streaming.runner import read_stream
@@ -46,6 +48,16 @@ def _period(arguments: Arguments) -> Period:
     return Period.parse(arguments.start, arguments.end)
 
 
+def _dialects(arguments: Arguments) -> dict[str, Dialect]:
+    dialects = {}
+    for name, separator, encoding, records in getattr(arguments, "dialect", []):
+        if records not in ("single-line", "multi-line"):
+            raise InputError(f"records are single-line or multi-line, not {records}")
+        separator = DELIMITERS.get(separator, separator)
+        dialects[name] = Dialect(separator, encoding.upper(), records == "multi-line")
+    return dialects
+
+
 def _audit(inputs: Inputs, arguments: Arguments) -> None:
     """Find unposted absences, mark those on leave and store the report."""
     audit.run_audit(inputs, _period(arguments), arguments.output)
@@ -182,6 +194,14 @@ def build_parser() -> argparse.ArgumentParser:
             located = options.add_argument_group("inputs that do not lie in --data")
             for source in (*LAYOUTS, *DELIVERIES):
                 located.add_argument(f"--{source.replace('_', '-')}", nargs="+", metavar="PATH")
+            located.add_argument(
+                "--dialect",
+                nargs=4,
+                action="append",
+                default=[],
+                metavar=("INPUT", "SEPARATOR", "ENCODING", "RECORDS"),
+                help="how an input's CSV files are written, as: ledger semicolon UTF-8 single-line",
+            )
         return options
 
     for job in (_audit, _audit_files, _audit_store):
@@ -220,7 +240,9 @@ def main(argv: Sequence[str] | None = None) -> int:
             # A mistyped period is refused before a cluster is asked for resources.
             _period(arguments)
         sources = {name: paths for name, paths in given.items() if paths}
-        arguments.job(Inputs(build_session(arguments.master), arguments.data, **sources), arguments)
+        dialects = _dialects(arguments)
+        spark = build_session(arguments.master)
+        arguments.job(Inputs(spark, arguments.data, dialects, **sources), arguments)
     except (InputError, ConcurrentWriteError) as error:
         print(f"musterbook: {error}", file=sys.stderr)
         return 1

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
 from typing import Any
@@ -16,6 +16,7 @@ from musterbook.operators.keywords import KeywordRules
 from musterbook.session import concurrently
 from musterbook.sources import records
 from musterbook.sources.deliveries import DELIVERY_COLUMNS, read_deliveries
+from musterbook.sources.dialects import Dialect
 from musterbook.sources.exports import read_exports
 from musterbook.sources.layouts import ARRIVAL_COLUMNS, LAYOUTS
 
@@ -31,10 +32,19 @@ class Inputs:
     several locations::
 
         Inputs(spark, "/data/hr", attendance=["north.xlsx", "south.xlsx"], leaves="leaves.csv")
+
+    ``dialects`` describes the CSV files of some inputs, which spares a pass over all their lines.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str | None = None, **sources: Source) -> None:
-        if unknown := sorted(sources.keys() - {*LAYOUTS, *DELIVERIES}):
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None = None,
+        dialects: Mapping[str, Dialect] | None = None,
+        **sources: Source,
+    ) -> None:
+        self._dialects = dialects or {}
+        if unknown := sorted({*sources, *self._dialects} - {*LAYOUTS, *DELIVERIES}):
             raise InputError(f"unknown inputs: {', '.join(unknown)}")
         self.spark = spark
         self._data_dir = data_dir
@@ -43,7 +53,7 @@ class Inputs:
 
     def replacing(self, **sources: Source) -> Inputs:
         """These inputs, with some of them taken from elsewhere."""
-        return Inputs(self.spark, self._data_dir, **{**self._sources, **sources})
+        return Inputs(self.spark, self._data_dir, self._dialects, **{**self._sources, **sources})
 
     def with_typed_attendance(self, attendance: DataFrame) -> Inputs:
         """These inputs, with attendance that is already typed in place of the raw exports."""
@@ -58,10 +68,11 @@ class Inputs:
     def table(self, name: str, ordered: bool = True) -> DataFrame:
         """A table as it came, with its required columns checked.
 
-        Numbering the lines of a CSV export costs a checkpoint, which ``ordered=False`` saves.
+        With ``ordered=False`` it need not have a ``line_no``.
         """
         layout = LAYOUTS[name] if ordered else replace(LAYOUTS[name], ordered=False)
-        rows = self._open(name, partial(read_exports, layout=layout), layout.required)
+        read = partial(read_exports, layout=layout, dialect=self._dialects.get(name, Dialect()))
+        rows = self._open(name, read, layout.required)
         return mark_extra_columns(rows, [*LAYOUTS[name].required, *ARRIVAL_COLUMNS])
 
     def files(self, name: str) -> DataFrame:

@@ -26,6 +26,7 @@ from musterbook.plans.summaries import count_annotated
 from musterbook.plans.workplaces import code_claims, place
 from musterbook.session import cached, concurrently, work_folder
 from musterbook.sinks.tables import Report, Table
+from musterbook.sources.exports import with_line_numbers
 
 log = logging.getLogger(__name__)
 
@@ -116,7 +117,7 @@ def run_rejects(inputs: Inputs, period: Period, output: str) -> DataFrame:
         *CONTRACT_DAY,
         *map(quoted, inputs.attendance_columns),
     )
-    uncoded = code_claims(placement).where("unit_code IS NULL")
+    uncoded = code_claims(with_line_numbers(placement)).where("unit_code IS NULL")
     workplaces = uncoded.selectExpr(
         "'placement' AS source",
         "'bad_code' AS reason",

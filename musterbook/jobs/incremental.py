@@ -18,6 +18,7 @@ from musterbook.plans.reconcile import by_day, dated, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS, annotate_leaves, reconcile
 from musterbook.session import checkpoint, concurrently, work_folder
 from musterbook.sinks.tables import GrowingTable, KeyedTable
+from musterbook.sources.exports import with_line_numbers
 from musterbook.sources.records import type_postings
 
 # The ledger is delivered at mid-year, after the third quarter and at the end. An interim audit
@@ -34,7 +35,7 @@ def merge_delivery(ledger: DataFrame, delivery: str, output: str) -> KeyedTable:
     ``<output>/undated_postings``. Both tables record the deliveries they hold along with the rows,
     so merging one again changes nothing.
     """
-    require_columns(ledger, ["loaded_at"], "ledger")
+    ledger = with_line_numbers(require_columns(ledger, ["loaded_at"], "ledger"))
     spark, postings = ledger.sparkSession, type_postings(ledger)
     posted = KeyedTable.by_month(spark, f"{output}/posted_absences", CONTRACT_DAY)
     quarantine = GrowingTable(spark, f"{output}/undated_postings")

@@ -18,11 +18,12 @@ from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.leaves import IS_VALID, LEAVE_COLUMNS
 from musterbook.plans.reconcile import by_day, unposted_days
 from musterbook.session import checkpoint
+from musterbook.sources.exports import with_line_numbers
 
 
 def match_all_leaves(days: DataFrame, leaves: DataFrame, within: Period | None = None) -> DataFrame:
     """Each day with each leave that covers it; ``match_no`` 1 is the leave that the audit uses."""
-    leaves = leaves.selectExpr(*LEAVE_COLUMNS)
+    leaves = with_line_numbers(leaves.selectExpr(*LEAVE_COLUMNS))
     matches = checkpoint(interval_join(days, leaves, CONTRACT, "absence_date", within))
     numbered = number_rows(matches, CONTRACT_DAY, "line_no", "match_no")
     return numbered.withColumn("match_no", F.expr("int(match_no)"))

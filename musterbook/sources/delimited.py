@@ -7,6 +7,7 @@ so a single job reads any mix of files, wholly inside the JVM.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
@@ -42,7 +43,7 @@ def detect_delimiter(line: str) -> str:
 
 def ends_in_quotes(line: str, mark: str) -> str:
     """Whether ``line`` ends inside a quoted field. A quote counts only where it opens a field."""
-    closed = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{mark}]*+{mark}'
+    closed = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{re.escape(mark)}]*+{re.escape(mark)}'
     pattern = rf'^(?:{closed})*+"{_QUOTED_TEXT}\z'
     return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
 
@@ -54,15 +55,17 @@ def count_fields(record: str, mark: str) -> str:
     return f"(regexp_count({unquoted}, {literal(re.escape(mark))}) + 1)"
 
 
-def _per_delimiter(pattern: str) -> str:
-    """``pattern`` with ``<D>`` standing for the row's delimiter."""
-    branches = " ".join(
-        f"WHEN '{name}' THEN {literal(pattern.replace('<D>', mark))}"
-        for name, mark in DELIMITERS.items()
-    )
+def _by_delimiter(texts: Mapping[str, str]) -> str:
+    """The one of ``texts`` that is listed under the row's ``delimiter``."""
+    branches = " ".join(f"WHEN '{name}' THEN {literal(text)}" for name, text in texts.items())
     return f"CASE delimiter {branches} END"
 
 
+def _per_delimiter(pattern: str, delimiters: Mapping[str, str] = DELIMITERS) -> str:
+    """``pattern`` with ``<D>`` standing for the row's delimiter."""
+    return _by_delimiter({n: pattern.replace("<D>", re.escape(d)) for n, d in delimiters.items()})
+
+
 def _decode(content: str) -> str:
     """``content`` as text in the row's encoding, without a byte-order mark."""
     unmarked = f"substr({content}, IF(startswith({content}, X'EFBBBF'), 4, 1))"
@@ -76,14 +79,14 @@ def _split_records(text: str) -> str:
     return f"regexp_extract_all({text}, {_per_delimiter(record)}, 1)"
 
 
-def _split_fields(record: str) -> str:
-    """The unquoted fields of ``record``."""
-    mark, field = _per_delimiter("<D>"), _per_delimiter(f"({_FIELD})<D>")
+def split_fields(record: str, delimiters: Mapping[str, str] = DELIMITERS) -> str:
+    """The unquoted fields of ``record``, whose row names one of ``delimiters`` as ``delimiter``."""
+    mark, field = _by_delimiter(delimiters), _per_delimiter(f"({_FIELD})<D>", delimiters)
     fields = f"regexp_extract_all({record} || {mark}, {field}, 1)"
     unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_TEXT})"', '$1'), '""', '"')"""
     return f"""IF(contains({record}, '"'),
         transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({record}, {mark}))"""
+        split({record}, {_per_delimiter("<D>", delimiters)}))"""
 
 
 class DelimitedFiles:
@@ -115,7 +118,7 @@ class DelimitedFiles:
             .selectExpr("* EXCEPT (text)", f"{once(_split_records('text'))} AS lines")
             .selectExpr(
                 "* EXCEPT (lines)",
-                f"coalesce({_split_fields('get(lines, 0)')}, array()) AS header",
+                f"coalesce({split_fields('get(lines, 0)')}, array()) AS header",
                 "slice(lines, 2, size(lines)) AS records",
             )
         )
@@ -161,5 +164,5 @@ class DelimitedFiles:
             for chosen in (f"NOT {is_long}", is_long)
         )
         return of_short.union(of_long.hint("rebalance")).selectExpr(
-            "*", "position + 1L AS record_no", f"{once(_split_fields('record'))} AS cells"
+            "*", "position + 1L AS record_no", f"{once(split_fields('record'))} AS cells"
         )

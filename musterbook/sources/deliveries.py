@@ -11,6 +11,7 @@ from musterbook.functions.headers import clean_header, has_clash, index_of, miss
 from musterbook.functions.sql import literal, once
 from musterbook.operators.columns import require_columns
 from musterbook.operators.joins import never_broadcast
+from musterbook.operators.ranking import rank_rows
 from musterbook.sources.layouts import Layout
 
 DELIVERY_COLUMNS = ["file_id", "file_name", "loaded_at", "content"]
@@ -62,8 +63,8 @@ def _listing(files: DataFrame) -> tuple[DataFrame, int]:
     values = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(uris)
     table = spark._jsparkSession.createDataset(values, strings)
     paths = DataFrame(table.toDF(), spark).selectExpr(f"{_plain_path('value')} AS path")
-    number = "bigint(row_number() OVER (ORDER BY path))"
-    return paths.selectExpr("path", f"{_key('path')} AS key", f"{number} AS file_id"), len(uris)
+    ranked = rank_rows(paths, ["path"])
+    return ranked.selectExpr("path", f"{_key('path')} AS key", "rank + 1 AS file_id"), len(uris)
 
 
 def _plain_path(uri: str) -> str:

@@ -4,29 +4,20 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable, Sequence
-from itertools import chain
-from urllib.parse import unquote
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from musterbook.errors import InputError
-from musterbook.functions.sql import listed, literal
+from musterbook.functions.sql import quoted
 from musterbook.operators.columns import normalize_headers, require_columns, union_by_name
-from musterbook.operators.joins import broadcast_if_small, enrich
-from musterbook.session import cached, checkpoint
-from musterbook.sources.delimited import (
-    DELIMITERS,
-    LATIN_1,
-    UTF_8,
-    count_fields,
-    detect_delimiter,
-    detect_encoding,
-    ends_in_quotes,
-)
+from musterbook.operators.ranking import rank_rows
+from musterbook.session import checkpoint
+from musterbook.sources.csv_exports import scan_csv
 from musterbook.sources.deliveries import read_deliveries
+from musterbook.sources.dialects import Dialect
 from musterbook.sources.layouts import Layout
 from musterbook.sources.workbooks import WorkbookFiles
 
@@ -34,46 +25,62 @@ from musterbook.sources.workbooks import WorkbookFiles
 _LINES_PER_EXPORT = 1 << 48
 _LINES_PER_SHEET = 1 << 21
 
-_POSITION = {
-    "_file": "_metadata.file_path",
-    "_split": "_metadata.file_block_start",
-    "_row": "monotonically_increasing_id()",
-}
 
-
-def read_exports(spark: SparkSession, locations: Sequence[str], layout: Layout) -> DataFrame:
+def read_exports(
+    spark: SparkSession, locations: Sequence[str], layout: Layout, dialect: Dialect = Dialect()
+) -> DataFrame:
     """All rows at ``locations``, aligned by column name, with the columns of ``layout`` checked.
 
-    A location is a file, a folder or a glob, in the format that its file names show.
+    A location is a file, a folder or a glob, in the format that its file names show. For an ordered
+    layout, ``line_no`` sorts in source order, the rows of earlier locations first.
     """
-    exports = [_read_export(spark, location, layout) for location in locations]
-    if len(exports) > 1:
-        # A union of text with numbers would fail on the first text that is not one.
-        as_text = {column: F.expr(f"string({column})") for column in layout.columns}
-        exports = [export.withColumns(as_text) for export in exports]
-    if layout.ordered:
-        exports[1:] = [
-            export.withColumn("line_no", F.expr(f"line_no + {number * _LINES_PER_EXPORT}"))
-            for number, export in enumerate(exports[1:], start=1)
-        ]
-    return union_by_name(*exports)
-
-
-def _read_export(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
+    exports = [_read_export(spark, location, layout, dialect) for location in locations]
+    if len(exports) == 1:
+        return exports[0]
+    # A union of text with numbers would fail on the first text that is not one.
+    as_text = {column: F.expr(f"string({column})") for column in layout.columns}
+    exports = [export.withColumns(as_text) for export in exports]
+    return union_by_name(*(_one_after_another(exports) if layout.ordered else exports))
+
+
+def with_line_numbers(rows: DataFrame) -> DataFrame:
+    """Make ``line_no`` a number from 1 if it is a position in CSV files, at the cost of a sort.
+
+    Deciding which row came first needs only positions. Numbers are for showing and storing.
+    """
+    if not _has_positions(rows):
+        return rows
+    numbered = rank_rows(rows, ["line_no"]).withColumn("line_no", F.expr("rank + 1"))
+    return numbered.selectExpr(*map(quoted, rows.columns))
+
+
+def _has_positions(rows: DataFrame) -> bool:
+    return isinstance(rows.select("line_no").schema[0].dataType, StructType)
+
+
+def _one_after_another(exports: list[DataFrame]) -> list[DataFrame]:
+    """The exports with one type of ``line_no``, which sorts each after those before it."""
+
+    def line_no(number: int, export: DataFrame) -> str:
+        if _has_positions(export):
+            return f"struct({number} AS export, line_no.*)"
+        if any(map(_has_positions, exports)):
+            return f"struct({number} AS export, '' AS file, 0L AS split, bigint(line_no) AS row)"
+        return f"line_no + {number * _LINES_PER_EXPORT}"
+
+    return [rows.withColumn("line_no", F.expr(line_no(n, rows))) for n, rows in enumerate(exports)]
+
+
+def _read_export(spark: SparkSession, location: str, layout: Layout, dialect: Dialect) -> DataFrame:
     suffix = _suffix(location)
     if suffix not in (".parquet", ".csv", ".xlsx"):
         listing = spark.read.load(location, format="binaryFile", recursiveFileLookup=True)
         suffix = _suffix(listing.selectExpr("min(path)").first()[0] or "")
     if suffix == ".xlsx":
         return scan_workbooks(spark, location, layout)
-
-    def align(rows: DataFrame) -> DataFrame:
-        rows = normalize_headers(rows, layout.underscores, layout.aliases)
-        return require_columns(rows, layout.columns, f"{layout.name} at {location}")
-
     if suffix in (".csv", ".tsv", ".txt"):
-        return scan_csv(spark, location, numbered=layout.ordered, align=align)
-    rows = align(spark.read.parquet(location))
+        return scan_csv(spark, location, layout, dialect)
+    rows = normalize_headers(spark.read.parquet(location), layout.underscores, layout.aliases)
     return require_columns(rows, layout.required, f"{layout.name} at {location}")
 
 
@@ -82,108 +89,6 @@ def _suffix(path: str) -> str:
     return posixpath.splitext(re.sub(r"\.(gz|bz2)$", "", path.rstrip("/").lower()))[1]
 
 
-def scan_csv(
-    spark: SparkSession,
-    location: str,
-    separator: str | None = None,
-    encoding: str | None = None,
-    multi_line: bool | None = None,
-    numbered: bool = False,
-    align: Callable[[DataFrame], DataFrame] = normalize_headers,
-) -> DataFrame:
-    """Read CSV files with every column as text; ``numbered`` adds ``line_no``.
-
-    Whatever is not given is found for each file by one parallel pass over all lines, since a
-    sample could miss a late accent. Files that agree in dialect and header are read together,
-    passed through ``align`` and united by column name. A file is split among tasks unless one of
-    its quoted fields holds a line break.
-
-    A record with fewer fields than its header is padded with nulls. One with more stops the job
-    that reads it, because its values may have shifted into the wrong columns.
-    """
-    given = {"sep": separator, "encoding": encoding, "multiLine": multi_line}
-    files = _detect_dialects(spark, location).withColumns(
-        {option: F.lit(value) for option, value in given.items() if value is not None}
-    )
-    with cached(files):
-        dialects = files.groupBy(*given, "header")
-        found = dialects.agg(F.expr("count(*)")).collect()
-        # Only a mixed folder has to be read by lists of files.
-        if mixed := len(found) > 1:
-            found = dialects.agg(F.expr("sort_array(collect_list(_file)) AS uris")).collect()
-    if not found:
-        raise InputError(f"{location} has no header")
-
-    scans = []
-    for dialect in sorted(found, key=lambda row: row[-1]):
-        paths = list(map(_exact_path, dialect.uris)) if mixed else location
-        scans.append(align(_read_csv(spark, paths, {name: dialect[name] for name in given})))
-    rows = union_by_name(*scans)
-    if numbered and "line_no" not in rows.columns:
-        return with_line_numbers(rows)
-    return rows.drop(*_POSITION)
-
-
-def _exact_path(uri: str) -> str:
-    """A path that Spark's readers take for just this file, whatever signs its name has."""
-    return re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", unquote(uri))
-
-
-def _detect_dialects(spark: SparkSession, location: str) -> DataFrame:
-    """Per ``_file`` that is not empty: its ``header``, ``sep``, ``encoding`` and ``multiLine``."""
-    breaks = (f"IF({ends_in_quotes('value', d)}, {literal(d)}, '')" for d in DELIMITERS.values())
-    marks = listed(map(literal, chain.from_iterable(DELIMITERS.items())))
-    return (
-        _with_scan_position(spark.read.text(location))
-        .where("value != ''")
-        .groupBy("_file")
-        .agg(
-            F.expr("min_by(value, struct(_split, _row)) AS header"),
-            F.expr(f"bool_and({detect_encoding('value')} = '{UTF_8}') AS utf_8"),
-            F.expr(f"array_join(collect_set(concat({listed(breaks)})), '') AS breaks_with"),
-        )
-        .selectExpr("*", f"map({marks})[{detect_delimiter('header')}] AS sep")
-        .selectExpr(
-            "_file",
-            "base64(binary(header)) AS header",
-            "sep",
-            f"IF(utf_8, '{UTF_8}', '{LATIN_1}') AS encoding",
-            "contains(breaks_with, sep) AS multiLine",
-        )
-    )
-
-
-def _read_csv(spark: SparkSession, paths: str | list[str], dialect: dict) -> DataFrame:
-    """The records of files of one dialect and header, with their positions in the scan."""
-    reader = spark.read.options(**dialect, header=True, escape='"')
-    schema = reader.csv(paths if isinstance(paths, str) else paths[0]).schema
-    overlong = f"{count_fields('_uneven', dialect['sep'])} > {len(schema)}"
-    problem = "input_file_name() || ' has a record with too many fields: ' || left(_uneven, 200)"
-    # Spark counts a record's fields only if it parses them all.
-    reader = reader.options(columnNameOfCorruptRecord="_uneven", columnPruning=False)
-    rows = reader.csv(paths, StructType([*schema, StructField("_uneven", StringType())]))
-    checked = _with_scan_position(rows).where(f"IF({overlong}, raise_error({problem}), true)")
-    return checked.drop("_uneven")
-
-
-def with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Turn scan positions into ``line_no``, from 1 in source order and files in order of path.
-
-    Spark packs file splits into tasks by size, so the task order is not the source order. The rows
-    of each split are counted first, and a running total over the splits gives their offsets. The
-    scan is checkpointed because a second one might be split differently.
-    """
-    rows = checkpoint(scan)
-    through_split = "sum(count(*)) OVER (ORDER BY _file, _split)"
-    shifts = rows.groupBy("_file", "_split").agg(F.expr(f"{through_split} - max(_row) AS _shift"))
-    numbered = enrich(rows, broadcast_if_small(shifts), ["_file", "_split"])
-    return numbered.selectExpr("*", "_row + _shift AS line_no").drop(*_POSITION, "_shift")
-
-
-def _with_scan_position(scan: DataFrame) -> DataFrame:
-    return scan.selectExpr("*", *(f"{value} AS {name}" for name, value in _POSITION.items()))
-
-
 def scan_workbooks(spark: SparkSession, location: str, layout: Layout) -> DataFrame:
     """Read the first sheets of the workbooks at ``location``, raising if any is unfit.
 

@@ -232,7 +232,7 @@ def exported_files(tmp_path):
 
 def test_command_line_audit_of_exported_files(spark, exported_files, output):
     period = ["--start", "05/01/2024", "--end", "25/01/2024"]
-    exports = ["--export", "csv", "workbooks"]
+    exports = ["--export", "csv", "workbooks", "--dialect", "ledger", ";", "utf-8", "single-line"]
     assert cli.main(["audit", *exported_files, *period, "--output", output, *exports]) == 0
     assert_same_rows(open_report(spark, output).read(), REPORT)
     assert len(list(Path(output).glob("workbooks/region=*/*.xlsx"))) == 5
@@ -296,7 +296,7 @@ YEAR = ["--start", "05/01/2024", "--end", "20/12/2024"]
 def test_every_command_stores_its_table(spark, messy_dir, output, commands, table):
     for command in commands:
         assert cli.main([*command, "--data", messy_dir, "--output", output]) == 0
-    assert not Table(spark, f"{output}/{table}").read().isEmpty()
+    assert not spark.read.parquet(f"{output}/{table}").isEmpty()
 
 
 def test_the_list_of_queries_describes_each(capsys):
