@@ -11,7 +11,16 @@ from collections.abc import Callable, Sequence
 from musterbook.catalog import named_queries
 from musterbook.errors import ConcurrentWriteError, InputError
 from musterbook.inputs import DELIVERIES, Inputs
-from musterbook.jobs import audit, exports, incremental, ingest, requests, review, typed_store
+from musterbook.jobs import (
+    audit,
+    drafts,
+    exports,
+    incremental,
+    ingest,
+    requests,
+    review,
+    typed_store,
+)
 from musterbook.period import Period
 from musterbook.session import build_session
 from musterbook.sinks.tables import GrowingTable, Table
@@ -99,6 +108,11 @@ def _export(inputs: Inputs, arguments: Arguments) -> None:
         export(audit.open_report(inputs.spark, arguments.output).read(), arguments.output, *options)
 
 
+def _draft_postings(inputs: Inputs, arguments: Arguments) -> None:
+    """Write ledger entries for the unposted absences, holding back those in doubt."""
+    drafts.run_drafts(inputs, _period(arguments), arguments.output)
+
+
 def _rejects(inputs: Inputs, arguments: Arguments) -> None:
     """Quarantine every row that the audit cannot date or place."""
     audit.run_rejects(inputs, _period(arguments), arguments.output)
@@ -209,7 +223,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--export", nargs="+", choices=EXPORTS, default=[])
         if job is _audit_store:
             options.add_argument("--store", required=True, help="the --output of store-attendance")
-    for job in (_reconcile, _rejects):
+    for job in (_reconcile, _draft_postings, _rejects):
         command(job, period=True)
     for job in (_annotate, _refresh, _requests, _review, _store_attendance):
         command(job)

@@ -95,14 +95,19 @@ def find_near_misses(
     )
 
 
-def find_spanned_days(attendance: DataFrame, postings: DataFrame, period: Period) -> DataFrame:
-    """Unposted days that lie within the calendar days counted by an earlier full-day posting."""
+def posting_spans(postings: DataFrame, period: Period) -> DataFrame:
+    """The full-day postings of several days, as intervals that end with the period at the latest."""
     days_left = f"datediff({literal(period.end)}, absence_date)"
-    spans = postings.where("NOT part_day AND amount >= 2").selectExpr(
+    return postings.where("NOT part_day AND amount >= 2").selectExpr(
         "*",
         "absence_date AS start_date",
         f"absence_date + int(least(amount - 1, {days_left})) AS end_date",
     )
+
+
+def find_spanned_days(attendance: DataFrame, postings: DataFrame, period: Period) -> DataFrame:
+    """Unposted days that lie within the calendar days counted by an earlier full-day posting."""
+    spans = posting_spans(postings, period)
     values = {"line_no": "line_no", "posting_date": "start_date", "quantity": "amount"}
     days = unposted_days(attendance, postings, period)
     return annotate_first_interval(

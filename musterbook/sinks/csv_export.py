@@ -1,4 +1,4 @@
-"""The report as CSV: UTF-8, semicolons, day-first dates, one folder per section."""
+"""The report, and entries for the ledger, as CSV: UTF-8, semicolons and day-first dates."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from musterbook.sinks.folders import OutputFolder
 from musterbook.sinks.tables import by_partition
+from musterbook.sources.layouts import LEDGER
 
 DATE_FORMAT = "dd/MM/yyyy"
 
@@ -16,13 +17,11 @@ _DIALECT = {"sep": ";", "header": True, "encoding": "UTF-8", "escape": '"', "lin
 
 
 class CsvExport(OutputFolder):
-    """A published CSV copy of the report. Text survives exactly; empty text reads as null."""
+    """The report with a folder per section. Text survives exactly; empty text reads as null."""
 
     def replace(self, report: DataFrame) -> None:
         """Publish ``report`` in place of the earlier export."""
-        dates = [name for name, kind in report.dtypes if kind == "date"]
-        report = report.withColumns({name: F.date_format(name, DATE_FORMAT) for name in dates})
-        draft = self.draft()
+        report, draft = _day_first(report), self.draft()
         by_partition(report, ["section"]).write.partitionBy("section").csv(
             draft,
             quoteAll=True,
@@ -40,3 +39,24 @@ class CsvExport(OutputFolder):
             self.locations(self.entries), schema, multiLine=True, mode="FAILFAST", **_DIALECT
         )
         return rows.selectExpr(*schema.names)
+
+
+class LedgerExport(OutputFolder):
+    """Entries in the form of the ledger's own extracts, each file with its header."""
+
+    def replace(self, entries: DataFrame) -> None:
+        """Publish ``entries``, which have the ledger's columns, in place of the earlier ones."""
+        rows, draft = _day_first(entries.select(*LEDGER.headers)), self.draft()
+        rows.hint("rebalance").write.csv(draft, **_DIALECT)
+        self.publish(draft)
+
+    def read(self) -> DataFrame:
+        """What the files hold, as text."""
+        self.require()
+        schema = ", ".join(f"{name} STRING" for name in LEDGER.headers)
+        return self.spark.read.csv(self.locations(self.entries), schema, mode="FAILFAST", **_DIALECT)
+
+
+def _day_first(rows: DataFrame) -> DataFrame:
+    dates = [name for name, kind in rows.dtypes if kind == "date"]
+    return rows.withColumns({name: F.date_format(name, DATE_FORMAT) for name in dates})
