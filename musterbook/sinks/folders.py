@@ -60,7 +60,7 @@ class Folder:
         # Joined in the JVM, the listing takes a few calls however long it is.
         jvm = self.spark._jvm
         paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._at(path)))
-        listing = jvm.org.apache.hadoop.util.StringUtils.join("\0", jvm.java.util.Arrays.asList(paths))
+        listing = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(paths).mkString("\0")
         return set(map(posixpath.basename, listing.split("\0"))) - {""}
 
     def _rename(self, source: str, target: str) -> None:

@@ -6,6 +6,7 @@ import random
 import re
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql.classic.dataframe import DataFrame
 
@@ -26,22 +27,35 @@ PLAIN = Dialect(";", "UTF-8", multi_line=False)
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
 
 
-def full_scans(plans):
-    """How many scans of text or CSV ``plans`` have, other than those that stop at the first line."""
-    whole = (plan for plan in plans if "CollectLimit" not in plan)
-    return sum(len(set(re.findall(r"\(\d+\) Scan (?:text|csv)", plan))) for plan in whole)
+@pytest.fixture
+def traffic(spark):
+    """A function that runs an action and returns the bytes that Spark read from and wrote to files."""
+
+    def totals():
+        counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return np.sum([(c.getBytesRead(), c.getBytesWritten()) for c in counters], axis=0)
+
+    def measure(action):
+        before = totals()
+        action()
+        return totals() - before
+
+    return measure
 
 
 @pytest.mark.parametrize("second_header", [("A", "B"), ("B", "A")])
 @pytest.mark.parametrize(("dialect", "scans"), [(PLAIN, 1), (Dialect(";"), 2)])
-def test_a_given_dialect_takes_one_scan(spark, executed, tmp_path, second_header, dialect, scans):
+def test_a_given_dialect_takes_one_scan(spark, traffic, tmp_path, second_header, dialect, scans):
+    size = 0
     for name, header in (("a.csv", ("A", "B")), ("b.csv", second_header)):
-        (tmp_path / name).write_bytes(made_up.csv_file([header, map(str.lower, header)]))
+        rows = [[title * 50 for title in header]] * 10_000
+        size += (tmp_path / name).write_bytes(made_up.csv_file([header, *rows]))
 
     def read():
-        assert_same_rows(scan_csv(spark, str(tmp_path), dialect=dialect), [("a", "b")] * 2)
+        scan = scan_csv(spark, str(tmp_path), dialect=dialect)
+        assert_same_rows(scan.groupBy("A", "B").count(), [("A" * 50, "B" * 50, 20_000)])
 
-    assert full_scans(executed(read)) == scans
+    assert traffic(read)[0] / size == pytest.approx(scans, abs=0.2)
 
 
 def test_a_header_is_found_without_reading_on(tmp_path):
@@ -67,7 +81,7 @@ def test_hadoop_names_for_s3_are_understood():
 
 
 def test_first_postings_follow_the_source_without_a_copy_of_it(
-    spark, configured, executed, tmp_path
+    spark, configured, executed, traffic, tmp_path
 ):
     entries = [(FULL_DAY_POSTING, n % 700, 1, "05/01/2024", n) for n in range(3_000)]
     # Spark starts with the largest file, which here is the later one.
@@ -79,9 +93,11 @@ def test_first_postings_follow_the_source_without_a_copy_of_it(
         firsts = first_postings(inputs.postings, "quantity").drop("line_no")
         assert_same_rows(firsts, [(n, 1, date(2024, 1, 5), n) for n in range(700)])
 
+    plans = []
     with configured(SMALL_SPLITS):
-        last, *earlier = executed(check)
-    assert (full_scans([last]), full_scans(earlier)) == (1, 0) and "ExistingRDD" not in last
+        _, written = traffic(lambda: plans.extend(executed(check)))
+    assert written < (tmp_path / "b.csv").stat().st_size / 20
+    assert re.findall(r"- Scan (\w+)", plans[0].partition("Initial Plan")[0]) == ["csv"]
 
 
 @pytest.mark.parametrize("broadcast_rows", [0, 1_000])
