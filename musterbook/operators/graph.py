@@ -1,16 +1,13 @@
 """Connected components and label spreading over tables of 64-bit node ids.
 
-Both iterate until nothing changes, and checkpoint every step in the shared folder.
+Both iterate until nothing changes, and store every step in the shared folder.
 """
 
 from __future__ import annotations
 
 import itertools
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,69 +23,52 @@ from musterbook.operators.joins import (
 from musterbook.operators.ranking import keep_first
 from musterbook.session import checkpoint
 
-EDGES_PER_TASK = 1_000_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Give each ``node`` linked by ``edges`` (``a``, ``b``) its ``component``'s smallest node."""
+    members = contract(edges)
+    smallest = members.groupBy("component").agg(F.expr("min(node) AS smallest"))
+    return enrich(members, smallest, ["component"]).selectExpr("node", "smallest AS component")
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` linked by ``edges`` (``a``, ``b``) its ``component``'s smallest node.
 
-    Edges are dealt out evenly, about ``edges_per_task`` to a task whatever the degree of their
-    nodes, and each task reduces its share to stars. While the stars span several tasks, every node
-    is merged into a pseudo-random neighbour. That shrinks the graph by a constant factor, so even
-    a long chain takes a logarithmic number of steps (Bögeholz, Brand and Todor, 2018).
+def contract(edges: DataFrame, store: Callable[[DataFrame], DataFrame] = checkpoint) -> DataFrame:
+    """Give each ``node`` linked by ``edges`` (``a``, ``b``) a ``component``: one of its nodes.
+
+    In each step every node takes the name of its lowest neighbour, and edges within one name go.
+    The first step goes by the nodes' own order, which settles stars at once. Later steps shuffle
+    the order, so that even a chain shrinks by a constant factor each time (Bögeholz, Brand and
+    Todor, 2018). ``store`` cuts the lineage between steps.
     """
-    merges = []
-    for step in itertools.count():
-        links = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        links = checkpoint(links.distinct())
-        tasks = max(math.ceil(links.count() / edges_per_task), 1)
-        stars = links.repartition(tasks, "a", "b").mapInArrow(_to_stars, "a BIGINT, b BIGINT")
-        stars = checkpoint(stars)
-        if tasks == 1:
-            break
-        merges.append(checkpoint(_pick_neighbours(stars, seed=step)))
-        edges = _rename(_rename(stars, "a", merges[-1]), "b", merges[-1])
-
-    members = stars.selectExpr("a AS node", "b AS merged_into")
-    if not merges:
-        return members.withColumnRenamed("merged_into", "component")
-    for merge in reversed(merges):
-        members = checkpoint(_rename(merge, "merged_into", members))
-    smallest = members.groupBy("merged_into").agg(F.expr("min(node) AS component"))
-    return enrich(members, smallest, ["merged_into"]).drop("merged_into")
-
-
-def _to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Link each node of a task's edges to the smallest node that those edges connect it with."""
-    ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, positions = np.unique(np.hstack(ends), return_inverse=True)
-    left, right = positions.reshape(2, -1)
-    root = np.arange(len(nodes))
-    while (root[left] != root[right]).any():
-        smaller, larger = np.sort([root[left], root[right]], axis=0)
-        np.minimum.at(root, larger, smaller)
-        while (root[root] != root).any():
-            root = root[root]
-    yield pa.record_batch({"a": nodes, "b": nodes[root]})
-
-
-def _pick_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    lower = f"IF(xxhash64({seed}, a) <= xxhash64({seed}, b), a, b)"
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS choice")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(choice, xxhash64({seed}, choice)) AS merged_into"))
+    renamings = []
+    while not (edges := store(_simple(edges))).isEmpty():
+        rank = f"xxhash64({len(renamings)}, {{}})" if renamings else "{}"
+        lower = f"IF({rank.format('a')} <= {rank.format('b')}, a, b)"
+        names = (
+            edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS choice")
+            .groupBy("node")
+            .agg(F.expr(f"min_by(choice, {rank.format('choice')}) AS component"))
+        )
+        renamings.append(store(names))
+        edges = renamed(renamed(edges, "a", renamings[-1]), "b", renamings[-1])
+
+    if not renamings:
+        return edges.selectExpr("a AS node", "b AS component")
+    names = renamings.pop()
+    for earlier in reversed(renamings):
+        names = renamed(earlier, "component", names)
+    return store(names) if renamings else names
+
+
+def renamed(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Replace each node in ``column`` by its component in ``names``, if it has one."""
+    targets = names.selectExpr(f"node AS {column}", "component AS _target")
+    return enrich(rows, targets, [column]).selectExpr(
+        *(f"coalesce(_target, {c}) AS {c}" if c == column else c for c in rows.columns)
     )
 
 
-def _rename(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace each node in ``column`` by the node it was merged into, if any."""
-    targets = merge.selectExpr(f"node AS {column}", "merged_into AS _target")
-    renamed = enrich(rows, never_broadcast(targets), [column])
-    return renamed.withColumn(column, F.expr(f"coalesce(_target, {column})")).drop("_target")
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
 def spread_labels(ties: DataFrame, labels: DataFrame) -> DataFrame:

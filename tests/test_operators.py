@@ -152,8 +152,7 @@ def test_jaccard_join_misses_no_pair(spark, rng, threshold):
     assert_same_rows(result, [pair for pair in pairs if pair[2] >= threshold])
 
 
-@pytest.mark.parametrize("edges_per_task", [40, graph.EDGES_PER_TASK])
-def test_connected_components_of_a_chain_a_hub_and_scraps(spark, rng, edges_per_task):
+def test_connected_components_of_a_chain_a_hub_and_scraps(spark, rng):
     edges = [(n, n + 1) for n in range(300)] + [(2**63 - 1, n) for n in range(1_000, 1_200)]
     edges += [(rng.randrange(-400, -100), rng.randrange(-400, -100)) for _ in range(150)]
     groups = {node: {node} for edge in edges for node in edge}
@@ -162,7 +161,7 @@ def test_connected_components_of_a_chain_a_hub_and_scraps(spark, rng, edges_per_
         groups.update(dict.fromkeys(united, united))
     frame = spark.createDataFrame([*edges, *edges[:9], (5_000, 5_000), (7, None)], "a long, b long")
     assert_same_rows(
-        graph.connected_components(frame, edges_per_task),
+        graph.connected_components(frame),
         [(node, min(group)) for node, group in groups.items() if len(group) > 1],
     )
 
