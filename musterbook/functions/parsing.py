@@ -8,6 +8,7 @@ from musterbook.conventions import UNREADABLE_ID
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 _PLAIN_INTEGER = r"^\d{1,18}\z"
+_PADDED_DECIMAL = r"^ *\d{1,18}(?:\.\d*)? *\z"
 
 _PLAIN_DAY = r"^\d\d/\d\d/[1-9]\d{3}\z"
 _YEAR = r"((?!0000)\d{4})"
@@ -37,6 +38,7 @@ def parse_code(text: str) -> str:
     sign = f"IF(startswith(ltrim({text}), '-'), '-0', '0')"
     return f"""CASE
         WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({text} AS BIGINT)
+        WHEN {text} RLIKE r'{_PADDED_DECIMAL}' THEN CAST(substring_index({text}, '.', 1) AS BIGINT)
         WHEN {text} RLIKE r'{_NUMBER}'
             THEN try_cast({sign} || rpad({digits}, {whole}, '0') AS BIGINT)
     END"""
