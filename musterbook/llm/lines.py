@@ -1,9 +1,8 @@
 """Fuzzy de-duplication of lines across a corpus, in DataFrame operations alone.
 
-Lines are normalised and cut into overlapping pairs of words. An edit breaks at most two pairs, so
-similar lines must share some of their rarest ones, and an equi-join on those finds them all (Xiao,
-Wang and Lin, 2008). Edit similarity over words confirms each link (Lee et al., 2022), and each
-connected group keeps one occurrence.
+Lines are normalised and fingerprinted by SimHash, and those that agree in a block of their
+fingerprints are candidates. Edit similarity over words confirms each link (Lee et al., 2022), and
+each connected group keeps one occurrence.
 """
 
 from __future__ import annotations
@@ -13,39 +12,36 @@ from pyspark.sql import functions as F
 
 from musterbook.errors import InputError
 from musterbook.functions.sql import literal, once
-from musterbook.llm.components import components, renamed
 from musterbook.llm.frames import DOCUMENT, checked, materialize, materialized, with_facts
-from musterbook.operators.columns import union_by_name
+from musterbook.llm.line_keys import rarest_pairs, simhash_blocks
+from musterbook.llm.line_links import connect
+from musterbook.llm.word_edits import edit_budget
 from musterbook.operators.joins import enrich, splittable_join
 
-# ``levenshtein`` counts characters, so each word stands as one of a million, by its hash.
-_WORD_CODES = 1 << 20
-# Word counts only put the pairs in order. Any order finds the same links; a good one is faster.
-_COUNTED_LINES = 100_000
-_COUNTERS = 1 << 16
-_PAIR_BITS = 40
-# Unrelated lines often meet in one bucket, but seldom in two.
-_MEETINGS = 2
-# The buckets are searched a share at a time, so that less shuffled data lies on disk at once.
-_BUCKET_SHARES = 3
-# Where more groups share a bucket, as around a quoted passage, bitmaps of words sift their pairs.
-CROWDED_BUCKET = 8
-_BITMAP = [f"bits{n}" for n in range(8)]
-_PART_WORDS = (128, 2048)
-# Naming the commonest letters first spares them the lookup in the Unicode tables.
-_BETWEEN_WORDS = literal(r"(?U)[^[a-z]\w]+")
-_IN_A_WORD = literal(r"(?U)\w")
+MIN_BLOCKS = 16
+
+# Naming the commonest characters first spares them the lookup in the Unicode tables.
+_SIGNS = literal(r"(?U)[^[a-z ]\w]\W*")
+_WORD = literal(r"(?U)[[a-z]\w]+")
 _NEWLINE = literal("\n")
+_WORDS = "split(form, ' ')"
+_DIGESTS = ["digest", "second_digest"]
 
 
-def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_similarity: float = 0.8, min_blocks: int | None = MIN_BLOCKS
+) -> DataFrame:
     """Remove each line that repeats, exactly or nearly, a line found earlier in the corpus.
 
     A line's normal form is its words in lower case, without punctuation, symbols or spacing. Two
-    lines are linked if one minus their edit distance in words over the longer length is at least
-    ``min_similarity``, and no such link is missed. Of each connected group, the occurrence with the
+    lines are linked if they share a block, and one minus their edit distance in words over the
+    longer length is at least ``min_similarity``. Of each connected group, the occurrence with the
     lowest ``doc_id`` and then line number stays.
 
+    A line has ``min_blocks`` blocks or more. Exact copies always link, and no false link is made,
+    but a pair close to the threshold may share no block. More blocks miss fewer. ``None`` searches
+    by rarest word pairs instead, which misses nothing and costs several times as much.
+
     Every input row comes back with its ``text`` rewritten, and with ``n_lines`` and
     ``removed_lines`` (numbers from 0), which replace any input columns of those names.
 
@@ -60,35 +56,44 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         .withField("n_lines", F.expr("bigint(coalesce(array_size(lines), 0))"))
         .withField("removed_lines", F.expr("coalesce(removed, array())"))
     )
-    return _rewrite(docs, min_similarity).select(row.alias("row")).select("row.*")
+    return _rewrite(docs, min_similarity, min_blocks).select(row.alias("row")).select("row.*")
 
 
-def drop_repeated_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """As :func:`dedup_lines`, but it adds no columns and drops the rows that lose all words."""
+def drop_repeated_lines(
+    docs: DataFrame,
+    min_similarity: float = 0.8,
+    min_blocks: int | None = MIN_BLOCKS,
+    min_words: int = 1,
+    min_share: float = 0.0,
+) -> DataFrame:
+    """As :func:`dedup_lines`, but it adds no columns and drops the rows that are left as scraps.
+
+    A row that lost lines is a scrap if it has fewer than ``min_words`` words left, or less than
+    ``min_share`` of those that it had.
+    """
+    needed = f"greatest({min_words}, {float(min_share)!r}D * regexp_count(row.text, {_WORD}))"
     return (
-        _rewrite(docs, min_similarity)
-        .where(f"removed IS NULL OR rewritten RLIKE {_IN_A_WORD}")
+        _rewrite(docs, min_similarity, min_blocks)
+        .where(f"removed IS NULL OR regexp_count(rewritten, {_WORD}) >= {needed}")
         .select(F.col("row").withField("text", F.col("rewritten")).alias("row"))
         .select("row.*")
     )
 
 
-def _rewrite(docs: DataFrame, min_similarity: float) -> DataFrame:
+def _rewrite(docs: DataFrame, similarity: float, min_blocks: int | None) -> DataFrame:
     """Each input ``row`` with its ``lines``, any ``removed``, and the ``rewritten`` text."""
-    if not 0 < min_similarity <= 1:
+    if not 0 < similarity <= 1:
         raise InputError("min_similarity must be above 0 and at most 1")
-    occurrences = materialize(_occurrences(docs))
-    forms = materialize(
-        occurrences.groupBy("digest", "fingerprint").agg(
-            F.expr("min(occurrence) AS node"), F.expr("count(*) AS copies")
+    with materialized(_occurrences(docs)) as occurrences:
+        forms = occurrences.groupBy(*_DIGESTS).agg(
+            F.expr("min(occurrence) AS original"), F.expr("count(*) AS copies")
         )
-    )
-    texts = occurrences.selectExpr("occurrence AS node", "words")
-    keyed = _with_buckets(_of_nodes(texts, forms), _commonness(texts), min_similarity)
-    with materialized(keyed) as stored:
-        suspects = _suspects(stored)
-    groups = _connect(suspects, texts, min_similarity)
-    removals = materialize(_later_occurrences(occurrences, forms, groups))
+        copied = materialize(forms.where("copies > 1").drop("copies"))
+        # All copies of a line are one node, named after one of them.
+        texts = splittable_join(occurrences, copied, _DIGESTS, "left_anti", "occurrence != original")
+        texts = texts.selectExpr("occurrence AS node", "form")
+        groups = connect(*_suspects(texts, similarity, min_blocks), similarity)
+        removals = materialize(_later_occurrences(occurrences, copied, groups))
 
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rewritten = f"array_join(transform({staying}, number -> lines[number]), {_NEWLINE})"
@@ -100,228 +105,50 @@ def _rewrite(docs: DataFrame, min_similarity: float) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """One ``occurrence`` per line with a word: its place, two hashes, and ``words`` as codes."""
-    words = f"array_remove(split(lower(line), {_BETWEEN_WORDS}), '')"
+    """One ``occurrence`` per line with a word: its place, its normal ``form`` and two digests."""
+    spaced = f"trim(regexp_replace(lower(line), {_SIGNS}, ' '))"
+    form = "IF(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced)"
     return (
         checked(docs)
-        .selectExpr(f"{DOCUMENT} AS document", "text")
+        .selectExpr(f"{once(DOCUMENT)} AS document", "text")
         .selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (line_no, line)")
-        .selectExpr("document", "line_no", f"{once(words)} AS words")
-        .where("size(words) > 0")
-        .selectExpr(
-            "monotonically_increasing_id() AS occurrence",
-            "document",
-            "line_no",
-            "xxhash64(words) AS digest",
-            f"transform(words, word -> hash(word) & {_WORD_CODES - 1}) AS words",
-        )
-        .selectExpr("*", "xxhash64(words) AS fingerprint")
-    )
-
-
-def _of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    return texts.join(nodes.select("node").hint("shuffle_hash"), "node", "left_semi")
-
-
-def _commonness(texts: DataFrame) -> list[int]:
-    """How often words occur, on a logarithmic scale, listed by the low bits of their codes."""
-    counts = (
-        texts.sample(_COUNTED_LINES / max(texts.count(), _COUNTED_LINES), seed=0)
-        .selectExpr("explode(words) AS word")
-        .groupBy(F.expr(f"word & {_COUNTERS - 1}"))
-        .agg(F.expr("int(2 * log2(count(*)))"))
-    )
-    levels = dict(counts.collect())
-    return [levels.get(counter, 0) for counter in range(_COUNTERS)]
-
-
-def _with_buckets(texts: DataFrame, commonness: list[int], similarity: float) -> DataFrame:
-    """Each ``node``'s ``length`` and ``buckets``, and how many are ``needed`` in a similar line.
-
-    The buckets are a line's rarest pairs of words, its two ends counting as words. If edits can
-    break ``lost`` pairs, the rarest ``k`` that two similar lines have in common are among the first
-    ``lost + k`` of each. Below a similarity of a half no pair need survive, so single words serve.
-    """
-    levels = f"CAST(split('{','.join(map(str, commonness))}', ',') AS ARRAY<BIGINT>)"
-    ranked = f"transform(words, w -> shiftleft({levels}[w & {_COUNTERS - 1}], {_PAIR_BITS}) | w)"
-    end = f"array({max(commonness) << _PAIR_BITS | _WORD_CODES}L)"
-    pair = f"((x + y) & {-1 << _PAIR_BITS}L) | (xxhash64(x, y) & {(1 << _PAIR_BITS) - 1}L)"
-    # Spark sorts an array far sooner if it knows that no element is null.
-    pairs = f"zip_with({end} || ranked, ranked || {end}, (x, y) -> coalesce({pair}, 0L))"
-    keys, per_edit = (pairs, 2) if similarity >= 0.5 else ("ranked", 1)
-    lost = f"int({per_edit} * {_edit_budget('size(words)', similarity)})"
-    rarest = f"array_distinct(slice(sort_array({keys}), 1, lost + {_MEETINGS}))"
-    return (
-        # A line too short even to gain a word is similar only to its exact copies.
-        texts.where(f"{_edit_budget('(size(words) + 1)', similarity)} >= 1")
-        .selectExpr("node", "size(words) AS length", f"{lost} AS lost", f"{ranked} AS ranked")
-        .selectExpr("node", "length", "lost", f"{rarest} AS buckets")
-        .selectExpr("node", "length", "greatest(size(buckets) - lost, 1) AS needed", "buckets")
-    )
-
-
-def _edit_budget(length: str, similarity: float) -> str:
-    return f"({length} * {1 - similarity!r}D + 1e-9)"
-
-
-def _suspects(keyed: DataFrame) -> list[DataFrame]:
-    """Each ``node`` with every ``bucket`` in which it is not alone; one table per share."""
-    everyone = keyed.selectExpr("explode(buckets) AS bucket", "node", "length", "needed")
-    shares = []
-    for share in range(_BUCKET_SHARES):
-        members = everyone.where(f"bucket % {_BUCKET_SHARES} = {share}")
-        shared = members.groupBy("bucket").count().where("count > 1").drop("count")
-        found = splittable_join(members, shared.hint("shuffle_hash"), ["bucket"], "left_semi")
-        shares.append(materialize(found))
-    return shares
-
-
-def _connect(shares: list[DataFrame], texts: DataFrame, similarity: float) -> DataFrame:
-    """The ``component`` of every linked ``node``, without comparing all pairs of a bucket.
-
-    First each member meets its bucket's leader, which joins up large families of variants in
-    linear work. Any link still missing has an end outside the bucket's largest group, so only
-    those strays then meet the members of other groups, once in every bucket that they share.
-    """
-    suspects, near = union_by_name(*shares), _near(similarity)
-    leaders = suspects.groupBy("bucket").agg(
-        F.expr("min(node) AS other"),
-        *(F.expr(f"min_by({name}, node) AS other_{name}") for name in ("length", "needed")),
+        .selectExpr("document", "line_no", f"{once(spaced)} AS spaced")
+        .where("spaced != ''")
+        .selectExpr("monotonically_increasing_id() occurrence", "document", "line_no", f"{form} form")
+        .selectExpr("*", *(f"xxhash64({n}, form) AS {name}" for n, name in enumerate(_DIGESTS)))
     )
-    to_leader = splittable_join(suspects, leaders.hint("shuffle_hash"), ["bucket"], "inner", near)
-    meetings = to_leader.selectExpr("*", "node AS a", "other AS b")
-    families = components(_confirmed(_candidates(meetings), texts, similarity))
 
-    pairs = _stray_pairs([_contested(share, families) for share in shares], texts, similarity)
-    merged = components(_confirmed(pairs, texts, similarity))
-    newcomers = merged.join(families, "node", "left_anti")
-    return renamed(families, "component", merged).unionByName(newcomers)
 
-
-def _near(similarity: float) -> str:
-    allowed = _edit_budget("greatest(length, other_length)", similarity)
-    return f"node != other AND greatest(abs(length - other_length), 1) <= {allowed}"
-
-
-def _contested(suspects: DataFrame, families: DataFrame) -> DataFrame:
-    """The members of buckets with several groups ``a``, the ``largest``, and if ``crowded``."""
-    named = renamed(suspects.selectExpr("*", "node AS a"), "a", families.hint("shuffle_hash"))
-    with materialized(named) as members:
-        buckets = (
-            members.groupBy("bucket", "a")
-            .count()
-            .groupBy("bucket")
-            .agg(F.expr("max(struct(count, a)).a AS largest"), F.expr("count(*) AS groups"))
-            .where("groups > 1")
-            .selectExpr("bucket", "largest", f"groups > {CROWDED_BUCKET} AS crowded")
-            .hint("shuffle_hash")
-        )
-        return materialize(splittable_join(members, buckets, ["bucket"], "inner"))
-
-
-def _stray_pairs(shares: list[DataFrame], texts: DataFrame, similarity: float) -> DataFrame:
-    """The candidates among the members of contested buckets."""
-    near, contested = _near(similarity), union_by_name(*shares)
-    sifted = f"{near} AND {_enough_common_words(similarity)}"
-    meetings = [_stray_meetings(contested.where("NOT crowded"), near)]
-    in_crowds = contested.where("crowded").select("node").distinct()
-    with materialized(_bitmaps(_of_nodes(texts, in_crowds))) as bitmaps:
-        for share in shares:
-            crowds = enrich(share.where("crowded"), bitmaps.hint("shuffle_hash"), ["node"])
-            meetings.append(materialize(_stray_meetings(crowds, sifted)))
-    return _candidates(union_by_name(*meetings))
-
-
-def _stray_meetings(members: DataFrame, condition: str) -> DataFrame:
-    """Per bucket, each pair of members of different groups for which ``condition`` holds."""
-    names = {"bucket": "bucket", "node": "other", "a": "b"}
-    others = members.toDF(*(names.get(name, f"other_{name}") for name in members.columns))
-    apart = f"(b = largest OR a < b) AND {condition}"
-    meetings = splittable_join(members.where("a != largest"), others, ["bucket"], "inner", apart)
-    return meetings.select("node", "other", "a", "b", "needed", "other_needed")
-
-
-def _bitmaps(texts: DataFrame) -> DataFrame:
-    """Per ``node``, the parts of a bitmap in which each of its words sets one bit."""
-    parts = (
-        f"bit_or(IF((word >> 6) % {len(_BITMAP)} = {n}, shiftleft(1L, word & 63), 0L)) AS {name}"
-        for n, name in enumerate(_BITMAP)
-    )
-    words = texts.selectExpr("node", "explode(words) AS word")
-    return words.groupBy("node").agg(*map(F.expr, parts))
-
-
-def _enough_common_words(similarity: float) -> str:
-    """True of all similar lines: a bit that only one has takes an edit that cannot lengthen it."""
-    allowed = _edit_budget("greatest(length, other_length)", similarity)
-    return " AND ".join(
-        " + ".join(f"bit_count({ours}{part} & ~{theirs}{part})" for part in _BITMAP)
-        + f" + greatest({theirs}length - {ours}length, 0) <= {allowed}"
-        for ours, theirs in (("", "other_"), ("other_", ""))
-    )
-
-
-def _candidates(meetings: DataFrame) -> DataFrame:
-    """The pairs of ``node`` and ``other`` that meet as often as needed, with their two groups."""
-    return materialize(
-        meetings.selectExpr(
-            "greatest(node, other) AS node",
-            "least(node, other) AS other",
-            "greatest(a, b) AS a",
-            "least(a, b) AS b",
-            "greatest(needed, other_needed) AS needed",
-        )
-        .groupBy("node", "other", "a", "b", "needed")
-        .count()
-        .where("count >= needed")
-        .drop("count", "needed")
-    )
-
-
-def _confirmed(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """``a`` and ``b`` of the pairs whose ``node`` and ``other`` have similar normal forms."""
-    wanted = pairs.selectExpr("explode(array(node, other)) AS node").distinct()
-    code_points = "array_join(transform(words, word -> lpad(hex(65536 + word), 8, '0')), '')"
-    form = f"decode(unhex({code_points}), 'UTF-32') AS form"
-    texts = materialize(_of_nodes(texts, wanted).selectExpr("node", form))
-    pairs = enrich(pairs, texts.hint("shuffle_hash"), ["node"])
-    pairs = enrich(pairs, texts.toDF("other", "other_form").hint("shuffle_hash"), ["other"])
-    longer = "greatest(length(form), length(other_form))"
-    allowed = f"int({_edit_budget(longer, similarity)})"
-    # The cost is quadratic, so long lines are first compared part by part. That can only
-    # overstate their distance, and settles nearly every true link.
-    tests = [
-        *(f"{_edits_by_parts(f'ceil({longer} / {words})')} <= {allowed}" for words in _PART_WORDS),
-        f"levenshtein(form, other_form, {allowed}) >= 0",
-    ]
-    similar = (f"{longer} > {words} AND {test}" for words, test in zip([0, *_PART_WORDS], tests))
-    return pairs.where(" OR ".join(similar)).select("a", "b")
-
-
-def _edits_by_parts(parts: str) -> str:
-    """The sum of the edit distances between equal shares of ``form`` and ``other_form``."""
-    ours, theirs = (
-        f"regexp_extract_all({form}, '.{{1,' || ceil(length({form}) / {parts}) || '}}', 0)"
-        for form in ("form", "other_form")
-    )
-    edits = f"zip_with({ours}, {theirs}, (x, y) -> levenshtein(coalesce(x, ''), coalesce(y, '')))"
-    return f"aggregate({edits}, 0, (total, more) -> total + more)"
-
-
-def _later_occurrences(occurrences: DataFrame, forms: DataFrame, groups: DataFrame) -> DataFrame:
+def _suspects(
+    texts: DataFrame, similarity: float, min_blocks: int | None
+) -> tuple[DataFrame, DataFrame]:
+    """The members of the buckets that several ``texts`` share, and the texts of those members."""
+    lines = texts.selectExpr("node", f"{once(_WORDS)} AS words")
+    # A line too short even to gain a word is similar only to its exact copies.
+    lines = lines.where(f"{edit_budget('(size(words) + 1)', similarity)} >= 1")
+    if min_blocks is None:
+        keyed = rarest_pairs(lines, similarity)
+    else:
+        keyed = simhash_blocks(lines, similarity, min_blocks)
+    with materialized(keyed) as keys:
+        shared = materialize(keys.groupBy("bucket").count().where("count > 1").drop("count"))
+        met = materialize(splittable_join(keys, shared, ["bucket"], "left_semi"))
+    texts = texts.join(materialize(met.select("node").distinct()), "node", "left_semi")
+    texts = materialize(texts.selectExpr("*", f"size({_WORDS}) AS length"))
+    return materialize(met.join(texts.select("node", "length"), "node")), texts
+
+
+def _later_occurrences(occurrences: DataFrame, copied: DataFrame, groups: DataFrame) -> DataFrame:
     """Per ``document``, the numbers of the lines ``removed`` for not being first of their group."""
-    repeated = (
-        forms.join(groups.hint("shuffle_hash"), "node", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .selectExpr("digest", "fingerprint", "coalesce(component, node) AS component")
-    )
-    places = splittable_join(
-        occurrences, repeated.hint("shuffle_hash"), ["digest", "fingerprint"], "inner"
+    named = enrich(occurrences, copied, _DIGESTS).selectExpr(
+        "struct(document, line_no) AS place", "original", "coalesce(original, occurrence) AS node"
     )
-    places = materialize(places.selectExpr("component", "struct(document, line_no) AS place"))
-    firsts = places.groupBy("component").agg(F.expr("min(place) AS first_place"))
+    places = enrich(named, groups, ["node"]).selectExpr("place", "nvl(component, original) component")
+    places = materialize(places.where("component IS NOT NULL"))
+    firsts = places.groupBy("component").agg(F.expr("min(place) AS place"))
+    # A place is unique, so even a huge group spreads evenly over this join.
     return (
-        splittable_join(places, firsts, ["component"], "inner", "place != first_place")
+        places.join(firsts, "place", "left_anti")
         .groupBy("place.document")
         .agg(F.expr("sort_array(collect_set(place.line_no)) AS removed"))
     )

@@ -11,8 +11,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.components import components
 from musterbook.llm.frames import materialize
+from musterbook.operators.graph import contract
 from musterbook.operators.joins import enrich
 
 TALLY_COLUMNS = "node BIGINT, links BIGINT, root BIGINT"
@@ -46,7 +46,8 @@ def resolve(nodes: DataFrame, tallies: DataFrame) -> DataFrame:
     """
     tallies = materialize(tallies)
     totals = tallies.groupBy("node").agg(F.expr("sum(links) AS links"))
-    groups = components(tallies.selectExpr("node AS a", "root AS b")).join(totals, "node")
+    edges = tallies.selectExpr("node AS a", "root AS b")
+    groups = contract(edges, materialize).join(totals, "node")
     labelled = materialize(
         nodes.join(groups, "node", "left").selectExpr(
             "content",

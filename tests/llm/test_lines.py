@@ -3,11 +3,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from musterbook.llm import lines, queries
+from musterbook.llm import line_keys, line_links, lines, queries, word_edits
 from tests.compare import assert_same_rows
-from tests.llm.brute_force import link_all
+from tests.llm.brute_force import edit_distance, link_all
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, edited, prose
 
 
@@ -15,15 +16,6 @@ def words_of(line):
     return re.findall(r"\w+", line.lower())
 
 
-def edit_distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, start=1):
-        above, row = row, [i]
-        for j, y in enumerate(b):
-            row.append(min(above[j + 1] + 1, row[j] + 1, above[j] + (x != y)))
-    return row[-1]
-
-
 def expected_removals(rows, similarity=0.8):
     def is_linked(a, b):
         shorter, longer = sorted((len(a), len(b)))
@@ -48,7 +40,7 @@ def removals(result):
 
 
 @pytest.mark.parametrize("similarity", [0.8, 0.5, 0.3])
-def test_copies_with_all_the_edits_allowed_are_found(spark, similarity):
+def test_the_exact_search_finds_copies_with_all_the_edits_allowed(spark, similarity):
     rng, texts = random.Random(0), []
     for length in [*range(1, 32), 57, 100]:
         for kinds in ("r", "i", "d", "rid"):
@@ -65,27 +57,27 @@ def test_copies_with_all_the_edits_allowed_are_found(spark, similarity):
     rows = list(enumerate(texts))
     expected = expected_removals(rows, similarity)
     assert 100 < len(expected) < len(rows) / 2
-    result = lines.dedup_lines(documents(spark, rows), min_similarity=similarity)
+    result = lines.dedup_lines(documents(spark, rows), similarity, min_blocks=None)
     assert_same_rows(removals(result), expected)
 
 
 def test_lines_made_of_very_few_different_words(spark):
     rng = random.Random(0)
     rows = [(n, " ".join(rng.choices("abcd", k=rng.randint(1, 12)))) for n in range(400)]
-    result = lines.dedup_lines(documents(spark, rows))
+    result = lines.dedup_lines(documents(spark, rows), min_blocks=None)
     assert_same_rows(removals(result), expected_removals(rows))
 
 
 def test_near_copies_among_lines_that_quote_one_passage(spark):
     quoting = [f"{prose(n, 5 + n % 20)} {prose('quoted', 40)}" for n in range(60)]
     rows = list(enumerate(quoting + [edited(text, n, n % 14) for n, text in enumerate(quoting)]))
-    result = lines.dedup_lines(documents(spark, rows))
+    result = lines.dedup_lines(documents(spark, rows), min_blocks=None)
     assert_same_rows(removals(result), expected_removals(rows))
 
 
-@pytest.mark.parametrize(("crowded", "similarity"), [(1_024, 0.8), (5, 0.96)])
-def test_groups_are_those_of_all_pairs(spark, monkeypatch, crowded, similarity):
-    monkeypatch.setattr(lines, "CROWDED_BUCKET", crowded)
+@pytest.mark.parametrize(("tile_lines", "similarity"), [(1_024, 0.8), (5, 0.96)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, tile_lines, similarity):
+    monkeypatch.setattr(line_links, "TILE_LINES", tile_lines)
     # The same words in another order are no near copy.
     bases = [prose(1, 50), " ".join(prose(1, 50).split()[::-1]), prose(2, 40)]
     pool = [edited(base, seed, seed % 3) for base in bases for seed in range(40)]
@@ -107,6 +99,83 @@ def test_one_more_word_makes_a_near_copy_of_a_long_line(spark):
     assert_same_rows(removals(result), [(n, 1) for n, _ in rows])
 
 
+def test_a_block_is_the_majority_of_its_voters(spark):
+    rng, names = np.random.default_rng(0), list("abcdefg")
+    ballots = rng.integers(-(2**63), 2**63, (70, 7)) * (np.arange(7) <= np.arange(70)[:, None] % 7)
+    votes = (ballots[..., None] >> np.arange(60) & 1).sum(axis=1)
+    majority = (2 * votes > (ballots != 0).sum(axis=1, keepdims=True)) @ (1 << np.arange(60))
+    found = spark.createDataFrame(ballots.tolist(), names).selectExpr(line_keys._majority(names))
+    assert [block for (block,) in found.collect()] == majority.tolist()
+
+
+def test_fingerprints_find_nearly_all_that_the_exact_search_does(spark, small_dir):
+    docs = queries.read_table(spark, small_dir)
+    found, exact, copies = (
+        set(removals(lines.dedup_lines(docs, *settings)).collect())
+        for settings in ([], [0.8, None], [1.0])
+    )
+    assert copies <= found <= exact and len(exact - copies) > 100
+    assert len(found - copies) >= 0.9 * len(exact - copies)
+
+
+def test_a_large_family_passes_on_about_one_link_a_line(spark, monkeypatch):
+    # The line with the lowest id shares the passage, but is similar to no other.
+    rows = [(n, f"{prose(n, 4 if n else 60)} {prose('quoted', 60)}") for n in range(1_500)]
+    contract, links = line_links.contract, []
+
+    def counting(edges, store):
+        links.append(edges.count())
+        return contract(edges, store)
+
+    monkeypatch.setattr(line_links, "contract", counting)
+    result = lines.dedup_lines(documents(spark, rows))
+    assert_same_rows(removals(result), [(n, 0) for n in range(2, len(rows))])
+    assert sum(links) < 6 * len(rows)
+
+
+def similar_pairs(spark, pairs):
+    table = spark.createDataFrame([(n, *p) for n, p in enumerate(pairs)], ["n", "form", "other_form"])
+    return sorted(n for (n,) in word_edits.keep_similar(table, 0.8).select("n").collect())
+
+
+def test_words_whose_hashes_clash_are_still_different(spark):
+    codes = spark.range(1).selectExpr(*map(word_edits.word_code, ("'w1628'", "'w4713'"))).first()
+    assert codes[0] == codes[1]
+    line = "w1628 b c d e f g w4713"
+    pairs = [
+        ("one two three w1628 red", "one two three w4713 blue"),
+        (line, "a w4713 b c d e f g w1628"),
+        (line, f"a {line}"),
+    ]
+    assert similar_pairs(spark, pairs) == [2]
+
+
+def test_the_bounds_never_change_a_verdict(spark):
+    rng, pairs = random.Random(0), []
+    for length in [*range(5, 45), *range(260, 330, 3)]:
+        words = prose(length, length).split()
+        cut = rng.randrange(length // 7 + 1)
+        pairs.append((words, edited(" ".join(words[cut:] + words[:cut]), 0, length // 20).split()))
+    expected = [n for n, (a, b) in enumerate(pairs) if edit_distance(a, b) <= len(a) // 5]
+    assert 10 < len(expected) < len(pairs) - 10
+    assert similar_pairs(spark, [map(" ".join, pair) for pair in pairs]) == expected
+
+
+def test_long_lines_with_swapped_halves_need_no_full_comparison(spark):
+    letters = "".join(chr(0x10000 + n) for n in random.Random(0).choices(range(5_000), k=80_000))
+    pair = [(letters, letters[40_000:] + letters[:40_000], 80_000, 16_000)]
+    table = spark.createDataFrame(pair, "letters string, other_letters string, longer int, allowed int")
+    assert table.selectExpr(f"{word_edits._pairs_out_of_reach()} > allowed").first()[0]
+
+
+def test_scraps_of_documents_are_dropped(spark):
+    story = prose(0, 100)
+    rows = [(1, story), (2, "short"), *((n, f"{story}\n{prose(n, n)}") for n in (24, 25))]
+    rows += [(n, f"short\n{prose(n, n)}") for n in (9, 10)]
+    kept = lines.drop_repeated_lines(documents(spark, rows), min_words=10, min_share=0.2)
+    assert_same_rows(kept, [*rows[:2], (25, prose(25, 25)), (10, prose(10, 10))])
+
+
 def test_odd_rows(spark, odd_docs, no_docs):
     more = [(10, f"{edited(LONG_TEXT, 1, 3)}\n\nits own line"), (11, prose(7, 60))]
     result = lines.dedup_lines(odd_docs.union(documents(spark, more, clashing=True)))
