@@ -1,77 +1,125 @@
 """Exact nearest neighbours of sparse unit vectors, from a block-max inverted index.
 
 Examples are stored in blocks, and the index knows each term's largest weight in each block. That
-bounds a whole block's scores, so blocks are read best first until none left can matter (Ding and
-Suel, 2011; Mallia, Suel and Tonellotto, 2024).
+bounds a whole block's scores. A query reads its most promising block first, and then only those
+whose bound reaches the last place so far (Ding and Suel, 2011; Mallia, Suel and Tonellotto, 2024).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 
 from musterbook.llm.arrays import ranges
 
-BLOCK = 32
+BLOCK = 128
 
 # Scores are rounded to this many digits, so that equal vectors tie.
 _DIGITS = 12
-_FIRST_BLOCKS = 8
+# The postings of a term that more than this share of the examples have are read as a dense row.
+_DENSE_SHARE = 0.05
+_SCORES_AT_ONCE = 1 << 19
+
+
+class SparseRows(NamedTuple):
+    """The positive entries of a matrix with ``count`` rows, in the order of their rows."""
+
+    count: int
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def part(self, start: int, stop: int) -> SparseRows:
+        """The rows from ``start`` up to ``stop``, numbered from 0."""
+        own = slice(*np.searchsorted(self.rows, [start, stop]))
+        return SparseRows(stop - start, self.rows[own] - start, self.columns[own], self.values[own])
 
 
 class BlockMaxIndex:
-    """An index of ``vectors``, each given as its terms and their positive weights."""
+    """An index of ``examples``, whose columns are terms. Similar examples should stand together."""
 
-    def __init__(self, vectors: Sequence[tuple[np.ndarray, np.ndarray]], n_terms: int) -> None:
-        terms = np.concatenate([np.empty(0, np.int64), *(terms for terms, _ in vectors)])
-        weights = np.concatenate([np.empty(0), *(weights for _, weights in vectors)])
-        examples = np.repeat(np.arange(len(vectors)), [len(terms) for terms, _ in vectors])
-        self._blocks = len(vectors) // BLOCK + 1
-        order = np.argsort(terms, kind="stable")
-        blocks, slots = np.divmod(examples[order], BLOCK)
-        self._slots, self._weights = slots.astype(np.uint8), weights[order]
+    def __init__(self, examples: SparseRows, n_terms: int) -> None:
+        self._blocks = examples.count // BLOCK + 1
+        order = np.argsort(examples.columns, kind="stable")
+        terms = examples.columns[order].astype(np.int64)
+        self._examples, self._weights = examples.rows[order].astype(np.int32), examples.values[order]
 
         # A run is the postings of one term in one block.
-        keys = terms[order] * self._blocks + blocks
-        runs, self._run_starts, self._run_sizes = np.unique(
-            keys, return_index=True, return_counts=True
-        )
-        run_terms, self._run_blocks = np.divmod(runs, self._blocks)
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
-        self._term_runs = np.searchsorted(run_terms, np.arange(n_terms + 1))
-
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int):
-        """The ``k`` examples with the highest positive cosines, best first, and those cosines.
-
-        Examples that tie with the last are included.
+        runs, starts = np.unique(terms * self._blocks + self._examples // BLOCK, return_index=True)
+        self._run_starts = np.append(starts, len(terms)).astype(np.int32)
+        self._term_runs = np.searchsorted(runs // self._blocks, np.arange(n_terms + 1))
+        is_dense = np.bincount(terms, minlength=n_terms) > _DENSE_SHARE * self._blocks * BLOCK
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1).astype(np.int32)
+
+    def nearest(self, queries: SparseRows, k: int, are_examples: bool = False) -> SparseRows:
+        """Per query, the ``k`` examples with the highest positive cosines, best first.
+
+        Examples that tie with the last are included. If the queries ``are_examples``, in the same
+        order, none finds itself.
         """
+        step, found = max(_SCORES_AT_ONCE // (self._blocks * BLOCK), 1), []
+        for start in range(0, max(queries.count, 1), step):
+            part = queries.part(start, min(start + step, queries.count))
+            cosines = self._cosines(part, k + are_examples)
+            if are_examples:
+                np.fill_diagonal(cosines[:, start:], 0)
+            rows, examples = np.nonzero((cosines >= _kth_best(cosines, k)) & (cosines > 0))
+            found.append((rows + start, examples, cosines[rows, examples]))
+        rows, examples, cosines = map(np.concatenate, zip(*found))
+        order = np.lexsort([-cosines, rows])
+        return SparseRows(queries.count, rows[order], examples[order], cosines[order])
+
+    def _cosines(self, queries: SparseRows, k: int) -> np.ndarray:
+        """Each query's cosine with each example, left 0 in blocks that cannot reach place ``k``."""
+        dense, dense_maxima, run_blocks, run_maxima = self._unpacked
+        at = self._dense_rows[queries.columns]
+        common = np.zeros((queries.count, dense.shape[1]))
+        common[queries.rows[at >= 0], at[at >= 0]] = queries.values[at >= 0]
+
+        rows, terms, weights = (entries[at < 0] for entries in queries[1:])
         counts = self._term_runs[terms + 1] - self._term_runs[terms]
-        runs, run_weights = ranges(self._term_runs[terms], counts), np.repeat(weights, counts)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, run_weights * self._run_maxima[runs], self._blocks)
-        ranked = np.argsort(-bounds)[: np.count_nonzero(bounds)]
-        ranks = np.empty(self._blocks, np.int64)
-        ranks[ranked] = np.arange(len(ranked))
-        run_ranks = ranks[blocks]
-
-        best, cosines = np.empty(0, np.int64), np.empty(0)
-        done, needed = 0, len(ranked)
-        while done < needed:
-            stop = min(max(_FIRST_BLOCKS, 4 * done), needed)
-            now = np.flatnonzero((run_ranks >= done) & (run_ranks < stop))
-            sizes = self._run_sizes[runs[now]]
-            postings = ranges(self._run_starts[runs[now]], sizes)
-            cells = np.repeat((run_ranks[now] - done) * BLOCK, sizes) + self._slots[postings]
-            products = np.repeat(run_weights[now], sizes) * self._weights[postings]
-            scores = np.bincount(cells, products)
-            found = np.flatnonzero(scores)
-            best = np.concatenate([best, ranked[done + found // BLOCK] * BLOCK + found % BLOCK])
-            cosines = np.concatenate([cosines, scores[found].round(_DIGITS)])
-            if len(cosines) >= k:
-                floor = np.partition(cosines, -k)[-k]
-                best, cosines = best[cosines >= floor], cosines[cosines >= floor]
-                needed = np.count_nonzero(bounds[ranked] >= floor - 10.0**-_DIGITS)
-            done = stop
-        order = np.lexsort([best, -cosines])
-        return best[order], cosines[order]
+        runs = ranges(self._term_runs[terms], counts)
+        rows, weights = np.repeat(rows, counts), np.repeat(weights, counts)
+        cells = rows * self._blocks + run_blocks[runs]
+        bounds = common @ dense_maxima
+        bounds += np.bincount(cells, weights * run_maxima[runs], bounds.size).reshape(bounds.shape)
+        cosines = np.zeros((queries.count, self._blocks, BLOCK))
+
+        def read(wanted: np.ndarray) -> None:
+            for block, readers in enumerate(wanted.T):
+                cosines[readers, block] = common[readers] @ dense[block]
+            now = np.flatnonzero(wanted.ravel()[cells])
+            starts = self._run_starts[runs[now]]
+            sizes = self._run_starts[runs[now] + 1] - starts
+            postings = ranges(starts, sizes)
+            places = np.repeat(rows[now] * self._blocks * BLOCK, sizes) + self._examples[postings]
+            products = np.repeat(weights[now], sizes) * self._weights[postings]
+            cosines[:] += np.bincount(places, products, cosines.size).reshape(cosines.shape)
+
+        first = np.arange(self._blocks) == bounds.argmax(axis=1, keepdims=True)
+        read(first)
+        read(~first & (bounds > 0) & (bounds >= _kth_best(cosines[first], k) - 10.0 ** (1 - _DIGITS)))
+        return cosines.reshape(queries.count, self._blocks * BLOCK).round(_DIGITS)
+
+    @cached_property
+    def _unpacked(self) -> tuple[np.ndarray, ...]:
+        """The dense rows by block and their maxima, and each run's block and maximum."""
+        sizes = np.diff(self._run_starts[self._term_runs])
+        at, (blocks, slots) = np.repeat(self._dense_rows, sizes), np.divmod(self._examples, BLOCK)
+        dense = np.zeros((self._blocks, np.count_nonzero(self._dense_rows >= 0), BLOCK))
+        dense[blocks[at >= 0], at[at >= 0], slots[at >= 0]] = self._weights[at >= 0]
+        starts = self._run_starts[:-1]
+        return dense, dense.max(axis=2).T, blocks[starts], np.maximum.reduceat(self._weights, starts)
+
+    def __getstate__(self) -> dict:
+        """Only the postings travel; each task unpacks its own."""
+        return {name: value for name, value in vars(self).items() if name != "_unpacked"}
+
+
+def _kth_best(scores: np.ndarray, k: int) -> np.ndarray:
+    """A column with each row's ``k``-th highest score, or 0 if it has fewer."""
+    if k > scores.shape[1]:
+        return np.zeros((len(scores), 1))
+    return np.partition(scores, -k, axis=1)[:, -k, None]

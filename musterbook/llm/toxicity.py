@@ -1,274 +1,208 @@
-"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
+"""Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine over all words.
 
-Over all words, two texts are near mostly because they share a topic or a few rare words. The
-vectors therefore hold only terms that go with toxic examples (Yang and Pedersen, 1997). A term is
-a word, or the first letters of one, which lets unseen inflections match.
+By plain TF-IDF, two texts are near mostly because they share a topic or a few rare words. Words
+that the examples tie to toxicity can therefore be given more weight (Lan et al., 2009). No word is
+left out and none weighs less, so a clean text finds clean neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
+from musterbook.errors import InputError
 from musterbook.llm.arrays import lower_words
-from musterbook.llm.block_max import BlockMaxIndex
-from musterbook.llm.frames import checked, map_texts, materialize, text_slices
-from musterbook.llm.shingles import sketch
+from musterbook.llm.block_max import BlockMaxIndex, SparseRows
+from musterbook.llm.frames import map_texts, materialize, select_texts, text_slices
 from musterbook.operators.columns import require_columns
 from musterbook.operators.joins import sized_for_join
 from musterbook.operators.ranking import keep_first
 
-STEM_LENGTHS = (4, 5)
-# A term counts fully for a toxic example if it occurs once in this many words. Any rare word is
-# likely to turn up somewhere in a very long text.
-PASSAGE_WORDS = 150
-# How sure (the G statistic, here p < 0.001) and how strong a term's link to toxicity must be.
-MIN_SIGNIFICANCE = 10.83
-MIN_ODDS_RATIO = 50
-
 # Added to each cosine distance, so that an identical example has a large but finite vote.
-_DISTANCE_FLOOR = 0.05
+DISTANCE_FLOOR = 0.05
+# The base rate votes like one distant neighbour, so distant neighbours cannot be sure.
+BASE_VOTE = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary, the indexed examples and the calibration.
+    """The indexed examples and the calibration.
 
-    Examples with the same vector and label are stored once, with their number of ``copies``.
+    ``word_weights`` has one entry per word of the ``vocabulary``, and a last for all other words.
     """
 
     vocabulary: pa.Array
-    idf: np.ndarray
+    word_weights: np.ndarray
     index: BlockMaxIndex
-    example_ids: list
+    example_ids: pa.Array
     labels: np.ndarray
-    copies: np.ndarray
-    id_type: str
     neighbours: int
-    background: float
+    base_rate: float
     slope: float = 1.0
     intercept: float = 0.0
 
-    def vote(self, terms: np.ndarray, counts: np.ndarray, without: int = -1):
-        """The log odds of the neighbours' weighted vote, the neighbours and their cosines.
-
-        The ``background`` rate has one vote too, so distant neighbours cannot be sure.
-        """
-        weights = unit_weights(terms, counts, self.idf)
-        examples, cosines = self.index.nearest(terms, weights, self.neighbours + 1)
-        copies = self.copies[examples] - (examples == without)
-        if (last := np.searchsorted(np.cumsum(copies), self.neighbours)) < len(copies):
-            near = cosines >= cosines[last]
-            examples, cosines, copies = examples[near], cosines[near], copies[near]
-        votes = copies * cosines**2 / (1 - cosines + _DISTANCE_FLOOR)
-        votes *= self.neighbours / max(copies.sum(), self.neighbours)
-        toxic = votes @ self.labels[examples] + self.background
-        return np.log(toxic / (votes.sum() + 1 - toxic)), examples, cosines
-
-    def score(self, texts: pa.Array) -> tuple[np.ndarray, list]:
+    def log_odds(self, nearest: SparseRows) -> np.ndarray:
+        """The outcome of each text's vote, in which an example has its cosine over its distance."""
+        votes = nearest.values / (1 - nearest.values + DISTANCE_FLOOR)
+        ballots = 2 * nearest.rows + self.labels[nearest.columns]
+        clean, toxic = np.bincount(ballots, votes, 2 * nearest.count).reshape(-1, 2).T
+        base = BASE_VOTE * self.base_rate
+        return np.log((toxic + base) / (clean + BASE_VOTE - base))
+
+    def score(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each text's score and evidence."""
-        terms, counts, offsets = count_terms(texts, self.vocabulary)
-        scores, evidence = np.full(len(texts), self.background), [[]] * len(texts)
-        for row in np.flatnonzero(np.diff(offsets)):
-            own = slice(offsets[row], offsets[row + 1])
-            odds, examples, cosines = self.vote(terms[own], counts[own])
-            scores[row] = _sigmoid(self.slope * odds + self.intercept)
-            evidence[row] = [
-                (self.example_ids[n], int(self.labels[n]), int(self.copies[n]), cosine)
-                for n, cosine in zip(examples[: self.neighbours], cosines.tolist())
-            ]
-        return scores, evidence
+        vectors = unit_vectors(texts, self.vocabulary, self.word_weights)
+        nearest = self.index.nearest(vectors, self.neighbours)
+        offsets = np.searchsorted(nearest.rows, np.arange(len(texts) + 1))
+        scores = _sigmoid(self.slope * self.log_odds(nearest) + self.intercept)
+        voters = pa.StructArray.from_arrays(
+            [self.example_ids.take(nearest.columns), self.labels[nearest.columns], nearest.values],
+            ["doc_id", "toxic", "cosine"],
+        )
+        evidence = pa.ListArray.from_arrays(offsets, voters)
+        return np.where(np.diff(offsets), scores, self.base_rate), evidence
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     neighbours: int = 15,
-    max_examples: int = 50_000,
-    max_terms: int = 20_000,
-    max_postings: int = 2_000_000,
+    max_examples: int = 4_000,
+    emphasis: float = 4.0,
 ) -> ToxicityModel:
-    """Index the documents that ``labels`` (``doc_id``, ``toxic``) marks as 0 or 1.
+    """Index every word of a sample of the documents that ``labels`` (``doc_id``, ``toxic``) marks.
 
-    The model is bounded: it learns from a sample of ``max_examples`` labelled rows, and keeps the
-    most significant terms up to ``max_terms`` and ``max_postings``. Document frequencies are
-    counted over all of ``docs``. A label with a null id or value is ignored, an id with both
-    labels is toxic, and most near copies of an example count as one.
+    The sample has up to half of ``max_examples`` of each class, and the calibration makes up for
+    that. Document frequencies are counted over all of ``docs``. A word's weight grows by
+    ``emphasis`` times its proven log odds of toxicity, so 0 gives plain TF-IDF. A label with a null
+    id or value is ignored, an id with both labels is toxic, and exact copies are one example.
     """
-    examples = _sample_examples(docs, labels, max_examples)
-    vocabulary = _select_terms(examples, max_terms, max_postings)
-
-    def term_rows(texts: DataFrame, *carry: str) -> DataFrame:
-        columns = "terms ARRAY<INT>, counts ARRAY<INT>"
-        return map_texts(texts, lambda: partial(_term_columns, vocabulary), columns, carry)
-
-    # The term after the last stands for the document itself.
-    frequencies = np.zeros(len(vocabulary) + 1)
-    uses = term_rows(docs).selectExpr(f"explode(array_append(terms, {len(vocabulary)})) AS term")
-    for term, count in uses.groupBy("term").count().collect():
-        frequencies[term] = count
-    idf = 1 + np.log((1 + frequencies[-1]) / (1 + frequencies[:-1]))
-
-    merged = term_rows(examples, "doc_id", "toxic").groupBy("terms", "counts", "toxic")
-    # In this order, examples with the same terms fall into the same blocks of the index.
-    rows = sorted(merged.agg(F.expr("count(*) copies"), F.expr("min(doc_id) doc_id")).collect())
-    silent = {row.toxic: row.copies for row in rows if not row.terms}
-    rows = [row for row in rows if row.terms]
-    vectors = [(np.array(row.terms), np.array(row.counts)) for row in rows]
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex([(terms, unit_weights(terms, n, idf)) for terms, n in vectors], len(idf)),
-        example_ids=[row.doc_id for row in rows],
-        labels=np.array([row.toxic for row in rows]),
-        copies=np.array([row.copies for row in rows]),
-        id_type=examples.schema["doc_id"].dataType.simpleString(),
-        neighbours=neighbours,
-        background=(silent.get(1, 0) + 0.1) / (sum(silent.values()) + 1),
+    if neighbours < 1 or max_examples < 2 or emphasis < 0:
+        raise InputError("there must be neighbours, room for two examples, and no negative emphasis")
+    marks = materialize(
+        require_columns(labels, ["doc_id", "toxic"], "the table of labels")
+        .where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.expr("max(int(toxic)) AS toxic"))
     )
-    odds = [model.vote(*vector, without=n)[0] for n, vector in enumerate(vectors)]
-    slope, intercept = _calibrate(np.array(odds), model.labels, model.copies)
+    class_sizes = np.array(marks.selectExpr("count_if(toxic = 0)", "count_if(toxic = 1)").first())
+    ids, toxic, texts = _sample_examples(docs, marks, max_examples // 2)
+    toxic = toxic.to_numpy()
+
+    vocabulary, counts = count_words(texts)
+    frequencies, total = _document_frequencies(docs, vocabulary)
+    # A word that no example has matches none, and only lengthens a vector. It counts as unique.
+    weights = 1 + np.log((1 + total) / (1 + np.append(frequencies, 1)))
+    weights[:-1] *= 1 + emphasis * _proven_log_odds(counts, toxic, len(vocabulary))
+    vectors = unit_vectors(texts, vocabulary, weights)
+    base_rate = (class_sizes[1] + 0.5) / (class_sizes.sum() + 2)
+    index = BlockMaxIndex(vectors, len(vocabulary))
+    model = ToxicityModel(vocabulary, weights, index, ids, toxic, neighbours, base_rate)
+
+    odds = model.log_odds(index.nearest(vectors, neighbours, are_examples=True))
+    shares = class_sizes[toxic] / class_sizes.sum() * len(toxic) / np.bincount(toxic)[toxic]
+    slope, intercept = _calibrate(odds, toxic, shares)
     return replace(model, slope=slope, intercept=intercept)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``doc_id``, the probability ``score`` and the ``evidence`` of each row's whole text.
 
-    The nearest examples vote, each by its squared cosine over its distance, and all that tie for
-    the last place take part. The evidence has their ``doc_id``, ``toxic``, ``copies``, ``cosine``.
+    The evidence lists the nearest examples, which voted: their ``doc_id``, ``toxic`` and
+    ``cosine``. All that tie for the last place take part.
 
-    A text without any term of the vocabulary, such as a null or empty one, has no neighbours. It
-    scores the toxic share among such examples. Null ids and repeated rows pass through, and no
-    rows give no rows.
+    A text that shares no word with any example, such as a null or empty one, has no neighbours and
+    scores the toxic share of the labels. Null ids and repeated rows pass through, other columns are
+    ignored, and no rows give no rows.
     """
-    example = f"STRUCT<doc_id {model.id_type}, toxic INT, copies BIGINT, cosine DOUBLE>"
+    id_type = from_arrow_type(model.example_ids.type).simpleString()
+    example = f"STRUCT<doc_id {id_type}, toxic INT, cosine DOUBLE>"
     return map_texts(docs, lambda: model.score, f"score DOUBLE, evidence ARRAY<{example}>")
 
 
-def unit_weights(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    """A text's logarithmic term frequencies times ``idf``, scaled to length 1."""
-    weights = (1 + np.log(counts)) * idf[terms]
-    return weights / np.sqrt(weights @ weights)
-
-
-def count_terms(texts: pa.Array, vocabulary: pa.Array):
-    """The ``vocabulary`` positions of each text's terms, their counts, and the texts' offsets."""
-    forms, words, offsets = _forms(texts)
-    numbers = pc.index_in(forms, vocabulary).fill_null(-1).to_numpy()
-    owners, terms, counts = _tally_terms(numbers, words, offsets)
-    return terms, counts, np.searchsorted(owners, np.arange(len(texts) + 1))
+def count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
+    """The distinct words, in lower case and without signs, and how often each text has each."""
+    distinct, words, offsets = lower_words(pc.replace_substring_regex(texts, r"[\pP\pS]+", " "))
+    owners = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    keys, counts = np.unique(owners << 32 | words, return_counts=True)
+    return distinct, SparseRows(len(texts), keys >> 32, keys.astype(np.int32), counts)
 
 
-def _forms(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """Like ``lower_words``, but the distinct words are followed by their stems of each length."""
-    distinct, words, offsets = lower_words(pc.replace_substring_regex(texts, r"[\pP\pS]+", " "))
-    forms, lengths = [distinct], pc.utf8_length(distinct)
-    for size in STEM_LENGTHS:
-        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(distinct, 0, size), "-", "")
-        forms.append(pc.if_else(pc.greater_equal(lengths, size), stems, None))
-    return pa.concat_arrays(forms), words, offsets
+def unit_vectors(texts: pa.Array, vocabulary: pa.Array, word_weights: np.ndarray) -> SparseRows:
+    """Logarithmic word counts times ``word_weights``, scaled to length 1 over all of a text's words.
 
+    Only the entries for the ``vocabulary`` are listed.
+    """
+    distinct, (count, rows, words, uses) = count_words(texts)
+    terms = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy()[words]
+    values = (1 + np.log(uses)) * word_weights[terms]
+    values /= np.sqrt(np.bincount(rows, values**2))[rows]
+    return SparseRows(count, rows[terms >= 0], terms[terms >= 0], values[terms >= 0])
+
+
+def _sample_examples(docs: DataFrame, marks: DataFrame, per_class: int) -> list[pa.Array]:
+    """The ids, labels and texts of the sample, ordered so that the index's blocks are alike."""
+    clean, toxic = (
+        marks.where(f"toxic = {label}").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class)
+        for label in (0, 1)
+    )
+    chosen = sized_for_join(clean.union(toxic), 2 * per_class)
+    texts = select_texts(docs, ["doc_id"]).join(chosen, "doc_id")
+    examples = (
+        keep_first(texts, ["doc_id"], ["xxhash64(text)"])
+        .groupBy("toxic", "text")
+        .agg(F.expr("min(doc_id) AS doc_id"), F.expr("length(text) AS length"))
+        .toArrow()
+        .sort_by([(name, "ascending") for name in ("toxic", "length", "doc_id")])
+    )
+    return [examples[name].combine_chunks() for name in ("doc_id", "toxic", "text")]
 
-def _tally_terms(numbers: np.ndarray, words: np.ndarray, offsets: np.ndarray):
-    """Each text, term and count, given the term number of each form or else -1."""
-    numbers = numbers.reshape(1 + len(STEM_LENGTHS), -1)
-    places = np.flatnonzero((numbers >= 0).any(axis=0)[words])
-    terms = numbers[:, words[places]]
-    keys = (np.searchsorted(offsets, places, "right") - 1) << 32 | terms
-    keys, counts = np.unique(keys[terms >= 0], return_counts=True)
-    return keys >> 32, keys.astype(np.int32), counts.astype(np.int32)
 
+def _document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> tuple[np.ndarray, int]:
+    """How many of all ``docs`` have each word of the ``vocabulary``, and how many there are."""
 
-def _term_columns(vocabulary: pa.Array, texts: pa.Array) -> list[pa.Array]:
-    *columns, offsets = count_terms(texts, vocabulary)
-    return [pa.ListArray.from_arrays(offsets, values) for values in columns]
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The term after the last stands for the document itself.
+        counts = np.zeros(len(vocabulary) + 1, np.int64)
+        for batch in text_slices(batches):
+            distinct, uses = count_words(batch["text"])
+            terms = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy()[uses.columns]
+            counts += np.append(np.bincount(terms[terms >= 0], minlength=len(vocabulary)), len(batch))
+        yield pa.record_batch({"term": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
+    partial_counts = select_texts(docs, []).mapInArrow(count_in_task, "term LONG, documents LONG")
+    terms, counts = partial_counts.groupBy("term").sum("documents").toArrow().columns
+    frequencies = np.zeros(len(vocabulary) + 1, np.int64)
+    frequencies[terms.to_numpy()] = counts.to_numpy()
+    return frequencies[:-1], frequencies[-1]
 
-def _sample_examples(docs: DataFrame, labels: DataFrame, count: int) -> DataFrame:
-    """``doc_id``, ``toxic`` and ``text`` of up to ``count`` rows, one per short MinHash."""
-    chosen = (
-        require_columns(labels, ["doc_id", "toxic"], "the table of labels")
-        .selectExpr("doc_id", "int(toxic) AS toxic")
-        .where("doc_id IS NOT NULL AND toxic IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.expr("max(toxic) AS toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(count)
-    )
 
-    def with_family(texts: pa.Array) -> list:
-        return [sketch(texts, width=5, hashes=2)[2].view(np.int32).ravel(), texts]
-
-    texts = checked(docs).select("doc_id", "text").join(sized_for_join(chosen, count), "doc_id")
-    texts = keep_first(texts, ["doc_id"], ["xxhash64(text)"])
-    texts = map_texts(texts, lambda: with_family, "family INT, text STRING", ["doc_id", "toxic"])
-    thinned = keep_first(texts, ["family", "toxic"], ["doc_id"])
-    return materialize(thinned.select("doc_id", "toxic", "text"))
-
-
-def _select_terms(examples: DataFrame, max_terms: int, max_postings: int) -> pa.Array:
-    """The terms that are far commoner in the toxic examples, the most significant first."""
-    toxic, clean = examples.selectExpr("count_if(toxic = 1)", "count_if(toxic = 0)").first()
-    total = toxic + clean
-    cells = [
-        ("in_toxic", f"(in_toxic + in_clean) * {toxic}"),
-        ("in_clean", f"(in_toxic + in_clean) * {clean}"),
-        (f"({toxic} - in_toxic)", f"({total} - in_toxic - in_clean) * {toxic}"),
-        (f"({clean} - in_clean)", f"({total} - in_toxic - in_clean) * {clean}"),
-    ]
-    terms = (f"IF({seen} > 0, {seen} * ln({seen} * {total} / ({due})), 0)" for seen, due in cells)
-    odds = "(({0} + 0.1D) / ({1} - {0} + 0.1D))".format
-    sums = ["round(sum(in_toxic), 6) in_toxic", "sum(in_clean) in_clean", "sum(uses) uses"]
-    rows = (
-        examples.mapInArrow(_presences, "term STRING, in_toxic DOUBLE, in_clean LONG, uses LONG")
-        .groupBy("term")
-        .agg(*map(F.expr, sums))
-        .where(f"{odds('in_toxic', toxic)} >= {MIN_ODDS_RATIO} * {odds('in_clean', clean)}")
-        .selectExpr("term", "uses", f"2 * ({' + '.join(terms)}) AS significance")
-        .where(f"significance >= {MIN_SIGNIFICANCE}")
-        .orderBy(F.desc("significance"), "term")
-        .limit(max_terms)
-        .collect()
-    )
-    postings = accumulate(row.uses for row in rows)
-    return pa.array([row.term for row, n in zip(rows, postings) if n <= max_postings], pa.string())
-
-
-def _presences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of each batch: the toxic, the clean and all examples that hold it."""
-    for batch in text_slices(batches):
-        forms, words, offsets = _forms(batch["text"])
-        forms = forms.dictionary_encode()
-        owners, terms, counts = _tally_terms(forms.indices.fill_null(-1).to_numpy(), words, offsets)
-        toxic = batch["toxic"].to_numpy()[owners] == 1
-        presence = np.minimum(counts * PASSAGE_WORDS / np.diff(offsets)[owners], 1.0)
-        total = partial(np.bincount, minlength=len(forms.dictionary))
-        yield pa.record_batch(
-            {
-                "term": forms.dictionary,
-                "in_toxic": total(terms[toxic], presence[toxic]).astype(float),
-                "in_clean": total(terms[~toxic]),
-                "uses": total(terms),
-            }
-        )
+def _proven_log_odds(counts: SparseRows, toxic: np.ndarray, n_words: int) -> np.ndarray:
+    """Each word's log odds ratio for toxic examples, less two standard errors; never below 0."""
+    cells = 2 * counts.columns.astype(np.int64) + toxic[counts.rows]
+    holders = np.bincount(cells, minlength=2 * n_words).reshape(-1, 2)
+    if not holders.any(axis=0).all():
+        return np.zeros(n_words)
+    in_clean, in_toxic = ((holders + 0.5) / holders.sum(axis=0)).T
+    error = np.sqrt((1 / (holders + 0.5)).sum(axis=1))
+    return np.maximum(np.log(in_toxic / in_clean) - 2 * error, 0)
 
 
-def _calibrate(odds: np.ndarray, labels: np.ndarray, copies: np.ndarray) -> tuple[float, float]:
+def _calibrate(odds: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """Platt scaling of votes that left their own example out; few examples change little."""
     features = np.stack([odds, np.ones(len(odds))], axis=1)
     unchanged = fitted = np.array([1.0, 0.0])
     # The logistic loss never curves more than this, so these steps cannot overshoot.
-    step = np.linalg.inv(features.T * copies @ features / 4 + np.eye(2))
-    for _ in range(500):
-        errors = copies * (_sigmoid(features @ fitted) - labels)
+    step = np.linalg.inv(features.T * weights @ features / 4 + np.eye(2))
+    for _ in range(2_000):
+        errors = weights * (_sigmoid(features @ fitted) - labels)
         fitted = fitted - step @ (errors @ features + fitted - unchanged)
     return tuple(fitted.tolist())
 

@@ -1,61 +1,110 @@
 """Toxicity scores. The texts and their insults are made up."""
 
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from musterbook.llm import queries
-from musterbook.llm.block_max import BlockMaxIndex
+from musterbook.llm.block_max import BlockMaxIndex, SparseRows
 from musterbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.compare import assert_same_rows
-from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, prose
+from tests.llm.made_up import ODD_ROWS, documents, prose
 
 INSULTS = ["grumbok", "snarvel", "blightor", "fuzzwit"]
 LABELS = "doc_id bigint, toxic int"
+TEXTS = [
+    " ".join([prose(n, 60), *random.Random(n).sample(INSULTS, 2 * (n % 8 == 0))]) for n in range(320)
+]
+TOXIC = np.arange(240) % 8 == 0
+
+
+def sparse(matrix):
+    return SparseRows(len(matrix), *np.nonzero(matrix), matrix[matrix > 0])
 
 
 @pytest.mark.parametrize("k", [1, 10, 5_000])
 def test_the_index_finds_exactly_the_nearest(k):
     rng = np.random.default_rng(k)
-    dense = rng.integers(1, 4, (3_050, 40)) * (rng.random((3_050, 40)) < 0.07)
+    dense = rng.integers(1, 4, (3_050, 40)) * (rng.random((3_050, 40)) < np.linspace(0, 0.14, 40))
     dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
-    sparse = [(np.flatnonzero(row), row[row > 0]) for row in dense]
-    index = BlockMaxIndex(sparse[50:], 40)
-    for query, vector in zip(sparse[:50], dense):
-        cosines = (dense[50:] @ vector).round(12)
+    asked, examples = dense[:50], dense[50:][np.argsort(dense[50:].argmax(axis=1))]
+    nearest = BlockMaxIndex(sparse(examples), 40).nearest(sparse(asked), k)
+    for row, vector in enumerate(asked):
+        cosines = (examples @ vector).round(12)
         floor = max(np.sort(cosines)[-k:][0], 1e-9)
-        found, scores = index.nearest(*query, k)
+        *_, found, scores = nearest.part(row, row + 1)
         assert sorted(found) == np.flatnonzero(cosines >= floor).tolist()
         assert scores.tolist() == pytest.approx(sorted(cosines[found], reverse=True))
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    def text(n):
-        return " ".join([prose(n, 60), *random.Random(n).sample(INSULTS, 2 * (n % 8 == 0))])
-
-    labels = [(n, int(n % 8 == 0)) for n in range(240)] + [(None, 1), (1, None), (8, 0), (999, 1)]
-    docs = documents(spark, [(n, text(n)) for n in range(320)], clashing=True)
-    return fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS))
+def test_a_block_that_cannot_matter_is_not_read():
+    examples = np.repeat([[0.6, 0.8], [1.0, 0.0]], 128, axis=0)
+    (cosines,) = BlockMaxIndex(sparse(examples), 2)._cosines(sparse(examples[-1:]), 3)
+    assert cosines[:256].tolist() == [0] * 128 + [1] * 128
 
 
-def test_document_frequencies_count_unlabelled_documents_too(model):
-    holders = sum("grumbok" in random.Random(n).sample(INSULTS, 2) for n in range(0, 320, 8))
-    idf = model.idf[model.vocabulary.to_pylist().index("grumbok")]
-    assert idf == pytest.approx(1 + np.log(321 / (1 + holders)))
+def fit(spark, **settings):
+    labels = [*enumerate(map(int, TOXIC)), (None, 1), (1, None), (8, 0), (999, 1)]
+    docs = documents(spark, list(enumerate(TEXTS)), clashing=True)
+    return fit_toxicity_model(docs, spark.createDataFrame(labels, LABELS), **settings)
 
 
-def test_insults_are_caught_anywhere_and_in_new_forms(spark, model):
-    texts = [f"{LONG_TEXT} snarvel", "You GRUMBOKS!", f"{prose(1000, 80)},fuzzwit"]
-    for row in score_toxicity(documents(spark, list(enumerate(texts))), model).collect():
-        assert row.score > 0.9 and row.evidence
-        assert all(near.toxic and near.doc_id % 8 == 0 and near.cosine > 0 for near in row.evidence)
-
-
-def test_odd_rows_score_low(model, odd_docs, no_docs):
-    found = score_toxicity(odd_docs, model).selectExpr("doc_id", "score BETWEEN 0 AND 0.1")
+@pytest.fixture(scope="module")
+def model(spark):
+    return fit(spark)
+
+
+@pytest.mark.parametrize("emphasis", [0, 4])
+def test_neighbours_and_scores_are_those_of_dense_vectors(spark, emphasis):
+    counts = [Counter(re.findall(r"\w+", text)) for text in TEXTS]
+    words = sorted(set().union(*counts))
+    uses = np.array([[count[word] for word in words] for count in counts])
+    toxic, clean = ((uses[:240][members] > 0).sum(axis=0) for members in (TOXIC, ~TOXIC))
+    ratio = (toxic + 0.5) / toxic.sum() / ((clean + 0.5) / clean.sum())
+    proven = np.maximum(np.log(ratio) - 2 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5)), 0)
+    holders = np.where(toxic + clean, (uses > 0).sum(axis=0), 1)
+    weights = (1 + np.log(321 / (1 + holders))) * (1 + emphasis * proven)
+    vectors = (uses > 0) * (1 + np.log(np.maximum(uses, 1))) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    model = fit(spark, emphasis=emphasis)
+    for row in score_toxicity(documents(spark, list(enumerate(TEXTS))), model).collect():
+        cosines = vectors[:240] @ vectors[row.doc_id]
+        nearest = np.argsort(-cosines)[:15]
+        assert row.evidence == [(n, TOXIC[n], pytest.approx(cosines[n])) for n in nearest]
+        votes = cosines[nearest] / (1.05 - cosines[nearest])
+        share = (votes @ TOXIC[nearest] + 0.1 * 31.5 / 243) / (votes.sum() + 0.1)
+        odds = (share / (1 - share)) ** model.slope * np.exp(model.intercept)
+        assert row.score == pytest.approx(odds / (1 + odds))
+
+
+def test_insults_are_caught_anywhere_and_clean_texts_have_clean_evidence(spark, model):
+    clean = [prose(1000, 80), "the grumbling blight of the snarl"]
+    toxic = [f"{'the ' * 120_000} snarvel", "You GRUMBOK!", f"{clean[0]},fuzzwit"]
+    for row in score_toxicity(documents(spark, list(enumerate(clean + toxic))), model).collect():
+        is_toxic = row.doc_id >= len(clean)
+        assert row.score == pytest.approx(int(is_toxic), abs=0.1) and len(row.evidence) >= 15
+        assert np.mean([near.toxic == is_toxic for near in row.evidence]) > 0.5
+
+
+def test_all_that_tie_for_the_last_place_vote(spark):
+    docs = documents(spark, [(1, "a b"), (2, "a c"), (3, "a d"), (4, "a d"), (5, "a e f")])
+    labels = spark.createDataFrame([(1, 0), (2, 1), (5, 0)], LABELS)
+    model = fit_toxicity_model(docs, labels, neighbours=1)
+    (row,) = score_toxicity(documents(spark, [(9, "a")]), model).collect()
+    assert sorted(near.doc_id for near in row.evidence) == [1, 2]
+
+
+def test_a_bounded_sample_holds_both_classes_alike(spark):
+    assert Counter(fit(spark, max_examples=20).labels.tolist()) == {0: 10, 1: 10}
+
+
+def test_odd_rows_score_the_base_rate_at_most(model, odd_docs, no_docs):
+    found = score_toxicity(odd_docs, model).selectExpr("doc_id", f"score <= {model.base_rate}D")
     assert_same_rows(found, [(n, True) for n, _ in ODD_ROWS])
     assert score_toxicity(no_docs, model).collect() == []
 
@@ -63,14 +112,15 @@ def test_odd_rows_score_low(model, odd_docs, no_docs):
 @pytest.mark.parametrize("labels", [[], [(1, 0), (4, 0), (5, 0)], [(2, 1), (8, 1)]], ids=len)
 def test_too_few_labels_still_give_scores(spark, odd_docs, labels):
     model = fit_toxicity_model(odd_docs, spark.createDataFrame(labels, LABELS))
-    (score,) = {row.score for row in score_toxicity(odd_docs, model).collect()}
-    assert 0 < score < 1 and (score > 0.5) == any(label for _, label in labels)
+    for row in score_toxicity(odd_docs, model).collect():
+        assert 0 < row.score < 1 and (row.score > 0.5) == any(label for _, label in labels)
 
 
-def test_held_out_accuracy(spark, small_dir):
+def test_held_out_accuracy_and_calibration(spark, small_dir):
     labels = queries.read_table(spark, small_dir, "labels")
     rows = queries.toxicity_scores(spark, small_dir).join(labels, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     held_out = [row for row in rows if row.held_out]
     assert np.mean([row.predicted for row in held_out if row.toxic]) >= 0.6
     assert np.mean([row.predicted for row in held_out if not row.toxic]) <= 0.02
+    assert np.mean([(row.score - row.toxic) ** 2 for row in held_out]) <= 0.04
