@@ -2,8 +2,8 @@
 
 The upper levels of the tree are Spark tables. A cell with too many vectors is split around pivots
 into balls of half its radius and the shells around them, and pairs of cells are dropped or linked
-whole by their covering radii. Each remaining pair of cells is one task, which carries on with a
-cover tree of either cell.
+whole by their covering radii. For each remaining pair, both cells travel as packed rows to one
+task, which carries on with a cover tree of either.
 """
 
 from __future__ import annotations
@@ -27,7 +27,10 @@ from musterbook.operators.ranking import top_rows
 
 CELL_VECTORS = 2048
 
-_MAX_PIVOTS = 16
+_MAX_PIVOTS = 32
+# A cell is sent to all that it faces, so cells should be few and full. A split aims at this share
+# of their capacity, and sets no cell apart that has less than the smaller share.
+_AIMED_FILL, _LEAST_FILL = 0.85, 0.25
 
 
 class CosineJoin:
@@ -37,7 +40,7 @@ class CosineJoin:
     Cosines are computed in double precision, and one equal to the threshold links. A vector that
     is null, empty or zero, or has a null or non-finite component, links with nothing, and neither
     do vectors of different lengths. Equal vectors, repeated rows among them, are always linked.
-    A task holds two cells of at most ``cell_vectors`` vectors.
+    Other columns are ignored. A task holds two cells of at most ``cell_vectors`` vectors.
     """
 
     def __init__(
@@ -90,9 +93,14 @@ class CosineJoin:
         )
 
     def _tiles(self, cell_pairs: DataFrame) -> DataFrame:
+        """A row for either cell of each pair, with all its points as arrays."""
         ends = cell_pairs.selectExpr("a", "b", "explode(array_distinct(array(a, b))) AS cell")
-        points = self._points.select("cell", "node", "copies", "vector")
-        return splittable_join(points, ends, ["cell"], "inner")
+        packed = (
+            self._points.groupBy("cell")
+            .agg(F.expr("collect_list(struct(node, copies, vector)) AS points"))
+            .selectExpr("cell", "points.node", "points.copies", "flatten(points.vector) AS vectors")
+        )
+        return splittable_join(packed, ends, ["cell"], "inner")
 
     def _tally_whole_cells(self) -> DataFrame:
         """The links of cells so close that all their vectors link, from the cells' totals alone."""
@@ -153,7 +161,7 @@ def _descend(nodes: DataFrame, reach: float, cell_vectors: int) -> tuple[DataFra
     for level in count():
         if (crowded := cells.where(f"count > {cell_vectors}")).isEmpty():
             return points, pairs
-        points = materialize(_split(points, crowded, level, cell_vectors))
+        points = _split(points, crowded, level, cell_vectors)
         cells = materialize(_describe(points, cells))
         for end in "ab":
             child = f"struct(cell, centre, radius) AS {end}_child"
@@ -174,6 +182,7 @@ def _descend(nodes: DataFrame, reach: float, cell_vectors: int) -> tuple[DataFra
 def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int) -> DataFrame:
     """Move the points of ``crowded`` cells to the ball or shell of their nearest pivot.
 
+    A small ball stays with its shell, and a cell's small shells stay together under its old centre.
     Where that left most of a cell together, as among equidistant points, the next split picks
     pivots by hash. Radii are measured afterwards, so the bounds hold either way.
     """
@@ -181,7 +190,7 @@ def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int)
     drawn = splittable_join(points, crowded, ["cell"], "inner")
     pivots = (
         top_rows(drawn, ["cell"], [f"xxhash64({level}, node)"], _MAX_PIVOTS, "rank")
-        .where(f"rank <= count DIV {cell_vectors} + 2")
+        .where(f"rank <= ceil(count / {_AIMED_FILL * cell_vectors}D)")
         .groupBy("cell", "count", "radius", "stuck")
         .agg(F.expr("collect_list(struct(node, vector)) AS pivots"))
     )
@@ -190,20 +199,28 @@ def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int)
         "named_struct('other', p.node != node, 'rank', IF(stuck, 0D, gap), "
         f"'draw', xxhash64({level}, node, p.node), 'pivot', p.node, 'distance', gap)"
     )
-    # Every cell is sent to all that it faces, so one that is nearly small enough gets no shells.
-    in_ball = f"best.distance <= radius / 2 AND count > {_MAX_PIVOTS // 2 * cell_vectors}"
-    child = f"xxhash64({level}, best.pivot, {in_ball})"
-    return (
+    placed = materialize(
         enrich(points, pivots, ["cell"])
         .selectExpr("*", f"array_min(zip_with(pivots, {gaps}, (p, gap) -> {choice})) AS best")
         .selectExpr(
-            "cell AS parent",
-            f"IF(best IS NULL, cell, {child}) AS cell",
-            *("node", "copies", "vector"),
-            "coalesce(best.pivot, pivot) AS pivot",
-            "coalesce(best.distance, distance) AS distance",
+            *("cell", "node", "copies", "vector", "pivot", "distance"),
+            *("best.pivot AS nearest", "best.distance AS gap", "best.distance <= radius / 2 AS near"),
         )
     )
+    least = f"{_LEAST_FILL * cell_vectors}D"
+    has_ball = f"count_if(near) >= {least}"
+    sizes = placed.groupBy("nearest").agg(
+        F.expr(f"{has_ball} AS has_ball"),
+        F.expr(f"count(*) - IF({has_ball}, count_if(near), 0) >= {least} AS has_shell"),
+    )
+    moves = "near AND has_ball OR has_shell"
+    return enrich(placed, materialize(sizes), ["nearest"]).selectExpr(
+        "cell AS parent",
+        f"IF({moves}, xxhash64({level}, nearest, near AND has_ball), cell) AS cell",
+        *("node", "copies", "vector"),
+        f"IF({moves}, nearest, pivot) AS pivot",
+        f"IF({moves}, gap, distance) AS distance",
+    )
 
 
 def _describe(points: DataFrame, parents: DataFrame) -> DataFrame:
@@ -219,21 +236,24 @@ def _describe(points: DataFrame, parents: DataFrame) -> DataFrame:
 
 def _link(min_cosine: float, tile: pa.Table) -> np.ndarray:
     """The square matrix of a tile's links: within its one cell, or else between its two."""
-    points = tile["vector"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    in_first = tile["cell"].to_numpy() == tile["a"].to_numpy()
-    first = CoverTree(points[in_first])
-    if in_first.all():
+    first, *others = (
+        CoverTree(vectors.values.to_numpy().reshape(len(nodes), -1))
+        for vectors, nodes in zip(tile["vectors"], tile["node"])
+    )
+    if not others:
         return np.triu(close_pairs(first, first, min_cosine), 1)
-    linked = np.zeros((len(tile), len(tile)), bool)
-    second = CoverTree(points[~in_first])
-    linked[np.ix_(in_first, ~in_first)] = close_pairs(first, second, min_cosine)
-    return linked
+    across = close_pairs(first, others[0], min_cosine)
+    return np.pad(across, [(0, across.shape[1]), (across.shape[0], 0)])
+
+
+def _unpacked(tile: pa.Table, column: str) -> np.ndarray:
+    return tile[column].combine_chunks().flatten().to_numpy()
 
 
 def _tally(min_cosine: float, tile: pa.Table) -> dict:
-    return tally(tile["node"].to_numpy(), tile["copies"].to_numpy(), _link(min_cosine, tile))
+    return tally(_unpacked(tile, "node"), _unpacked(tile, "copies"), _link(min_cosine, tile))
 
 
 def _pairs(min_cosine: float, tile: pa.Table) -> dict:
-    nodes, (a, b) = tile["node"].to_numpy(), np.nonzero(_link(min_cosine, tile))
+    nodes, (a, b) = _unpacked(tile, "node"), np.nonzero(_link(min_cosine, tile))
     return {"a": nodes[a], "b": nodes[b]}

@@ -64,6 +64,20 @@ def test_links_are_exact_however_deep_the_cells_go(spark, cell_vectors):
     assert_same_rows(join.pairs(), [pair for pair in pairs if pair[1] < 597])
 
 
+def test_vectors_without_clusters_fill_their_cells_evenly(spark):
+    vectors = np.random.default_rng(0).normal(size=(4_000, 64))
+    table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    join = CosineJoin(table, cell_vectors=256)
+    sizes = [size for _, size in join._points.groupBy("cell").count().collect()]
+    assert len(sizes) <= 22 and min(sizes) >= 64 and max(sizes) <= 256
+    assert join._tiles(join._cell_pairs).count() == len(sizes) ** 2
+
+
+def test_a_cosine_equal_to_the_threshold_links(spark):
+    table = spark.createDataFrame([(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0] * 4, 1)], SCHEMA)
+    assert_same_rows(CosineJoin(table, min_cosine=0.5).pairs(), [(1, 2)])
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]] * 2
     rows = [(20 + n, vector, 1) for n, vector in enumerate(unusable)]
