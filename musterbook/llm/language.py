@@ -19,7 +19,6 @@ from musterbook.operators.joins import broadcast_if_small, splittable_join
 from musterbook.operators.ranking import top_rows
 
 UNDETERMINED = "und"
-EXCERPT_CHARS = 512
 
 _LETTER = r"\p{L}"
 
@@ -60,11 +59,11 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of a bounded sample of rows.
 
     The sample has up to ``per_language`` texts of each language and ``max_examples`` in all, and
-    an excerpt from a random place in each. It is drawn by hashes of the texts, so the model does
-    not depend on the order of the rows, and copies of a text count once. Rows without a language
-    or a letter teach nothing. Many languages need more ``steps`` and ``filters_per_width``.
+    training draws its windows from anywhere in them. The sample goes by hashes of the texts, so the
+    model does not depend on the order of the rows, and copies of a text count once. Rows without a
+    language or a letter teach nothing. Many languages need more ``steps`` and
+    ``filters_per_width``.
     """
-    start = f"1 + int(pmod(draw, greatest(length(text) - {EXCERPT_CHARS - 1}, 1)))"
     texts = (
         require_columns(labelled, ["text", "lang"], "the table of labelled documents")
         .selectExpr("string(lang) AS lang", "make_valid_utf8(string(text)) AS text")
@@ -74,19 +73,14 @@ def fit_language_model(
     # Only about twice the wanted number of lowest draws is shuffled, however large a language is.
     cutoff = f"pow(2, 64) * {per_language} / approx_count_distinct(draw) AS cutoff"
     cutoffs = broadcast_if_small(texts.groupBy("lang").agg(F.expr(cutoff)))
-    excerpts = (
-        splittable_join(texts, cutoffs, ["lang"], "inner", "draw <= cutoff")
-        .selectExpr("lang", "draw", f"substring(text, {start}, {EXCERPT_CHARS}) AS excerpt")
-        .distinct()
-    )
-    sample = top_rows(excerpts, ["lang"], ["draw", "excerpt"], per_language, "rank")
-    rows = sample.orderBy("rank", "lang").limit(max_examples).collect()
+    drawn = splittable_join(texts, cutoffs, ["lang"], "inner", "draw <= cutoff").distinct()
+    ranked = top_rows(drawn, ["lang"], ["draw", "text"], per_language, "rank")
+    sample = ranked.orderBy("rank", "lang").limit(max_examples).toArrow()
 
-    languages, labels = np.unique([row.lang for row in rows], return_inverse=True)
+    languages, labels = np.unique(sample["lang"].to_pylist(), return_inverse=True)
     network = ByteCnn(len(languages), filters_per_width)
-    if rows:
-        texts = pc.utf8_lower(pa.array([row.excerpt for row in rows]))
-        network.fit(*flat_bytes(texts), labels, steps)
+    if len(sample):
+        network.fit(*flat_bytes(pc.utf8_lower(sample["text"].combine_chunks())), labels, steps)
     return LanguageModel(languages.tolist(), network)
 
 

@@ -3,11 +3,12 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from musterbook.llm import queries
-from musterbook.llm.byte_cnn import ByteCnn, cut_windows
-from musterbook.llm.language import fit_language_model, identify_languages
+from musterbook.llm.byte_cnn import FILTERS_PER_WIDTH, WIDTHS, WINDOW, ByteCnn, cut_windows
+from musterbook.llm.language import LanguageModel, fit_language_model, identify_languages
 from tests.compare import assert_same_rows
 from tests.llm.made_up import ODD_ROWS, SYLLABLES, documents, prose
 
@@ -36,6 +37,40 @@ def test_gradients_agree_with_finite_differences():
         values -= step
 
 
+def test_scores_are_those_of_a_forward_pass_in_plain_loops(model):
+    embedding, filters, bias, output, output_bias = model.network.weights
+    text = f"{prose(1, 25, 'cc')} {prose(2, 9, 'bb')}"
+    data, shares = text.encode(), 0
+    for start in range(0, len(data), WINDOW):
+        window = data[start : start + WINDOW]
+        padded = embedding[[*window, *[256] * 2 * WINDOW]]
+        pooled = [
+            max((padded[at : at + width] * kernel[:width]).sum() for at in range(WINDOW))
+            for width, kernel in zip(
+                np.repeat(WIDTHS, FILTERS_PER_WIDTH), filters.T.reshape(len(bias), max(WIDTHS), -1)
+            )
+        ]
+        odds = np.exp(np.maximum(pooled + bias, 0) @ output + output_bias)
+        shares += odds / odds.sum() * len(window) / len(data)
+    (language,), (score,) = model.predict(pa.array([text]))
+    assert language.as_py() == model.languages[shares.argmax()]
+    assert score == pytest.approx(shares.max(), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language():
+    network = ByteCnn(2)
+    network.weights[3][:] = 0
+    (language,), (score,) = LanguageModel(["aa", "bb"], network).predict(pa.array(["word"]))
+    assert (language.as_py(), score) == ("aa", 0.5)
+
+
+def test_training_draws_on_whole_texts(spark, monkeypatch):
+    text, seen = prose(0, 5_000), []
+    monkeypatch.setattr(ByteCnn, "fit", lambda self, data, *rest: seen.append(data.tobytes()))
+    fit_language_model(spark.createDataFrame([(text, "aa")], ["text", "lang"]))
+    assert seen == [text.encode()]
+
+
 def test_odd_rows_get_a_language_or_none(model, odd_docs, no_docs):
     assert model.languages == list(SYLLABLES)
     found = identify_languages(odd_docs, model).selectExpr("doc_id", "lang_pred", "round(score)")
