@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from musterbook.errors import InputError
 from musterbook.functions.sql import listed, literal, text_array
-from musterbook.llm.frames import DOCUMENT, checked, materialize, with_facts
+from musterbook.llm.frames import DOCUMENT, checked, materialize
 
 BAD, GOOD, ABSTAIN = 0, 1, 2
 # The fit sees one count per pattern of votes, so at most three to this power.
@@ -34,6 +34,7 @@ FUNCTION_WORDS = """
     el que y los se del las por con una para no
 """.split()
 
+_IDENTITY = {"doc_id": "doc_id", "document": DOCUMENT}
 _MAX_STEPS = 500
 _CONVERGED = 1e-9
 
@@ -105,12 +106,13 @@ def keep_good(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
     """The input rows, unchanged, that :func:`assess_quality` keeps."""
-    rejected = assess_quality(docs, rules, min_probability).where("NOT kept").select("document")
-    return with_facts(docs, materialize(rejected.distinct()), "left_anti").select("row.*")
+    # With the counts stored beside the rows, the verdict is a plain filter and no text is shuffled.
+    voted = cast_votes(materialize(measure(docs, {"row": "struct(*)"})), rules)
+    return judge(voted, fit_label_model(voted, rules), min_probability).where("kept").select("row.*")
 
 
-def measure(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``document`` and the counts that rules may use. ASCII white space parts words.
+def measure(docs: DataFrame, carry: Mapping[str, str] = _IDENTITY) -> DataFrame:
+    """The columns ``carry``, and the counts that rules may use. ASCII white space parts words.
 
     ``n_dup_lines`` counts lines with a word that equal an earlier line, and ``n_repeat_words`` the
     words inside any five-word window that occurs more than once in the text.
@@ -135,10 +137,9 @@ def measure(docs: DataFrame) -> DataFrame:
     }
     return (
         checked(docs)
-        .selectExpr("doc_id", f"{DOCUMENT} AS document", "coalesce(text, '') AS text")
+        .selectExpr(*(f"{sql} AS {name}" for name, sql in carry.items()), "coalesce(text, '') text")
         .selectExpr(
-            "doc_id",
-            "document",
+            *carry,
             r"array_remove(split(regexp_replace(text, r'[\t-\r]', ' '), ' '), '') AS words",
             f"filter(split(text, {newline}), line -> line RLIKE {word}) AS lines",
             # Most of a text is small letters and spaces, which no count of characters needs.
@@ -146,7 +147,7 @@ def measure(docs: DataFrame) -> DataFrame:
         )
         .selectExpr("*", "array_distinct(words) AS vocabulary")
         .transform(_cover_repeats)
-        .selectExpr("doc_id", "document", *(f"bigint({n}) AS {name}" for name, n in counts.items()))
+        .selectExpr(*carry, *(f"bigint({n}) AS {name}" for name, n in counts.items()))
     )
 
 

@@ -53,6 +53,35 @@ def test_accuracies_are_recovered_without_labels(spark):
     assert list(model.accuracies().values()) == pytest.approx(accuracies, abs=0.02)
 
 
+def test_posteriors_and_verdicts_are_those_of_em_over_single_rows(spark):
+    rng = np.random.default_rng(1)
+    good = rng.random((400, 1)) < 0.7
+    votes = np.where(rng.random((400, 4)) < [0.9, 0.85, 0.8, 0.7], good, ~good).astype(int)
+    votes[rng.random(votes.shape) < 0.2] = ABSTAIN
+    against, cast = votes == BAD, votes != ABSTAIN
+    belief = (against.sum(axis=1) < 2).astype(float)
+    for _ in range(500):
+        # The constants are the imagined texts: five of each quality, with four votes of each rule.
+        likelihoods = []
+        for weights, imagined in ((1 - belief, 3), (belief, 0.5)):
+            alarms = (weights @ against + imagined) / (weights @ cast + 4)
+            chances = np.where(cast, np.where(against, alarms, 1 - alarms), 1)
+            likelihoods.append((weights.sum() + 5) * chances.prod(axis=1))
+        belief = likelihoods[1] / sum(likelihoods)
+
+    rows = [(n, row, 9 + n % 9, 0) for n, row in enumerate(votes.tolist())]
+    voted = spark.createDataFrame(rows, "n int, votes array<int>, n_words int, n_repeat_words int")
+    model = quality.fit_label_model(voted, [Rule(str(n), "", "") for n in range(4)])
+    judged = sorted(quality.judge(voted, model).collect())
+    assert [row.quality for row in judged] == pytest.approx(belief, abs=1e-6)
+    assert [row.kept for row in judged] == [p >= 0.5 and n % 9 > 0 for n, p in enumerate(belief)]
+    assert quality.judge(voted, model, min_probability=judged[1].quality).where("n = 1").first().kept
+
+
+def test_dropping_bad_texts_joins_nothing(odd_docs, executed):
+    assert "Join" not in "".join(executed(lambda: quality.keep_good(odd_docs).count()))
+
+
 def test_junk_goes_but_one_objection_is_not_enough(spark):
     clean = [prose(seed, 200) for seed in range(60)]
     unlisted_language = re.sub(r"\b(the|of|and|to)\b", "ja", prose(99, 200))
