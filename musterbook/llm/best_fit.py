@@ -15,12 +15,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from musterbook.errors import InputError
+from musterbook.filesystems import arrow_location
 from musterbook.llm.arrays import offsets_of, ranges
 from musterbook.llm.frames import select_texts, text_slices
 from musterbook.llm.tokens import DocumentEncoder
@@ -196,7 +196,7 @@ def _store(arrays: dict[str, np.ndarray], folder: str, number: int) -> str:
                 np.lib.format.write_array(stream, array)
     digest = hashlib.sha256(content.getbuffer()).hexdigest()[:16]
     name = f"part-{TaskContext.get().partitionId():05}-{number:03}-{digest}.npz"
-    store, path = FileSystem.from_uri(folder)
+    store, path = arrow_location(folder)
     store.create_dir(path)
     with store.open_output_stream(draft := f"{path}/.{uuid.uuid4().hex}") as stream:
         stream.write(content.getbuffer())

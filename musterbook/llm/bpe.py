@@ -68,8 +68,9 @@ def build_model(tokens: Sequence[bytes]) -> bytes:
 def encode(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, as little-endian 32-bit integers.
 
-    A null or empty text has no ids. Rows are independent, so null ids and repeated rows pass
-    through, and no rows give no rows. Of two equal merges the left one comes first.
+    A null or empty text has no ids, and a very long text or pre-token is encoded whole. Rows are
+    independent, so null ids and repeated rows pass through, and no rows give no rows. Of two equal
+    merges the left one comes first.
     """
     return map_texts(docs, lambda: _columns(Codec(model).encode), "ids BINARY")
 

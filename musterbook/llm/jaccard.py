@@ -87,7 +87,8 @@ class JaccardJoin:
     Texts with the same words are copies and are always linked. A text of fewer than ``width``
     words is one shingle. A null text, or one without words, links with nothing. Long texts are
     compared whole, and a similarity equal to the threshold links. Repeated rows are copies like
-    any others. A group is named by its lowest id, or by null if it has no other.
+    any others. A group is named by its lowest id, or by null if it has no other. An empty table
+    has no groups, no pairs and no rows to keep.
     """
 
     def __init__(self, docs: DataFrame, settings: Settings = Settings()) -> None:

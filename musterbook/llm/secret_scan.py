@@ -95,7 +95,8 @@ FORMAT_RULES = (
     Rule(
         "pem",
         ["-----begin "],
-        r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----[A-Za-z0-9+/=\s]+-----END [A-Z ]+-----",
+        # The body may start with headers, and inside JSON its line breaks are escaped.
+        r"-----BEGIN ([A-Z]+ )?PRIVATE KEY-----(?:[\w+/=\s:,\\]|-(?!-))++-----END [A-Z ]+-----",
     ),
 )
 

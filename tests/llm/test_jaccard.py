@@ -9,9 +9,10 @@ import pyarrow as pa
 import pytest
 
 from musterbook.llm import queries
-from musterbook.llm.components import components
+from musterbook.llm.frames import materialize
 from musterbook.llm.jaccard import JaccardJoin, Settings, likely_pairs
 from musterbook.llm.shingles import sketch
+from musterbook.operators.graph import contract
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import link_all, lowest_connected
 from tests.llm.made_up import LONG_TEXT, documents, edited, prose
@@ -83,7 +84,8 @@ def test_odd_rows_get_classes_and_one_of_each_stays(spark, odd_docs, no_docs):
     assert_same_rows(join.groups(), alone + linked)
     staying = docs.where("doc_id != 10 OR text IS NULL").distinct()
     assert_same_rows(join.deduplicated(), staying)
-    assert JaccardJoin(no_docs).deduplicated().collect() == []
+    empty = JaccardJoin(no_docs)
+    assert empty.deduplicated().collect() == empty.groups().collect() == []
 
 
 def test_classes_of_a_table(spark, tiny_dir):
@@ -97,7 +99,7 @@ def test_components_of_a_chain_a_star_and_scattered_edges(spark):
     rng = random.Random(1)
     edges = [(n, n + 1) for n in range(99)] + [(199, n) for n in range(100, 199)]
     edges += [tuple(rng.sample(range(200, 400), 2)) for _ in range(120)]
-    names = dict(components(spark.createDataFrame(edges, "a bigint, b bigint")).collect())
+    names = dict(contract(spark.createDataFrame(edges, "a long, b long"), materialize).collect())
     lowest = lowest_connected(400, edges)
     assert names.keys() == set(chain.from_iterable(edges))
     assert all(names[a] == names[b] for a, b in edges)

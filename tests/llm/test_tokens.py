@@ -57,6 +57,12 @@ def test_the_serialised_model_encodes_like_the_rank_file(ranked, texts):
     assert codec.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_one_huge_pre_token_is_encoded_whole(ranked):
+    _, codec, expected = ranked
+    text = "".join(filter(str.isalpha, prose(0, 6_000)))
+    assert codec.encode(pa.array([text])).to_pylist() == [packed(expected(text))]
+
+
 def test_every_character_is_split_off_as_the_library_does(ranked):
     _, codec, expected = ranked
     codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 37)]
