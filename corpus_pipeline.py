@@ -11,15 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.llm.frames import materialize
+from musterbook.errors import InputError
+from musterbook.llm.frames import materialize, without
 from musterbook.llm.jaccard import JaccardJoin
-from musterbook.llm.lines import drop_repeated_lines
+from musterbook.llm.lines import drop_repeated_lines, texts_before
 from musterbook.llm.packing import concatenate_and_cut
 from musterbook.llm.quality import keep_good
 from musterbook.llm.queries import TOKENIZER, read_table
 from musterbook.llm.secret_scan import redact_secrets
 from musterbook.llm.tokens import vocabulary_file
 
+# A document that lost lines must still have as many words as the quality rules ask for.
+MIN_WORDS = 10
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject, null and empty ones among them."""
@@ -27,13 +31,23 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one occurrence of each group of similar lines, and drop documents that lose all."""
-    return _recounted(drop_repeated_lines(docs))
+    """Keep one occurrence of each group of similar lines, and drop documents left as scraps."""
+    return _recounted(drop_repeated_lines(docs, min_words=MIN_WORDS))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each group of near duplicates."""
-    return JaccardJoin(docs).deduplicated()
+    """Keep one row, with the lowest id, of each group of near duplicates.
+
+    Without its repeated lines, a near copy no longer resembles its original. So the documents are
+    compared both as they are and as they stand in the folder, if that has a table of them.
+    """
+    try:
+        sources = read_table(spark, sf_dir)
+    except InputError:
+        return JaccardJoin(docs).deduplicated()
+    copies = JaccardJoin(texts_before(docs, sources)).groups().where("doc_id != class_id")
+    copies = materialize(copies.selectExpr("doc_id AS document").distinct())
+    return JaccardJoin(without(docs, copies)).deduplicated()
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from musterbook.operators.columns import require_columns
+from musterbook.operators.joins import sized_for_join
 from musterbook.session import work_folder
 
 # Names a document although ids may be null or reused, and sorts by id with nulls last.
@@ -80,6 +81,13 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
     return rows.join(facts.hint("shuffle_hash"), "document", how)
 
 
+def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, but for each ``document`` of the stored table ``unwanted``."""
+    rows = checked(docs).selectExpr("struct(*) AS row", f"{DOCUMENT} AS document")
+    unwanted = sized_for_join(unwanted, unwanted.count())
+    return rows.join(unwanted, "document", "left_anti").select("row.*")
+
+
 def select_texts(docs: DataFrame, carry: Sequence[str]) -> DataFrame:
     """The select items ``carry``, then ``text`` with any malformed UTF-8 replaced by U+FFFD."""
     return checked(docs).selectExpr(*carry, "make_valid_utf8(string(text)) AS text")

@@ -64,22 +64,33 @@ def drop_repeated_lines(
     min_similarity: float = 0.8,
     min_blocks: int | None = MIN_BLOCKS,
     min_words: int = 1,
-    min_share: float = 0.0,
 ) -> DataFrame:
     """As :func:`dedup_lines`, but it adds no columns and drops the rows that are left as scraps.
 
-    A row that lost lines is a scrap if it has fewer than ``min_words`` words left, or less than
-    ``min_share`` of those that it had.
+    A row that lost lines is a scrap if it has fewer than ``min_words`` words left.
     """
-    needed = f"greatest({min_words}, {float(min_share)!r}D * regexp_count(row.text, {_WORD}))"
     return (
         _rewrite(docs, min_similarity, min_blocks)
-        .where(f"removed IS NULL OR regexp_count(rewritten, {_WORD}) >= {needed}")
+        .where(f"removed IS NULL OR regexp_count(rewritten, {_WORD}) >= {min_words}")
         .select(F.col("row").withField("text", F.col("rewritten")).alias("row"))
         .select("row.*")
     )
 
 
+def texts_before(docs: DataFrame, sources: DataFrame) -> DataFrame:
+    """The ``text`` that each of ``docs`` had in ``sources`` before it lost lines.
+
+    That is any text with the document's id and its first remaining line. The ``doc_id`` of the
+    result is the whole key of the document as it is now.
+    """
+    first_line = f"xxhash64(substring_index(trim(LEADING {_NEWLINE} FROM text), {_NEWLINE}, 1))"
+    marks = checked(docs).selectExpr("doc_id", f"{DOCUMENT} AS document", f"{first_line} AS mark")
+    has_mark = f"exists(split(text, {_NEWLINE}), line -> xxhash64(line) = mark)"
+    texts = checked(sources).select("doc_id", "text")
+    found = splittable_join(texts, materialize(marks.distinct()), ["doc_id"], "inner", has_mark)
+    return found.selectExpr("document AS doc_id", "text")
+
+
 def _rewrite(docs: DataFrame, similarity: float, min_blocks: int | None) -> DataFrame:
     """Each input ``row`` with its ``lines``, any ``removed``, and the ``rewritten`` text."""
     if not 0 < similarity <= 1:

@@ -169,11 +169,9 @@ def test_long_lines_with_swapped_halves_need_no_full_comparison(spark):
 
 
 def test_scraps_of_documents_are_dropped(spark):
-    story = prose(0, 100)
-    rows = [(1, story), (2, "short"), *((n, f"{story}\n{prose(n, n)}") for n in (24, 25))]
-    rows += [(n, f"short\n{prose(n, n)}") for n in (9, 10)]
-    kept = lines.drop_repeated_lines(documents(spark, rows), min_words=10, min_share=0.2)
-    assert_same_rows(kept, [*rows[:2], (25, prose(25, 25)), (10, prose(10, 10))])
+    rows = [(1, "short"), *((n, f"short\n{prose(n, n)}") for n in (9, 10))]
+    kept = lines.drop_repeated_lines(documents(spark, rows), min_words=10)
+    assert_same_rows(kept, [rows[0], (10, prose(10, 10))])
 
 
 def test_odd_rows(spark, odd_docs, no_docs):

@@ -20,6 +20,7 @@ ROWS = [
 def test_each_stage_takes_effect(spark, tmp_path, ids_of):
     docs = documents(spark, ROWS + ODD_ROWS, clashing=True)
     docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
     types, results = docs.dtypes, []
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, str(tmp_path)).write.parquet(str(tmp_path / name))
@@ -40,10 +41,11 @@ def test_each_stage_takes_effect(spark, tmp_path, ids_of):
 def test_nothing_of_a_lightly_edited_copy_is_packed(spark, tmp_path, ids_of):
     original = [prose(seed, 24) for seed in range(30, 50)]
     copy = [edited(line, n) if n % 2 else line for n, line in enumerate(original)]
-    rows = [*ROWS, (30, "\n".join(original)), (31, "\n".join(copy))]
+    with_a_new_line = [*original, prose(99, 24)]
+    rows = [*ROWS, *enumerate(map("\n".join, [original, copy, with_a_new_line]), start=30)]
     docs = documents(spark, rows)
     docs.write.parquet(str(tmp_path / "documents.parquet"))
-    assert corpus_pipeline.filter_quality(spark, docs, str(tmp_path)).where("doc_id = 31").count()
+    assert corpus_pipeline.filter_quality(spark, docs, "").where("doc_id > 30").count() == 2
 
     packed = corpus_pipeline.run(spark, str(tmp_path))
     pieces = packed.where("doc_id >= 30").orderBy("start").collect()
@@ -52,6 +54,12 @@ def test_nothing_of_a_lightly_edited_copy_is_packed(spark, tmp_path, ids_of):
     assert ids == ids_of("\n".join(original))
 
 
+def test_other_texts_under_the_same_ids_in_the_folder_decide_nothing(spark, tmp_path):
+    documents(spark, [(1, STORY), (2, STORY)]).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = documents(spark, [(1, prose(1, 30)), (2, prose(2, 30))])
+    assert_same_rows(corpus_pipeline.dedup_documents(spark, docs, str(tmp_path)), docs)
+
+
 def test_an_empty_table_passes_through(spark, no_docs, tmp_path):
     no_docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
