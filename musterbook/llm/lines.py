@@ -99,11 +99,8 @@ def _rewrite(docs: DataFrame, similarity: float, min_blocks: int | None) -> Data
         forms = occurrences.groupBy(*_DIGESTS).agg(
             F.expr("min(occurrence) AS original"), F.expr("count(*) AS copies")
         )
-        copied = materialize(forms.where("copies > 1").drop("copies"))
-        # All copies of a line are one node, named after one of them.
-        texts = splittable_join(occurrences, copied, _DIGESTS, "left_anti", "occurrence != original")
-        texts = texts.selectExpr("occurrence AS node", "form")
-        groups = connect(*_suspects(texts, similarity, min_blocks), similarity)
+        copied = materialize(forms.where("copies > 1").drop("copies")).hint("shuffle_hash")
+        groups = connect(*_suspects(occurrences, copied, similarity, min_blocks), similarity)
         removals = materialize(_later_occurrences(occurrences, copied, groups))
 
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
@@ -125,16 +122,21 @@ def _occurrences(docs: DataFrame) -> DataFrame:
         .selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (line_no, line)")
         .selectExpr("document", "line_no", f"{once(spaced)} AS spaced")
         .where("spaced != ''")
-        .selectExpr("monotonically_increasing_id() occurrence", "document", "line_no", f"{form} form")
+        .selectExpr("document", "line_no", f"{form} AS form")
+        .selectExpr("*", "monotonically_increasing_id() AS occurrence")
         .selectExpr("*", *(f"xxhash64({n}, form) AS {name}" for n, name in enumerate(_DIGESTS)))
     )
 
 
 def _suspects(
-    texts: DataFrame, similarity: float, min_blocks: int | None
+    occurrences: DataFrame, copied: DataFrame, similarity: float, min_blocks: int | None
 ) -> tuple[DataFrame, DataFrame]:
-    """The members of the buckets that several ``texts`` share, and the texts of those members."""
-    lines = texts.selectExpr("node", f"{once(_WORDS)} AS words")
+    """The members of the buckets that different lines share, and the texts of those members.
+
+    All copies of a line are one ``node``, named after its ``original`` occurrence.
+    """
+    distinct = splittable_join(occurrences, copied, _DIGESTS, "left_anti", "occurrence != original")
+    lines = distinct.selectExpr("occurrence AS node", f"{once(_WORDS)} AS words")
     # A line too short even to gain a word is similar only to its exact copies.
     lines = lines.where(f"{edit_budget('(size(words) + 1)', similarity)} >= 1")
     if min_blocks is None:
@@ -143,7 +145,8 @@ def _suspects(
         keyed = simhash_blocks(lines, similarity, min_blocks)
     with materialized(keyed) as keys:
         shared = materialize(keys.groupBy("bucket").count().where("count > 1").drop("count"))
-        met = materialize(splittable_join(keys, shared, ["bucket"], "left_semi"))
+        met = materialize(splittable_join(keys, shared.hint("shuffle_hash"), ["bucket"], "semi"))
+    texts = occurrences.selectExpr("occurrence AS node", "form")
     texts = texts.join(materialize(met.select("node").distinct()), "node", "left_semi")
     texts = materialize(texts.selectExpr("*", f"size({_WORDS}) AS length"))
     return materialize(met.join(texts.select("node", "length"), "node")), texts
@@ -154,7 +157,8 @@ def _later_occurrences(occurrences: DataFrame, copied: DataFrame, groups: DataFr
     named = enrich(occurrences, copied, _DIGESTS).selectExpr(
         "struct(document, line_no) AS place", "original", "coalesce(original, occurrence) AS node"
     )
-    places = enrich(named, groups, ["node"]).selectExpr("place", "nvl(component, original) component")
+    group = "coalesce(component, original) AS component"
+    places = enrich(named, groups, ["node"]).selectExpr("place", group)
     places = materialize(places.where("component IS NOT NULL"))
     firsts = places.groupBy("component").agg(F.expr("min(place) AS place"))
     # A place is unique, so even a huge group spreads evenly over this join.
