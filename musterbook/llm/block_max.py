@@ -44,7 +44,8 @@ class BlockMaxIndex:
         self._blocks = examples.count // BLOCK + 1
         order = np.argsort(examples.columns, kind="stable")
         terms = examples.columns[order].astype(np.int64)
-        self._examples, self._weights = examples.rows[order].astype(np.int32), examples.values[order]
+        self._examples = examples.rows[order].astype(np.int32)
+        self._weights = examples.values[order]
 
         # A run is the postings of one term in one block.
         runs, starts = np.unique(terms * self._blocks + self._examples // BLOCK, return_index=True)
@@ -100,7 +101,8 @@ class BlockMaxIndex:
 
         first = np.arange(self._blocks) == bounds.argmax(axis=1, keepdims=True)
         read(first)
-        read(~first & (bounds > 0) & (bounds >= _kth_best(cosines[first], k) - 10.0 ** (1 - _DIGITS)))
+        floor = _kth_best(cosines[first], k) - 10.0 ** (1 - _DIGITS)
+        read(~first & (bounds > 0) & (bounds >= floor))
         return cosines.reshape(queries.count, self._blocks * BLOCK).round(_DIGITS)
 
     @cached_property
@@ -111,7 +113,8 @@ class BlockMaxIndex:
         dense = np.zeros((self._blocks, np.count_nonzero(self._dense_rows >= 0), BLOCK))
         dense[blocks[at >= 0], at[at >= 0], slots[at >= 0]] = self._weights[at >= 0]
         starts = self._run_starts[:-1]
-        return dense, dense.max(axis=2).T, blocks[starts], np.maximum.reduceat(self._weights, starts)
+        run_maxima = np.maximum.reduceat(self._weights, starts)
+        return dense, dense.max(axis=2).T, blocks[starts], run_maxima
 
     def __getstate__(self) -> dict:
         """Only the postings travel; each task unpacks its own."""

@@ -204,7 +204,8 @@ def _split(points: DataFrame, crowded: DataFrame, level: int, cell_vectors: int)
         .selectExpr("*", f"array_min(zip_with(pivots, {gaps}, (p, gap) -> {choice})) AS best")
         .selectExpr(
             *("cell", "node", "copies", "vector", "pivot", "distance"),
-            *("best.pivot AS nearest", "best.distance AS gap", "best.distance <= radius / 2 AS near"),
+            *("best.pivot AS nearest", "best.distance AS gap"),
+            "best.distance <= radius / 2 AS near",
         )
     )
     least = f"{_LEAST_FILL * cell_vectors}D"

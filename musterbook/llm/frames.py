@@ -82,7 +82,7 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str) -> DataFrame:
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, but for each ``document`` of the stored table ``unwanted``."""
+    """The rows of ``docs``, unchanged, but for each ``document`` stored in ``unwanted``."""
     rows = checked(docs).selectExpr("struct(*) AS row", f"{DOCUMENT} AS document")
     unwanted = sized_for_join(unwanted, unwanted.count())
     return rows.join(unwanted, "document", "left_anti").select("row.*")

@@ -49,7 +49,8 @@ def simhash_blocks(lines: DataFrame, similarity: float, min_blocks: int) -> Data
     tables = f"greatest({min_blocks} >> {{}}, 1)".format
     rehashed = "IF(table = 0, pairs, transform(pairs, pair -> xxhash64(pair ^ table)))"
     ballots = {
-        f"ballot{n}": f"IF({in_block(n)}, xxhash64(voters[at + {n}]), 0L)" for n in range(MAX_VOTERS)
+        f"ballot{n}": f"IF({in_block(n)}, xxhash64(voters[at + {n}]), 0L)"
+        for n in range(MAX_VOTERS)
     }
     # Sorted hashes bring each block's voters together. From there on no lambda may be used: as one
     # piece of generated code, the steps pass the array on by reference. Before an inner explosion,

@@ -108,7 +108,8 @@ def keep_good(
     """The input rows, unchanged, that :func:`assess_quality` keeps."""
     # With the counts stored beside the rows, the verdict is a plain filter and no text is shuffled.
     voted = cast_votes(materialize(measure(docs, {"row": "struct(*)"})), rules)
-    return judge(voted, fit_label_model(voted, rules), min_probability).where("kept").select("row.*")
+    judged = judge(voted, fit_label_model(voted, rules), min_probability)
+    return judged.where("kept").select("row.*")
 
 
 def measure(docs: DataFrame, carry: Mapping[str, str] = _IDENTITY) -> DataFrame:

@@ -85,7 +85,7 @@ def fit_toxicity_model(
     id or value is ignored, an id with both labels is toxic, and exact copies are one example.
     """
     if neighbours < 1 or max_examples < 2 or emphasis < 0:
-        raise InputError("there must be neighbours, room for two examples, and no negative emphasis")
+        raise InputError("neighbours must be 1 or more, max_examples 2 or more, emphasis 0 or more")
     marks = materialize(
         require_columns(labels, ["doc_id", "toxic"], "the table of labels")
         .where("doc_id IS NOT NULL AND int(toxic) IN (0, 1)")
@@ -136,7 +136,7 @@ def count_words(texts: pa.Array) -> tuple[pa.Array, SparseRows]:
 
 
 def unit_vectors(texts: pa.Array, vocabulary: pa.Array, word_weights: np.ndarray) -> SparseRows:
-    """Logarithmic word counts times ``word_weights``, scaled to length 1 over all of a text's words.
+    """Logarithmic word counts times ``word_weights``, scaled to length 1 over all words.
 
     Only the entries for the ``vocabulary`` are listed.
     """
@@ -174,7 +174,8 @@ def _document_frequencies(docs: DataFrame, vocabulary: pa.Array) -> tuple[np.nda
         for batch in text_slices(batches):
             distinct, uses = count_words(batch["text"])
             terms = pc.index_in(distinct, vocabulary).fill_null(-1).to_numpy()[uses.columns]
-            counts += np.append(np.bincount(terms[terms >= 0], minlength=len(vocabulary)), len(batch))
+            counts[:-1] += np.bincount(terms[terms >= 0], minlength=len(vocabulary))
+            counts[-1] += len(batch)
         yield pa.record_batch({"term": np.flatnonzero(counts), "documents": counts[counts > 0]})
 
     partial_counts = select_texts(docs, []).mapInArrow(count_in_task, "term LONG, documents LONG")

@@ -66,8 +66,8 @@ def test_links_are_exact_however_deep_the_cells_go(spark, cell_vectors):
 
 def test_vectors_without_clusters_fill_their_cells_evenly(spark):
     vectors = np.random.default_rng(0).normal(size=(4_000, 64))
-    table = spark.createDataFrame([(n, vector, 1) for n, vector in enumerate(vectors.tolist())], SCHEMA)
-    join = CosineJoin(table, cell_vectors=256)
+    rows = [(n, vector, 1) for n, vector in enumerate(vectors.tolist())]
+    join = CosineJoin(spark.createDataFrame(rows, SCHEMA), cell_vectors=256)
     sizes = [size for _, size in join._points.groupBy("cell").count().collect()]
     assert len(sizes) <= 22 and min(sizes) >= 64 and max(sizes) <= 256
     assert join._tiles(join._cell_pairs).count() == len(sizes) ** 2

@@ -134,7 +134,8 @@ def test_a_large_family_passes_on_about_one_link_a_line(spark, monkeypatch):
 
 
 def similar_pairs(spark, pairs):
-    table = spark.createDataFrame([(n, *p) for n, p in enumerate(pairs)], ["n", "form", "other_form"])
+    rows = [(n, *pair) for n, pair in enumerate(pairs)]
+    table = spark.createDataFrame(rows, ["n", "form", "other_form"])
     return sorted(n for (n,) in word_edits.keep_similar(table, 0.8).select("n").collect())
 
 
@@ -164,7 +165,8 @@ def test_the_bounds_never_change_a_verdict(spark):
 def test_long_lines_with_swapped_halves_need_no_full_comparison(spark):
     letters = "".join(chr(0x10000 + n) for n in random.Random(0).choices(range(5_000), k=80_000))
     pair = [(letters, letters[40_000:] + letters[:40_000], 80_000, 16_000)]
-    table = spark.createDataFrame(pair, "letters string, other_letters string, longer int, allowed int")
+    columns = "letters string, other_letters string, longer int, allowed int"
+    table = spark.createDataFrame(pair, columns)
     assert table.selectExpr(f"{word_edits._pairs_out_of_reach()} > allowed").first()[0]
 
 

@@ -75,7 +75,8 @@ def test_posteriors_and_verdicts_are_those_of_em_over_single_rows(spark):
     judged = sorted(quality.judge(voted, model).collect())
     assert [row.quality for row in judged] == pytest.approx(belief, abs=1e-6)
     assert [row.kept for row in judged] == [p >= 0.5 and n % 9 > 0 for n, p in enumerate(belief)]
-    assert quality.judge(voted, model, min_probability=judged[1].quality).where("n = 1").first().kept
+    tied = quality.judge(voted, model, min_probability=judged[1].quality).where("n = 1")
+    assert tied.first().kept
 
 
 def test_dropping_bad_texts_joins_nothing(odd_docs, executed):

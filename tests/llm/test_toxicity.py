@@ -17,7 +17,8 @@ from tests.llm.made_up import ODD_ROWS, documents, prose
 INSULTS = ["grumbok", "snarvel", "blightor", "fuzzwit"]
 LABELS = "doc_id bigint, toxic int"
 TEXTS = [
-    " ".join([prose(n, 60), *random.Random(n).sample(INSULTS, 2 * (n % 8 == 0))]) for n in range(320)
+    " ".join([prose(n, 60), *random.Random(n).sample(INSULTS, 2 * (n % 8 == 0))])
+    for n in range(320)
 ]
 TOXIC = np.arange(240) % 8 == 0
 
