@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -19,6 +20,8 @@ from musterbook.sources.layouts import ATTENDANCE, LEAVES, LEDGER, Layout
 
 MAX_BYTES_PER_BATCH = 64 << 30
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def _texts(layout: Layout) -> str:
     return ", ".join(f"{column} STRING" for column in layout.columns)
@@ -71,6 +74,20 @@ def _as_glob(location: str) -> str:
     return posixpath.join(folder, "{" + name.replace(",", "[,]") + "}")
 
 
+@contextmanager
+def _adaptive(spark: SparkSession) -> Iterator[None]:
+    """Let the work on a batch split hot keys and merge small files.
+
+    Spark turns adaptive execution off for a stream with state, whose own plan is made by now.
+    """
+    earlier = spark.conf.get(_ADAPTIVE)
+    spark.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_ADAPTIVE, earlier)
+
+
 def maintain(
     stream: DataFrame,
     table: Table | GrowingTable,
@@ -88,7 +105,8 @@ def maintain(
         if table.holds(batch_id + 1):
             raise InputError(f"{table.path} is ahead of its stream, whose progress was lost")
         if not table.holds(batch_id):
-            apply(batch, batch_id)
+            with _adaptive(batch.sparkSession):
+                apply(batch, batch_id)
         else:
             # The stream's own state moves on only if the batch is read to its end.
             batch.write.format("noop").mode("append").save()

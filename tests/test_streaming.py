@@ -171,6 +171,13 @@ def test_a_polling_stream_picks_up_files_that_arrive_while_it_runs(spark, tmp_pa
     assert_matches_sql(stored, plain_sql(attendance.stream_absence_alerts), str(inbox.folder))
 
 
+def test_a_small_batch_writes_one_file_a_month(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", "absences first")
+    inbox.deliver()
+    table = catch_up(live_audit, inbox, output)
+    assert len(list(Path(table.path).glob("month=*/*.parquet"))) == len(table.entries) > 0
+
+
 def test_a_missing_input_stops_the_stream_from_starting(spark, tmp_path):
     with pytest.raises(InputError, match="cannot read ledger"):
         read_stream(Inputs(spark, str(tmp_path)), "ledger")
