@@ -45,8 +45,8 @@ def judge_days(
     and ``in_span`` if a posting of several days does. Else it is a ``whole_day`` if a row shows no
     time worked, a ``part_day`` if time was both worked and missed, or it has ``no_time``.
     """
-    worked, missed = f"min({parse_minutes('hours_worked')}) AS worked", "max(missing_minutes) missed"
-    days = unposted_days(attendance, postings, period, worked, missed)
+    worked = f"min({parse_minutes('hours_worked')}) AS worked"
+    days = unposted_days(attendance, postings, period, worked, "max(missing_minutes) AS missed")
     # Leaves and spans take one lookup together.
     bounds = [*CONTRACT, "start_date", "end_date"]
     holds = leaves.selectExpr(*bounds, "1 AS priority", "'on_leave' AS hold").union(

@@ -12,7 +12,7 @@ from musterbook.functions.sql import literal, quoted
 from musterbook.inputs import Inputs, load
 from musterbook.jobs.audit import open_report
 from musterbook.operators.columns import require_columns
-from musterbook.operators.joins import enrich, never_broadcast, sized_for_join
+from musterbook.operators.joins import enrich, sized_for_join
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import by_day, dated, posted_days, unexcused
 from musterbook.plans.report import RECONCILE_INPUTS, annotate_leaves, reconcile

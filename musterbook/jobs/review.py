@@ -150,6 +150,7 @@ def retype_sheets(rows: DataFrame) -> DataFrame:
     typed = f"filter(transform(cells, (cell, at) -> {value}), (cell, at) -> at != places.leave)"
     used = "array_max(transform(cells, (cell, at) -> IF(cell IS NULL, 0, at + 1)))"
     leave = f"IF(row_no = 1, {literal(LEAVE_HEADER)}, leave_type)"
+    completed = f"array_insert(slice(cells, 1, width), width + 1, {leave})"
 
     def on_checked(cells: str, condition: str = "true") -> Column:
         return F.expr(f"IF(checked AND {condition}, {cells}, cells)")
@@ -160,7 +161,7 @@ def retype_sheets(rows: DataFrame) -> DataFrame:
         .selectExpr("*", f"max(IF(row_no = 1, {places}, NULL)) {sheet} AS places")
         .withColumn("cells", on_checked(typed))
         .selectExpr("*", f"max({used}) {sheet} AS width")
-        .withColumn("cells", on_checked(f"array_insert(slice(cells, 1, width), width + 1, {leave})"))
+        .withColumn("cells", on_checked(completed))
         .drop("places", "width")
     )
 

@@ -24,5 +24,8 @@ SELECT employee_id, contract_id, absence_date, status,
         WHEN 'part_day' THEN '34 - FALTA INJUSTIFICADA PROPORCIONAL'
     END AS frequencia,
     IF(frequencia IS NULL, NULL, strftime(absence_date, '%d/%m/%Y')) AS dtini,
-    CASE status WHEN 'whole_day' THEN '1' WHEN 'part_day' THEN missing_minutes::TEXT END AS quantidade
+    CASE status
+        WHEN 'whole_day' THEN '1'
+        WHEN 'part_day' THEN missing_minutes::TEXT
+    END AS quantidade
 FROM statuses

@@ -96,7 +96,7 @@ def find_near_misses(
 
 
 def posting_spans(postings: DataFrame, period: Period) -> DataFrame:
-    """The full-day postings of several days, as intervals that end with the period at the latest."""
+    """The full-day postings of several days, as intervals cut off at the end of the period."""
     days_left = f"datediff({literal(period.end)}, absence_date)"
     return postings.where("NOT part_day AND amount >= 2").selectExpr(
         "*",

@@ -54,7 +54,8 @@ class LedgerExport(OutputFolder):
         """What the files hold, as text."""
         self.require()
         schema = ", ".join(f"{name} STRING" for name in LEDGER.headers)
-        return self.spark.read.csv(self.locations(self.entries), schema, mode="FAILFAST", **_DIALECT)
+        reader = self.spark.read.options(mode="FAILFAST", **_DIALECT)
+        return reader.csv(self.locations(self.entries), schema)
 
 
 def _day_first(rows: DataFrame) -> DataFrame:

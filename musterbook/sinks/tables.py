@@ -1,4 +1,4 @@
-"""Stored tables: plain Parquet that any reader can open, and whose every write is all or nothing."""
+"""Stored tables: plain Parquet that any reader can open. Every write is all or nothing."""
 
 from __future__ import annotations
 
@@ -58,7 +58,7 @@ class Report(Table):
 
 
 class KeyedTable(Table):
-    """A table with one row per key, of which an update reads and rewrites only the parts it touches.
+    """A table with one row per key. An update reads and rewrites only the parts it touches.
 
     The partition ``column`` is the SQL expression ``part`` over the keys, which are not null. It
     must have few values, all of them plain text.

@@ -66,7 +66,7 @@ class ConsolidatedExport(_Workbooks):
     """The report as one workbook, with a sheet per region and kind: by region, schools first.
 
     A workbook is one file and so the work of one task. To bound that task, the sorted report is cut
-    wherever a workbook is full, and ``audit-00002.xlsx`` carries on where ``audit-00001.xlsx`` ends.
+    wherever a workbook is full, and ``audit-00002.xlsx`` continues ``audit-00001.xlsx``.
     """
 
     def replace(
@@ -212,7 +212,7 @@ def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows:
 
 def _widths(lengths: Iterable[str], titles: str) -> str:
     """A SQL array of column widths, from their longest values and the SQL array of ``titles``."""
-    longest = (f"greatest({length}, length(get({titles}, {n})))" for n, length in enumerate(lengths))
+    longest = (f"greatest({size}, length(get({titles}, {n})))" for n, size in enumerate(lengths))
     return f"array({listed(f'least({display_width(n)}, {MAX_COLUMN_WIDTH})' for n in longest)})"
 
 

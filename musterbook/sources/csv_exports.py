@@ -14,7 +14,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from musterbook.errors import InputError
 from musterbook.functions.headers import clean_header, has_clash, index_of, missing_names
 from musterbook.functions.sql import listed, literal, once, quoted
-from musterbook.operators.columns import normalize_headers, require_columns
+from musterbook.operators.columns import normalize_headers, require_columns, union_by_name
 from musterbook.operators.joins import sized_for_join, splittable_join
 from musterbook.session import checkpoint
 from musterbook.sources.delimited import count_fields, ends_in_quotes, split_fields
@@ -33,8 +33,9 @@ def scan_csv(
 ) -> DataFrame:
     """Read CSV files with every column as text, aligned by name and checked against ``layout``.
 
-    With the whole ``dialect`` given, the lines are read once; detecting any of it takes a second
-    pass. A file is split among tasks unless one of its quoted fields holds a line break.
+    With the whole ``dialect`` given, the lines are read once. Detecting any of it takes another
+    pass, and so does a folder in which only some files have line breaks within quoted fields. A
+    file without such breaks is split among tasks.
 
     For an ordered layout, ``line_no`` is the record's position: a struct that sorts by path and
     then in source order, and costs nothing. A column of that name in the files takes its place.
@@ -47,7 +48,7 @@ def scan_csv(
     found = files.selectExpr(
         "count(*) AS files",
         "sum(octet_length(file) + 2 * octet_length(header)) AS text_bytes",
-        "bool_or(multi_line) AS multi_line",
+        "count_if(multi_line) AS multi_line",
         f"min(struct({listed(_FORM)})) AS form",
         f"max(struct({listed(_FORM)})) AS other_form",
     ).first()
@@ -81,11 +82,9 @@ def _read_alike(
     rows = reader.csv(location, StructType([*schema, StructField("_uneven", StringType())]))
     overlong = f"{count_fields('_uneven', separator)} > {len(schema)}"
     is_header = " AND ".join(f"{quoted(name)} <=> {literal(name)}" for name in schema.names)
-    rows = (
-        rows.selectExpr("*", f"{POSITION} AS _position")
-        .where(f"IF({overlong}, {_too_many_fields('_position.file', '_uneven')}, NOT ({is_header}))")
-        .drop("_uneven")
-    )
+    refusal = _too_many_fields("_position.file", "_uneven")
+    is_record = f"IF({overlong}, {refusal}, NOT ({is_header}))"
+    rows = rows.selectExpr("*", f"{POSITION} AS _position").where(is_record).drop("_uneven")
     rows = normalize_headers(rows, layout.underscores, layout.aliases)
     return require_columns(rows, layout.columns, f"{layout.name} at {location}")
 
@@ -95,19 +94,23 @@ def _read_mixed(
 ) -> DataFrame:
     """The records of any ``files``, each with its ``_position``, under the columns of all."""
     files, columns = _with_places(files, layout, dialect)
-    lines = files.sparkSession.read.text(location).selectExpr(
-        "value", "_metadata.file_path AS file", f"{POSITION} AS _position"
-    )
     described = sized_for_join(files, found.files, found.text_bytes)
-    records = splittable_join(lines, described, ["file"], "inner")
-    records = records.selectExpr("* EXCEPT (value)", f"{once(decoded('value'))} AS value")
+
+    def lines(of_files: str, line_end: str | None = None) -> DataFrame:
+        scan = files.sparkSession.read.text(location, lineSep=line_end)
+        scan = scan.selectExpr("value", "_metadata.file_path AS file", f"{POSITION} AS _position")
+        joined = splittable_join(scan, described.where(of_files), ["file"], "inner")
+        return joined.selectExpr("* EXCEPT (value)", f"{once(decoded('value'))} AS value")
+
+    records = [lines("NOT multi_line")] if found.multi_line < found.files else []
     if found.multi_line:
-        joined = _join_broken_records(records.where("multi_line"), dialect)
-        records = records.where("NOT multi_line").unionByName(joined)
+        # Cut at line feeds alone, the lines keep any carriage return that belongs to a field.
+        records.append(_join_broken_records(lines("multi_line", "\n"), dialect))
     checked = f"IF(size(cells) > width, {_too_many_fields('file', 'value')}, cells)"
     values = (f"nullif(get(fields, places[{n}]), '') {quoted(c)}" for n, c in enumerate(columns))
     return (
-        records.where(f"{HAS_CONTENT} AND value != header")
+        union_by_name(*records)
+        .where(f"{HAS_CONTENT} AND value != header")
         .selectExpr("*", f"{once(split_fields('value', dialect.delimiters))} AS cells")
         .selectExpr("*", f"{once(checked)} AS fields")
         .selectExpr(*values, "_position")
@@ -161,15 +164,15 @@ def _join_broken_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
     so_far = "OVER (PARTITION BY file ORDER BY _position ROWS UNBOUNDED PRECEDING)"
     settled = f"coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
     continued = _is_open("""('"' || value)""", dialect)
+    record = r"regexp_replace(array_join(parts.value, '\n'), r'\r\z', '')"
     described = [name for name in lines.columns if name not in ("value", "_position")]
     return (
-        lines.selectExpr("*", f"{_is_open('value', dialect)} AS opens", f"{continued} AS stays_open")
+        lines.selectExpr("*", f"{_is_open('value', dialect)} AS opens")
+        .selectExpr("*", f"{continued} AS stays_open")
         .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
         .selectExpr("*", f"({settled} + flips) % 2 = 0 AS ends_record")
         .selectExpr("*", f"count_if(ends_record) {so_far} - int(ends_record) AS record_no")
         .groupBy(*described, "record_no")
         .agg(F.expr("sort_array(collect_list(struct(_position, value))) AS parts"))
-        .selectExpr(
-            *described, "parts[0]._position AS _position", r"array_join(parts.value, '\n') AS value"
-        )
+        .selectExpr(*described, "parts[0]._position AS _position", f"{record} AS value")
     )

@@ -1,4 +1,4 @@
-"""Find the header and the dialect of each CSV file at a location, as a table with a row per file."""
+"""Find the header and the dialect of each CSV file at a location, as a table."""
 
 from __future__ import annotations
 
@@ -91,7 +91,7 @@ def decoded(raw: str) -> str:
 
 
 def _survey_lines(spark: SparkSession, location: str, given: Dialect) -> DataFrame:
-    """Per ``file``: its ``header``, if it is ``utf_8``, and under which delimiters a field breaks."""
+    """Per ``file``: its ``header``, if it is ``utf_8``, and the delimiters it ``breaks_with``."""
     breaks = (
         f"IF(bool_or({ends_in_quotes('value', mark)}), '{name}', '')"
         for name, mark in given.delimiters.items()

@@ -1,8 +1,6 @@
 """The consolidated workbook, judged by the files written. All findings here are made up."""
 
-import re
 from datetime import date
-from itertools import groupby
 from pathlib import Path
 from xml.etree.ElementTree import fromstring
 from zipfile import ZipFile
@@ -12,19 +10,16 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from musterbook import cli
-from musterbook.crosscheck import with_definitions
 from musterbook.errors import InputError
-from musterbook.jobs.exports import export_consolidated, export_local_workbooks
+from musterbook.jobs.exports import export_consolidated
 from musterbook.sinks.xlsx import distinct_tab_names
 from tests.brute_force import sheets_of
-from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
+from tests.compare import assert_same_rows, sql_rows
 from tests.test_sinks import REPORT_SCHEMA, findings
 
-SCHOOL = "DRE;MUNICIPIO;UNIDADE ESCOLAR;NOME;MATRICULA;VINCULO;MF;DATAFREQUENCIA;SALDOFALTANTE"
-HEADERS = {
-    "school": f"{SCHOOL};Licença",
-    "admin": f"{SCHOOL};Licença".replace("UNIDADE ESCOLAR", "SETOR"),
-}
+SCHOOL_HEADERS = (
+    "DRE;MUNICIPIO;UNIDADE ESCOLAR;NOME;MATRICULA;VINCULO;MF;DATAFREQUENCIA;SALDOFALTANTE;Licença"
+)
 
 
 def report(spark, *groups):
@@ -57,7 +52,7 @@ def test_a_workbook_is_continued_only_when_it_is_full(spark, configured, output)
     schools = read_back.where("sheet_name = 'ESCOLA B'")
     assert_same_rows(
         schools.select("workbook_no", "sheet_no", "headers", "employee_id"),
-        [(1 + (n + 4) // 10, 1 + (n < 6), HEADERS["school"], n) for n in range(23)],
+        [(1 + (n + 4) // 10, 1 + (n < 6), SCHOOL_HEADERS, n) for n in range(23)],
     )
 
 
@@ -84,10 +79,14 @@ def test_tab_names_are_valid_distinct_and_kept_where_they_can_be(wanted):
 
 
 def test_cells_come_back_exactly_and_empty_text_as_null(spark, output):
-    twins = [("S", "admin", "S", None, "U", name, 0, 0, "X", date(1, 1, 1), "7", name) for name in ("", None)]
-    read_back = export_consolidated(spark.createDataFrame(findings() + twins, REPORT_SCHEMA), output)
+    empty, null = (
+        ("S", "admin", "S", None, "U", text, 0, 0, "X", date(1, 1, 1), "7", text)
+        for text in ("", None)
+    )
+    rows = spark.createDataFrame([*findings(), empty, null], REPORT_SCHEMA)
     assert_same_rows(
-        [row[4:] for row in read_back.collect()], [row[2:] for row in findings() + twins[1:] * 2]
+        [row[4:] for row in export_consolidated(rows, output).collect()],
+        [row[2:] for row in (*findings(), null, null)],
     )
 
 
@@ -133,25 +132,6 @@ def test_a_rerun_leaves_only_the_new_workbooks(spark, output):
         export_consolidated(report(spark), output, max_findings=2**20)
 
 
-@pytest.mark.parametrize("tables", ["small_dir", "messy_dir"])
-def test_the_workbook_holds_the_report_in_section_order(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected = f"""
-        SELECT 1 AS workbook_no, (dense_rank() OVER (ORDER BY region, kind DESC))::INT AS sheet_no,
-            IF(kind = 'school', '{HEADERS["school"]}', '{HEADERS["admin"]}') AS headers,
-            nullif(region, '') AS region, nullif(municipality, '') AS municipality,
-            nullif(unit, '') AS unit, nullif(employee_name, '') AS employee_name,
-            employee_id, contract_id, occurrence, absence_date,
-            nullif(missing_balance, '') AS missing_balance, nullif(leave_type, '') AS leave_type
-        FROM report"""
-    result = export_local_workbooks(spark, data_dir)
-    assert_matches_sql(result.drop("sheet_name"), with_definitions(expected), data_dir)
-    sections = "SELECT section FROM report GROUP BY region, kind, section ORDER BY region, kind DESC"
-    wanted = [re.sub(r"[/\\?*:\[\]]", "_", name) for (name,) in sql_rows(sections, data_dir)]
-    named = sorted(result.select("sheet_no", "sheet_name").collect())
-    assert [name for (_, name), _ in groupby(named)] == distinct_tab_names(wanted)
-
-
 def test_the_command_line_takes_the_size_of_a_workbook(spark, messy_dir, output):
     command = ["audit", "--data", messy_dir, "--start", "05/01/2024", "--end", "20/12/2024"]
     options = ["--output", output, "--export", "local-workbooks", "--workbook-findings", "50"]

@@ -1,4 +1,4 @@
-"""Large CSV exports: how often they are read, in what order, and in mixed folders. All is made up."""
+"""Large CSV exports: scans, source order and mixed folders. All contents are made up."""
 
 import codecs
 import gzip
@@ -29,7 +29,7 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.op
 
 @pytest.fixture
 def traffic(spark):
-    """A function that runs an action and returns the bytes that Spark read from and wrote to files."""
+    """A function that runs an action and returns the file bytes that Spark read and wrote."""
 
     def totals():
         counters = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
@@ -106,10 +106,10 @@ def test_a_mixed_folder_is_read_in_order_with_no_path_in_python(
 ):
     rng, expected = random.Random(broadcast_rows), []
     for number in range(18):
-        signs = ["a", "é", ";", ",", "\t", '"', '""', " ", *["\n", "\n\n"] * (number % 2)]
+        signs = ["a", "é", ";", ",", "\t", '"', '""', " ", *["\n", "\n\n", "\r\n"] * (number % 2)]
         header = rng.sample(["A", " b", "Extra"], 3) if number else ["A", "B"]
         rows = [
-            {name: "".join(rng.choices(signs, k=rng.randrange(5))) for name in header} | {"A": str(n)}
+            {h: "".join(rng.choices(signs, k=rng.randrange(5))) for h in header} | {"A": str(n)}
             for n in range(rng.choice([0, 3, 600]))
         ]
         content = made_up.csv_file(
@@ -117,15 +117,16 @@ def test_a_mixed_folder_is_read_in_order_with_no_path_in_python(
             *map(rng.choice, (";,\t", ["utf-8", "utf-8-sig", "iso-8859-1"], ["\n", "\r\n"])),
         )
         (tmp_path / f"{number:02} [ç] 100%.csv").write_bytes(content)
-        expected += [(r["A"], r.get("B", r.get(" b")) or None, r.get("Extra") or None) for r in rows]
+        for row in rows:
+            expected += [(row["A"], row.get("B", row.get(" b")) or None, row.get("Extra") or None)]
 
-    collect, collected = DataFrame.collect, []
+    collect, seen = DataFrame.collect, []
     monkeypatch.setattr("musterbook.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
     with configured(SMALL_SPLITS):
         with monkeypatch.context() as patch:
-            patch.setattr(DataFrame, "collect", lambda d: collected.append(collect(d)) or collected[-1])
+            patch.setattr(DataFrame, "collect", lambda rows: seen.append(collect(rows)) or seen[-1])
             scan = scan_csv(spark, str(tmp_path), PAIR)
-        assert scan.columns == ["A", "B", "Extra", "line_no"] and ".csv" not in str(collected)
+        assert scan.columns == ["A", "B", "Extra", "line_no"] and ".csv" not in str(seen)
         assert [row[:3] for row in sorted(scan.collect(), key=lambda row: row.line_no)] == expected
 
 

@@ -206,7 +206,7 @@ def written_sheets(path):
 HOLIDAYS = [(1, "7", "1", "FÉRIAS", "01/10/2023", "10/10/2023")]
 
 
-def test_reviewed_workbooks_come_back_whole_with_one_header_a_sheet(spark, tmp_path, output, caplog):
+def test_reviewed_workbooks_come_back_whole(spark, tmp_path, output, caplog):
     header = ["Matricula", "VINCULO", "Data Freq"]
     absences = [["007", 1, date(2023, 10, 10 + n % 2)] for n in range(12_000)]
     # The sheet is read in chunks, and only the last one reaches beyond the header.

@@ -32,7 +32,8 @@ def test_each_status_and_the_files_written(spark, tmp_path, output):
         "ledger": [(1, FULL_DAY_POSTING, "2", "1", "03/06/2024", "3.9")],
         "leaves": [(n, e, "1", None, "03/06/2024", "04/06/2024") for n, e in enumerate(["2", "0"])],
     }
-    command = ["draft-postings", "--data", made_up.write_tables(tmp_path, tables), "--output", output]
+    data_dir = made_up.write_tables(tmp_path, tables)
+    command = ["draft-postings", "--data", data_dir, "--output", output]
     for _ in range(2):
         assert cli.main([*command, "--start", "01/06/2024", "--end", "30/06/2024"]) == 0
 
@@ -44,7 +45,8 @@ def test_each_status_and_the_files_written(spark, tmp_path, output):
         f"8 - FALTA INJUSTIFICADA;{LONG_ID};1;03/06/2024;1",
     ]
     held = [(999999, 1, 3, "unidentified"), (0, 1, 3, "unidentified"), (1, 0, 3, "unidentified")]
-    held += [(2, 1, 4, "on_leave"), (2, 1, 5, "in_span"), (4, 1, 3, "no_time"), (4, 1, 4, "no_time")]
+    held += [(2, 1, 4, "on_leave"), (2, 1, 5, "in_span")]
+    held += [(4, 1, 3, "no_time"), (4, 1, 4, "no_time")]
     assert_same_rows(
         spark.read.parquet(f"{output}/held_back").select(*CONTRACT_DAY, "status"),
         [(*ids, date(2024, 6, day), status) for *ids, day, status in held],

@@ -78,7 +78,8 @@ def test_files_of_others_stay_where_they_are(spark, output):
 @pytest.mark.parametrize("renames", range(5))
 def test_a_stop_at_any_step_shows_no_part_of_a_report(spark, output, monkeypatch, renames):
     def store(sections, keep=()):
-        Report(spark, output).replace(spark.createDataFrame(findings(sections), REPORT_SCHEMA), keep)
+        rows = spark.createDataFrame(findings(sections), REPORT_SCHEMA)
+        Report(spark, output).replace(rows, keep)
 
     def sections():
         return spark.read.parquet(output).groupBy("section").count()
