@@ -14,6 +14,7 @@ import uuid
 from collections.abc import Sequence
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from musterbook.errors import ConcurrentWriteError, InputError
@@ -140,14 +141,22 @@ class OutputFolder(Folder):
         log.info("published %s", self.path)
 
     def _swap(self, contents: dict[str, Any]) -> None:
-        """Put the finished draft in place. A step that an earlier run has done is skipped."""
+        """Put the finished draft in place, skipping what an earlier run or a reader has done."""
+
+        def move(source: str, target: str) -> None:
+            try:
+                self._rename(source, target)
+            except (ConcurrentWriteError, OSError, Py4JJavaError):
+                if self._exists(source) and self._exists(self._next):
+                    raise
+
         earlier = f"{self.history}/{contents['earlier']}"
         if self._exists(self.path) and not self._exists(earlier):
-            self._rename(self.path, earlier)
+            move(self.path, earlier)
         for name in self._names_in(earlier) - {*contents["replaced"], _CONTENTS, "_SUCCESS"}:
             if not self._exists(f"{self._next}/{name}"):
-                self._rename(f"{earlier}/{name}", f"{self._next}/{name}")
-        self._rename(self._next, self.path)
+                move(f"{earlier}/{name}", f"{self._next}/{name}")
+        move(self._next, self.path)
 
     def _read_contents(self, folder: str) -> dict[str, Any]:
         if not self._exists(f"{folder}/{_CONTENTS}"):

@@ -104,6 +104,8 @@ def maintain(
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         if table.holds(batch_id + 1):
             raise InputError(f"{table.path} is ahead of its stream, whose progress was lost")
+        if batch_id and not table.holds(batch_id - 1):
+            raise InputError(f"{table.path} lacks batches that {table.beside('progress')} has seen")
         if not table.holds(batch_id):
             with _adaptive(batch.sparkSession):
                 apply(batch, batch_id)

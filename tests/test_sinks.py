@@ -1,6 +1,7 @@
 """Stored tables and exports: round trips, reruns and stops. All findings here are made up."""
 
 import csv
+import itertools
 import re
 from datetime import date
 from pathlib import Path
@@ -99,6 +100,21 @@ def test_a_stop_at_any_step_shows_no_part_of_a_report(spark, output, monkeypatch
     assert Path(output, "_mine.txt").read_text() == "mine"
 
 
+@pytest.mark.parametrize("renames", [1, 2, 3])
+def test_a_reader_that_completes_the_swap_does_not_trip_the_writer(spark, output, renames):
+    writer, calls = Report(spark, output), itertools.count()
+    writer.replace(spark.createDataFrame(findings("AB"), REPORT_SCHEMA))
+
+    def rename_after_a_reader(source, target):
+        if next(calls) == renames:
+            Report(spark, output)
+        Report._rename(writer, source, target)
+
+    writer._rename = rename_after_a_reader
+    writer.replace(spark.createDataFrame(findings("C"), REPORT_SCHEMA), keep=["section=A"])
+    assert_same_rows(Report(spark, output).read(), findings("AC"))
+
+
 def test_a_named_batch_is_appended_once(spark, output):
     table = GrowingTable(spark, output)
     with pytest.raises(InputError, match="nothing is stored"):

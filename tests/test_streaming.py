@@ -191,6 +191,15 @@ def test_a_stream_that_lost_its_progress_stops_instead_of_skipping_rows(spark, t
         totals(inbox, output)
 
 
+def test_a_stream_that_lost_its_table_stops_instead_of_skipping_rows(spark, tmp_path, output):
+    inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
+    inbox.deliver()
+    Path(catch_up(candidates, inbox, output).path).rename(tmp_path / "elsewhere")
+    inbox.deliver()
+    with pytest.raises(Exception, match="lacks batches"):
+        candidates(inbox, output)
+
+
 def test_each_workbook_is_loaded_once(spark, tmp_path, output, stopping):
     inbox = Inbox(spark, tmp_path / "inbox", "shuffled")
 
