@@ -8,7 +8,7 @@ from __future__ import annotations
 import itertools
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping
 from operator import itemgetter
 
 import pyarrow as pa
@@ -35,6 +35,7 @@ _FORBIDDEN_IN_SHEET_NAMES = r"[/\\?*:\[\]\x00-\x08\x0B\x0C\x0E-\x1F]"
 _SHEET_NAME = f"regexp_replace(section, r'{_FORBIDDEN_IN_SHEET_NAMES}', '_') AS sheet_name"
 
 ROWS_PER_PART = 50_000
+_CELL_MARKUP_BYTES = 120
 
 _GROUP = ["region", "kind"]
 
@@ -84,7 +85,8 @@ class ConsolidatedExport(_Workbooks):
         sheet = ["workbook_no", *_GROUP]
         lengths = (longest_value(report.schema[name]) for name in columns)
         layout = f"""struct(format_string('audit-%05d.xlsx', workbook_no) AS path,
-            {_SHEET_NAME}, {titles} AS titles, {_widths(lengths, titles)} AS widths)"""
+            {_SHEET_NAME}, {titles} AS titles, {_widths(lengths, titles)} AS widths,
+            {_markup_bytes(columns)} AS markup_bytes)"""
         sheets = rows.groupBy(*sheet, "section").agg(
             F.expr("min(rank) AS first_rank"), F.expr(f"{layout} AS layout")
         )
@@ -130,7 +132,8 @@ class WorkbookExport(_Workbooks):
         folder = "replace(replace(url_encode(region), '+', ' '), '*', '%2A')"
         numbers = f"part, position DIV {max_rows}"
         path = f"format_string('region=%s/%s-%05d-%d.xlsx', {folder}, kind, {numbers}) AS path"
-        opens = f"IF(row_no = 2, struct({path}, sheet_name, titles, widths), NULL) AS opens"
+        layout = f"struct({path}, sheet_name, titles, widths, markup_bytes)"
+        opens = f"IF(row_no = 2, {layout}, NULL) AS opens"
         with cached(report):
             sheets = broadcast_if_small(_plan_sheets(report, list(columns), titles, rows_per_part))
             rows = (
@@ -157,14 +160,18 @@ class SheetExport(_Workbooks):
         widths = (
             rows.selectExpr("file_id", "sheet_no", "posexplode(cells) AS (at, cell)")
             .groupBy("file_id", "sheet_no", "at")
-            .agg(F.expr(f"{width} AS width"))
+            .agg(F.expr(f"{width} AS width"), F.expr(f"{_markup_bytes(['cell'])} AS bytes"))
             .groupBy("file_id", "sheet_no")
-            .agg(F.expr("sort_array(collect_list(struct(at, width))).width AS widths"))
+            .agg(
+                F.expr("sort_array(collect_list(struct(at, width))).width AS widths"),
+                F.expr("sum(bytes) AS bytes"),
+            )
         )
         stem = r"left(regexp_replace(file_name, r'(?i)\.xlsx$', ''), 50)"
         stem = rf"regexp_replace({stem}, r'[^\p{{L}}\p{{N}} ()._-]', '_')"
         sheet = f"concat_ws('-', format_string('%06d', file_id), {stem}) || '.xlsx' AS path"
         sheet += ", sheet_name, cells AS titles, coalesce(widths, array()) AS widths"
+        sheet += ", coalesce(bytes, 0) AS markup_bytes"
         order = ["file_id", "sheet_no", "row_no"]
         headers = rows.where("row_no = 1").join(widths, order[:2], "left")
         rendered = (
@@ -205,6 +212,7 @@ def _plan_sheets(report: DataFrame, columns: list[str], titles: str, part_rows:
             F.expr(_SHEET_NAME),
             F.expr(f"{titles} AS titles"),
             F.expr(f"{_widths(lengths, titles)} AS widths"),
+            F.expr(f"{_markup_bytes(columns)} / ceil(count(*) / {part_rows}) AS markup_bytes"),
         )
         .selectExpr("monotonically_increasing_id() AS group_no", "* EXCEPT (section)")
     )
@@ -216,6 +224,12 @@ def _widths(lengths: Iterable[str], titles: str) -> str:
     return f"array({listed(f'least({display_width(n)}, {MAX_COLUMN_WIDTH})' for n in longest)})"
 
 
+def _markup_bytes(columns: Collection[str]) -> str:
+    """SQL aggregate: a generous estimate of the markup that the values of ``columns`` take."""
+    text_bytes = f"octet_length(concat_ws('', {listed(columns)}))"
+    return f"sum({_CELL_MARKUP_BYTES * len(columns)} + 2L * {text_bytes})"
+
+
 def _add_markup(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     """Add the ``markup`` of each finding's sheet row ``row_no``."""
     cells = []
@@ -281,7 +295,7 @@ def _workbook_writer(folder_uri: str, mend_names: bool) -> Callable[..., Iterato
     def sheets(pieces: Iterator[tuple]) -> Iterator[xlsx.Sheet]:
         for (_, sheet), own in itertools.groupby(pieces, itemgetter(0, 1)):
             layout = sheet["sheet_name"], sheet["titles"], sheet["widths"]
-            yield xlsx.Sheet(*layout, map(itemgetter(2), own))
+            yield xlsx.Sheet(*layout, map(itemgetter(2), own), sheet["markup_bytes"])
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = arrow_location(folder_uri)

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import itertools
 import re
+import zipfile
 from collections.abc import Iterable, Sequence
 from typing import BinaryIO, NamedTuple
 from xml.sax.saxutils import escape, quoteattr
-from zipfile import ZIP_DEFLATED, ZipFile
 
 # The report's palette: white bold headers on dark green, over white and light green rows.
 HEADER_FILL = "356854"
@@ -88,12 +88,17 @@ AMBIGUOUS_UNDERSCORE = "_(?=x[0-9A-Fa-f]{4})"
 
 
 class Sheet(NamedTuple):
-    """A tab: its row 1 as ``titles``, and as ``markup`` the ``<row>`` elements from row 2 on."""
+    """A tab: its row 1 as ``titles``, and as ``markup`` the ``<row>`` elements from row 2 on.
+
+    ``markup_bytes`` is a generous estimate. Only a sheet that may need the 64-bit form of the
+    archive gets it, since not every spreadsheet program reads that.
+    """
 
     name: str
     titles: Sequence[str | None]
     widths: Sequence[float]
     markup: Iterable[str]
+    markup_bytes: float = 0
 
 
 def column_letters(index: int) -> str:
@@ -131,12 +136,13 @@ def write_workbook(target: BinaryIO, sheets: Iterable[Sheet], mend_names: bool =
     With ``mend_names`` the tabs get :func:`distinct_tab_names`.
     """
     names, parts = [], []
-    with ZipFile(target, "w", ZIP_DEFLATED, compresslevel=1) as archive:
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED, compresslevel=1) as archive:
         for number, sheet in enumerate(sheets, start=1):
             names.append(sheet.name)
             parts.append(part := f"worksheets/sheet{number}.xml")
             texts = itertools.chain([_opening(sheet)], sheet.markup, ["</sheetData></worksheet>"])
-            with archive.open(f"xl/{part}", "w") as stream:
+            is_huge = sheet.markup_bytes > zipfile.ZIP64_LIMIT
+            with archive.open(f"xl/{part}", "w", force_zip64=is_huge) as stream:
                 for text in texts:
                     stream.write(_UNSAFE.sub(lambda sign: f"_x{ord(sign[0]):04X}_", text).encode())
         names = distinct_tab_names(names) if mend_names else names

@@ -1,5 +1,6 @@
 """The consolidated workbook, judged by the files written. All findings here are made up."""
 
+import io
 from datetime import date
 from pathlib import Path
 from xml.etree.ElementTree import fromstring
@@ -12,7 +13,8 @@ from hypothesis import strategies as st
 from musterbook import cli
 from musterbook.errors import InputError
 from musterbook.jobs.exports import export_consolidated
-from musterbook.sinks.xlsx import distinct_tab_names
+from musterbook.sinks.xlsx import Sheet, distinct_tab_names, write_workbook
+from musterbook.sources.xlsx import read_sheets
 from tests.brute_force import sheets_of
 from tests.compare import assert_same_rows, sql_rows
 from tests.test_sinks import REPORT_SCHEMA, findings
@@ -123,6 +125,14 @@ def test_each_sheet_is_styled_and_measured_on_its_own(spark, output):
         ]
 
 
+def test_a_sheet_too_large_for_a_plain_archive_is_written_whole(monkeypatch):
+    monkeypatch.setattr("zipfile.ZIP64_LIMIT", 10_000)
+    book, markup = io.BytesIO(), ["<row><c><v>1</v></c></row>"] * 1_000
+    write_workbook(book, [Sheet("long", ["A"], [], markup, markup_bytes=30_000)])
+    ((_, rows),) = read_sheets(book.getvalue())
+    assert list(rows) == [(1, ["A"]), *((n + 2, ["1"]) for n in range(1_000))]
+
+
 def test_a_rerun_leaves_only_the_new_workbooks(spark, output):
     export_consolidated(report(spark, ("A", "admin", "A", 5)), output, max_findings=2)
     assert export_consolidated(report(spark, ("B", "admin", "B", 1)), output).count() == 1
