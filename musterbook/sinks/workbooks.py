@@ -90,17 +90,13 @@ class ConsolidatedExport(_Workbooks):
         sheets = rows.groupBy(*sheet, "section").agg(
             F.expr("min(rank) AS first_rank"), F.expr(f"{layout} AS layout")
         )
-        placed = (
-            enrich(rows, broadcast_if_small(sheets.drop("section")), sheet)
-            .selectExpr(
-                *("workbook_no", "rank", *columns),
-                "rank - first_rank + 2 AS row_no",
-                "IF(rank = first_rank, layout, NULL) AS opens",
-            )
-            .repartition("workbook_no")
-            .sortWithinPartitions("rank")
+        placed = enrich(rows, broadcast_if_small(sheets.drop("section")), sheet).selectExpr(
+            "*", "rank - first_rank + 2 AS row_no", "IF(rank = first_rank, layout, NULL) AS opens"
         )
-        self._write(_add_markup(placed, columns).select("opens", "markup"), mend_names=True)
+        # All tasks share the rendering, so that a workbook's own task has only to compress it.
+        rendered = _add_markup(placed, columns).select("workbook_no", "rank", "opens", "markup")
+        in_order = rendered.repartition("workbook_no").sortWithinPartitions("rank")
+        self._write(in_order.select("opens", "markup"), mend_names=True)
 
     def read(self) -> DataFrame:
         """The sheet chunks, each with its ``workbook_no``."""
