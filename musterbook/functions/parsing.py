@@ -7,8 +7,8 @@ Every cast sits behind a pattern, with the everyday spelling tested first becaus
 from musterbook.conventions import UNREADABLE_ID
 
 _NUMBER = r"^ *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
-_PLAIN_INTEGER = r"^\d{1,18}\z"
-_PADDED_DECIMAL = r"^ *\d{1,18}(?:\.\d*)? *\z"
+_PLAIN_DECIMAL = r"^ *\d{1,18}(?:\.\d*)? *\z"
+_EXCESS_DIGIT = r"(^[^1-9eE]*+(?:\.?\d){19}\.?|\G(?!^)\.?)\d"
 
 _PLAIN_DAY = r"^\d\d/\d\d/[1-9]\d{3}\z"
 _YEAR = r"((?!0000)\d{4})"
@@ -28,19 +28,15 @@ def parse_number(text: str) -> str:
 def parse_code(text: str) -> str:
     """A number cut toward zero to an exact 64-bit integer; null if it is too large.
 
-    The decimal point is moved in the text, since a double or a decimal would round long numbers.
-    Twenty whole digits are already too many, so no more are ever written out.
+    Significant digits beyond the nineteenth become zeros, so that the decimal cannot round up. A
+    double only tells whether the number is tiny, in range or huge, whatever its exponent.
     """
-    digits = rf"regexp_replace({text}, r'^[^1-9eE]+|[. ]|[eE].*', '')"
-    fraction = rf"regexp_extract({text}, r'\.(\d*)')"
-    exponent = rf"double(regexp_extract({text} || 'e0', r'[eE]([+-]?\d+)'))"
-    whole = f"int(least(greatest(length({digits}) - length({fraction}) + {exponent}, 0), 20))"
-    sign = f"IF(startswith(ltrim({text}), '-'), '-0', '0')"
+    size = f"int(width_bucket(abs(double({text})), 0.5D, 1e19, 1))"
+    bounded = f"elt({size} + 1, '0', regexp_replace({text}, r'{_EXCESS_DIGIT}', '$10'), NULL)"
     return f"""CASE
-        WHEN {text} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({text} AS BIGINT)
-        WHEN {text} RLIKE r'{_PADDED_DECIMAL}' THEN CAST(substring_index({text}, '.', 1) AS BIGINT)
+        WHEN {text} RLIKE r'{_PLAIN_DECIMAL}' THEN CAST(substring_index({text}, '.', 1) AS BIGINT)
         WHEN {text} RLIKE r'{_NUMBER}'
-            THEN try_cast({sign} || rpad({digits}, {whole}, '0') AS BIGINT)
+            THEN try_cast(try_cast({bounded} AS DECIMAL(38, 19)) AS BIGINT)
     END"""
 
 
