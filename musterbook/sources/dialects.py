@@ -69,7 +69,7 @@ def describe_files(spark: SparkSession, location: str, given: Dialect) -> DataFr
         listing = spark.read.load(location, "binaryFile").select("_metadata.file_path")
         files = listing.mapInArrow(_first_lines, "file STRING, header BINARY").dropna()
     else:
-        files = _survey_lines(spark, location, given)
+        files = _inspect_lines(spark, location, given)
     encoding = literal(given.encoding) if given.encoding else f"IF(utf_8, '{UTF_8}', '{LATIN_1}')"
     delimiter = "'given'" if given.separator else detect_delimiter("header")
     detected = "array_contains(breaks_with, delimiter)"
@@ -90,7 +90,7 @@ def decoded(raw: str) -> str:
     return f"IF(encoding = '{UTF_8}', make_valid_utf8(string({raw})), {as_latin_1})"
 
 
-def _survey_lines(spark: SparkSession, location: str, given: Dialect) -> DataFrame:
+def _inspect_lines(spark: SparkSession, location: str, given: Dialect) -> DataFrame:
     """Per ``file``: its ``header``, if it is ``utf_8``, and the delimiters it ``breaks_with``."""
     breaks = (
         f"IF(bool_or({ends_in_quotes('value', mark)}), '{name}', '')"
