@@ -146,8 +146,9 @@ def _suspects(
     with materialized(keyed) as keys:
         shared = materialize(keys.groupBy("bucket").count().where("count > 1").drop("count"))
         met = materialize(splittable_join(keys, shared.hint("shuffle_hash"), ["bucket"], "semi"))
-    texts = occurrences.selectExpr("occurrence AS node", "form")
-    texts = texts.join(materialize(met.select("node").distinct()), "node", "left_semi")
+    # Only the nodes are hashed, so the texts are not sorted.
+    nodes = met.select("node").distinct().hint("shuffle_hash")
+    texts = occurrences.selectExpr("occurrence AS node", "form").join(nodes, "node", "left_semi")
     texts = materialize(texts.selectExpr("*", f"size({_WORDS}) AS length"))
     return materialize(met.join(texts.select("node", "length"), "node")), texts
 
