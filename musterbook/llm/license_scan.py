@@ -4,7 +4,8 @@ The hash of every run of a few words is joined to the places that have it in the
 match votes for a diagonal: its position in the text minus that in the template. A verbatim quote
 puts all its votes on one diagonal, and an added or dropped word moves the rest to a neighbouring
 one. Neighbours are merged around each peak, and the span that they cover is verified word by word
-(Pearson and Lipman, 1988). Only the words at and just after a match are ever shuffled.
+(Pearson and Lipman, 1988). The words at and just after a match travel with its vote, so a text is
+read again only if a span has a longer gap between its matches.
 """
 
 from __future__ import annotations
@@ -17,21 +18,22 @@ from pyspark.sql import functions as F
 
 from musterbook.errors import InputError
 from musterbook.functions.sql import listed, literal, once
-from musterbook.llm.frames import DOCUMENT, select_texts
+from musterbook.llm.frames import DOCUMENT, materialize, select_texts
 from musterbook.llm.license_texts import TEMPLATES, Template
-from musterbook.operators.joins import enrich
+from musterbook.operators.joins import enrich, sized_for_join, splittable_join
 
 GRAM_WORDS = 3
 # A shorter template is a name, in which one other word would name another license.
 NOTICE_WORDS = 12
-# How many words after the end of a matching run travel along for the verification.
-GAP_WORDS = 12
+# At most this many words after the end of a matching run travel along. No result depends on it.
+CARRIED_WORDS = 64
 # The templates are broadcast. All published licenses together have fewer words than this.
 MAX_TEMPLATE_WORDS = 1_000_000
 
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _SEPARATORS = "".join(sign for sign in map(chr, range(128)) if not sign.isalnum())
 _FOLDING = (string.ascii_uppercase + _SEPARATORS, string.ascii_lowercase + " " * len(_SEPARATORS))
+_WORDS = f"array_remove(split(translate(text, {listed(map(literal, _FOLDING))}), ' '), '')"
 _FIRST_LETTER = 0x10000
 
 
@@ -59,7 +61,7 @@ def find_licenses(
         raise InputError("min_similarity must be above 0 and at most 1, and gram_words positive")
     known, widths = _template_table(docs.sparkSession, templates, min_similarity, gram_words)
     texts = select_texts(docs, [f"{once(DOCUMENT)} AS document"])
-    spans = _verified(_merged(_diagonals(texts, known, widths)), known)
+    spans = _verified(_quoted(_merged(_diagonals(texts, known, widths)), texts), known)
     span = "struct(start, stop, template, label, similarity)"
     found = spans.groupBy("document").agg(
         F.expr(f"sort_array(collect_set({span})) AS spans"),
@@ -109,7 +111,8 @@ def _gram(width: int) -> str:
 def _diagonals(texts: DataFrame, known: DataFrame, widths: list[int]) -> DataFrame:
     """The ``votes`` of each text, template and ``diagonal``: at most one per template ``place``.
 
-    A vote brings its first word along, and the last vote of a run also the words that follow.
+    A vote brings its first word along. The last vote of a run also brings the words that follow,
+    as far as the allowed edits can keep the next vote away.
     """
     by_width = " ".join(f"WHEN {width} THEN {_gram(width)}" for width in widths)
     places = known.selectExpr("*", "explode(sequence(0, length - width)) AS at").selectExpr(
@@ -117,13 +120,13 @@ def _diagonals(texts: DataFrame, known: DataFrame, widths: list[int]) -> DataFra
         "get(words, at + width) AS next_word",
         f"CASE width {by_width} END AS gram",
     )
-    words = f"array_remove(split(translate(text, {listed(map(literal, _FOLDING))}), ' '), '')"
-    piece = f"slice(words, at + 1, IF(get(words, at + width) = next_word, 1, width + {GAP_WORDS}))"
+    gap = f"least(width * allowed, {CARRIED_WORDS})"
+    piece = f"slice(words, at + 1, IF(get(words, at + width) = next_word, 1, width + {gap}))"
     vote = f"struct(place, at, {piece} AS piece)"
     # No lambda may stand between the explosion and the join. As one piece of generated code, they
     # pass a text's words on by reference.
     return (
-        texts.selectExpr("document", f"{once(words)} AS words")
+        texts.selectExpr("document", f"{once(_WORDS)} AS words")
         .selectExpr("*", "posexplode(words) AS (at, word)")
         .selectExpr("*", f"explode(array({listed(map(_gram, widths))})) AS gram")
         .join(F.broadcast(places), "gram")
@@ -163,22 +166,33 @@ def _merged(diagonals: DataFrame) -> DataFrame:
     )
 
 
-def _verified(candidates: DataFrame, known: DataFrame) -> DataFrame:
-    """The candidates whose real words are within the allowed edits of their template.
-
-    A word further than :data:`GAP_WORDS` behind the last matching gram counts as changed.
-    """
+def _quoted(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each candidate with the words of its span as ``quote``: from its votes, else its text."""
     placed = "transform(vote.piece, (word, n) -> struct(vote.at + n AS at, word AS word))"
     carried = f"sort_array(array_distinct(flatten(transform(band, vote -> {placed}))))"
-    quote = f"filter({carried}, w -> w.at >= start AND w.at < stop)"
-    unseen = "repeat('?', w.at - coalesce(get(quote, n - 1).at + 1, start))"
-    spelt = f"array_join(transform(quote, (w, n) -> {unseen} || nvl(letters[w.word], '?')), '')"
-    wording = "array_join(transform(words, word -> letters[word]), '')"
-    verbatim = "stop - start = length AND quote.word = words"
-    edits = f"IF({verbatim}, 0, levenshtein({spelt}, {wording}, allowed))"
+    quote = f"filter({carried}, w -> w.at >= start AND w.at < stop).word AS quote"
+    quoted = materialize(candidates.selectExpr("document", "number", "start", "stop", quote))
+    with_gaps = quoted.where("size(quote) < stop - start")
+    if not (count := with_gaps.count()):
+        return quoted
+    wanted = with_gaps.groupBy("document").agg(
+        F.expr("collect_list(struct(number, start, stop)) AS wanted")
+    )
+    cut = "struct(s.number, s.start, s.stop, slice(words, s.start + 1, s.stop - s.start))"
+    fetched = (
+        splittable_join(texts, sized_for_join(wanted, count), ["document"], "inner")
+        .selectExpr("document", "wanted", f"{once(_WORDS)} AS words")
+        .selectExpr("document", f"inline(transform(wanted, s -> {cut}))")
+    )
+    return quoted.where("size(quote) = stop - start").union(fetched)
+
+
+def _verified(candidates: DataFrame, known: DataFrame) -> DataFrame:
+    """The candidates whose ``quote`` is within the allowed edits of their template."""
+    spelt = "array_join(transform({}, word -> nvl(letters[word], '?')), '')".format
+    edits = f"IF(quote = words, 0, levenshtein({spelt('quote')}, {spelt('words')}, allowed))"
     return (
         candidates.join(F.broadcast(known), "number")
-        .selectExpr("*", f"{once(quote)} AS quote")
         .selectExpr("*", f"{once(edits)} AS edits")
         .where("edits >= 0")
         .selectExpr("*", "1 - edits / length AS similarity")
