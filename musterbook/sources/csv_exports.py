@@ -1,8 +1,9 @@
 """Read CSV exports of any size, whose files may differ in dialect and in the order of columns.
 
 Files that are all alike go to Spark's CSV reader. That reader applies one dialect and one header to
-all of its files, so a mixed folder is read as lines instead. Each line is joined to the description
-of its file, and decoded, split and aligned by that. No list of paths passes through Python.
+all of its files, and gives a file with quoted line breaks to a single task. So those files and
+mixed folders are read as lines instead. Each line is joined to the description of its file, and
+decoded, split and aligned by that. No list of paths passes through Python.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from musterbook.functions.sql import listed, literal, once, quoted
 from musterbook.operators.columns import normalize_headers, require_columns, union_by_name
 from musterbook.operators.joins import sized_for_join, splittable_join
 from musterbook.session import checkpoint
-from musterbook.sources.delimited import count_fields, ends_in_quotes, split_fields
+from musterbook.sources.broken_records import is_open, join_broken_records
+from musterbook.sources.delimited import count_fields, split_fields
 from musterbook.sources.dialects import HAS_CONTENT, POSITION, Dialect, decoded, describe_files
 from musterbook.sources.layouts import Layout
 
@@ -35,7 +37,7 @@ def scan_csv(
 
     With the whole ``dialect`` given, the lines are read once. Detecting any of it takes another
     pass, and so does a folder in which only some files have line breaks within quoted fields. A
-    file without such breaks is split among tasks.
+    large file is split among tasks, unless it is compressed or its very header has such a break.
 
     For an ordered layout, ``line_no`` is the record's position: a struct that sorts by path and
     then in source order, and costs nothing. A column of that name in the files takes its place.
@@ -49,15 +51,16 @@ def scan_csv(
         "count(*) AS files",
         "sum(octet_length(file) + 2 * octet_length(header)) AS text_bytes",
         "count_if(multi_line) AS multi_line",
+        f"bool_or({is_open('header', dialect.delimiters)}) AS broken_header",
         f"min(struct({listed(_FORM)})) AS form",
         f"max(struct({listed(_FORM)})) AS other_form",
     ).first()
     if not found.files:
         raise InputError(f"{location} has no header")
-    if found.form == found.other_form:
+    if found.form == found.other_form and (found.broken_header or not found.multi_line):
         rows = _read_alike(spark, location, layout, found.form, dialect)
     else:
-        rows = _read_mixed(location, layout, files, found, dialect)
+        rows = _read_lines(location, layout, files, found, dialect)
     if layout.ordered:
         numbered = "line_no" in map(str.lower, rows.columns)
         rows = rows.withColumn("line_no", F.expr("bigint(line_no)" if numbered else "_position"))
@@ -89,7 +92,7 @@ def _read_alike(
     return require_columns(rows, layout.columns, f"{layout.name} at {location}")
 
 
-def _read_mixed(
+def _read_lines(
     location: str, layout: Layout, files: DataFrame, found: Row, dialect: Dialect
 ) -> DataFrame:
     """The records of any ``files``, each with its ``_position``, under the columns of all."""
@@ -105,7 +108,11 @@ def _read_mixed(
     records = [lines("NOT multi_line")] if found.multi_line < found.files else []
     if found.multi_line:
         # Cut at line feeds alone, the lines keep any carriage return that belongs to a field.
-        records.append(_join_broken_records(lines("multi_line", "\n"), dialect))
+        broken = lines("multi_line", "\n").select("_position.*", "delimiter", "value")
+        mended = join_broken_records(broken, dialect.delimiters).selectExpr(
+            "value", "file", "struct(file, 0L AS split, record_no AS row) AS _position"
+        )
+        records.append(splittable_join(mended, described, ["file"], "inner"))
     checked = f"IF(size(cells) > width, {_too_many_fields('file', 'value')}, cells)"
     values = (f"nullif(get(fields, places[{n}]), '') {quoted(c)}" for n, c in enumerate(columns))
     return (
@@ -125,7 +132,7 @@ def _with_places(files: DataFrame, layout: Layout, dialect: Dialect) -> tuple[Da
     files = files.selectExpr("*", "transform(names, name -> lower(name)) AS keys")
     missing = missing_names("keys", layout.columns)
     problem = f"""CASE
-        WHEN {_is_open("header", dialect)} THEN 'has a line break in its header'
+        WHEN {is_open("header", dialect.delimiters)} THEN 'has a line break in its header'
         WHEN {has_clash("keys")} THEN 'has several columns of one name'
         WHEN size({missing}) > 0 THEN 'lacks the required columns ' || array_join({missing}, ', ')
     END"""
@@ -144,35 +151,3 @@ def _with_places(files: DataFrame, layout: Layout, dialect: Dialect) -> tuple[Da
         raise InputError(f"the files of {layout.name} have over {MAX_COLUMNS} different columns")
     places = listed(index_of("keys", f"lower({literal(name)})") for name in columns)
     return files.selectExpr("file", *_FORM, "size(keys) width", f"array({places}) places"), columns
-
-
-def _is_open(line: str, dialect: Dialect) -> str:
-    """Whether ``line`` ends inside a quoted field, under the row's ``delimiter``."""
-    branches = " ".join(
-        f"WHEN '{name}' THEN {ends_in_quotes(line, mark)}"
-        for name, mark in dialect.delimiters.items()
-    )
-    return f"CASE delimiter {branches} END"
-
-
-def _join_broken_records(lines: DataFrame, dialect: Dialect) -> DataFrame:
-    """Join each line that ends inside a quoted field to the next. One task sorts each file.
-
-    How a line ends may depend on whether it began inside quotes. It keeps that state, flips it, or
-    settles it either way, so the state is the last settled one, flipped as often as since then.
-    """
-    so_far = "OVER (PARTITION BY file ORDER BY _position ROWS UNBOUNDED PRECEDING)"
-    settled = f"coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
-    continued = _is_open("""('"' || value)""", dialect)
-    record = r"regexp_replace(array_join(parts.value, '\n'), r'\r\z', '')"
-    described = [name for name in lines.columns if name not in ("value", "_position")]
-    return (
-        lines.selectExpr("*", f"{_is_open('value', dialect)} AS opens")
-        .selectExpr("*", f"{continued} AS stays_open")
-        .selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
-        .selectExpr("*", f"({settled} + flips) % 2 = 0 AS ends_record")
-        .selectExpr("*", f"count_if(ends_record) {so_far} - int(ends_record) AS record_no")
-        .groupBy(*described, "record_no")
-        .agg(F.expr("sort_array(collect_list(struct(_position, value))) AS parts"))
-        .selectExpr(*described, "parts[0]._position AS _position", f"{record} AS value")
-    )

@@ -1,7 +1,9 @@
 """Large CSV exports: scans, source order and mixed folders. All contents are made up."""
 
 import codecs
+import csv
 import gzip
+import io
 import random
 import re
 from datetime import date
@@ -15,7 +17,7 @@ from musterbook.errors import InputError
 from musterbook.filesystems import arrow_location
 from musterbook.inputs import Inputs
 from musterbook.plans.reconcile import first_postings
-from musterbook.sources import dialects
+from musterbook.sources import broken_records, dialects
 from musterbook.sources.csv_exports import scan_csv
 from musterbook.sources.dialects import Dialect, first_line
 from musterbook.sources.layouts import LEDGER, Layout
@@ -24,6 +26,7 @@ from tests.compare import assert_same_rows
 
 PAIR = Layout("pair", ("A", "B"), ordered=True)
 PLAIN = Dialect(";", "UTF-8", multi_line=False)
+BROKEN = Dialect(";", "UTF-8", multi_line=True)
 SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "0"}
 
 
@@ -130,6 +133,58 @@ def test_a_mixed_folder_is_read_in_order_with_no_path_in_python(
         assert [row[:3] for row in sorted(scan.collect(), key=lambda row: row.line_no)] == expected
 
 
+def in_source_order(scan):
+    return [row[:-1] for row in sorted(scan.collect(), key=lambda row: row.line_no)]
+
+
+def test_quoted_line_breaks_are_mended_wherever_a_file_is_split(spark, configured, tmp_path):
+    rng, expected = random.Random(0), []
+    signs = ["a", "é", ";", '""', "\n", "\n", "\r\n", "\r", '"";""']
+
+    def field():
+        quoted = "".join(rng.choices(signs, k=rng.choice([0, 1, 3, 8, 150])))
+        # A quote in the middle of a field opens nothing.
+        return rng.choice([f'"{quoted}"', f'"{quoted}"', 'five" nail', "plain", ""])
+
+    for number, line_end in enumerate(["\n", "\r\n", "\r"]):
+        text = line_end.join(["A;B", *(f"{field()};{field()}" for _ in range(120))])
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+        _, *rows = csv.reader(io.StringIO(text, newline=""), delimiter=";")
+        expected += [tuple(value or None for value in row) for row in rows]
+    with configured({**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": "190"}):
+        assert in_source_order(scan_csv(spark, str(tmp_path), PAIR, BROKEN)) == expected
+
+
+def test_a_file_with_quoted_line_breaks_is_scanned_once_by_many_tasks(
+    spark, configured, traffic, tmp_path
+):
+    rows = [(f"{n:050}", "two\nlines" if n % 1_000 == 0 else "one line") for n in range(40_000)]
+    size = (tmp_path / "a.csv").write_bytes(made_up.csv_file([("A", "B"), *rows]))
+    found = []
+
+    def read():
+        scan = scan_csv(spark, str(tmp_path), dialect=BROKEN)
+        found.extend(scan.selectExpr("*", "spark_partition_id()").collect())
+
+    settings = {
+        **SMALL_SPLITS,
+        "spark.sql.files.maxPartitionBytes": str(size // 8),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with configured(settings):
+        bytes_read, bytes_written = traffic(read)
+    assert sorted(row[:2] for row in found) == rows
+    assert np.bincount([row[2] for row in found]).max() < 0.8 * len(rows)
+    assert bytes_read < 1.5 * size and bytes_written < size / 20
+
+
+def test_a_stray_quote_does_not_swallow_its_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(broken_records, "MAX_RECORD_LINES", 50)
+    (tmp_path / "a.csv").write_text('A;B\n1;"stray\n' + "2;x\n" * 60)
+    with pytest.raises(Exception, match="a.csv has a quote that stays open for over 50 lines"):
+        scan_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("other", ["A;B\n5;6\n", "B,A\n6,5\n"])
 def test_blank_lines_and_repeated_headers_are_no_records(spark, tmp_path, other):
     (tmp_path / "a.csv").write_text("\nA;B\n1;2\n \nA;B\n3\n")
