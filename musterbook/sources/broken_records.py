@@ -1,9 +1,9 @@
 """Put CSV records with line breaks in quoted fields together again, many tasks to a file.
 
-A task that starts in the middle of a file cannot tell whether a quote is open there. So any stretch
-of text is described for both cases: it ``opens`` if it ends inside quotes having begun outside, and
-it ``stays_open`` if it ends inside having begun inside. Those of the lines compose to that of their
-split, and those of the splits tell how each one really begins (Ge et al., 2019).
+The lines are packed into blocks. A task cannot tell whether a quote is open where its block begins,
+so it describes the block for both cases. A running scan over these short descriptions tells how
+each block really begins (Ge et al., 2019). Every block is then cut into records on its own, and
+only the records that cross into another block are regrouped.
 """
 
 from __future__ import annotations
@@ -13,114 +13,102 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.sources.delimited import ends_in_quotes
+from musterbook.functions.sql import once
+from musterbook.sources.delimited import QUOTED_TEXT, per_delimiter
 
+BLOCK_LINES = 1024
 # A stray quote would otherwise gather the rest of its file into one record.
-MAX_RECORD_LINES = 10_000
+MAX_RECORD_BYTES = 64 << 20
 
-_SPLIT = ["file", "split"]
-_LINES = "PARTITION BY file, split ORDER BY row, piece"
-_SPLITS = "PARTITION BY file ORDER BY split"
+_BLOCK = ["block", "split", "file", "delimiter"]
 
-
-def is_open(line: str, delimiters: Mapping[str, str]) -> str:
-    """Whether ``line`` ends inside a quoted field, under the row's ``delimiter``."""
-    branches = " ".join(
-        f"WHEN '{name}' THEN {ends_in_quotes(line, mark)}" for name, mark in delimiters.items()
-    )
-    return f"CASE delimiter {branches} END"
+_UNQUOTED = r"[^<D>\r\n]*+"
+_FIELD = rf'(?:"{QUOTED_TEXT}(?:"|\z))?+{_UNQUOTED}'
+_RECORD = rf"(?![\r\n]|\z){_FIELD}(?:<D>{_FIELD})*+"
+_ENDS_OPEN = rf'^(?:(?:"{QUOTED_TEXT}"|(?!")){_UNQUOTED}[<D>\r\n])*+"'
+# Behind a quote, a block's text reads as it does when it begins inside a quoted field.
+_CONTINUED = """('"' || text)"""
 
 
 def join_broken_records(lines: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
-    """Each record's ``file``, its ``record_no`` there from 0, and its text as ``value``.
+    """Each record as ``value``, with its ``file`` and, in source order, ``block_no`` and ``at``.
 
     ``lines`` has ``file``, ``split``, ``row``, the name of the ``delimiter`` and the ``value`` up
     to the next line feed. A break within quotes is kept as it was written. Outside of them, a lone
     carriage return ends a record too. A quote that is open at the end of a file closes there, but
-    one that stays open for over :data:`MAX_RECORD_LINES` lines of a split stops the job.
+    a record that fills blocks of over :data:`MAX_RECORD_BYTES` stops the job.
     """
-    # Every branch below needs all of these columns, so they share one scan and one shuffle.
-    dealt = lines.select(*_SPLIT, "row", "delimiter", "value").repartition(*_SPLIT)
-    continued = is_open("""('"' || line)""", delimiters)
-    steps = dealt.selectExpr(
-        "*", r"posexplode(split(value || '\n', r'(?<=\r)(?!\n)')) AS (piece, line)"
-    ).selectExpr(
-        *(*_SPLIT, "row", "piece", "line"),
-        f"{is_open('line', delimiters)} AS opens",
-        f"""NOT contains(line, '"') OR {continued} AS stays_open""",
+    # All branches below share one scan and one shuffle: each needs just the text, and with keys
+    # that cannot be null, Spark pushes no filter into some of them only.
+    text = r"array_join(sort_array(collect_list(struct(row, value))).value, '\n') || '\n' AS text"
+    keyed = lines.selectExpr(
+        *("file", "split", "row", "value", "coalesce(delimiter, '') AS delimiter"),
+        f"coalesce(row DIV {BLOCK_LINES}, 0) AS block",
     )
-    numbered = _numbered(steps.join(_beginnings(steps).hint("shuffle_hash"), _SPLIT))
-    parts = "sort_array(collect_list(struct(split, row, piece, line))).line"
+    blocks = keyed.groupBy(*_BLOCK).agg(F.expr(text))
+    blocks = blocks.join(_states(blocks, delimiters).hint("shuffle_hash"), _BLOCK)
+
+    whole = _pieces(blocks, delimiters).where("origin IS NULL")
     mended = (
-        numbered.where("NOT whole")
-        .groupBy("file", "record_no")
-        .agg(F.expr(f"array_join({parts}, '') AS line"))
-    )
-    return (
-        numbered.where("whole")
-        .select(*mended.columns)
-        .union(mended)
-        .selectExpr("file", "record_no", r"regexp_replace(line, r'(\r\n?|\n)\z', '') AS value")
+        _pieces(blocks.where("begins_open OR ends_open"), delimiters)
+        .where("origin IS NOT NULL")
+        .groupBy("file", "origin")
+        .agg(F.expr("sort_array(collect_list(struct(block_no, at, value))) AS parts"))
+        .selectExpr("file", "parts[0].block_no", "parts[0].at", "array_join(parts.value, '')")
     )
+    return whole.drop("origin").union(mended)
 
 
-def _composed(steps: DataFrame, window: str) -> DataFrame:
-    """Let ``opens`` and ``stays_open`` describe all steps of the ``window`` up to each one.
+def _states(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
+    """Per block: ``block_no``, ``begins_open``, ``ends_open`` and the block that it ``continues``.
 
-    A step keeps the state, flips it, or settles it either way. So the state is the last settled
-    one, or else the first, flipped as often as since then.
+    A block keeps the state, flips it, or settles it either way. So the state after it is the last
+    settled one, flipped as often as since then.
     """
-    so_far = f"OVER ({window} ROWS UNBOUNDED PRECEDING)"
-    settled = f"last(IF(opens = stays_open, int(opens) + flips, NULL), true) {so_far}"
+
+    def matches(text: str, pattern: str) -> str:
+        return f"{text} RLIKE {per_delimiter(pattern, delimiters)}"
+
+    has_quote, first_end = """contains(text, '"')""", rf"^{_RECORD}[\r\n]"
+    in_order = "PARTITION BY file ORDER BY split, block"
+    so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+    settled = f"coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
+    latest_start = f"max(IF(closes OR NOT begins_open, struct(block_no, bytes), NULL)) {so_far}"
+    complaint = f"file || ' has a quote that stays open for over {MAX_RECORD_BYTES} bytes'"
+    bounded = f"IF(bytes - start.bytes > {MAX_RECORD_BYTES}, raise_error({complaint}), begins_open)"
     return (
-        steps.selectExpr("*", f"count_if(opens AND NOT stays_open) {so_far} AS flips")
-        .selectExpr("*", f"{settled} AS settled")
+        blocks.selectExpr(
+            *(*_BLOCK, "octet_length(text) AS size"),
+            f"{has_quote} AND {matches('text', _ENDS_OPEN)} AS opens",
+            f"NOT {has_quote} OR {matches(_CONTINUED, _ENDS_OPEN)} AS stays_open",
+            f"{has_quote} AND {matches(_CONTINUED, first_end)} AS closes",
+        )
         .selectExpr(
-            "* EXCEPT (opens, stays_open, flips, settled)",
-            "(coalesce(settled, 0) + flips) % 2 = 1 AS opens",
-            "(coalesce(settled, 1) + flips) % 2 = 1 AS stays_open",
+            "*",
+            f"count(*) {so_far} AS block_no",
+            f"sum(size) {so_far} AS bytes",
+            f"count_if(opens AND NOT stays_open) {so_far} AS flips",
         )
-    )
-
-
-def _before(window: str) -> str:
-    return f"OVER ({window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-
-
-def _beginnings(steps: DataFrame) -> DataFrame:
-    """Per split: whether it ``begins_open``, and how many ``earlier_records`` have ended."""
-    splits = (
-        _composed(steps, _LINES)
-        .groupBy(*_SPLIT)
-        .agg(
-            *(F.expr(f"max_by({s}, struct(row, piece)) AS {s}") for s in ("opens", "stays_open")),
-            F.expr("count_if(NOT opens) AS ends"),
-            F.expr("count_if(NOT stays_open) AS ends_if_open"),
+        .selectExpr("*", f"({settled} + flips) % 2 = 1 AS ends_open")
+        .selectExpr("*", f"lag(ends_open, 1, false) OVER ({in_order}) AS begins_open")
+        .selectExpr("*", f"{latest_start} AS start")
+        .selectExpr(
+            *(*_BLOCK, "block_no", f"{bounded} AS begins_open", "ends_open"),
+            f"lag(start.block_no) OVER ({in_order}) AS continues",
         )
     )
-    ended = f"coalesce(sum(IF(begins_open, ends_if_open, ends)) {_before(_SPLITS)}, 0)"
-    return (
-        _composed(splits, _SPLITS)
-        .selectExpr("*", f"lag(opens, 1, false) OVER ({_SPLITS}) AS begins_open")
-        .selectExpr(*_SPLIT, "begins_open", f"{ended} AS earlier_records")
-    )
 
 
-def _numbered(steps: DataFrame) -> DataFrame:
-    """Each line with its ``record_no``, and whether it is that ``whole`` record."""
-    complaint = f"file || ' has a quote that stays open for over {MAX_RECORD_LINES} lines'"
-    runaway = f"line_no - coalesce(max(IF(ends, line_no, NULL)) {_before(_LINES)}, 0)"
-    whole = f"ends AND coalesce(last(ends) {_before(_LINES)}, NOT begins_open)"
+def _pieces(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
+    """The records of each block. A part of one has the block where that began as its ``origin``."""
+    text, record = f"IF(begins_open, {_CONTINUED}, text)", per_delimiter(_RECORD, delimiters)
+    is_tail, is_head = "begins_open AND at = 0", "ends_open AND at = last_at"
     return (
-        _composed(steps, _LINES)
-        .selectExpr(
-            "*",
-            "NOT IF(begins_open, stays_open, opens) AS ends",
-            f"row_number() OVER ({_LINES}) AS line_no",
-        )
+        blocks.selectExpr("*", f"{once(f'regexp_extract_all({text}, {record}, 0)')} AS pieces")
+        .selectExpr("*", f"{once('size(pieces) - 1')} AS last_at")
+        .selectExpr("*", "posexplode(pieces) AS (at, piece)")
         .selectExpr(
-            *(*_SPLIT, "row", "piece", "line"),
-            f"earlier_records + count_if(ends) {_before(_LINES)} AS record_no",
-            f"IF({runaway} > {MAX_RECORD_LINES}, raise_error({complaint}), {whole}) AS whole",
+            *("file", "block_no", "at", f"IF({is_tail}, substr(piece, 2), piece) AS value"),
+            f"CASE WHEN {is_tail} THEN continues WHEN {is_head} THEN block_no END AS origin",
         )
     )

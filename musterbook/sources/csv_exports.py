@@ -18,8 +18,8 @@ from musterbook.functions.sql import listed, literal, once, quoted
 from musterbook.operators.columns import normalize_headers, require_columns, union_by_name
 from musterbook.operators.joins import sized_for_join, splittable_join
 from musterbook.session import checkpoint
-from musterbook.sources.broken_records import is_open, join_broken_records
-from musterbook.sources.delimited import count_fields, split_fields
+from musterbook.sources.broken_records import join_broken_records
+from musterbook.sources.delimited import count_fields, ends_in_quotes, split_fields
 from musterbook.sources.dialects import HAS_CONTENT, POSITION, Dialect, decoded, describe_files
 from musterbook.sources.layouts import Layout
 
@@ -51,7 +51,7 @@ def scan_csv(
         "count(*) AS files",
         "sum(octet_length(file) + 2 * octet_length(header)) AS text_bytes",
         "count_if(multi_line) AS multi_line",
-        f"bool_or({is_open('header', dialect.delimiters)}) AS broken_header",
+        f"bool_or({_is_open('header', dialect)}) AS broken_header",
         f"min(struct({listed(_FORM)})) AS form",
         f"max(struct({listed(_FORM)})) AS other_form",
     ).first()
@@ -110,7 +110,7 @@ def _read_lines(
         # Cut at line feeds alone, the lines keep any carriage return that belongs to a field.
         broken = lines("multi_line", "\n").select("_position.*", "delimiter", "value")
         mended = join_broken_records(broken, dialect.delimiters).selectExpr(
-            "value", "file", "struct(file, 0L AS split, record_no AS row) AS _position"
+            "value", "file", "struct(file, block_no AS split, bigint(at) AS row) AS _position"
         )
         records.append(splittable_join(mended, described, ["file"], "inner"))
     checked = f"IF(size(cells) > width, {_too_many_fields('file', 'value')}, cells)"
@@ -132,7 +132,7 @@ def _with_places(files: DataFrame, layout: Layout, dialect: Dialect) -> tuple[Da
     files = files.selectExpr("*", "transform(names, name -> lower(name)) AS keys")
     missing = missing_names("keys", layout.columns)
     problem = f"""CASE
-        WHEN {is_open("header", dialect.delimiters)} THEN 'has a line break in its header'
+        WHEN {_is_open("header", dialect)} THEN 'has a line break in its header'
         WHEN {has_clash("keys")} THEN 'has several columns of one name'
         WHEN size({missing}) > 0 THEN 'lacks the required columns ' || array_join({missing}, ', ')
     END"""
@@ -151,3 +151,12 @@ def _with_places(files: DataFrame, layout: Layout, dialect: Dialect) -> tuple[Da
         raise InputError(f"the files of {layout.name} have over {MAX_COLUMNS} different columns")
     places = listed(index_of("keys", f"lower({literal(name)})") for name in columns)
     return files.selectExpr("file", *_FORM, "size(keys) width", f"array({places}) places"), columns
+
+
+def _is_open(line: str, dialect: Dialect) -> str:
+    """Whether ``line`` ends inside a quoted field, under the row's ``delimiter``."""
+    branches = " ".join(
+        f"WHEN '{name}' THEN {ends_in_quotes(line, mark)}"
+        for name, mark in dialect.delimiters.items()
+    )
+    return f"CASE delimiter {branches} END"

@@ -22,8 +22,8 @@ LATIN_1 = "ISO-8859-1"
 DELIMITERS = {"semicolon": ";", "comma": ",", "tab": "\t"}
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}")?+(?:[^<D>\r\n]++|\r(?!\n))*+'
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^<D>\r\n]++|\r(?!\n))*+'
 
 # The records of a file longer than this are split into fields by several tasks.
 RECORDS_PER_TASK = 100_000
@@ -43,14 +43,14 @@ def detect_delimiter(line: str) -> str:
 
 def ends_in_quotes(line: str, mark: str) -> str:
     """Whether ``line`` ends inside a quoted field. A quote counts only where it opens a field."""
-    closed = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^{re.escape(mark)}]*+{re.escape(mark)}'
-    pattern = rf'^(?:{closed})*+"{_QUOTED_TEXT}\z'
+    closed = rf'(?:"{QUOTED_TEXT}"|(?!"))[^{re.escape(mark)}]*+{re.escape(mark)}'
+    pattern = rf'^(?:{closed})*+"{QUOTED_TEXT}\z'
     return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
 
 
 def count_fields(record: str, mark: str) -> str:
     """The number of fields in ``record``."""
-    quoted_field = literal(f'(?<![^{re.escape(mark)}])"{_QUOTED_TEXT}"')
+    quoted_field = literal(f'(?<![^{re.escape(mark)}])"{QUOTED_TEXT}"')
     unquoted = f"regexp_replace({record}, {quoted_field}, '')"
     return f"(regexp_count({unquoted}, {literal(re.escape(mark))}) + 1)"
 
@@ -61,7 +61,7 @@ def _by_delimiter(texts: Mapping[str, str]) -> str:
     return f"CASE delimiter {branches} END"
 
 
-def _per_delimiter(pattern: str, delimiters: Mapping[str, str] = DELIMITERS) -> str:
+def per_delimiter(pattern: str, delimiters: Mapping[str, str] = DELIMITERS) -> str:
     """``pattern`` with ``<D>`` standing for the row's delimiter."""
     return _by_delimiter({n: pattern.replace("<D>", re.escape(d)) for n, d in delimiters.items()})
 
@@ -76,17 +76,17 @@ def _decode(content: str) -> str:
 def _split_records(text: str) -> str:
     """The non-empty records of ``text``; a quoted line break does not end one."""
     record = rf"(?!\r?\n|\z)({_FIELD}(?:<D>{_FIELD})*+)"
-    return f"regexp_extract_all({text}, {_per_delimiter(record)}, 1)"
+    return f"regexp_extract_all({text}, {per_delimiter(record)}, 1)"
 
 
 def split_fields(record: str, delimiters: Mapping[str, str] = DELIMITERS) -> str:
     """The unquoted fields of ``record``, whose row names one of ``delimiters`` as ``delimiter``."""
-    mark, field = _by_delimiter(delimiters), _per_delimiter(f"({_FIELD})<D>", delimiters)
+    mark, field = _by_delimiter(delimiters), per_delimiter(f"({_FIELD})<D>", delimiters)
     fields = f"regexp_extract_all({record} || {mark}, {field}, 1)"
-    unquoted = f"""replace(regexp_replace(field, '^"({_QUOTED_TEXT})"', '$1'), '""', '"')"""
+    unquoted = f"""replace(regexp_replace(field, '^"({QUOTED_TEXT})"', '$1'), '""', '"')"""
     return f"""IF(contains({record}, '"'),
         transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({record}, {_per_delimiter("<D>", delimiters)}))"""
+        split({record}, {per_delimiter("<D>", delimiters)}))"""
 
 
 class DelimitedFiles:

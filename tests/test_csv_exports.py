@@ -137,7 +137,11 @@ def in_source_order(scan):
     return [row[:-1] for row in sorted(scan.collect(), key=lambda row: row.line_no)]
 
 
-def test_quoted_line_breaks_are_mended_wherever_a_file_is_split(spark, configured, tmp_path):
+@pytest.mark.parametrize("block_lines", [2, 1_024])
+def test_quoted_line_breaks_are_mended_wherever_a_file_is_cut(
+    spark, configured, tmp_path, monkeypatch, block_lines
+):
+    monkeypatch.setattr(broken_records, "BLOCK_LINES", block_lines)
     rng, expected = random.Random(0), []
     signs = ["a", "é", ";", '""', "\n", "\n", "\r\n", "\r", '"";""']
 
@@ -151,7 +155,7 @@ def test_quoted_line_breaks_are_mended_wherever_a_file_is_split(spark, configure
         (tmp_path / f"{number}.csv").write_bytes(text.encode())
         _, *rows = csv.reader(io.StringIO(text, newline=""), delimiter=";")
         expected += [tuple(value or None for value in row) for row in rows]
-    with configured({**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": "190"}):
+    with configured({**SMALL_SPLITS, "spark.sql.files.maxPartitionBytes": "700"}):
         assert in_source_order(scan_csv(spark, str(tmp_path), PAIR, BROKEN)) == expected
 
 
@@ -174,14 +178,15 @@ def test_a_file_with_quoted_line_breaks_is_scanned_once_by_many_tasks(
     with configured(settings):
         bytes_read, bytes_written = traffic(read)
     assert sorted(row[:2] for row in found) == rows
-    assert np.bincount([row[2] for row in found]).max() < 0.8 * len(rows)
+    assert np.bincount([row[2] for row in found]).max() < len(rows) / 2
     assert bytes_read < 1.5 * size and bytes_written < size / 20
 
 
 def test_a_stray_quote_does_not_swallow_its_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(broken_records, "MAX_RECORD_LINES", 50)
+    monkeypatch.setattr(broken_records, "BLOCK_LINES", 8)
+    monkeypatch.setattr(broken_records, "MAX_RECORD_BYTES", 50)
     (tmp_path / "a.csv").write_text('A;B\n1;"stray\n' + "2;x\n" * 60)
-    with pytest.raises(Exception, match="a.csv has a quote that stays open for over 50 lines"):
+    with pytest.raises(Exception, match="a.csv has a quote that stays open for over 50 bytes"):
         scan_csv(spark, str(tmp_path)).collect()
 
 
