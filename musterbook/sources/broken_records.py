@@ -35,8 +35,8 @@ def join_broken_records(lines: DataFrame, delimiters: Mapping[str, str]) -> Data
 
     ``lines`` has ``file``, ``split``, ``row``, the name of the ``delimiter`` and the ``value`` up
     to the next line feed. A break within quotes is kept as it was written. Outside of them, a lone
-    carriage return ends a record too. A quote that is open at the end of a file closes there, but
-    a record that fills blocks of over :data:`MAX_RECORD_BYTES` stops the job.
+    carriage return ends a record too. A quote stops the job if it is still open at the end of its
+    file, or after whole blocks of over :data:`MAX_RECORD_BYTES`, since it may hide other records.
     """
     # All branches below share one scan and one shuffle: each needs just the text, and with keys
     # that cannot be null, Spark pushes no filter into some of them only.
@@ -74,8 +74,9 @@ def _states(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
     settled = f"coalesce(last(IF(opens = stays_open, int(opens) + flips, NULL), true) {so_far}, 0)"
     latest_start = f"max(IF(closes OR NOT begins_open, struct(block_no, bytes), NULL)) {so_far}"
-    complaint = f"file || ' has a quote that stays open for over {MAX_RECORD_BYTES} bytes'"
-    bounded = f"IF(bytes - start.bytes > {MAX_RECORD_BYTES}, raise_error({complaint}), begins_open)"
+    is_last = f"lead(block_no) OVER ({in_order}) IS NULL"
+    stray = f"ends_open AND {is_last} OR bytes - start.bytes > {MAX_RECORD_BYTES}"
+    bounded = f"IF({stray}, raise_error(file || ' has a quote that stays open'), begins_open)"
     return (
         blocks.selectExpr(
             *(*_BLOCK, "octet_length(text) AS size"),

@@ -182,11 +182,12 @@ def test_a_file_with_quoted_line_breaks_is_scanned_once_by_many_tasks(
     assert bytes_read < 1.5 * size and bytes_written < size / 20
 
 
-def test_a_stray_quote_does_not_swallow_its_file(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rest", ["2\n", "2;x\n" * 60 + 'at last"\n'], ids=["unclosed", "long"])
+def test_a_stray_quote_does_not_swallow_its_file(spark, tmp_path, monkeypatch, rest):
     monkeypatch.setattr(broken_records, "BLOCK_LINES", 8)
     monkeypatch.setattr(broken_records, "MAX_RECORD_BYTES", 50)
-    (tmp_path / "a.csv").write_text('A;B\n1;"stray\n' + "2;x\n" * 60)
-    with pytest.raises(Exception, match="a.csv has a quote that stays open for over 50 bytes"):
+    (tmp_path / "a.csv").write_text('A;B\n1;"stray\n' + rest)
+    with pytest.raises(Exception, match="a.csv has a quote that stays open"):
         scan_csv(spark, str(tmp_path)).collect()
 
 
