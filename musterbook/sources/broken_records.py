@@ -14,15 +14,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.functions.sql import once
-from musterbook.sources.delimited import QUOTED_TEXT, per_delimiter
+from musterbook.sources.delimited import QUOTED_TEXT, matches, per_delimiter
+from musterbook.sources.line_blocks import BLOCK, pack_lines
 
 BLOCK_LINES = 1024
 # A stray quote would otherwise gather the rest of its file into one record.
 MAX_RECORD_BYTES = 64 << 20
 
-_BLOCK = ["block", "split", "file", "delimiter"]
+_TAIL_LINES = 8
 
-_UNQUOTED = r"[^<D>\r\n]*+"
+_UNQUOTED = r"(?>[^<D>\r\n]*)"
 _FIELD = rf'(?:"{QUOTED_TEXT}(?:"|\z))?+{_UNQUOTED}'
 _RECORD = rf"(?![\r\n]|\z){_FIELD}(?:<D>{_FIELD})*+"
 _ENDS_OPEN = rf'^(?:(?:"{QUOTED_TEXT}"|(?!")){_UNQUOTED}[<D>\r\n])*+"'
@@ -30,25 +31,26 @@ _ENDS_OPEN = rf'^(?:(?:"{QUOTED_TEXT}"|(?!")){_UNQUOTED}[<D>\r\n])*+"'
 _CONTINUED = """('"' || text)"""
 
 
-def join_broken_records(lines: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
-    """Each record as ``value``, with its ``file`` and, in source order, ``block_no`` and ``at``.
+def join_broken_records(
+    lines: DataFrame, delimiters: Mapping[str, str]
+) -> tuple[DataFrame, DataFrame]:
+    """The regular blocks, and the records of all other blocks.
 
-    ``lines`` has ``file``, ``split``, ``row``, the name of the ``delimiter`` and the ``value`` up
+    A record is a ``value`` with its ``file`` and, in source order, ``block_no`` and ``at``.
+
+    ``lines`` has ``_position``, the description of its ``file`` and the decoded ``value`` up
     to the next line feed. A break within quotes is kept as it was written. Outside of them, a lone
     carriage return ends a record too. A quote stops the job if it is still open at the end of its
     file, or after whole blocks of over :data:`MAX_RECORD_BYTES`, since it may hide other records.
     """
     # All branches below share one scan and one shuffle: each needs just the text, and with keys
-    # that cannot be null, Spark pushes no filter into some of them only.
-    text = r"array_join(sort_array(collect_list(struct(row, value))).value, '\n') || '\n' AS text"
-    keyed = lines.selectExpr(
-        *("file", "split", "row", "value", "coalesce(delimiter, '') AS delimiter"),
-        f"coalesce(row DIV {BLOCK_LINES}, 0) AS block",
-    )
-    blocks = keyed.groupBy(*_BLOCK).agg(F.expr(text))
-    blocks = blocks.join(_states(blocks, delimiters).hint("shuffle_hash"), _BLOCK)
+    # that cannot be null, Spark pushes no filter into some of them only. Unlike AND, least
+    # cannot be taken apart for that either.
+    is_regular = "least(regular, NOT begins_open, NOT ends_open)"
+    blocks = pack_lines(lines, BLOCK_LINES, delimiters).repartition(*BLOCK)
+    blocks = blocks.join(_states(blocks, delimiters).hint("shuffle_hash"), BLOCK)
 
-    whole = _pieces(blocks, delimiters).where("origin IS NULL")
+    whole = _pieces(blocks.where(f"NOT {is_regular}"), delimiters).where("origin IS NULL")
     mended = (
         _pieces(blocks.where("begins_open OR ends_open"), delimiters)
         .where("origin IS NOT NULL")
@@ -56,19 +58,22 @@ def join_broken_records(lines: DataFrame, delimiters: Mapping[str, str]) -> Data
         .agg(F.expr("sort_array(collect_list(struct(block_no, at, value))) AS parts"))
         .selectExpr("file", "parts[0].block_no", "parts[0].at", "array_join(parts.value, '')")
     )
-    return whole.drop("origin").union(mended)
+    return blocks.where(is_regular), whole.drop("origin").union(mended)
 
 
 def _states(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
     """Per block: ``block_no``, ``begins_open``, ``ends_open`` and the block that it ``continues``.
 
     A block keeps the state, flips it, or settles it either way. So the state after it is the last
-    settled one, flipped as often as since then.
+    settled one, flipped as often as since then. If the last lines of a block settle the state, the
+    lines before them are not parsed.
     """
 
-    def matches(text: str, pattern: str) -> str:
-        return f"{text} RLIKE {per_delimiter(pattern, delimiters)}"
+    def ends_open(text: str) -> str:
+        return matches(text, _ENDS_OPEN, delimiters)
 
+    tail = rf"substring_index(text, '\n', -{_TAIL_LINES + 1})"
+    if_closed, if_open = ends_open(tail), ends_open(f"""'"' || {tail}""")
     has_quote, first_end = """contains(text, '"')""", rf"^{_RECORD}[\r\n]"
     in_order = "PARTITION BY file ORDER BY split, block"
     so_far = f"OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
@@ -78,11 +83,12 @@ def _states(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
     stray = f"ends_open AND {is_last} OR bytes - start.bytes > {MAX_RECORD_BYTES}"
     bounded = f"IF({stray}, raise_error(file || ' has a quote that stays open'), begins_open)"
     return (
-        blocks.selectExpr(
-            *(*_BLOCK, "octet_length(text) AS size"),
-            f"{has_quote} AND {matches('text', _ENDS_OPEN)} AS opens",
-            f"NOT {has_quote} OR {matches(_CONTINUED, _ENDS_OPEN)} AS stays_open",
-            f"{has_quote} AND {matches(_CONTINUED, first_end)} AS closes",
+        blocks.selectExpr("*", f"nullif({if_closed}, NOT {if_open}) AS either_way")
+        .selectExpr(
+            *(*BLOCK, "octet_length(text) AS size"),
+            f"coalesce(either_way, {has_quote} AND {ends_open('text')}) AS opens",
+            f"coalesce(either_way, NOT {has_quote} OR {ends_open(_CONTINUED)}) AS stays_open",
+            f"{has_quote} AND {matches(_CONTINUED, first_end, delimiters)} AS closes",
         )
         .selectExpr(
             "*",
@@ -94,7 +100,7 @@ def _states(blocks: DataFrame, delimiters: Mapping[str, str]) -> DataFrame:
         .selectExpr("*", f"lag(ends_open, 1, false) OVER ({in_order}) AS begins_open")
         .selectExpr("*", f"{latest_start} AS start")
         .selectExpr(
-            *(*_BLOCK, "block_no", f"{bounded} AS begins_open", "ends_open"),
+            *(*BLOCK, "block_no", f"{bounded} AS begins_open", "ends_open"),
             f"lag(start.block_no) OVER ({in_order}) AS continues",
         )
     )

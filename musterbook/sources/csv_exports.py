@@ -3,7 +3,7 @@
 Files that are all alike go to Spark's CSV reader. That reader applies one dialect and one header to
 all of its files, and gives a file with quoted line breaks to a single task. So those files and
 mixed folders are read as lines instead. Each line is joined to the description of its file, and
-decoded, split and aligned by that. No list of paths passes through Python.
+decoded, split and aligned by that. No list of paths is ever collected.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from musterbook.sources.broken_records import join_broken_records
 from musterbook.sources.delimited import count_fields, ends_in_quotes, split_fields
 from musterbook.sources.dialects import HAS_CONTENT, POSITION, Dialect, decoded, describe_files
 from musterbook.sources.layouts import Layout
+from musterbook.sources.line_blocks import read_regular
 
 # Files without a header would each bring names of their own.
 MAX_COLUMNS = 2_000
@@ -105,20 +106,26 @@ def _read_lines(
         joined = splittable_join(scan, described.where(of_files), ["file"], "inner")
         return joined.selectExpr("* EXCEPT (value)", f"{once(decoded('value'))} AS value")
 
-    records = [lines("NOT multi_line")] if found.multi_line < found.files else []
+    records, aligned = [lines("NOT multi_line")] if found.multi_line < found.files else [], []
     if found.multi_line:
         # Cut at line feeds alone, the lines keep any carriage return that belongs to a field.
-        broken = lines("multi_line", "\n").select("_position.*", "delimiter", "value")
-        mended = join_broken_records(broken, dialect.delimiters).selectExpr(
+        regular, mended = join_broken_records(lines("multi_line", "\n"), dialect.delimiters)
+        regular = splittable_join(regular, described.drop("delimiter"), ["file"], "inner")
+        aligned.append(read_regular(regular, columns, dialect.delimiters))
+        mended = mended.selectExpr(
             "value", "file", "struct(file, block_no AS split, bigint(at) AS row) AS _position"
         )
         records.append(splittable_join(mended, described, ["file"], "inner"))
+    return union_by_name(_align(union_by_name(*records), columns, dialect), *aligned)
+
+
+def _align(records: DataFrame, columns: list[str], dialect: Dialect) -> DataFrame:
+    """The ``columns`` and ``_position`` of ``records``, which have their file's description."""
     checked = f"IF(size(cells) > width, {_too_many_fields('file', 'value')}, cells)"
     values = (f"nullif(get(fields, places[{n}]), '') {quoted(c)}" for n, c in enumerate(columns))
     return (
-        union_by_name(*records)
-        .where(f"{HAS_CONTENT} AND value != header")
-        .selectExpr("*", f"{once(split_fields('value', dialect.delimiters))} AS cells")
+        records.where(f"{HAS_CONTENT} AND value != header")
+        .selectExpr("*", f"{split_fields('value', dialect.delimiters)} AS cells")
         .selectExpr("*", f"{once(checked)} AS fields")
         .selectExpr(*values, "_position")
     )

@@ -21,9 +21,12 @@ LATIN_1 = "ISO-8859-1"
 # In the order that settles a tie.
 DELIMITERS = {"semicolon": ";", "comma": ",", "tab": "\t"}
 
-# Possessive quantifiers keep matching linear and off the stack, however long a field is.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# Possessive quantifiers keep matching linear and off the stack, however long a field is. A run of
+# characters is an atomic group instead, which means the same and which Java scans far sooner.
+QUOTED_TEXT = r'(?>[^"]*)(?:""(?>[^"]*))*+'
 _FIELD = rf'(?:"{QUOTED_TEXT}")?+(?:[^<D>\r\n]++|\r(?!\n))*+'
+# A field that needs no quotes to be told from its neighbours, whether or not it has them.
+_PLAIN_FIELD = r'(?>"[^"<D>]*"|[^"<D>\r\n]*)'
 
 # The records of a file longer than this are split into fields by several tasks.
 RECORDS_PER_TASK = 100_000
@@ -66,6 +69,12 @@ def per_delimiter(pattern: str, delimiters: Mapping[str, str] = DELIMITERS) -> s
     return _by_delimiter({n: pattern.replace("<D>", re.escape(d)) for n, d in delimiters.items()})
 
 
+def matches(text: str, pattern: str, delimiters: Mapping[str, str]) -> str:
+    """Whether ``text`` holds ``pattern``, in which ``<D>`` stands for the row's delimiter."""
+    # RLIKE would compile a pattern that is no constant anew for every row.
+    return f"(regexp_instr({text}, {per_delimiter(pattern, delimiters)}) > 0)"
+
+
 def _decode(content: str) -> str:
     """``content`` as text in the row's encoding, without a byte-order mark."""
     unmarked = f"substr({content}, IF(startswith({content}, X'EFBBBF'), 4, 1))"
@@ -84,9 +93,13 @@ def split_fields(record: str, delimiters: Mapping[str, str] = DELIMITERS) -> str
     mark, field = _by_delimiter(delimiters), per_delimiter(f"({_FIELD})<D>", delimiters)
     fields = f"regexp_extract_all({record} || {mark}, {field}, 1)"
     unquoted = f"""replace(regexp_replace(field, '^"({QUOTED_TEXT})"', '$1'), '""', '"')"""
-    return f"""IF(contains({record}, '"'),
-        transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field)),
-        split({record}, {per_delimiter("<D>", delimiters)}))"""
+    is_plain = matches(record, rf"^{_PLAIN_FIELD}(?:<D>{_PLAIN_FIELD})*+\z", delimiters)
+    between = per_delimiter("<D>", delimiters)
+    return f"""CASE
+        WHEN NOT contains({record}, '"') THEN split({record}, {between})
+        WHEN {is_plain} THEN split(replace({record}, '"', ''), {between})
+        ELSE transform({fields}, field -> IF(startswith(field, '"'), {unquoted}, field))
+    END"""
 
 
 class DelimitedFiles:

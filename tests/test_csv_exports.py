@@ -17,7 +17,7 @@ from musterbook.errors import InputError
 from musterbook.filesystems import arrow_location
 from musterbook.inputs import Inputs
 from musterbook.plans.reconcile import first_postings
-from musterbook.sources import broken_records, dialects
+from musterbook.sources import broken_records, csv_exports, dialects
 from musterbook.sources.csv_exports import scan_csv
 from musterbook.sources.dialects import Dialect, first_line
 from musterbook.sources.layouts import LEDGER, Layout
@@ -182,6 +182,43 @@ def test_a_file_with_quoted_line_breaks_is_scanned_once_by_many_tasks(
     assert bytes_read < 1.5 * size and bytes_written < size / 20
 
 
+def test_only_the_odd_blocks_of_a_file_are_split_record_by_record(spark, tmp_path, monkeypatch):
+    rows = [(str(n), 'two\r\n"lines"' if n % 500 == 9 else "é;" * (n % 2)) for n in range(8_000)]
+    (tmp_path / "a.csv").write_bytes(made_up.csv_file([("A", "B"), *rows]))
+    swapped = [("B", "A"), *(row[::-1] for row in rows)]
+    (tmp_path / "b.csv").write_bytes(made_up.csv_file(swapped, "\t", "iso-8859-1"))
+    align, singly = csv_exports._align, []
+
+    def counting(records, *settings):
+        singly.append(records.count())
+        return align(records, *settings)
+
+    monkeypatch.setattr(csv_exports, "_align", counting)
+    scan = scan_csv(spark, str(tmp_path), PAIR)
+    assert in_source_order(scan) == [(a, b or None) for a, b in rows] * 2
+    # These are the blocks that hold the headers.
+    assert sum(singly) <= 2 * broken_records.BLOCK_LINES
+
+
+@pytest.mark.parametrize("mark", ["\t", "§"])
+def test_odd_lines_read_the_same_in_a_block_of_their_own(spark, tmp_path, monkeypatch, mark):
+    monkeypatch.setattr(broken_records, "BLOCK_LINES", 1)
+    # Made-up damage, and what each such line is read as.
+    lines = {
+        "A|B": [],
+        " \t ": [],
+        '"a"b""c|d""e': [('ab"c', 'd""e')],
+        "\ufeffa|NULL": [("\ufeffa", "NULL")],
+        '"a\x00 longer ""text"|""': [('a\x00 longer "text', None)],
+        'NaN|""\r|b': [("NaN", None), (None, "b")],
+        "short": [("short", None)],
+        "": [],
+    }
+    (tmp_path / "a.csv").write_bytes("\n".join([*lines] * 2).replace("|", mark).encode())
+    scan = scan_csv(spark, str(tmp_path), PAIR, Dialect(mark, "UTF-8", multi_line=True))
+    assert in_source_order(scan) == sum(lines.values(), []) * 2
+
+
 @pytest.mark.parametrize("rest", ["2\n", "2;x\n" * 60 + 'at last"\n'], ids=["unclosed", "long"])
 def test_a_stray_quote_does_not_swallow_its_file(spark, tmp_path, monkeypatch, rest):
     monkeypatch.setattr(broken_records, "BLOCK_LINES", 8)
