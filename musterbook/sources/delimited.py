@@ -45,10 +45,22 @@ def detect_delimiter(line: str) -> str:
 
 
 def ends_in_quotes(line: str, mark: str) -> str:
-    """Whether ``line`` ends inside a quoted field. A quote counts only where it opens a field."""
+    """Whether ``line`` ends inside a quoted field. A quote counts only where it opens a field.
+
+    Such a field opens with the line's last unpaired quote, so a line is parsed only if that quote
+    stands at its start or behind ``mark``.
+    """
     closed = rf'(?:"{QUOTED_TEXT}"|(?!"))[^{re.escape(mark)}]*+{re.escape(mark)}'
     pattern = rf'^(?:{closed})*+"{QUOTED_TEXT}\z'
-    return f"""contains({line}, '"') AND {line} RLIKE {literal(pattern)}"""
+    unpaired = f"""replace({line}, '""', '')"""
+    last_field = f"""{literal(mark)} || '"' || substring_index({unpaired}, '"', -1)"""
+    return f"""CASE
+        WHEN NOT contains({line}, '"') THEN false
+        WHEN endswith({line}, '"') AND NOT endswith({line}, '""')
+            AND NOT endswith({line}, {literal(mark)} || '"') AND {line} != '"' THEN false
+        ELSE endswith({literal(mark)} || {unpaired}, {last_field})
+            AND {line} RLIKE {literal(pattern)}
+    END"""
 
 
 def count_fields(record: str, mark: str) -> str:

@@ -27,8 +27,9 @@ from musterbook.sources.delimited import (
 POSITION = """named_struct('file', _metadata.file_path, 'split', _metadata.file_block_start,
     'row', monotonically_increasing_id())"""
 
-# Like Spark's CSV reader, skip lines of nothing but spaces and control characters.
-HAS_CONTENT = r"value RLIKE r'[^\x00-\x20]'"
+# Like Spark's CSV reader, skip lines of nothing but spaces and control characters. The first byte
+# settles nearly every line.
+HAS_CONTENT = r"(value >= '!' OR value RLIKE r'[^\x00-\x20]')"
 _BLANKS = "".join(map(chr, range(0x21)))
 
 
@@ -92,8 +93,9 @@ def decoded(raw: str) -> str:
 
 def _inspect_lines(spark: SparkSession, location: str, given: Dialect) -> DataFrame:
     """Per ``file``: its ``header``, if it is ``utf_8``, and the delimiters it ``breaks_with``."""
+    # With a set among the aggregates, Spark groups by hashing. Otherwise it would sort all lines.
     breaks = (
-        f"IF(bool_or({ends_in_quotes('value', mark)}), '{name}', '')"
+        f"collect_set(IF({ends_in_quotes('value', mark)}, '{name}', NULL))"
         for name, mark in given.delimiters.items()
     )
     return (
@@ -104,7 +106,7 @@ def _inspect_lines(spark: SparkSession, location: str, given: Dialect) -> DataFr
         .agg(
             F.expr("min_by(value, struct(position.split, position.row)) AS header"),
             F.expr("bool_and(is_valid_utf8(value)) AS utf_8"),
-            F.expr(f"array({listed(breaks)}) AS breaks_with"),
+            F.expr(f"concat({listed(breaks)}) AS breaks_with"),
         )
     )
 

@@ -4,6 +4,7 @@ import codecs
 import csv
 import gzip
 import io
+import itertools
 import random
 import re
 from datetime import date
@@ -19,6 +20,7 @@ from musterbook.inputs import Inputs
 from musterbook.plans.reconcile import first_postings
 from musterbook.sources import broken_records, csv_exports, dialects
 from musterbook.sources.csv_exports import scan_csv
+from musterbook.sources.delimited import ends_in_quotes
 from musterbook.sources.dialects import Dialect, first_line
 from musterbook.sources.layouts import LEDGER, Layout
 from tests import made_up
@@ -61,6 +63,23 @@ def test_a_given_dialect_takes_one_scan(spark, traffic, tmp_path, second_header,
     assert traffic(read)[0] / size == pytest.approx(scans, abs=0.2)
 
 
+def test_dialects_are_detected_without_sorting_the_lines(spark, executed, tmp_path):
+    (tmp_path / "a.csv").write_text('"A";"B"\n"1";"two\nlines"\n')
+    (tmp_path / "b.csv").write_text('"A";"B"\n"1,";""\n')
+    files = dialects.describe_files(spark, str(tmp_path), Dialect())
+    found = files.selectExpr("right(file, 5)", "delimiter", "multi_line")
+    expected = [("a.csv", "semicolon", True), ("b.csv", "semicolon", False)]
+    assert "Sort" not in "".join(executed(lambda: assert_same_rows(found, expected)))
+
+
+def test_every_short_line_is_known_to_end_in_quotes_or_not(spark):
+    lines = ["".join(signs) for n in range(8) for signs in itertools.product('a;"', repeat=n)]
+    # An open quote swallows the next line.
+    rows = [(line, len(list(csv.reader([line, "next"], delimiter=";"))) == 1) for line in lines]
+    table = spark.createDataFrame(rows, "line STRING, is_open BOOLEAN")
+    assert table.where(f"is_open != {ends_in_quotes('line', ';')}").collect() == []
+
+
 def test_a_header_is_found_without_reading_on(tmp_path):
     content = codecs.BOM_UTF8 + b"\r\n \t\nA;\xe7\r\n" + random.Random(0).randbytes(4 << 20)
     # Made-up damage: the end of the archive is missing, which a full read would notice.
