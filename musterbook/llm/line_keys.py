@@ -45,7 +45,9 @@ def simhash_blocks(lines: DataFrame, similarity: float, min_blocks: int) -> Data
         return f"((get(voters, at + {offset}) ^ voter) & ~(-1L >>> level) <=> 0)"
 
     ends = "array('')"
-    pairs = f"array_distinct(zip_with({ends} || words, words || {ends}, (x, y) -> xxhash64(x, y)))"
+    hashed = f"zip_with({ends} || line, line || {ends}, (x, y) -> xxhash64(x, y))"
+    # Named only once, the words are made where they are hashed, and never copied into a row.
+    pairs = f"array_distinct(transform(array(words), line -> {hashed})[0])"
     tables = f"greatest({min_blocks} >> {{}}, 1)".format
     rehashed = "IF(table = 0, pairs, transform(pairs, pair -> xxhash64(pair ^ table)))"
     ballots = {

@@ -138,20 +138,22 @@ def _stray_pairs(members: DataFrame, texts: DataFrame, similarity: float) -> Dat
 def _sketches(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Per ``node``: a bitmap of its words and, if it is short, its ``letters`` and ``buckets``."""
     bit = "IF((code >> 6) % {} = {}, 1L << (code & 63), 0L)".format
-    bitmap = (
-        f"aggregate(codes, 0L, (bits, code) -> bits | {bit(len(_BITMAP), n)}) AS {name}"
-        for n, name in enumerate(_BITMAP)
-    )
+    bitmap = (F.expr(f"bit_or({bit(len(_BITMAP), n)}) AS {name}") for n, name in enumerate(_BITMAP))
     is_short = f"length <= {_TRAVELLING_WORDS}"
     letters = f"IF({is_short}, {as_letters('words')}, NULL) AS letters"
-    return materialize(
+    lines = (
         members.groupBy("node")
         .agg(F.expr(f"collect_list(IF({is_short}, bucket, NULL)) AS buckets"))
         .join(texts, "node")
         .selectExpr("*", "split(form, ' ') AS words")
-        .selectExpr("*", f"array_distinct(transform(words, word -> {word_code('word')})) AS codes")
-        .selectExpr("node", "buckets", letters, *bitmap)
     )
+    bitmaps = (
+        lines.selectExpr("node", "explode_outer(words) AS word")
+        .selectExpr("node", f"{word_code('word')} AS code")
+        .groupBy("node")
+        .agg(*bitmap)
+    )
+    return materialize(lines.selectExpr("node", "buckets", letters).join(bitmaps, "node"))
 
 
 def _words_fit(similarity: float) -> str:

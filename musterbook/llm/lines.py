@@ -7,6 +7,9 @@ each connected group keeps one occurrence.
 
 from __future__ import annotations
 
+from itertools import accumulate
+from string import ascii_lowercase, digits
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,17 +18,24 @@ from musterbook.functions.sql import literal, once
 from musterbook.llm.frames import DOCUMENT, checked, materialize, materialized, with_facts
 from musterbook.llm.line_keys import rarest_pairs, simhash_blocks
 from musterbook.llm.line_links import connect
-from musterbook.llm.word_edits import edit_budget
+from musterbook.llm.line_pages import in_shared_buckets, marked
+from musterbook.llm.word_edits import words_per_edit
 from musterbook.operators.joins import enrich, splittable_join
 
 MIN_BLOCKS = 16
 
-# Naming the commonest characters first spares them the lookup in the Unicode tables.
-_SIGNS = literal(r"(?U)[^[a-z ]\w]\W*")
+# Naming the commonest characters first spares them the lookup in the Unicode tables. Listed
+# one by one, they are found in a single step.
+_PHRASE = literal(rf"(?U)(?:\w[{ascii_lowercase}{digits} ]*)++")
 _WORD = literal(r"(?U)[[a-z]\w]+")
 _NEWLINE = literal("\n")
 _WORDS = "split(form, ' ')"
 _DIGESTS = ["digest", "second_digest"]
+_PLACE = "struct(document, line_no) AS place"
+
+_BYTES_PER_NUMBER = 1024
+# Spark's increasing ids have the number of the task from this bit on.
+_TASK_SHIFT = 33
 
 
 def dedup_lines(
@@ -95,13 +105,11 @@ def _rewrite(docs: DataFrame, similarity: float, min_blocks: int | None) -> Data
     """Each input ``row`` with its ``lines``, any ``removed``, and the ``rewritten`` text."""
     if not 0 < similarity <= 1:
         raise InputError("min_similarity must be above 0 and at most 1")
-    with materialized(_occurrences(docs)) as occurrences:
-        forms = occurrences.groupBy(*_DIGESTS).agg(
-            F.expr("min(occurrence) AS original"), F.expr("count(*) AS copies")
-        )
-        copied = materialize(forms.where("copies > 1").drop("copies")).hint("shuffle_hash")
-        groups = connect(*_suspects(occurrences, copied, similarity, min_blocks), similarity)
-        removals = materialize(_later_occurrences(occurrences, copied, groups))
+    with materialized(_occurrences(docs)) as stored:
+        occurrences, limit = _numbered(stored)
+        forms, copies = occurrences.select("node", "form"), _copies(occurrences)
+        groups = connect(*_suspects(forms, copies, limit, similarity, min_blocks), similarity)
+        removals = materialize(_later_occurrences(occurrences, copies, groups, limit))
 
     staying = "array_except(sequence(0, size(lines) - 1), removed)"
     rewritten = f"array_join(transform({staying}, number -> lines[number]), {_NEWLINE})"
@@ -113,58 +121,80 @@ def _rewrite(docs: DataFrame, similarity: float, min_blocks: int | None) -> Data
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """One ``occurrence`` per line with a word: its place, its normal ``form`` and two digests."""
-    spaced = f"trim(regexp_replace(lower(line), {_SIGNS}, ' '))"
+    """One ``occurrence`` per line with a word: its place, its normal ``form`` and two digests.
+
+    A long line uses up several numbers, so that a page of them stands for a bounded amount of text.
+    """
+    spaced = f"trim(array_join(regexp_extract_all(lower(line), {_PHRASE}, 0), ' '))"
     form = "IF(contains(spaced, '  '), regexp_replace(spaced, ' +', ' '), spaced)"
+    turns = f"sequence(0L, octet_length(spaced) DIV {_BYTES_PER_NUMBER})"
     return (
         checked(docs)
         .selectExpr(f"{once(DOCUMENT)} AS document", "text")
         .selectExpr("document", f"posexplode(split(text, {_NEWLINE})) AS (line_no, line)")
         .selectExpr("document", "line_no", f"{once(spaced)} AS spaced")
         .where("spaced != ''")
-        .selectExpr("document", "line_no", f"{form} AS form")
+        .selectExpr("*", f"explode({turns}) AS turn")
         .selectExpr("*", "monotonically_increasing_id() AS occurrence")
+        .where("turn = 0")
+        .selectExpr("document", "line_no", "occurrence", f"{form} AS form")
         .selectExpr("*", *(f"xxhash64({n}, form) AS {name}" for n, name in enumerate(_DIGESTS)))
     )
 
 
+def _numbered(occurrences: DataFrame) -> tuple[DataFrame, int]:
+    """Each stored occurrence as a ``node``, without the gaps between tasks, and their limit."""
+    task, within = f"int(occurrence >> {_TASK_SHIFT})", f"(occurrence & ~(-1L << {_TASK_SHIFT}))"
+    used = dict(occurrences.groupBy(F.expr(task)).agg(F.expr(f"max({within}) + 1")).collect())
+    starts = [0, *accumulate(used.get(n, 0) for n in range(max(used, default=0) + 1))]
+    start = f"CAST(split('{','.join(map(str, starts))}', ',') AS ARRAY<BIGINT>)[{task}]"
+    return occurrences.selectExpr("*", f"{start} + {within} AS node"), starts[-1]
+
+
+def _copies(occurrences: DataFrame) -> DataFrame:
+    """The ``place`` and ``node`` of each line that has exact copies, and their one ``original``."""
+    forms = occurrences.groupBy(*_DIGESTS).agg(
+        F.expr("min(node) AS original"), F.expr("count(*) AS copies")
+    )
+    copied = materialize(forms.where("copies > 1").drop("copies")).hint("shuffle_hash")
+    copies = splittable_join(occurrences, copied, _DIGESTS, "inner")
+    return materialize(copies.selectExpr(_PLACE, "node", "original"))
+
+
 def _suspects(
-    occurrences: DataFrame, copied: DataFrame, similarity: float, min_blocks: int | None
+    forms: DataFrame, copies: DataFrame, limit: int, similarity: float, min_blocks: int | None
 ) -> tuple[DataFrame, DataFrame]:
     """The members of the buckets that different lines share, and the texts of those members.
 
-    All copies of a line are one ``node``, named after its ``original`` occurrence.
+    Of all copies of a line, only the ``original`` takes part.
     """
-    distinct = splittable_join(occurrences, copied, _DIGESTS, "left_anti", "occurrence != original")
-    lines = distinct.selectExpr("occurrence AS node", f"{once(_WORDS)} AS words")
+    lines = marked(forms, copies.where("node != original"), limit).where("NOT marked")
     # A line too short even to gain a word is similar only to its exact copies.
-    lines = lines.where(f"{edit_budget('(size(words) + 1)', similarity)} >= 1")
+    too_few = max(words_per_edit(similarity) - 2, 0)
+    lines = lines.where(f"substring_index(form, ' ', {too_few}) != form")
+    lines = lines.selectExpr("node", f"{_WORDS} AS words")
     if min_blocks is None:
-        keyed = rarest_pairs(lines, similarity)
+        keys = rarest_pairs(lines, similarity)
     else:
-        keyed = simhash_blocks(lines, similarity, min_blocks)
-    with materialized(keyed) as keys:
-        shared = materialize(keys.groupBy("bucket").count().where("count > 1").drop("count"))
-        met = materialize(splittable_join(keys, shared.hint("shuffle_hash"), ["bucket"], "semi"))
-    # Only the nodes are hashed, so the texts are not sorted.
-    nodes = met.select("node").distinct().hint("shuffle_hash")
-    texts = occurrences.selectExpr("occurrence AS node", "form").join(nodes, "node", "left_semi")
-    texts = materialize(texts.selectExpr("*", f"size({_WORDS}) AS length"))
+        keys = simhash_blocks(lines, similarity, min_blocks)
+    met = materialize(in_shared_buckets(keys, limit))
+    texts = marked(forms, met, limit).where("marked")
+    texts = materialize(texts.selectExpr("node", "form", f"size({_WORDS}) AS length"))
     return materialize(met.join(texts.select("node", "length"), "node")), texts
 
 
-def _later_occurrences(occurrences: DataFrame, copied: DataFrame, groups: DataFrame) -> DataFrame:
+def _later_occurrences(
+    occurrences: DataFrame, copies: DataFrame, groups: DataFrame, limit: int
+) -> DataFrame:
     """Per ``document``, the numbers of the lines ``removed`` for not being first of their group."""
-    named = enrich(occurrences, copied, _DIGESTS).selectExpr(
-        "struct(document, line_no) AS place", "original", "coalesce(original, occurrence) AS node"
-    )
-    group = "coalesce(component, original) AS component"
-    places = enrich(named, groups, ["node"]).selectExpr("place", group)
-    places = materialize(places.where("component IS NOT NULL"))
+    linked = marked(occurrences, groups, limit).where("marked").selectExpr(_PLACE, "node")
+    named = linked.unionByName(copies.selectExpr("place", "original AS node"))
+    group = "coalesce(component, node) AS component"
+    places = materialize(enrich(named, groups, ["node"]).selectExpr("place", group))
     firsts = places.groupBy("component").agg(F.expr("min(place) AS place"))
-    # A place is unique, so even a huge group spreads evenly over this join.
+    # Each line has its own place, so even a huge group spreads evenly over this join.
     return (
-        places.join(firsts, "place", "left_anti")
+        places.join(firsts.hint("shuffle_hash"), "place", "left_anti")
         .groupBy("place.document")
         .agg(F.expr("sort_array(collect_set(place.line_no)) AS removed"))
     )

@@ -6,6 +6,8 @@ words of a pair whose hashes clash get spare ones, so the distance is that of th
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 
 from musterbook.functions.sql import once
@@ -23,6 +25,11 @@ def edit_budget(length: str, similarity: float) -> str:
     return f"({length} * {1 - similarity!r}D + 1e-9)"
 
 
+def words_per_edit(similarity: float) -> int:
+    """The fewest words whose :func:`edit_budget` is a whole edit; if none is, more than fit."""
+    return math.ceil((1 - 1e-9) / max(1 - similarity, 2**-30))
+
+
 def word_code(word: str) -> str:
     """The code point that the hash of ``word`` picks."""
     return f"({_FIRST_LETTER} + (hash({word}) & {_LETTERS - 1}))"
@@ -37,12 +44,19 @@ def as_letters(words: str, code: str = word_code("word")) -> str:
 def keep_similar(pairs: DataFrame, similarity: float) -> DataFrame:
     """The ``pairs`` whose ``form`` and ``other_form``, words parted by spaces, are similar.
 
-    Two bounds settle most pairs in linear time. Replacing every word that differs from the one at
-    its place is always enough, and every word that the other line lacks takes an edit.
+    Bounds settle most pairs in linear time. Replacing every word that differs from the one at its
+    place, counted from either end, is always enough, and so are the edits of one walk along both
+    lines. Every word that the other line lacks takes an edit.
     """
-    replaced = "size(array_remove(zip_with(ours, theirs, (x, y) -> x <=> y), true))"
-    lacking = "size(array_except(ours, theirs)) + longer - size(ours)"
-    vocabulary = f"IF(surely OR {lacking} > allowed, NULL, array_union(ours, theirs))"
+    replaced = "size(array_remove(zip_with({}, {}, (x, y) -> x <=> y), true))".format
+    lacking = "size(array_except({0}, {1})) + longer - size({0})".format
+    verdict = f"""CASE
+        WHEN {replaced("ours", "theirs")} <= allowed OR {_edits_of_a_walk()} <= allowed THEN true
+        WHEN {lacking("ours", "theirs")} > allowed THEN false
+        WHEN {lacking("theirs", "ours")} > allowed THEN false
+        WHEN {replaced("reverse(ours)", "reverse(theirs)")} <= allowed THEN true
+    END"""
+    vocabulary = "IF(verdict IS NULL, array_union(ours, theirs), NULL)"
     in_order = "sort_array(arrays_zip(codes, vocabulary))"
     by_code = f"IF(size(array_distinct(codes)) = size(codes), array(), {in_order})"
     clashing = "filter(by_code, (entry, n) -> entry.codes = get(by_code, n - 1).codes).vocabulary"
@@ -59,18 +73,36 @@ def keep_similar(pairs: DataFrame, similarity: float) -> DataFrame:
         pairs.selectExpr("*", "split(form, ' ') AS ours", "split(other_form, ' ') AS theirs")
         .selectExpr("*", "greatest(size(ours), size(theirs)) AS longer")
         .selectExpr("*", f"int({edit_budget('longer', similarity)}) AS allowed")
-        .selectExpr("*", f"{replaced} <= allowed AS surely")
+        .selectExpr("*", f"{verdict} AS verdict")
         .selectExpr("*", f"{vocabulary} AS vocabulary")
         .selectExpr("*", f"transform(vocabulary, word -> {word_code('word')}) AS codes")
         .selectExpr("*", f"{by_code} AS by_code")
         .selectExpr("*", f"{clashing} AS clashing")
         .selectExpr("*", f"{spelt('ours', 1)} AS letters", f"{spelt('theirs', 2)} AS other_letters")
-        .selectExpr("*", f"{once(f'IF(letters IS NULL, surely, {_within_allowed()})')} AS similar")
+        .selectExpr("*", f"{once(f'coalesce(verdict, {_within_allowed()})')} AS similar")
         .where("similar")
         .select(*pairs.columns)
     )
 
 
+def _edits_of_a_walk() -> str:
+    """An upper bound: follow ``ours`` through ``theirs``, past single added or missing words.
+
+    The state is one number: the place in ``theirs``, then the edits so far, and in its last bit
+    whether the previous word was replaced. Only then may that word count as missing instead.
+    """
+    step, edit = f"{1 << 32}L", 2
+    ahead = "get(theirs, int(state >> 32){})".format
+    move = f"""CASE
+        WHEN word = {ahead("")} THEN (state & -2L) + {step}
+        WHEN state & 1L = 1L AND word = {ahead(" - 1")} THEN state - 1
+        WHEN word = {ahead(" + 1")} THEN (state & -2L) + 2 * {step} + {edit}
+        ELSE (state | 1L) + {step} + {edit}
+    END"""
+    total = f"state % {step} DIV {edit} + greatest(size(theirs) - (state >> 32), 0)"
+    return f"aggregate(ours, 0L, (state, word) -> {move}, state -> {total})"
+
+
 def _within_allowed() -> str:
     """Whether ``letters`` and ``other_letters`` are at most ``allowed`` edits apart.
 

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from musterbook.llm import line_keys, line_links, lines, queries, word_edits
+from musterbook.llm import line_keys, line_links, line_pages, lines, queries, word_edits
 from tests.compare import assert_same_rows
 from tests.llm.brute_force import edit_distance, link_all
 from tests.llm.made_up import LONG_TEXT, ODD_ROWS, documents, edited, prose
@@ -133,6 +133,63 @@ def test_a_large_family_passes_on_about_one_link_a_line(spark, monkeypatch):
     assert sum(links) < 6 * len(rows)
 
 
+def test_the_keys_of_unrelated_lines_are_not_shuffled_one_by_one(spark, executed):
+    rows = [(n, " ".join(f"w{n}x{at}" for at in range(1_000))) for n in range(300)]
+    found, docs = [], documents(spark, rows)
+    plans = executed(lambda: found.extend(removals(lines.dedup_lines(docs)).collect()))
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", "".join(plans))
+    # Each of these lines has several hundred keys.
+    assert not found and 0 < sum(map(float, shuffled)) < 20 * len(rows)
+
+
+def members_of(keys):
+    buckets = {}
+    for node, bucket in keys:
+        buckets.setdefault(bucket, []).append(node)
+    return sorted(tuple(sorted(nodes)) for nodes in buckets.values())
+
+
+@pytest.mark.parametrize("limit", [20_000, 1 << 27])
+def test_shared_buckets_keep_all_their_members(spark, limit):
+    rng = random.Random(0)
+    nodes = [*range(1_000), *range(4_000, 4_200), *range(limit - 1_000, limit)]
+    sizes = [1, 1, 2, 2, 3, 4, 5] * 300 + [*range(6, 60), len(nodes)]
+    buckets = [rng.sample(nodes, size) for size in sizes]
+    buckets += [range(size) for size in range(2, 40)] + [[7, limit - 1]] * 5
+    keys = [(node, bucket) for bucket, members in enumerate(buckets) for node in members]
+    table = spark.createDataFrame(keys, "node long, bucket long")
+    pairs = {members for members in members_of(keys) if len(members) == 2}
+    larger = [members for members in members_of(keys) if len(members) > 2]
+    found = line_pages.in_shared_buckets(table, limit).collect()
+    assert members_of(found) == sorted([*pairs, *larger])
+
+
+@pytest.mark.parametrize("limit", [9_000, 2 * line_pages.MAX_BROADCAST_NODES])
+def test_just_the_named_lines_are_marked(spark, limit):
+    numbered = spark.range(limit - 9_000, limit).toDF("node")
+    nodes = numbered.where(f"node % 7 = 0 AND node < {limit - 4_500}")
+    expected = [(n, n % 7 == 0 and n < limit - 4_500) for n in range(limit - 9_000, limit)]
+    assert_same_rows(line_pages.marked(numbered, nodes.union(nodes), limit), expected)
+
+
+def test_the_normal_form_is_the_words_in_lower_case(spark):
+    rng = random.Random(0)
+    texts = ["".join(rng.choices("aZ9_  \t,-!üÉß語—😀", k=n % 30)) for n in range(600)]
+    rows = list(enumerate([*texts, "über " * 50_000]))
+    found = lines._occurrences(documents(spark, rows)).select("document.id", "form")
+    assert_same_rows(found, [(n, " ".join(words_of(text))) for n, text in rows if words_of(text)])
+
+
+def test_a_walk_counts_lone_edits_and_never_too_few(spark):
+    rng = random.Random(0)
+    pairs = [[rng.choices("abc", k=rng.randint(1, 9)) for _ in range(2)] for _ in range(2_000)]
+    pairs.append([list("abcdefghijklmn"), list("abxcdeghijylmn")])
+    table = spark.createDataFrame(pairs, ["ours", "theirs"])
+    edits = [count for (count,) in table.selectExpr(word_edits._edits_of_a_walk()).collect()]
+    assert all(count >= edit_distance(*pair) for count, pair in zip(edits, pairs, strict=True))
+    assert edits[-1] == 3
+
+
 def similar_pairs(spark, pairs):
     rows = [(n, *pair) for n, pair in enumerate(pairs)]
     table = spark.createDataFrame(rows, ["n", "form", "other_form"])
