@@ -16,12 +16,14 @@ from musterbook.jobs.audit import StoredReport, run_audit
 from musterbook.operators.columns import require_columns
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import unposted_days
-from musterbook.session import work_folder
+from musterbook.session import tuned, work_folder
 from musterbook.sinks.tables import Table
 from musterbook.sources.records import is_unexcused
 
 UNDATED = "undated"
 
+_OBJECT_AGGREGATE = "spark.sql.execution.useObjectHashAggregateExec"
+
 
 def store_attendance(attendance: DataFrame, output: str) -> None:
     """Store the distinct typed rows in ``<output>/attendance``, with their ``copies`` counted.
@@ -39,7 +41,7 @@ def store_attendance(attendance: DataFrame, output: str) -> None:
         "missing_balance",
         "loaded_at",
     )
-    Table(attendance.sparkSession, f"{output}/attendance", ["month"]).replace(
+    distinct = (
         typed.groupBy(*typed.columns[:-2])
         .agg(
             F.expr("count(*) AS copies"),
@@ -48,6 +50,10 @@ def store_attendance(attendance: DataFrame, output: str) -> None:
         )
         .selectExpr("*", f"coalesce(left(string(absence_date), 7), '{UNDATED}') AS month")
     )
+    # Past 128 groups, Spark's aggregate for sets sorts each row along with a copy of its key, and
+    # here the key is nearly the whole row. The plain sort aggregate holds each row once.
+    with tuned(attendance.sparkSession, _OBJECT_AGGREGATE, "false"):
+        Table(attendance.sparkSession, f"{output}/attendance", ["month"]).replace(distinct)
 
 
 def read_attendance(spark: SparkSession, output: str, period: Period | None = None) -> DataFrame:

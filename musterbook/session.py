@@ -92,6 +92,23 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    """Change a SQL setting for one block of work.
+
+    The whole session sees it meanwhile, so it must be one that changes plans and not results.
+    """
+    earlier = spark.conf.get(setting, None)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        if earlier is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, earlier)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(steps)) as pool:

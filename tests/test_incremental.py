@@ -1,6 +1,6 @@
 """Jobs that update stored results give the same answer when repeated, reordered or interrupted."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -88,6 +88,29 @@ def test_requests_resume_without_writing_twice(spark, messy_dir, output, stoppin
     assert Report(spark, f"{output}/reports").version == reports.version
 
 
+def test_the_typed_store_merges_null_and_respelt_rows_and_keeps_every_spelling(spark, output):
+    early, late = datetime(2024, 3, 5), datetime(2024, 3, 9)
+    # Made-up rows: one absence in three spellings, and rows that hold nothing readable.
+    absence = "SEDE", "ANA", "7", "1", "FALTA INJUSTIFICADA", "04/03/2024", None
+    rows = [(*absence, text, late) for text in ("04:00", "04:00", "4:00")]
+    rows += [(*absence, "04:00:00", early), *[(*[None] * 7, text, late) for text in (None, "4h")]]
+    texts = "setor nome matricula vinculo mf datafrequencia horaexecutada saldofaltante".split()
+    raw = spark.createDataFrame(rows, f"{' STRING, '.join(texts)} STRING, loaded_at TIMESTAMP_NTZ")
+
+    def stored(attendance):
+        typed_store.store_attendance(Inputs(spark, attendance=attendance).attendance, output)
+        spellings = "sort_array(spellings.missing_balance)"
+        return typed_store.read_attendance(spark, output).selectExpr(
+            "employee_id", "missing_minutes", "copies", "first_loaded_at", spellings
+        )
+
+    assert_same_rows(
+        stored(raw),
+        [(7, 240, 4, early, ["04:00", "04:00:00", "4:00"]), (0, None, 2, late, [None, "4h"])],
+    )
+    assert stored(raw.limit(0)).isEmpty()
+
+
 def test_the_typed_store_reads_a_period_from_its_months_alone(spark, messy_dir, output, tmp_path):
     typed_store.store_attendance(Inputs(spark, messy_dir).attendance, output)
     period = Period(date(2024, 2, 27), date(2024, 3, 2))

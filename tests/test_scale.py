@@ -14,6 +14,7 @@ from musterbook.conventions import FULL_DAY_POSTING
 from musterbook.crosscheck import plain_sql
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import absence_audit
+from musterbook.jobs.typed_store import store_attendance
 from musterbook.operators.keywords import KeywordRules
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans import leaves
@@ -91,6 +92,16 @@ def test_an_audit_of_seven_years_scans_each_table_once(spark, explained, tiny_di
     assert sorted(scanned_tables([plan])) == ["attendance", "leaves", "ledger", "placement"]
 
 
+def test_the_typed_store_holds_each_row_once_and_merges_repeats_before_the_shuffle(
+    spark, executed, tiny_dir, output
+):
+    attendance, settings = Inputs(spark, tiny_dir).attendance, spark.conf.getAll
+    plans = "".join(executed(lambda: store_attendance(attendance, output)))
+    assert "ObjectHashAggregate" not in plans
+    assert re.search(r"Exchange \(\d+\)\n.*SortAggregate", plans)
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("form", ["files", "table.parquet"])
 def test_files_in_enough_splits_are_opened_where_they_are_read(
     spark, configured, explained, tmp_path, form
