Bound what a task sorts in store_typed_attendance

Symptom: store_typed_attendance spills on large exports, because each scan task sorts its whole input split to merge repeats.
Evidence: On 4M rows, a scan task that reads 8 MB of Parquet holds 117 MB, the most of any stage; Spark's default split is 128 MB.
Fix: The store reads splits of at most 8 MB, so more data gives more tasks and not larger ones. Repeats are still merged before the shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1325 -> 940 s, shuffle 5.53 -> 5.81 GB, spill 1.91 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 60 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4660 -> 4481 s, shuffle 33.30 -> 35.02 GB, spill 9.87 -> 0.00 GB, read 10.34 -> 10.34 GB, longest task 44 -> 11 s, peak JVM execution memory of a task 302 -> 336 MB; with hot keys, at 1 GB of input CPU 1149 -> 1012 s, shuffle 5.51 -> 5.75 GB, spill 2.08 -> 0.00 GB, read 1.68 -> 1.68 GB, longest task 49 -> 10 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -16,13 +16,17 @@ from musterbook.jobs.audit import StoredReport, run_audit
 from musterbook.operators.columns import require_columns
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans.reconcile import unposted_days
-from musterbook.session import tuned, work_folder
+from musterbook.session import setting_bytes, tuned, work_folder
 from musterbook.sinks.tables import Table
 from musterbook.sources.records import is_unexcused
 
 UNDATED = "undated"
 
+# A task sorts all that it reads, and rows take ten or more times the room they have in Parquet.
+MAX_SPLIT_BYTES = 8 << 20
+
 _OBJECT_AGGREGATE = "spark.sql.execution.useObjectHashAggregateExec"
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def store_attendance(attendance: DataFrame, output: str) -> None:
@@ -50,10 +54,12 @@ def store_attendance(attendance: DataFrame, output: str) -> None:
         )
         .selectExpr("*", f"coalesce(left(string(absence_date), 7), '{UNDATED}') AS month")
     )
+    spark = attendance.sparkSession
+    split = min(setting_bytes(spark, _SPLIT_SIZE), MAX_SPLIT_BYTES)
     # Past 128 groups, Spark's aggregate for sets sorts each row along with a copy of its key, and
     # here the key is nearly the whole row. The plain sort aggregate holds each row once.
-    with tuned(attendance.sparkSession, _OBJECT_AGGREGATE, "false"):
-        Table(attendance.sparkSession, f"{output}/attendance", ["month"]).replace(distinct)
+    with tuned(spark, _OBJECT_AGGREGATE, "false"), tuned(spark, _SPLIT_SIZE, str(split)):
+        Table(spark, f"{output}/attendance", ["month"]).replace(distinct)
 
 
 def read_attendance(spark: SparkSession, output: str, period: Period | None = None) -> DataFrame:

@@ -92,6 +92,12 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def setting_bytes(spark: SparkSession, setting: str) -> int:
+    """The value of a SQL setting that is a size, such as ``64m``, in bytes."""
+    utilities = spark._jvm.org.apache.spark.network.util.JavaUtils
+    return utilities.byteStringAsBytes(spark.conf.get(setting))
+
+
 @contextmanager
 def tuned(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     """Change a SQL setting for one block of work.

@@ -14,7 +14,7 @@ from musterbook.conventions import FULL_DAY_POSTING
 from musterbook.crosscheck import plain_sql
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import absence_audit
-from musterbook.jobs.typed_store import store_attendance
+from musterbook.jobs.typed_store import read_attendance, store_attendance
 from musterbook.operators.keywords import KeywordRules
 from musterbook.period import SCHOOL_YEAR, Period
 from musterbook.plans import leaves
@@ -102,6 +102,21 @@ def test_the_typed_store_holds_each_row_once_and_merges_repeats_before_the_shuff
     assert spark.conf.getAll == settings
 
 
+@pytest.mark.parametrize("session_split, most_bytes", [("128m", 16 << 10), ("8k", 8 << 10)])
+def test_the_typed_store_sorts_a_bounded_piece_of_its_input_in_each_task(
+    spark, configured, monkeypatch, small_dir, tmp_path, output, session_split, most_bytes
+):
+    export = str(tmp_path / "export.parquet")
+    pq.write_table(pq.read_table(f"{small_dir}/attendance.parquet")[:3000], export, 100)
+    fits = f"assert_true(_metadata.file_block_length <= {most_bytes}) IS NULL"
+    attendance = Inputs(spark, attendance=spark.read.parquet(export).where(fits)).attendance
+    monkeypatch.setattr("musterbook.jobs.typed_store.MAX_SPLIT_BYTES", 16 << 10)
+    with configured({"spark.sql.files.maxPartitionBytes": session_split}):
+        store_attendance(attendance, output)
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == session_split
+    assert read_attendance(spark, output).selectExpr("sum(copies)").first() == (3000,)
+
+
 @pytest.mark.parametrize("form", ["files", "table.parquet"])
 def test_files_in_enough_splits_are_opened_where_they_are_read(
     spark, configured, explained, tmp_path, form
