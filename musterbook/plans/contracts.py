Join only undecided days in contract_month_statement

Symptom: contract_month_statement shuffled 130 MB for 0.08 GB of input.
Evidence: All 3.4M recorded days went through the ledger join (44 MB) and the leave join (51 MB), though only unexcused days need either.
Fix: Only unexcused days meet the ledger, and only unposted ones the leaves. Recorded days are counted by month before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 635 -> 538 s, shuffle 1.34 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 671 -> 302 MB; at 6 GB of input CPU 2609 -> 1971 s, shuffle 8.32 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 1.66 -> 1.66 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 557 -> 521 s, shuffle 1.17 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 604 -> 252 MB.

@@ -12,9 +12,11 @@ from musterbook.conventions import CONTRACT, CONTRACT_DAY
 from musterbook.functions.days import is_working_day, latest_first, month_start, working_day_no
 from musterbook.functions.sql import listed, once
 from musterbook.inputs import Inputs, load
+from musterbook.operators.columns import union_by_name
 from musterbook.plans.reconcile import by_day, dated, flag_posted, unexcused
 from musterbook.plans.report import flag_on_leave
 from musterbook.plans.workplaces import WORKPLACE_KEY
+from musterbook.session import checkpoint
 
 TIMELINE = f"PARTITION BY {listed(CONTRACT)} ORDER BY absence_date"
 
@@ -24,6 +26,14 @@ def _last_loaded(text: str) -> str:
     return f"min(struct({latest_first('loaded_at')}, {text})).{text}"
 
 
+def _days_of_month(condition: str = "true") -> str:
+    """Aggregate over one month: the number of distinct days with a row that meets ``condition``.
+
+    Each day is a bit, since ``count(DISTINCT ...)`` would shuffle a row for every day.
+    """
+    return f"bigint(bit_count(bit_or(IF({condition}, shiftleft(1L, day(absence_date)), 0L))))"
+
+
 def find_streaks(
     attendance: DataFrame, postings: DataFrame, leaves: DataFrame, min_days: int = 3
 ) -> DataFrame:
@@ -63,23 +73,35 @@ def find_peaks(attendance: DataFrame, leaves: DataFrame, window_days: int = 30)
 
 
 def monthly_statement(attendance: DataFrame, postings: DataFrame, leaves: DataFrame) -> DataFrame:
-    """Per contract and month, split the unexcused days into posted, else on leave, else open."""
-    days = by_day(
-        dated(attendance),
-        "bool_or(unexcused) AS absent",
-        "max(IF(unexcused, missing_minutes, NULL)) AS minutes",
-    )
+    """Per contract and month, split the unexcused days into posted, else on leave, else open.
+
+    Only unexcused days meet the ledger, and only unposted ones the leaves. All other rows are
+    summed up by month before they are shuffled.
+    """
+    rows = checkpoint(dated(attendance).select(*CONTRACT_DAY, "unexcused", "missing_minutes"))
+    absences = rows.where("unexcused")
+    days = by_day(absences, "max(missing_minutes) AS minutes")
+    unposted = flag_posted(days, postings).where("NOT posted")
     return (
-        flag_on_leave(flag_posted(days, postings), leaves)
-        .selectExpr("*", "absent AND NOT posted AND NOT on_leave AS is_open")
+        union_by_name(rows, flag_on_leave(unposted, leaves, within=absences))
         .groupBy(*CONTRACT, F.expr(f"{month_start('absence_date')} AS month_start"))
         .agg(
-            F.expr("count(*) AS recorded_days"),
-            F.expr("count_if(absent) AS unexcused_days"),
-            F.expr("count_if(absent AND posted) AS posted_days"),
-            F.expr("count_if(absent AND NOT posted AND on_leave) AS leave_days"),
-            F.expr("count_if(is_open) AS open_days"),
-            F.expr("coalesce(sum(IF(is_open, minutes, 0)), 0) AS open_minutes"),
+            F.expr(f"{_days_of_month()} AS recorded_days"),
+            F.expr(f"{_days_of_month('unexcused')} AS unexcused_days"),
+            # on_leave is null in all rows but those of the unposted days.
+            F.expr("count_if(on_leave) AS leave_days"),
+            F.expr("count_if(NOT on_leave) AS open_days"),
+            F.expr("coalesce(sum(IF(NOT on_leave, minutes, 0)), 0) AS open_minutes"),
+        )
+        .selectExpr(
+            *CONTRACT,
+            "month_start",
+            "recorded_days",
+            "unexcused_days",
+            "unexcused_days - leave_days - open_days AS posted_days",
+            "leave_days",
+            "open_days",
+            "open_minutes",
         )
     )
 
