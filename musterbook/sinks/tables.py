@@ -22,7 +22,7 @@ def by_partition(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 class Table(OutputFolder):
-    """A table that is replaced whole. Keyword arguments of a write become its notes."""
+    """A table that is replaced whole. Further keyword arguments of a write become its notes."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()) -> None:
         super().__init__(spark, path)
@@ -32,10 +32,16 @@ class Table(OutputFolder):
         """The published rows, with the schema they were written with."""
         return self._scan(self.entries)
 
-    def replace(self, rows: DataFrame, keep: Sequence[str] = (), **notes: Any) -> None:
-        """Publish ``rows`` in place of everything stored, but for the partitions ``keep``."""
+    def replace(
+        self, rows: DataFrame, keep: Sequence[str] = (), *, arranged: bool = False, **notes: Any
+    ) -> None:
+        """Publish ``rows`` in place of everything stored, but for the partitions ``keep``.
+
+        Rows that the caller has ``arranged`` with :func:`by_partition` are not shuffled again.
+        """
         draft = self.draft()
-        by_partition(rows, self.partition_by).write.parquet(draft, partitionBy=self.partition_by)
+        ready = rows if arranged else by_partition(rows, self.partition_by)
+        ready.write.parquet(draft, partitionBy=self.partition_by)
         self.publish(draft, keep, schema=rows.schema.jsonValue(), **notes)
 
     def _scan(self, entries: Sequence[str]) -> DataFrame:

@@ -14,6 +14,7 @@ from musterbook.conventions import FULL_DAY_POSTING
 from musterbook.crosscheck import plain_sql
 from musterbook.inputs import Inputs
 from musterbook.jobs.audit import absence_audit
+from musterbook.jobs.requests import run_requests
 from musterbook.jobs.typed_store import read_attendance, store_attendance
 from musterbook.operators.keywords import KeywordRules
 from musterbook.period import SCHOOL_YEAR, Period
@@ -117,6 +118,24 @@ def test_the_typed_store_sorts_a_bounded_piece_of_its_input_in_each_task(
     assert read_attendance(spark, output).selectExpr("sum(copies)").first() == (3000,)
 
 
+def shuffled_columns(plans):
+    """The column names of each shuffle that the ``plans`` hold."""
+    inputs = re.findall(r"\) Exchange\nInput (.*)", "".join(plans))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
+def test_findings_are_copied_for_their_requests_after_the_last_shuffle(
+    spark, executed, tiny_dir, output
+):
+    typed = [(1, "01/03/2024", "31/03/2024"), (2, "15/03/2024", "15/04/2024")]
+    periods = spark.createDataFrame(typed, ["request_id", "data_inicial", "data_final"])
+    inputs, settings = Inputs(spark, tiny_dir, audit_requests=periods), spark.conf.getAll
+    shuffles = shuffled_columns(executed(lambda: run_requests(inputs, output)))
+    of_findings = [columns for columns in shuffles if "employee_name" in columns]
+    assert of_findings and not any("request_id" in columns for columns in of_findings)
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("form", ["files", "table.parquet"])
 def test_files_in_enough_splits_are_opened_where_they_are_read(
     spark, configured, explained, tmp_path, form
